@@ -37,7 +37,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3)
     An unlucky start can leave k-means with two shapes in one cluster, so the best of several attempts wins.
     """
     points = checkpointed(profiles).withColumn("features", array_to_vector("profile"))
-    if points.count() < 2:
+    if not points.agg(F.min("profile") < F.max("profile")).first()[0]:
+        # Spark's k-means fails unless there are two different points.
         members = points.withColumn("cluster_id", F.lit(0))
     else:
         learners = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in range(attempts)]

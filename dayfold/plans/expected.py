@@ -43,6 +43,10 @@ def double_text(value: str) -> str:
     END"""
 
 
+def without_terminator(table: str) -> str:
+    return rf"(SELECT * REPLACE (regexp_replace(value, '\r\n\z', '') AS value) FROM {table})"
+
+
 def dated_lines(lines: str, separator: str = " ", position: int = 1) -> str:
     """The rows of ``lines`` whose ``value`` has an instant in the given token, with ``time_ms`` and ``own_day``."""
     time_ms = integer(f"split_part(value, '{separator}', {position})")
@@ -68,7 +72,7 @@ PLAUSIBLE_READINGS = """(
     SELECT * FROM readings
     WHERE id IS NOT NULL AND temperature BETWEEN -100 AND 200 AND abs(timestamp::HUGEINT - arrived_ms) <= 604800000)"""
 
-LOG_LINES = r"(SELECT * REPLACE (regexp_replace(value, '\r\n\z', '') AS value) FROM log_messages)"
+LOG_LINES = without_terminator("log_messages")
 LANDABLE = dated_lines(LOG_LINES)
 LANDED = f"(SELECT * FROM landed_log WHERE {is_one_line('value')} AND regexp_full_match(dt, '[0-9]{{8}}'))"
 

@@ -114,7 +114,7 @@ RECONCILE_TOPIC_WITH_WAREHOUSE_SQL = f"""
     WITH sent AS (SELECT own_day, value, count(*) AS copies FROM {sql.LANDABLE} GROUP BY ALL),
     stored AS (
         SELECT own_day, value, count(*) AS copies, {sql.count_where("dt <> own_day")} AS misfiled
-        FROM {sql.dated_lines("landed_log")} GROUP BY ALL)
+        FROM {sql.dated_lines(sql.without_terminator("landed_log"))} GROUP BY ALL)
     SELECT own_day AS dt, sum(t)::BIGINT AS n_topic, sum(w)::BIGINT AS n_landed,
            sum(greatest(t - w, 0))::BIGINT AS n_missing, sum(greatest(w - t, 0))::BIGINT AS n_surplus,
            coalesce(sum(misfiled), 0)::BIGINT AS n_misfiled

@@ -86,7 +86,7 @@ class FolderTable:
         if self.catalog_name:
             self.spark.catalog.refreshTable(self.catalog_name)
             return self.spark.table(self.catalog_name).select(*self.schema.names)
-        return self._load([self.root] if self._storage.exists(self.root) else [])
+        return self._load(self._folders_under(self.root))
 
     def snapshot(self, where: Callable[[Partition], bool] = lambda partition: True) -> Snapshot:
         """What the chosen folders hold, once interrupted commits are complete. Others are not even listed."""
@@ -223,10 +223,15 @@ class FolderTable:
         self._storage.follow(draft, path)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.root)
-        return reader.load(list(folders)).select(*self.schema.names)
+        reader = self.spark.read.format(self.file_format)
+        if any(map(self._storage.children, folders)):
+            rows = reader.schema(self.schema).load(list(folders), basePath=self.root)
+        else:
+            # Spark finds partition columns in the paths of files, so without files they must be added.
+            in_files = StructType([field for field in self.schema if field.name not in self.partition_by])
+            missing = dict.fromkeys(self.partition_by, F.lit(None).cast("string"))
+            rows = reader.schema(in_files).load([]).withColumns(missing)
+        return rows.select(*self.schema.names)
 
     def _folders_under(self, top: str) -> list[str]:
         """The innermost partition folders below ``top``, or ``top`` itself in a table without any."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -67,3 +68,14 @@ class StreamJob(ABC):
     def drain(self, stream: DataFrame, progress: str) -> None:
         """Process what has arrived since the last run with this ``progress`` folder, then return."""
         self.start(stream, progress, once=True).awaitTermination()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all of the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
