@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.cli import options as o
+from dayfold.functions.instants import ALL_DAYS, DayRange, now_ms
 from dayfold.functions.layouts import LAYOUTS
 from dayfold.maintenance import allowlist, compaction, imports, repairs, retention
 from dayfold.operators.records import parse_records
@@ -25,6 +26,10 @@ commands = o.Commands()
 
 TEXT_TABLE = [*o.required("--table", "the folder of a landed text table"), *o.CATALOG_TABLE]
 SUFFIX = o.optional("--suffix", "how the names of new files end", ".txt")
+SOME_DAYS = [
+    *o.optional("--first-day", "the first folder to look at, as yyyyMMdd", ALL_DAYS.first),
+    *o.optional("--last-day", "the last folder to look at, as yyyyMMdd", ALL_DAYS.last),
+]
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -107,16 +112,23 @@ def register(spark: SparkSession, args: Namespace) -> None:
     repairs.register_folders(_table(spark, args, day_column=args.day_column))
 
 
-@commands.add(TEXT_TABLE, o.DAY_COLUMN, SUFFIX, o.optional("--max-lines", "the most lines in one file", 100_000, type=int))
+@commands.add(
+    TEXT_TABLE,
+    o.DAY_COLUMN,
+    SUFFIX,
+    SOME_DAYS,
+    o.optional("--max-lines", "the most lines in one file", compaction.COMPACT_FILE_ROWS, type=int),
+)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each day's small files."""
-    compaction.compact(_table(spark, args, day_column=args.day_column, suffix=args.suffix), args.max_lines)
+    table = _table(spark, args, day_column=args.day_column, suffix=args.suffix, max_rows_per_file=args.max_lines)
+    compaction.compact(table, _days(args))
 
 
-@commands.add(TEXT_TABLE, SUFFIX, o.ZONE, o.SHOW)
+@commands.add(TEXT_TABLE, SUFFIX, SOME_DAYS, o.ZONE, o.SHOW)
 def refile(spark: SparkSession, args: Namespace) -> None:
     """Move log lines to the folder of their own day, and show old day, new day and number of lines."""
-    o.console(args).show(repairs.refile(_table(spark, args, suffix=args.suffix), args.zone))
+    o.console(args).show(repairs.refile(_table(spark, args, suffix=args.suffix), _days(args), args.zone))
 
 
 @commands.add(
@@ -130,7 +142,7 @@ def refile(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of days by a fresh landing from the topic."""
     table = _table(spark, args, suffix=args.suffix)
-    repairs.rebuild_days(table, _stored_messages(spark, args), args.first_day, args.last_day, args.zone)
+    repairs.rebuild_days(table, _stored_messages(spark, args), _days(args), args.zone)
 
 
 @commands.add(TEXT_TABLE, SUFFIX, o.SOURCE, o.ZONE)
@@ -157,10 +169,16 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     retention.expire_days(_table(spark, args, day_column=args.day_column), archive, args.keep_from)
 
 
-@commands.add(o.DATABASE, o.optional("--table", "the database table of id and time_name", "filter_id"))
+@commands.add(o.DATABASE, o.ALLOWLIST, o.LOADS)
+def load_allowlist(spark: SparkSession, args: Namespace) -> None:
+    """Record what the allow-list holds now, as a new load for filter-readings."""
+    allowlist.record_load(o.database(spark, args), args.allowlist, args.loads, now_ms())
+
+
+@commands.add(o.DATABASE, o.ALLOWLIST)
 def clean_allowlist(spark: SparkSession, args: Namespace) -> None:
     """Shrink the allow-list to one row per sensor."""
-    allowlist.clean_allowlist(o.database(spark, args), args.table)
+    allowlist.clean_allowlist(o.database(spark, args), args.allowlist)
 
 
 @commands.add(
@@ -183,5 +201,9 @@ def _table(spark: SparkSession, args: Namespace, **settings: str) -> FolderTable
     return text_table(spark, args.table, catalog_name=args.catalog_table, **settings)
 
 
+def _days(args: Namespace) -> DayRange:
+    return DayRange(args.first_day, args.last_day)
+
+
 def _stored_messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return o.feed(args).messages(spark, streaming=False)

@@ -109,6 +109,8 @@ RECORD_FORMAT = [
     *optional("--quote", "the character that encloses a field", LOG_FORMAT.quote),
     *optional("--columns", "the names of the fields", LOG_FORMAT.columns, nargs="+"),
 ]
+ALLOWLIST = optional("--allowlist", "the database table of id and time_name", "filter_id")
+LOADS = required("--loads", "the Parquet table of loaded_ms and id to which each load of the allow-list is added")
 DATABASE = [
     *required("--jdbc-url", "the database"),
     *pairs("--jdbc-property", "a connection property, such as the user"),

@@ -184,12 +184,16 @@ def route_readings(spark: SparkSession, args: Namespace) -> None:
 @commands.add(
     READINGS,
     o.TARGET,
-    o.required("--loads", "a Parquet table of loaded_ms and id, to which each load of the list is added"),
+    o.LOADS,
     o.optional("--gather-in", "a folder to gather ids in for good; without it, each load replaces the last"),
 )
 def filter_readings(spark: SparkSession, args: Namespace) -> None:
     """Keep the readings that a reloaded allow-list lets through."""
-    loads = _reader(spark, args.loads, schemas.ALLOWLIST_LOADS)
+    history = FolderTable(spark, args.loads, schemas.ALLOWLIST_LOADS)
+
+    def loads() -> DataFrame:
+        return history.snapshot().rows
+
     if args.gather_in:
         _run_on_readings(allowlist.GrowingAllowlistFilter(spark, args.target, args.gather_in, loads), spark, args)
     else:
@@ -209,7 +213,7 @@ def drop_resends(spark: SparkSession, args: Namespace) -> None:
     o.QUARANTINE,
     o.SHOW,
     TEMPERATURES,
-    o.optional("--allowlist", "the database table of id and time_name", "filter_id"),
+    o.ALLOWLIST,
     _minutes("--reload", "how often to load the allow-list", DAY_MS // MINUTE_MS),
 )
 def update_else_insert(spark: SparkSession, args: Namespace) -> None:

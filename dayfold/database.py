@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from dayfold.dialects import Dialect, dialect_for
+from dayfold.storage import Storage
 
 
 def plain_name(name: str) -> str:
@@ -105,3 +106,18 @@ class Database:
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         return jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+
+def embedded_database(spark: SparkSession, folder: str) -> Database:
+    """A Derby database inside Spark's own process, which only the tasks of a local session can reach.
+
+    Its files and log go to ``folder`` if that is on the local disk. Otherwise it is kept in memory.
+    """
+    storage = Storage(spark)
+    scheme, _, path = storage.qualified(folder).partition(":")
+    if scheme == "file":
+        storage.make_folder(folder)
+        spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
+    place = "directory" if scheme == "file" else "memory"
+    # Derby's writers only get in each other's way when there are more of them.
+    return Database(spark, f"jdbc:derby:{place}:{path}/data;create=true", connections=4)

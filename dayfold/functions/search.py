@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many values are compared one by one, which unlike the search runs in generated code.
+_FEW = 16
+
 
 def literal_array(values: Sequence, element_type: str) -> Column:
     """The values as one array literal, sent to the JVM in a single call and not element by element."""
@@ -17,6 +20,9 @@ def literal_array(values: Sequence, element_type: str) -> Column:
 def count_at_most(ascending: Sequence, value: Column, element_type: str = "bigint") -> Column:
     """How many of the ``ascending`` values are at most ``value``, in logarithmic time per row."""
     values = literal_array(ascending, element_type)
+    if len(ascending) <= _FEW:
+        return sum((F.when(values[at] <= value, 1).otherwise(0) for at in range(len(ascending))), F.lit(0))
+
     strides = [2**power for power in reversed(range(len(ascending).bit_length()))]
 
     def advance(count: Column, stride: Column) -> Column:

@@ -2,52 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayfold.functions.instants import floor_div
+from dayfold.functions.instants import ALL_DAYS, DayRange, floor_div
 from dayfold.operators.rows import cached
+from dayfold.operators.skew import lookup_join
 from dayfold.sinks.folders import FolderTable
 
-# The part of a file that one task reads, whose size Spark bounds.
+COMPACT_FILE_ROWS = 100_000
+
+# The part of a file that one task reads.
 _SPLIT = ["_file", "_start"]
 
 
-def compact(table: FolderTable, max_rows: int = 100_000) -> None:
-    """Rewrite each folder into the fewest files of at most ``max_rows`` rows, unless it is like that already.
+def compact(table: FolderTable, days: DayRange = ALL_DAYS) -> None:
+    """Rewrite each folder into the fewest files of the table's ``max_rows_per_file``, unless it is so already.
 
     No row changes or leaves its folder. A landing may go on meanwhile; its new files stay as they are.
     """
-    untidy = _untidy_folders(table, max_rows)
+    limit, folder = table.max_rows_per_file, table.partition_by
+    if not limit:
+        raise ValueError("compaction needs a table with max_rows_per_file")
+    untidy = _untidy_folders(file_sizes(table.snapshot_of_days(days).rows, folder), folder, limit)
     if not untidy:
         return
-    stored = table.snapshot(lambda folder: tuple(folder.values()) in untidy)
-    rows = _with_split(stored.rows)
-    with cached(_split_offsets(rows, table.partition_by)) as offsets:
-        place_in_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy(*stored.rows.columns)) - 1
-        numbered = rows.withColumn("_place", place_in_split).join(offsets, _SPLIT)
-        # Every group but a folder's last is a full file, so tasks that get several groups waste no room.
-        filled = numbered.repartition(*table.partition_by, floor_div(F.col("_offset") + F.col("_place"), max_rows))
-        table.commit(filled, replacing=stored, rows_per_file=max_rows)
-
-
-def file_sizes(table: FolderTable) -> DataFrame:
-    """One row per file with rows: its partition columns, ``file_name`` and ``n_rows``."""
-    named = table.snapshot().rows.select(*table.partition_by, F.col("_metadata.file_name"))
-    return named.groupBy(*named.columns).agg(F.count("*").alias("n_rows"))
 
-
-def _untidy_folders(table: FolderTable, max_rows: int) -> set[tuple[str, ...]]:
-    is_untidy = (F.count("*") > F.ceil(F.sum("n_rows") / max_rows)) | (F.max("n_rows") > max_rows)
-    folders = file_sizes(table).groupBy(*table.partition_by).agg(is_untidy.alias("is_untidy"))
+    stored = table.snapshot(lambda partition: tuple(partition.values()) in untidy)
+    origin = {
+        "_file": F.col("_metadata.file_path"),
+        "_start": F.col("_metadata.file_block_start"),
+        "_serial": F.monotonically_increasing_id(),
+    }
+    # Caching fixes how the files are split, so that counting and numbering see the same serial numbers.
+    with cached(stored.rows.withColumns(origin)) as rows:
+        numbered = lookup_join(rows, _shifts(rows, folder), _SPLIT, "left")
+        # Every group but a folder's last is a full file, so a task that gets several groups wastes no room.
+        new_file = floor_div(F.col("_serial") + F.col("_shift"), limit)
+        grouped = numbered.select(*stored.rows.columns, new_file.alias("_new_file")).repartition(*folder, "_new_file")
+        table.commit(grouped, replacing=stored, arranged=True)
+
+
+def file_sizes(stored: DataFrame, folder: Sequence[str]) -> DataFrame:
+    """One row per file that the rows are read from: its ``folder`` columns, ``file_name`` and ``n_rows``."""
+    return stored.groupBy(*folder, F.col("_metadata.file_name")).agg(F.count("*").alias("n_rows"))
+
+
+def _untidy_folders(files: DataFrame, folder: Sequence[str], limit: int) -> set[tuple[str, ...]]:
+    is_untidy = (F.count("*") > F.ceil(F.sum("n_rows") / limit)) | (F.max("n_rows") > limit)
+    folders = files.groupBy(*folder).agg(is_untidy.alias("is_untidy"))
     return {tuple(row) for row in folders.where("is_untidy").drop("is_untidy").collect()}
 
 
-def _with_split(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")})
-
-
-def _split_offsets(rows: DataFrame, folder: tuple[str, ...]) -> DataFrame:
-    """How many rows of its folder precede each split. With these, no task has to number a whole folder."""
-    running = F.sum("count").over(Window.partitionBy(*folder).orderBy(*_SPLIT))
-    return rows.groupBy(*folder, *_SPLIT).count().select(*_SPLIT, (running - F.col("count")).alias("_offset"))
+def _shifts(rows: DataFrame, folder: Sequence[str]) -> DataFrame:
+    """What turns each split's serial numbers into row numbers within its folder, without sorting any rows."""
+    splits = rows.groupBy(*folder, *_SPLIT).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    rows_before = F.sum("size").over(Window.partitionBy(*folder).orderBy("first")) - F.col("size")
+    return splits.select(*_SPLIT, (rows_before - F.col("first")).alias("_shift"))

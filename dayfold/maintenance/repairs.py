@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.functions.instants import UTC, checked_day
+from dayfold.functions.instants import ALL_DAYS, UTC, DayRange
 from dayfold.operators.lines import landable_lines, with_line_day
 from dayfold.operators.rows import distinct_days, repeated, surplus
 from dayfold.sinks.folders import FolderTable
@@ -19,12 +19,12 @@ def register_folders(table: FolderTable) -> None:
     table.spark.catalog.recoverPartitions(table.catalog_name)
 
 
-def refile(table: FolderTable, zone: str = UTC) -> DataFrame:
+def refile(table: FolderTable, days: DayRange = ALL_DAYS, zone: str = UTC) -> DataFrame:
     """Move every dated line to the folder of its own day, and report ``n_lines`` per ``old_dt`` and ``new_dt``.
 
-    Only folders that lose lines are rewritten. One that merely gains some gets another file.
+    Of the folders of ``days``, only those that lose lines are rewritten. One that gains some gets another file.
     """
-    lines = _with_own_day(table.snapshot().rows, zone)
+    lines = _with_own_day(table.snapshot_of_days(days).rows, zone)
     misplaced = lines.where(F.col("old_dt") != F.col("new_dt"))
     moves = checkpointed(misplaced.groupBy("old_dt", "new_dt").agg(F.count("*").alias("n_lines")))
 
@@ -35,11 +35,10 @@ def refile(table: FolderTable, zone: str = UTC) -> DataFrame:
     return moves
 
 
-def rebuild_days(table: FolderTable, messages: DataFrame, first_day: str, last_day: str, zone: str = UTC) -> None:
+def rebuild_days(table: FolderTable, messages: DataFrame, days: DayRange, zone: str = UTC) -> None:
     """Replace the folders of a range of days, ends included, by a fresh landing of the topic's messages."""
-    first_day, last_day = checked_day(first_day), checked_day(last_day)
-    damaged = table.snapshot(lambda folder: first_day <= folder["dt"] <= last_day)
-    table.commit(landable_lines(messages, zone).where(F.col("dt").between(first_day, last_day)), replacing=damaged)
+    lines = landable_lines(messages, zone).where(F.col("dt").between(days.first, days.last))
+    table.commit(lines, replacing=table.snapshot_of_days(days))
 
 
 def catch_up(table: FolderTable, messages: DataFrame, zone: str = UTC) -> None:
@@ -48,7 +47,7 @@ def catch_up(table: FolderTable, messages: DataFrame, zone: str = UTC) -> None:
     This is for a landing that has lost its progress: lines carry no position, so they are counted.
     """
     lacking = surplus(landable_lines(messages).select("value"), table.snapshot().rows.select("value"), "missing")
-    table.commit(repeated(with_line_day(lacking, zone=zone), "missing", gather_by=["dt"]), rows_per_file=0)
+    table.commit(repeated(with_line_day(lacking, zone=zone), "missing", gather_by=["dt"]), arranged=True)
 
 
 def _with_own_day(lines: DataFrame, zone: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dayfold.functions.instants import DAY_MS, floor_div
 from dayfold.operators.rows import summed
 from dayfold.operators.skew import lookup_join
-from dayfold.storage import checkpointed
+from dayfold.storage import checkpointed, materialized
 
 # Examples have a boolean label and a fold: one of the training folds, or this one if they are to be scored.
 LABEL = "label"
@@ -32,50 +32,53 @@ def training_fold(time_ms: Column) -> Column:
     return F.pmod(floor_div(time_ms, DAY_MS), F.lit(TRAINING_FOLDS)).cast("int")
 
 
-class Classifier:
-    """Learns from the training folds of ``examples`` alone, and scores the rest."""
-
-    def __init__(self, examples: DataFrame) -> None:
-        self._examples = checkpointed(examples)
-        self._size, self._positives = _training(self._examples).agg(F.count("*"), F.count_if(LABEL)).first()
-        self._base_rate = (self._positives + 1) / (self._size + 2)
-
-    def score(self, features: Mapping[str, Column], categories: Sequence[Sequence[str]]) -> DataFrame:
-        """The examples to score with their ``probability``, from numeric features and rates per category."""
-        examples, features = self._examples, dict(features)
-        for category in categories:
-            name = "_".join([*category, "rate"])
-            examples = lookup_join(examples, self._rates(category, name), [*category, FOLD], "left")
-            features[name] = _log_odds(F.coalesce(name, F.lit(self._base_rate)))
-
-        log_odds = self._fit(_training(examples), list(features.values()))
-        bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-        return examples.where(F.col(FOLD) == SCORED).withColumn("probability", 1 / (1 + F.exp(-bounded)))
-
-    def _rates(self, category: Sequence[str], name: str) -> DataFrame:
-        """Per category and fold, the label's rate in the other folds, so that no example sees its own label."""
-        seen = _training(self._examples).groupBy(*category, FOLD).agg(
-            F.count("*").alias("size"), F.count_if(LABEL).alias("positives")
-        )
-        unseen = seen.select(*category, F.lit(SCORED).alias(FOLD))
-        folds = summed(seen.unionByName(unseen, allowMissingColumns=True), [*category, FOLD])
-
-        def elsewhere(count: str) -> Column:
-            return F.sum(count).over(Window.partitionBy(*category)) - F.col(count)
-
-        rate = (elsewhere("positives") + _PRIOR_EXAMPLES * self._base_rate) / (elsewhere("size") + _PRIOR_EXAMPLES)
-        return checkpointed(folds.select(*category, FOLD, rate.alias(name)))
-
-    def _fit(self, training: DataFrame, features: Sequence[Column]) -> Column:
-        """The fitted log-odds as a plain expression, so that scoring is part of the generated code."""
-        if self._positives in (0, self._size):
-            return _log_odds(F.lit(self._base_rate))
-        vectors = training.select(
-            F.col(LABEL).cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features")
-        )
-        model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(vectors)
-        weights = model.coefficients.toArray().tolist()
-        return sum((weight * feature for weight, feature in zip(weights, features)), F.lit(model.intercept))
+def with_probability(examples: DataFrame, features: Sequence[str], categories: Sequence[Sequence[str]]) -> DataFrame:
+    """The examples to score, with a ``probability`` that is learned from the training folds alone.
+
+    The model weighs the numeric ``features`` and, for each of the ``categories``, how often the label was
+    true for the example's value of it. Those rates are a table, so a category may have any number of values.
+    """
+    examples = materialized(examples)
+    size, positives = _training(examples).agg(F.count("*"), F.count_if(LABEL)).first()
+    base_rate = (positives + 1) / (size + 2)
+    if positives in (0, size):
+        return _scored(examples, _log_odds(F.lit(base_rate)))
+
+    rates = {"_".join([*category, "log_odds"]): category for category in categories}
+    rated = examples
+    for name, category in rates.items():
+        rated = lookup_join(rated, _rates(_training(examples), category, base_rate), [*category, FOLD], "left")
+        rated = rated.withColumn(name, _log_odds(F.coalesce("rate", F.lit(base_rate)))).drop("rate")
+    # Fitting reads its input twice, and scoring once more.
+    rated = materialized(rated)
+    return _scored(rated, _fitted_log_odds(_training(rated), [*features, *rates]))
+
+
+def _rates(training: DataFrame, category: Sequence[str], base_rate: float) -> DataFrame:
+    """Per category and fold, the label's ``rate`` in the other folds, so that no example sees its own label."""
+    seen = training.groupBy(*category, FOLD).agg(F.count("*").alias("size"), F.count_if(LABEL).alias("positives"))
+    is_seen = F.col(FOLD) != SCORED
+    with_unseen = seen.withColumn(FOLD, F.explode(F.array(FOLD, F.lit(SCORED)))).repartition(*category)
+
+    def elsewhere(count: str) -> Column:
+        own = F.when(is_seen, F.col(count)).otherwise(0)
+        return F.sum(own).over(Window.partitionBy(*category)) - own
+
+    rate = (elsewhere("positives") + _PRIOR_EXAMPLES * base_rate) / (elsewhere("size") + _PRIOR_EXAMPLES)
+    return checkpointed(with_unseen.select(*category, FOLD, rate.alias("rate")).distinct())
+
+
+def _fitted_log_odds(training: DataFrame, features: Sequence[str]) -> Column:
+    """A fitted logistic regression as a plain expression, so that scoring is part of the generated code."""
+    vectors = training.select(F.col(LABEL).cast("double"), array_to_vector(F.array(*features)).alias("features"))
+    model = LogisticRegression(labelCol=LABEL, regParam=_PENALTY, tol=1e-4).fit(vectors)
+    weights = model.coefficients.toArray().tolist()
+    return sum((weight * F.col(name) for weight, name in zip(weights, features)), F.lit(model.intercept))
+
+
+def _scored(examples: DataFrame, log_odds: Column) -> DataFrame:
+    bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+    return examples.where(F.col(FOLD) == SCORED).withColumn("probability", 1 / (1 + F.exp(-bounded)))
 
 
 def _training(examples: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from dayfold.operators.readings import (
     plausible_readings,
     without_flaws,
 )
-from dayfold.storage import checkpointed
+from dayfold.storage import checkpointed, materialized
 
 _SPIKE_DEGREES = 10.0
 _CLOCK_LEAD_MS = MINUTE_MS
@@ -42,7 +42,8 @@ def symptoms(readings: DataFrame, min_readings: int = 20) -> DataFrame:
     """
     origin_ms = readings.agg(F.max("arrived_ms")).first()[0] or 0
     sensors = _delivery(readings).where(F.col("n_readings") >= min_readings)
-    measured = sensors.join(_behaviour(sensor_hours(plausible_readings(readings), origin_ms)), "id", "left")
+    hours = materialized(sensor_hours(plausible_readings(readings), origin_ms))
+    measured = sensors.join(_behaviour(hours), "id", "left")
     levels = {
         "stuck": _share("n_stuck", "n_hours"),
         "spiking": _share("n_spikes", "n_readings"),

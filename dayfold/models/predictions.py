@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS, floor_div
 from dayfold.functions.temperatures import ALARM_THRESHOLD, is_hot
-from dayfold.models.classifier import FOLD, LABEL, SCORED, Classifier, training_fold
+from dayfold.models.classifier import FOLD, LABEL, SCORED, training_fold, with_probability
 from dayfold.operators.attribution import ATTRIBUTION_WINDOW_MS, with_click_after
 from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.records import CLICK, VIEW
+from dayfold.storage import materialized
 
 _PART_OF_DAY_MS = 3 * HOUR_MS
 
@@ -31,13 +32,6 @@ def predict_alarms(readings: DataFrame, cutoff_ms: int, threshold: float = ALARM
     )
     # A reading whose successor lies past the cutoff is in no fold, since its label would leak.
     fold = F.when(timestamp >= cutoff_ms, SCORED).when(F.col("next_ms") < cutoff_ms, training_fold(timestamp))
-    part_of_day = floor_div(F.pmod(timestamp, F.lit(DAY_MS)), _PART_OF_DAY_MS)
-    examples = (
-        timeline.withColumns({FOLD: fold, "part_of_day": part_of_day})
-        .where(~is_hot(temperature, threshold))
-        .dropna(subset=[FOLD, LABEL])
-    )
-
     margin = F.log1p(threshold - temperature)
     pace = F.log1p(F.coalesce(timestamp - F.col("previous_ms"), F.lit(HOUR_MS)) / MINUTE_MS)
     features = {
@@ -47,7 +41,14 @@ def predict_alarms(readings: DataFrame, cutoff_ms: int, threshold: float = ALARM
         "previous_margin": _signed_log(threshold - F.coalesce("previous_temperature", temperature)),
         "is_unchanged": temperature.eqNullSafe(F.col("previous_temperature")).cast("double"),
     }
-    scored = Classifier(examples).score(features, [["id"], ["id", "part_of_day"]])
+    part_of_day = floor_div(F.pmod(timestamp, F.lit(DAY_MS)), _PART_OF_DAY_MS)
+    examples = (
+        timeline.where(~is_hot(temperature, threshold))
+        .withColumns({FOLD: fold, "part_of_day": part_of_day, **features})
+        .select("seq", "id", "part_of_day", FOLD, LABEL, *features)
+        .dropna(subset=[FOLD, LABEL])
+    )
+    scored = with_probability(examples, list(features), [["id"], ["id", "part_of_day"]])
     return scored.select("seq", "id", F.col(LABEL).alias("turns_hot"), "probability")
 
 
@@ -57,6 +58,8 @@ def predict_views_clicked(events: DataFrame, cutoff_ms: int, window_ms: int = AT
     The model learns from events before the cutoff, and weighs the click rates of the ad, slot and client.
     """
     time_ms, click_ms, action = F.col("time_ms"), F.col("click_ms"), F.col("action")
+    # Matching takes several passes, which should not each parse the log again.
+    events = materialized(events.select("topic_partition", "msg_offset", "time_ms", "ad", "slot", "client", "action"))
     views = with_click_after(events.where(action == VIEW), events.where(action == CLICK), window_ms)
     is_scored = time_ms >= cutoff_ms
     examples = views.select(
@@ -69,7 +72,7 @@ def predict_views_clicked(events: DataFrame, cutoff_ms: int, window_ms: int = AT
         # Training must not know of a click past the cutoff.
         (click_ms.isNotNull() & (is_scored | (click_ms < cutoff_ms))).alias(LABEL),
     )
-    scored = Classifier(examples).score({}, [["ad"], ["slot"], ["client"]])
+    scored = with_probability(examples, [], [["ad"], ["slot"], ["client"]])
     return scored.select("topic_partition", "msg_offset", F.col(LABEL).alias("clicked"), "probability")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -10,11 +11,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.operators.skew import lookup_join
+from dayfold.operators.skew import fits_broadcast, key_hash, lookup_join
 
 _WORDS = [f"_word{number}" for number in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
 _SCHEMA = ", ".join(f"{name} BIGINT" for name in ["_block", *_WORDS, "n_blocks"])
+# How many times larger than a batch its history must be.
+_NARROWING_PAYS_FROM = 4
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,20 @@ class BloomSummary:
         return lookup_join(placed, self.blocks, ["_block"], "inner").where(all_set).select(*rows.columns)
 
 
+def narrowed(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows of ``history`` whose key, nulls included, occurs in ``batch``.
+
+    A job that compares each batch with whole days calls this first, so that what it shuffles grows with
+    the batch and not with the days. Where that would not pay, or would take a shuffle itself, all rows stay.
+    """
+    if history.count() <= _NARROWING_PAYS_FROM * batch.count():
+        return history
+    summary = BloomSummary.build(batch.select(key_hash(key).alias("_key")), "_key", bits_per_key=12)
+    if not fits_broadcast(summary.blocks):
+        return history
+    return summary.filter(history.withColumn("_key", key_hash(key)), "_key").drop("_key")
+
+
 def _block(column: str, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_blocks))
 

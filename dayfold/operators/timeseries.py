@@ -9,6 +9,8 @@ from dayfold.functions.instants import DAY_MS, HOUR_MS, day_label, floor_div, fl
 from dayfold.functions.temperatures import ALARM_THRESHOLD, is_hot
 from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.rows import summed
+from dayfold.operators.skew import crowded_keys, lookup_join
+from dayfold.storage import checkpointed
 
 # How long a reading is taken to hold when no other follows it.
 HOLD_MS = 6 * HOUR_MS
@@ -20,36 +22,46 @@ def trailing_stats(readings: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
     A sliding frame would put a sensor in one task, and Spark computes such a frame anew for every row. So
     time is cut into blocks as long as the window, which makes each window the head of one block plus the
     tail of the block before (van Herk, 1992). Heads and tails are running aggregates, in linear time and
-    without the subtraction that an outlier would spoil. Readings of one instant are combined first, so a
-    block never has more rows than milliseconds.
+    without the subtraction that an outlier would spoil.
+
+    If even one sensor's block is too much for a task, the readings of each instant are combined first, at
+    the price of a join, after which no block has more rows than milliseconds.
     """
-    instants = readings.groupBy("id", "timestamp").agg(
-        F.count("*").alias("n"), F.sum("temperature").alias("total"), F.max("temperature").alias("peak")
-    )
-    is_tail = F.col("is_tail")
-    twice = instants.withColumn("is_tail", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
-        {
-            "block": floor_div(F.col("timestamp"), window_ms) + is_tail.cast("int"),
-            "offset": F.pmod("timestamp", F.lit(window_ms)),
-        }
-    )
-    # An instant exactly one window earlier is outside, so at equal offsets the tail's row comes second.
-    running = Window.partitionBy("id", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sides = ((~is_tail, running.orderBy("offset")), (is_tail, running.orderBy(F.desc("offset"), "is_tail")))
+    temperature = F.col("temperature")
+    placed = readings.select("seq", "id", "timestamp", temperature, floor_div(F.col("timestamp"), window_ms).alias("block"))
+    if crowded_keys(placed, ["id", "block"]):
+        instants = placed.groupBy("id", "block", "timestamp").agg(
+            F.count("*").alias("n"), F.sum(temperature).alias("total"), F.max(temperature).alias("peak")
+        )
+        windows = _with_windows(instants, window_ms, F.col("n"), F.col("total"), F.col("peak"))
+        windows = lookup_join(readings, checkpointed(windows), ["id", "timestamp"], "inner")
+    else:
+        windows = _with_windows(placed, window_ms, F.lit(1), temperature, temperature)
+    return windows.select("seq", "id", "timestamp", "n_window", "mean_temperature", "max_temperature")
+
 
-    def added(name: str) -> Column:
-        head, tail = (F.sum(F.when(side, F.col(name)).otherwise(0)).over(frame) for side, frame in sides)
+def _with_windows(rows: DataFrame, window_ms: int, count: Column, total: Column, peak: Column) -> DataFrame:
+    """Each row serves twice: in the head of its own block, and in the tail that the next block needs."""
+    is_tail, offset = F.col("is_tail"), F.col("offset")
+    twice = rows.withColumn("is_tail", F.explode(F.array(F.lit(False), F.lit(True))))
+    block = Window.partitionBy("block", "id")
+    # An instant exactly one window earlier is outside, so at equal offsets the tail's rows come last.
+    tail_frame = block.orderBy(offset.desc(), is_tail).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sides = ((~is_tail, block.orderBy(offset)), (is_tail, tail_frame))
+
+    def added(value: Column) -> Column:
+        head, tail = (F.sum(F.when(side, value).otherwise(0)).over(frame) for side, frame in sides)
         return head + tail
 
-    peak = F.greatest(*[F.max(F.when(side, F.col("peak"))).over(frame) for side, frame in sides])
-    windows = (
-        twice.withColumns({"n_window": added("n"), "window_total": added("total"), "max_temperature": peak})
+    greatest = F.greatest(*[F.max(F.when(side, peak)).over(frame) for side, frame in sides])
+    return (
+        twice.withColumn("block", F.col("block") + is_tail.cast("int"))
+        .repartition("block", "id")
+        .withColumn("offset", F.pmod("timestamp", F.lit(window_ms)))
+        .withColumns({"n_window": added(count), "window_total": added(total), "max_temperature": greatest})
         .where(~is_tail)
         .withColumn("mean_temperature", F.col("window_total") / F.col("n_window"))
     )
-    return readings.join(windows, ["id", "timestamp"]).select(
-        "seq", "id", "timestamp", "n_window", "mean_temperature", "max_temperature"
-    )
 
 
 def resample(readings: DataFrame, step_ms: int = HOUR_MS, hold_ms: int = HOLD_MS) -> DataFrame:

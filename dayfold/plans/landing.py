@@ -43,7 +43,7 @@ def land_with_rolling_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = text_table(spark, work.path("log"), suffix=".log", max_rows_per_file=5_000)
     work.replay(LineLanding(table, work.quarantine), "log_messages", "appended_ms")
-    return file_sizes(table).groupBy("dt").agg(
+    return file_sizes(table.read(), ["dt"]).groupBy("dt").agg(
         F.sum("n_rows").alias("n_lines"),
         F.count("*").alias("n_files"),
         F.max("n_rows").alias("max_file_lines"),

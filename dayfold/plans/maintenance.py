@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayfold.functions.instants import DayRange
 from dayfold.functions.text import is_one_line, matches
-from dayfold.maintenance.compaction import compact
+from dayfold.maintenance.compaction import COMPACT_FILE_ROWS, compact, file_sizes
 from dayfold.maintenance.imports import migrate_reading_lines
 from dayfold.maintenance.repairs import catch_up, rebuild_days, refile, register_folders
 from dayfold.maintenance.retention import archive_table, expire_days
@@ -17,15 +18,18 @@ from dayfold.sinks.console import CONSOLE
 from dayfold.sinks.folders import FolderTable, text_table
 from dayfold.sources.dataset import load
 
+# The days that the plans work on unless they are given others.
+QUERIED_DAYS = DayRange("20240224", "20240227")
+DAMAGED_DAYS = DayRange("20240226", "20240228")
+FIRST_KEPT_DAY = "20240225"
 
-def register_and_query_days(
-    spark: SparkSession, data_dir: str, first_day: str = "20240224", last_day: str = "20240227"
-) -> DataFrame:
+
+def register_and_query_days(spark: SparkSession, data_dir: str, days: DayRange = QUERIED_DAYS) -> DataFrame:
     """Register folders that the catalog does not know of, then describe a range of days with SQL."""
     work = Workspace(spark, data_dir)
     table = text_table(spark, _landed_table(work).root, catalog_name=work.catalog_name("log"))
     register_folders(table)
-    return day_contents(spark, table.catalog_name, first_day, last_day)
+    return day_contents(spark, table.catalog_name, days)
 
 
 REGISTER_AND_QUERY_DAYS_SQL = f"""
@@ -36,10 +40,12 @@ REGISTER_AND_QUERY_DAYS_SQL = f"""
 def compact_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's small files into the fewest of 100,000 lines, and measure the folders afterwards."""
     work = Workspace(spark, data_dir)
-    table = _landed_table(work, max_rows_per_file=1_000)
+    small_files = _landed_table(work, max_rows_per_file=1_000)
+    table = text_table(spark, small_files.root, max_rows_per_file=COMPACT_FILE_ROWS)
     compact(table)
     before = _landed_lines(work).groupBy("dt").agg(F.count_distinct("file_name").alias("files_before"))
-    return before.join(day_sizes(table.read()).withColumnRenamed("n_files", "files_after"), "dt", "full")
+    after = file_sizes(table.read(), ["dt"]).groupBy("dt").agg(F.count("*").alias("files_after"))
+    return before.join(after, "dt", "full").join(day_sizes(table.read()), "dt", "full")
 
 
 COMPACT_LANDED_DAYS_SQL = f"""
@@ -60,13 +66,11 @@ REFILE_MISPLACED_LINES_SQL = f"""
     FROM (SELECT *, {sql.integer("split_part(value, ' ', 1)")} AS time_ms FROM {sql.LANDED})"""
 
 
-def rebuild_days_from_topic(
-    spark: SparkSession, data_dir: str, first_day: str = "20240226", last_day: str = "20240228"
-) -> DataFrame:
+def rebuild_days_from_topic(spark: SparkSession, data_dir: str, days: DayRange = DAMAGED_DAYS) -> DataFrame:
     """Replace a range of damaged days by a fresh landing from the topic, and return the table."""
     work = Workspace(spark, data_dir)
     table = _landed_table(work)
-    rebuild_days(table, work.load("log_messages"), first_day, last_day)
+    rebuild_days(table, work.load("log_messages"), days)
     return table.read()
 
 
@@ -88,7 +92,7 @@ CATCH_UP_WITHOUT_CHECKPOINT_SQL = f"""
     SELECT value, dt FROM {sql.LANDED} UNION ALL SELECT value, own_day FROM {sql.dated_lines("lacking")}"""
 
 
-def expire_old_days(spark: SparkSession, data_dir: str, keep_from: str = "20240225") -> DataFrame:
+def expire_old_days(spark: SparkSession, data_dir: str, keep_from: str = FIRST_KEPT_DAY) -> DataFrame:
     """Move the days before ``keep_from`` to a compressed archive, and measure each day where it now lies."""
     work = Workspace(spark, data_dir)
     table = _landed_table(work, catalog_name=work.catalog_name("log"))

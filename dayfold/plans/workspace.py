@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayfold.database import Database
+from dayfold.database import Database, embedded_database
 from dayfold.sinks.catalog import declare_database, declare_table
 from dayfold.sinks.database import insert_rows
 from dayfold.sinks.quarantine import Quarantine
@@ -78,9 +78,7 @@ class Workspace:
             return Database(self.spark, properties.pop("url"), properties)
         if not runs_on_one_machine(self.spark):
             raise ValueError(f"executors cannot reach an embedded database; set {JDBC_PREFIX}url")
-        folder = self.path("database")
-        place = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{self.name}"
-        return Database(self.spark, f"jdbc:derby:{place};create=true")
+        return embedded_database(self.spark, self.path("database"))
 
     def database_name(self, table: str) -> str:
         return f"{self.name}_{table}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.functions.instants import DAY_MS, HOUR_MS, checked_day, day_label, floor_div, floor_to
+from dayfold.functions.instants import DAY_MS, HOUR_MS, DayRange, day_label, floor_div, floor_to
 from dayfold.operators.lines import landable_lines
 from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.ranks import exact_percentiles, top_per_group
@@ -99,15 +99,11 @@ def daily_sample(messages: DataFrame, size: int = 100, seed: int = 0) -> DataFra
 
 
 def day_sizes(lines: DataFrame) -> DataFrame:
-    """Per ``dt`` folder of a text table, its files, its lines, and their UTF-8 length without terminators."""
-    return lines.groupBy("dt").agg(
-        F.count_distinct("_metadata.file_name").alias("n_files"),
-        F.count("*").alias("n_lines"),
-        F.sum(F.octet_length("value")).alias("n_bytes"),
-    )
+    """Per ``dt`` folder of a text table, its lines and their UTF-8 length without terminators."""
+    return lines.groupBy("dt").agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("value")).alias("n_bytes"))
 
 
-def day_contents(spark: SparkSession, table: str, first_day: str, last_day: str) -> DataFrame:
+def day_contents(spark: SparkSession, table: str, days: DayRange) -> DataFrame:
     """Lines, distinct lines and bytes per day of a text table in the catalog. Other days' folders are not read."""
     return spark.sql(
         """
@@ -116,5 +112,5 @@ def day_contents(spark: SparkSession, table: str, first_day: str, last_day: str)
         WHERE dt BETWEEN :first_day AND :last_day
         GROUP BY dt
         """,
-        {"table": table, "first_day": checked_day(first_day), "last_day": checked_day(last_day)},
+        {"table": table, "first_day": days.first, "last_day": days.last},
     )

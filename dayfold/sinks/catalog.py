@@ -7,6 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+# Hive's own text format, set up so that a whole line is the value and no line reads as null.
+_HIVE_TEXT = r"""
+    ROW FORMAT SERDE 'org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe'
+    WITH SERDEPROPERTIES ('serialization.last.column.takes.rest' = 'true', 'serialization.null.format' = '\n')
+    STORED AS TEXTFILE
+"""
+
 
 def declare_table(
     spark: SparkSession,
@@ -16,10 +23,15 @@ def declare_table(
     partition_by: Sequence[str],
     location: str,
 ) -> None:
-    """Create an external table unless the catalog has it. Existing folders are not registered by this."""
-    partitioning = f"PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})" if partition_by else ""
+    """Create an external table unless the catalog has it. Existing folders are not registered by this.
+
+    In a Hive metastore a text table is declared in Hive's terms, since Hive cannot read Spark's text tables.
+    """
+    in_hive = spark.conf.get("spark.sql.catalogImplementation") == "hive"
+    storage = _HIVE_TEXT if in_hive and file_format == "text" else f"USING {file_format}"
+    partitioning = f"PARTITIONED BY ({', '.join(map(quoted_column, partition_by))})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quoted_name(name)} ({schema.toDDL()}) USING {file_format} "
+        f"CREATE TABLE IF NOT EXISTS {quoted_name(name)} ({schema.toDDL()}) {storage} "
         f"{partitioning} LOCATION {quoted_text(location)}"
     )
 
@@ -28,21 +40,27 @@ def declare_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(name)} LOCATION {quoted_text(location)}")
 
 
-def add_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str]]) -> None:
-    """Register just these folders, which costs the same however many the table already has."""
-    if partitions:
-        spark.sql(f"ALTER TABLE {quoted_name(name)} ADD IF NOT EXISTS {' '.join(map(_clause, partitions))}")
+def add_partitions(spark: SparkSession, name: str, folders: Mapping[str, Mapping[str, str]]) -> None:
+    """Register just these folders as their partitions, which costs the same however many the table has."""
+    if folders:
+        clauses = [f"{_clause(partition)} LOCATION {quoted_text(folder)}" for folder, partition in folders.items()]
+        spark.sql(f"ALTER TABLE {quoted_name(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
 def drop_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str]]) -> None:
-    """Make the catalog forget these folders."""
+    """Make the catalog forget these partitions."""
     if partitions:
         spark.sql(f"ALTER TABLE {quoted_name(name)} DROP IF EXISTS {', '.join(map(_clause, partitions))}")
 
 
+def quoted_column(name: str) -> str:
+    """A single name, safe to put in Spark SQL even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted_name(name: str) -> str:
     """A name such as ``database.table``, safe to put in Spark SQL."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    return ".".join(map(quoted_column, name.split(".")))
 
 
 def quoted_text(text: str) -> str:
@@ -51,5 +69,5 @@ def quoted_text(text: str) -> str:
 
 
 def _clause(partition: Mapping[str, str]) -> str:
-    pairs = ", ".join(f"{quoted_name(key)} = {quoted_text(value)}" for key, value in partition.items())
+    pairs = ", ".join(f"{quoted_column(key)} = {quoted_text(value)}" for key, value in partition.items())
     return f"PARTITION ({pairs})"

@@ -3,8 +3,7 @@
 Spark's own streaming file sink is exactly-once only for readers that consult its log: a reader that
 lists folders, as Hive does, also sees what failed tasks left behind, and the log forbids compacting
 files later. Here Spark writes each change to a hidden folder, and finished files are renamed into
-place. The renames are noted beforehand, so that a run which dies halfway is completed by the next one.
-Like Spark's checkpoints, this needs a file system with atomic renames.
+place. Like Spark's checkpoints, this needs a file system with atomic renames.
 """
 
 from __future__ import annotations
@@ -12,20 +11,20 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dayfold.sinks import catalog
-from dayfold.sinks.sizing import arrange_for_writing
+from dayfold.sinks import catalog, sizing
+from dayfold.sinks.journal import Change, Journal, Move
 from dayfold.storage import Storage
 
 Partition = Mapping[str, str]
-Move = tuple[str, str]
 
 _DEFAULT_SUFFIXES = {"parquet": ".parquet", "text": ".txt"}
 
@@ -68,6 +67,8 @@ class FolderTable:
         self.max_rows_per_file = max_rows_per_file
         self.catalog_name = catalog_name
         self._schema = StructType.fromDDL(schema) if schema else None
+        self._schema_file = f"{self.root}/_schema.json"
+        self._journal = Journal(self._storage, self.root, self._settle)
         self._latest_name: str | None = None
         if catalog_name:
             self._storage.make_folder(self.root)
@@ -81,6 +82,11 @@ class FolderTable:
             self._schema = StructType.fromJson(json.loads(self._storage.read_text(self._schema_file)))
         return self._schema
 
+    @property
+    def day_column(self) -> str:
+        """The innermost partition column, which in a landed table holds the day."""
+        return self.partition_by[-1]
+
     def read(self) -> DataFrame:
         """The table as any reader finds it: through the catalog if it is listed there, else by its path."""
         if self.catalog_name:
@@ -90,16 +96,14 @@ class FolderTable:
 
     def snapshot(self, where: Callable[[Partition], bool] = lambda partition: True) -> Snapshot:
         """What the chosen folders hold, once interrupted commits are complete. Others are not even listed."""
-        self.recover()
-        folders = [folder for folder in self._folders_under(self.root) if where(self._partition_of(folder))]
-        rows = self._load(folders)
+        self._journal.complete_pending()
+        rows = self._load([folder for folder in self._folders_under(self.root) if where(self._partition_of(folder))])
         depth = len(self.partition_by) + 1
         files = ["/".join([self.root, *unquote(uri).split("/")[-depth:]]) for uri in rows.inputFiles()]
         return Snapshot(rows, files)
 
-    def snapshot_of_days(self, days: Collection[str]) -> Snapshot:
-        """A snapshot of the folders whose last partition column is one of ``days``."""
-        return self.snapshot(lambda partition: partition[self.partition_by[-1]] in days)
+    def snapshot_of_days(self, days: Container[str]) -> Snapshot:
+        return self.snapshot(lambda partition: partition[self.day_column] in days)
 
     def commit(
         self,
@@ -107,7 +111,7 @@ class FolderTable:
         name: str | None = None,
         *,
         replacing: Snapshot | None = None,
-        rows_per_file: int | None = None,
+        arranged: bool = False,
         into: FolderTable | None = None,
     ) -> None:
         """Add ``rows`` and take out the files of ``replacing``: in the end both happen, or neither.
@@ -116,111 +120,85 @@ class FolderTable:
         snapshot was taken stay, so a landing may go on while a day is rewritten. Replaced files are kept
         under ``_replaced``, unless this object wrote them as a replacement in the first place.
 
-        A caller that has divided the rows among tasks itself passes ``rows_per_file``, or 0 for no limit.
-        With ``into``, the rows go to that table, and only then do the replaced files leave this one.
+        ``arranged`` rows are written by the tasks that they are in. With ``into``, the rows go to that
+        table, and only then do the replaced files leave this one.
         """
-        self.recover()
-        repeatable = name is not None
-        name = name or uuid.uuid4().hex
-        if self._storage.exists(self._receipt(name)):
+        self._journal.complete_pending()
+        if name and self._journal.has_done(name):
             return
 
-        staging = self._storage.new_path(f"{(into or self).root}/_staging")
-        arriving = (into or self)._stage(rows, staging, name, rows_per_file)
-        leaving = [(file, self._set_aside(file, name)) for file in (replacing.files if replacing else ())]
-        self._note(name, arriving + leaving)
-        self._finish(name, arriving + leaving)
+        target, label = into or self, name or uuid.uuid4().hex
+        staging = self._storage.new_path(f"{target.root}/_staging")
+        arriving = target._stage(rows, staging, label, arranged)
+        leaving = [(file, self._set_aside(file, label)) for file in replacing.files] if replacing else []
+        self._journal.note(Change(label, arriving, leaving))
+        self._journal.complete_pending()
 
-        if replacing is not None:
-            for staged, published in arriving:
-                self._storage.follow(staged, published)
+        for staged, published in arriving if replacing else []:
+            self._storage.follow(staged, published)
         self._storage.discard_if_own(staging)
-        if repeatable:
-            name, self._latest_name = self._latest_name, name
-        if name:
-            self._storage.discard_if_own(self._receipt(name))
+        self._keep_receipt(name, label)
+
+    def land(self, rows: DataFrame, name: str | None = None) -> None:
+        """Commit rows that are cheap to read more than once, such as a batch, shuffling as few as possible."""
+        if self.max_rows_per_file or not self.partition_by:
+            self.commit(rows, name)
+        else:
+            self.commit(sizing.stragglers_gathered(self._conformed(rows), self.partition_by), name, arranged=True)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay until the new ones are completely written."""
-        self._adopt_schema(rows)
-        self.commit(rows, replacing=self.snapshot())
+        self.commit(self._conformed(rows), replacing=self.snapshot())
 
-    def recover(self) -> None:
-        """Complete any commit that was noted but not finished."""
-        for name in self._storage.children(self._pending()):
-            self._finish(name, json.loads(self._storage.read_text(self._pending(name))))
-
-    def mark_complete(self, partition: Partition) -> None:
-        """Put the ``_SUCCESS`` file that schedulers wait for in a folder."""
-        marker = "/".join([self.root, *[f"{key}={partition[key]}" for key in self.partition_by], "_SUCCESS"])
+    def mark_complete(self, day: str) -> None:
+        """Put the ``_SUCCESS`` file that schedulers wait for in a day's folder."""
+        marker = f"{self.root}/{self.day_column}={day}/_SUCCESS"
         if not self._storage.exists(marker):
-            self._storage.write_text(marker, "")
+            self._storage.write_whole(marker, "")
 
-    def _adopt_schema(self, rows: DataFrame) -> None:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with just the table's columns and types, which they set if the table has none yet."""
         if self._schema is None and not self._storage.exists(self._schema_file):
-            self._write_whole(self._schema_file, rows.schema.json())
+            self._storage.write_whole(self._schema_file, rows.schema.json())
+        return rows.select(*map(catalog.quoted_column, self.schema.names)).to(self.schema.toNullable())
 
-    def _stage(self, rows: DataFrame, staging: str, name: str, rows_per_file: int | None) -> list[Move]:
+    def _stage(self, rows: DataFrame, staging: str, name: str, arranged: bool) -> list[Move]:
         """Write the rows out of sight, and say where each file belongs."""
-        self._adopt_schema(rows)
-        rows = rows.select(*self.schema.names).to(self.schema.toNullable())
-        if rows_per_file is None:
-            rows_per_file = self.max_rows_per_file
-            rows = arrange_for_writing(rows, self.partition_by, rows_per_file)
+        rows = self._conformed(rows)
+        if self.partition_by and not arranged:
+            rows = sizing.gathered(rows, self.partition_by, self.max_rows_per_file)
 
-        options = {"compression": self.compression, "maxRecordsPerFile": rows_per_file}
+        options = {"compression": self.compression, "maxRecordsPerFile": self.max_rows_per_file}
         writer = rows.write.options(**{key: value for key, value in options.items() if value})
         writer.format(self.file_format).partitionBy(*self.partition_by).save(staging)
         return [
-            (f"{folder}/{file}", f"{self.root}{folder[len(staging):]}/part-{name}-{number:05d}{self.suffix}")
+            (f"{folder}/{file}", f"{self.root}{folder.removeprefix(staging)}/part-{name}-{number:05d}{self.suffix}")
             for folder in self._folders_under(staging)
             for number, file in enumerate(self._storage.children(folder))
         ]
 
-    def _note(self, name: str, moves: Sequence[Move]) -> None:
-        """The point of no return: from here on the commit is completed, by this run or a later one."""
-        self._write_whole(self._pending(name), json.dumps(moves))
-
-    def _finish(self, name: str, moves: Sequence[Move]) -> None:
-        """Carry out a noted commit. Every step may be repeated."""
-        made: set[str] = set()
-        for source, target in moves:
-            if self._storage.discard_if_own(source):
-                continue
-            if (folder := posixpath.dirname(target)) not in made:
-                self._storage.make_folder(folder)
-                made.add(folder)
-            self._storage.move(source, target)
-
-        if self.partition_by:
-            self._settle_folders(name, moves)
+    def _settle(self, change: Change) -> None:
+        """Tell the catalog which folders a change filled and emptied, and set the emptied ones aside."""
+        arrived_in = {posixpath.dirname(target) for _, target in change.arriving}
+        left_from = {posixpath.dirname(source) for source, _ in change.leaving}
+        filled = [folder for folder in arrived_in if folder.startswith(f"{self.root}/")]
+        emptied = [folder for folder in left_from - arrived_in - {self.root} if not self._storage.children(folder)]
+        for folder in emptied:
+            self._storage.make_folder(aside := self._set_aside(folder, change.name))
+            self._storage.move(folder, f"{aside}/_emptied-{uuid.uuid4().hex}")
         if self.catalog_name:
+            catalog.add_partitions(self.spark, self.catalog_name, {path: self._partition_of(path) for path in filled})
+            catalog.drop_partitions(self.spark, self.catalog_name, [self._partition_of(path) for path in emptied])
             self.spark.catalog.refreshTable(self.catalog_name)
-        self._storage.make_folder(posixpath.dirname(self._receipt(name)))
-        self._storage.move(self._pending(name), self._receipt(name))
-        self._storage.follow(self._pending(name), self._receipt(name))
-
-    def _settle_folders(self, name: str, moves: Sequence[Move]) -> None:
-        """Set aside the folders that a commit emptied, and tell the catalog which came and went."""
-        prefix = f"{self.root}/{self.partition_by[0]}="
-        filled = {posixpath.dirname(target) for _, target in moves if target.startswith(prefix)}
-        drained = {posixpath.dirname(source) for source, _ in moves if source.startswith(prefix)}
-        emptied = [folder for folder in drained - filled if not self._storage.children(folder)]
-        if self.catalog_name:
-            catalog.add_partitions(self.spark, self.catalog_name, list(map(self._partition_of, filled)))
-            catalog.drop_partitions(self.spark, self.catalog_name, list(map(self._partition_of, emptied)))
-        for folder in emptied:
-            aside = f"{self._set_aside(folder, name)}/_emptied-{uuid.uuid4().hex}"
-            self._storage.make_folder(posixpath.dirname(aside))
-            self._storage.move(folder, aside)
-
-    def _write_whole(self, path: str, text: str) -> None:
-        """Write a file that nobody can find half written."""
-        draft = self._storage.new_path(f"{self.root}/_staging")
-        self._storage.write_text(draft, text)
-        self._storage.make_folder(posixpath.dirname(path))
-        self._storage.move(draft, path)
-        self._storage.follow(draft, path)
+
+    def _keep_receipt(self, name: str | None, label: str) -> None:
+        """Only the latest named commit can be asked for again, so no other receipt is kept."""
+        if name is None:
+            self._journal.forget(label)
+            return
+        if self._latest_name:
+            self._journal.forget(self._latest_name)
+        self._latest_name = name
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format)
@@ -231,11 +209,11 @@ class FolderTable:
             in_files = StructType([field for field in self.schema if field.name not in self.partition_by])
             missing = dict.fromkeys(self.partition_by, F.lit(None).cast("string"))
             rows = reader.schema(in_files).load([]).withColumns(missing)
-        return rows.select(*self.schema.names)
+        return rows.select(*map(catalog.quoted_column, self.schema.names))
 
     def _folders_under(self, top: str) -> list[str]:
         """The innermost partition folders below ``top``, or ``top`` itself in a table without any."""
-        folders = [top] if self._storage.exists(top) else []
+        folders = [top]
         for key in self.partition_by:
             folders = [
                 f"{folder}/{child}"
@@ -246,30 +224,20 @@ class FolderTable:
         return folders
 
     def _partition_of(self, folder: str) -> Partition:
-        levels = (level.partition("=") for level in folder[len(self.root) :].split("/")[1:])
+        levels = (level.partition("=") for level in folder.removeprefix(self.root).split("/")[1:])
         return {key: unquote(value) for key, _, value in levels}
 
     def _set_aside(self, path: str, name: str) -> str:
-        return f"{self.root}/_replaced/{name}{path[len(self.root):]}"
-
-    def _pending(self, name: str = "") -> str:
-        return f"{self.root}/_pending/{name}"
-
-    def _receipt(self, name: str) -> str:
-        return f"{self.root}/_committed/{name}"
-
-    @property
-    def _schema_file(self) -> str:
-        return f"{self.root}/_schema.json"
+        return f"{self.root}/_replaced/{name}{path.removeprefix(self.root)}"
 
 
-def text_table(spark: SparkSession, root: str, day_column: str = "dt", **settings) -> FolderTable:
+def text_table(spark: SparkSession, root: str, day_column: str = "dt", **settings: Any) -> FolderTable:
     """A table of UTF-8 lines, ``value``, in day folders. ``settings`` are those of :class:`FolderTable`."""
     schema = f"value STRING, {day_column} STRING"
     return FolderTable(spark, root, schema, partition_by=[day_column], file_format="text", **settings)
 
 
-def day_table(spark: SparkSession, root: str, columns: str, **settings) -> FolderTable:
+def day_table(spark: SparkSession, root: str, columns: str, **settings: Any) -> FolderTable:
     """A Parquet table of ``columns`` in ``dt`` folders. ``settings`` are those of :class:`FolderTable`."""
     return FolderTable(spark, root, f"{columns}, dt STRING", partition_by=["dt"], **settings)
 

@@ -1,7 +1,7 @@
-"""Dividing rows among writing tasks.
+"""Dividing rows among the tasks that write them to the folders named by the ``folder`` columns.
 
 Without a shuffle every task writes a sliver of every day; shuffling by day alone sends all of today to
-one task. Both ways here gather a quiet folder in one task and spread a busy one over many.
+one task. Both ways here gather a quiet folder in one task and leave a busy one spread over many.
 """
 
 from __future__ import annotations
@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from dayfold.operators.skew import lookup_join, scatter
 
+# A task with this many rows for a folder has enough for a file of its own.
+WORTHWHILE_FILE_ROWS = 50_000
+# Shuffling fewer rows than this costs less than finding out which of them need not be shuffled.
+CHEAP_SHUFFLE_ROWS = 1_000_000
 
-def arrange_for_writing(rows: DataFrame, folder: Sequence[str], max_rows_per_file: int | None) -> DataFrame:
-    """The rows, shuffled for a write that is partitioned by the ``folder`` columns.
+
+def gathered(rows: DataFrame, folder: Sequence[str], max_rows_per_file: int | None = None) -> DataFrame:
+    """Shuffle all rows.
 
     Without a row limit, adaptive execution sizes the tasks in bytes. With one, a folder of ``n`` rows
     gets ``n // limit`` lanes, or one. A lane ends in at most one file that is not full, so the folder
     gets at most ``1 + 2 * n / limit`` files, however the rows fall into the lanes.
     """
-    if not folder or not max_rows_per_file:
+    if not max_rows_per_file:
         return rows.hint("rebalance", *folder)
     lanes = F.greatest(F.floor(F.count("*") / max_rows_per_file), F.lit(1))
     return (
@@ -30,3 +35,18 @@ def arrange_for_writing(rows: DataFrame, folder: Sequence[str], max_rows_per_fil
         .repartition(*folder, "_lane")
         .select(*rows.columns)
     )
+
+
+def stragglers_gathered(rows: DataFrame, folder: Sequence[str]) -> DataFrame:
+    """Shuffle only the rows of folders that the tasks hold too little of, as a first pass finds out.
+
+    Nearly all of a live stream belongs to today, and is written by the tasks that read it. Only the
+    late rows, which would leave a tiny file per task and day, cross the network.
+    """
+    if rows.count() < CHEAP_SHUFFLE_ROWS:
+        return gathered(rows, folder)
+    path = F.concat_ws("/", *folder)
+    holdings = rows.select(path.alias("path"), F.spark_partition_id().alias("task")).groupBy("path", "task").count()
+    plentiful = holdings.groupBy("path").agg(F.avg("count").alias("rows")).where(F.col("rows") >= WORTHWHILE_FILE_ROWS)
+    stays = path.isin([row.path for row in plentiful.collect()])
+    return rows.where(stays).union(gathered(rows.where(~stays), folder))

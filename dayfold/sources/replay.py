@@ -11,12 +11,13 @@ from dayfold.functions.search import count_at_most
 from dayfold.storage import Storage
 
 _PART = "part"
+_MIN_FILE_ROWS = 250_000
 
 
 def even_cuts(rows: DataFrame, order: str, parts: int) -> list[int]:
     """The values that divide the range of the integer column ``order`` into equally long parts."""
-    low, high = rows.agg(F.min(order), F.max(order)).first()
-    return [] if low is None else [low + (high - low + 1) * part // parts for part in range(1, parts)]
+    low, high = rows.agg(F.min(order), F.max(order)).fillna(0).first()
+    return [low + (high - low + 1) * part // parts for part in range(1, parts)]
 
 
 def replay(rows: DataFrame, order: str, cuts: Sequence[int], folder: str) -> Iterator[DataFrame]:
@@ -28,7 +29,10 @@ def replay(rows: DataFrame, order: str, cuts: Sequence[int], folder: str) -> Ite
     """
     storage = Storage(rows.sparkSession)
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    rows.withColumn(_PART, count_at_most(cuts, F.col(order))).write.partitionBy(_PART).parquet(waiting)
+    # Each part gets enough files to keep all cores busy, even if a single task writes it.
+    files = (len(cuts) + 1) * rows.sparkSession.sparkContext.defaultParallelism
+    writer = rows.withColumn(_PART, count_at_most(cuts, F.col(order))).write.partitionBy(_PART)
+    writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, rows.count() // files)).parquet(waiting)
 
     storage.make_folder(arrived)
     stream = rows.sparkSession.readStream.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)

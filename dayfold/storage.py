@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, which pays off for many rows that are read several times."""
+    folder = f"{shared_folder(rows.sparkSession)}/dayfold_{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class Storage:
     """Files on any file system that Spark can reach.
 
@@ -74,29 +83,26 @@ class Storage:
     def move(self, source: str, target: str) -> None:
         """Rename into an existing folder. Asking again for a move that has happened is harmless."""
         system, located = self._locate(source)
-        if system.exists(located) and not system.rename(located, self._path_class(target)):
+        if system.exists(located) and not system.rename(located, self._path_class(target)) and system.exists(located):
             raise OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
-        stream = system.open(located)
-        try:
+        with closing(system.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a file, with any missing folders above it. Fails if the file exists."""
-        system, located = self._locate(path)
-        stream = system.create(located, False)
-        try:
+    def write_whole(self, path: str, text: str) -> None:
+        """Create a small file, with any missing folders above it, such that nobody can find it half written."""
+        draft = self.new_path(posixpath.dirname(path), prefix="_draft-")
+        system, located = self._locate(draft)
+        with closing(system.create(located, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        self.move(draft, path)
+        self.follow(draft, path)
 
-    def new_path(self, parent: str) -> str:
+    def new_path(self, parent: str, prefix: str = "") -> str:
         """A path under ``parent`` that nobody else uses, and that may therefore be discarded."""
-        path = f"{parent}/{uuid.uuid4().hex}"
+        path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self._own.add(path)
         return path
 

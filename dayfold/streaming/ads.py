@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.instants import DAY_MS, MINUTE_MS, day_of
 from dayfold.operators.attribution import ATTRIBUTION_WINDOW_MS, with_view_before
+from dayfold.operators.bloom import narrowed
 from dayfold.operators.records import CLICK, PURCHASE, VIEW, ad_events, client_events
 from dayfold.operators.rows import distinct_days
 from dayfold.operators.spans import merge_spans
@@ -20,6 +21,7 @@ from dayfold.streaming.job import Batch, StreamJob
 class AdDailyCounts(StreamJob):
     """Keeps views, clicks, purchases and the click rate per ad and UTC day."""
 
+    rereads_batch = False
     COLUMNS = "ad STRING, n_views BIGINT, n_clicks BIGINT, n_purchases BIGINT, n_other BIGINT, click_rate DOUBLE"
     COUNTS = """
         SELECT dt, ad,
@@ -112,7 +114,7 @@ class ClickAttribution(StreamJob):
         click_days = distinct_days(batch.rows, "dt", F.when(is_view, day_of(time_ms + self.window_ms)))
         view_days = distinct_days(batch.rows, "dt", F.when(~is_view, day_of(time_ms - self.window_ms)))
         stored = self.table.snapshot_of_days(click_days)
-        views = self._views.snapshot_of_days(view_days).rows
+        views = narrowed(self._views.snapshot_of_days(view_days).rows, batch.rows, ["client", "ad"])
 
         earlier = stored.rows.withColumnsRenamed({"click_ms": "time_ms", "view_ms": "earlier_view_ms"})
         clicks = batch.rows.where(~is_view).drop("action").unionByName(earlier, allowMissingColumns=True)

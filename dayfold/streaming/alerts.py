@@ -99,6 +99,7 @@ class SilentSensors(StreamJob):
     open and keeps growing until the sensor is back.
     """
 
+    rereads_batch = False
     COLUMNS = "id STRING, last_seen_ms BIGINT, back_ms BIGINT, silent_ms BIGINT, status STRING"
 
     def __init__(self, spark: SparkSession, target: str, state: str, *, limit_ms: int = 12 * HOUR_MS) -> None:

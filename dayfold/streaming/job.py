@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from concurrent.futures import Future
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,8 @@ class StreamJob(ABC):
 
     # How often a batch starts. Each batch closes its files and records progress.
     interval = "1 minute"
+    # Whether process() reads a batch's rows more than once, in which case they are cached for it.
+    rereads_batch = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The row-by-row part of the job, which runs once for all sinks."""
@@ -56,7 +59,9 @@ class StreamJob(ABC):
         job_id: Future[str] = Future()
 
         def deliver(rows: DataFrame, number: int) -> None:
-            with cached(rows):
+            # A batch is cached too briefly for compression to pay. The session is this query's own.
+            rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+            with cached(rows) if self.rereads_batch else nullcontext():
                 self.process(Batch(rows, job_id.result(), number))
 
         trigger = {"availableNow": True} if once else {"processingTime": interval or self.interval}

@@ -35,7 +35,7 @@ class Append(StreamJob):
         self.table = table
 
     def process(self, batch: Batch) -> None:
-        self.table.commit(batch.rows, batch.name)
+        self.table.land(batch.rows, batch.name)
 
 
 class Landing(StreamJob):
@@ -51,7 +51,7 @@ class Landing(StreamJob):
 
     def process(self, batch: Batch) -> None:
         self.quarantine.add(batch.rows, batch.name)
-        self.table.commit(self.shape(accepted(batch.rows)), batch.name)
+        self.table.land(self.shape(accepted(batch.rows)), batch.name)
 
 
 class LineLanding(Landing):
@@ -82,7 +82,7 @@ class LineLanding(Landing):
         return screened.withColumn("value", line_or_message).drop("line", "time_ms")
 
     def shape(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("dt", self.table.partition_by[-1])
+        return rows.withColumnRenamed("dt", self.table.day_column)
 
 
 class ReadingArchive(Landing):
@@ -188,7 +188,7 @@ class SplitLanding(StreamJob):
         columns = COMMA.render().alias("value"), day_of(F.col("timestamp"), self.zone).alias("nc_date")
         for route, readings in split_by_route(accepted(batch.rows), self.threshold).items():
             lines = readings.select(*columns)
-            self.tables[route].commit(lines, batch.name)
+            self.tables[route].land(lines, batch.name)
             self.console.show(lines.select("value"), ROUTE_LABELS[route])
 
 

@@ -40,7 +40,7 @@ class PublishingLanding(LineLanding):
 
         published = distinct_days(self.days().where(F.col("published_ms").isNotNull()), "dt")
         for day in published - self._marked:
-            self.table.mark_complete({self.table.partition_by[-1]: day})
+            self.table.mark_complete(day)
         self._marked = published
 
     def days(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dayfold import schemas
 from dayfold.functions.instants import day_of
+from dayfold.operators.bloom import narrowed
 from dayfold.operators.readings import MEASUREMENT, UNDATED
 from dayfold.operators.rows import distinct_days
 from dayfold.sinks.folders import day_table
@@ -30,7 +31,8 @@ class FirstCopies(StreamJob):
         return stream.select("seq", *MEASUREMENT, folder.alias("dt"))
 
     def process(self, batch: Batch) -> None:
-        landed = self.table.snapshot_of_days(distinct_days(batch.rows, "dt")).rows
+        same_days = self.table.snapshot_of_days(distinct_days(batch.rows, "dt"))
+        landed = narrowed(same_days.rows, batch.rows, MEASUREMENT)
         # Grouping makes -0.0 into 0.0, so the temperature to land is taken from the first copy itself.
         firsts = (
             batch.rows.groupBy("dt", *MEASUREMENT)

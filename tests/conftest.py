@@ -68,6 +68,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["small", "large"])
+def small_and_large(request: pytest.FixtureRequest) -> None:
+    """Runs a test twice, the second time as if its input were large."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> Database:
     return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)

@@ -44,6 +44,7 @@ TABLE_WRITERS = {
     "watch-silences": (f"{SENSORS} {TARGET} {STATE}", 1),
     "watch-heavy-sensors": (f"{SENSORS} --state {{here}}/out", 1),
     "import-table": (f"{TARGET} --jdbc-url '{{url}}' --table filter_id --schema 'id STRING' --key id --catalog-table {{name}}", 3),
+    "load-allowlist": ("--jdbc-url '{url}' --loads {here}/out", 3),
     "migrate-readings": (f"{TARGET} {BAD} --files comma={{here}}/lines --files spaced={{here}}/lines", 1),
     "run": (f"{TARGET} --plan threshold_sweep --data {{data}}", 41),
 }

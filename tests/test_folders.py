@@ -76,7 +76,8 @@ def test_a_long_run_leaves_no_trail_of_bookkeeping(spark, tmp_path):
     for number in range(4):
         table.commit(spark.range(number), f"batch-{number}", replacing=table.snapshot())
     files = [path for path in tmp_path.rglob("*") if path.is_file() and path.suffix != ".crc"]
-    assert sorted(path.name for path in files) == ["batch-3", "part-batch-3-00000.parquet"]
+    assert sorted(path.name for path in files) == ["batch-3", *sorted(visible_files(tmp_path))]
+    assert_same_rows(table.read(), spark.range(3))
 
 
 def test_what_a_failed_task_wrote_is_never_published(spark, tmp_path):
@@ -87,7 +88,7 @@ def test_what_a_failed_task_wrote_is_never_published(spark, tmp_path):
         return str(number)
 
     rows = spark.range(0, 3_000, 1, 3).select(fails_late_in_its_first_attempt("id").alias("value"), F.lit("1").alias("dt"))
-    text_table(spark, str(tmp_path)).commit(rows, rows_per_file=100)
+    text_table(spark, str(tmp_path), max_rows_per_file=100).commit(rows, arranged=True)
     assert sorted(int(line) for _, line in visible_lines(tmp_path)) == list(range(3_000))
 
 
@@ -108,25 +109,31 @@ def test_nested_columns_pass_through_a_table_that_takes_its_schema_from_its_rows
     assert FolderTable(spark, str(tmp_path), partition_by=["dt"]).read().collect() == rows.collect()
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_files_are_bounded_and_quiet_days_are_not_scattered(spark, request, tmp_path, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+@pytest.mark.usefixtures("small_and_large")
+def test_files_are_bounded_and_quiet_days_are_not_scattered(spark, tmp_path):
     number = F.col("id")
     day = F.when(number % 100 == 0, number % 700).otherwise(9).cast("string")
     rows = spark.range(0, 30_000, 1, 16).select((number % 2).cast("string").alias("value"), day.alias("dt"))
     table = text_table(spark, str(tmp_path), max_rows_per_file=1_000)
     table.commit(rows)
 
-    days = file_sizes(table).groupBy("dt").agg(F.count("*"), F.sum("n_rows"), F.max("n_rows")).collect()
+    days = file_sizes(table.read(), ["dt"]).groupBy("dt").agg(F.count("*"), F.sum("n_rows"), F.max("n_rows")).collect()
     assert sum(lines for _, _, lines, _ in days) == 30_000
     assert all(fullest <= 1_000 and files <= 1 + lines / 500 for _, files, lines, fullest in days)
 
 
+def test_a_landing_shuffles_only_its_stragglers(spark, tmp_path):
+    day = F.when(F.col("id") % 1_000 == 0, "late").otherwise("today")
+    rows = spark.range(0, 1_000_000, 1, 5).select(F.col("id").cast("string").alias("value"), day.alias("dt"))
+    table = text_table(spark, str(tmp_path))
+    table.land(rows)
+    assert_same_rows(file_sizes(table.read(), ["dt"]).drop("file_name"), [("late", 1_000), *[("today", 199_800)] * 5])
+
+
 def test_storage_deletes_only_what_it_made(spark, tmp_path):
     storage = Storage(spark)
     own = storage.new_path(str(tmp_path))
-    storage.write_text(own, "mine")
+    storage.write_whole(own, "mine")
     (tmp_path / "theirs").write_text("theirs")
 
     assert [storage.discard_if_own(path) for path in (own, f"{tmp_path}/theirs", str(tmp_path))] == [True, False, False]

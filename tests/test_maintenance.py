@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from dayfold.functions.instants import DayRange
 from dayfold.maintenance.compaction import compact
 from dayfold.maintenance.imports import migrate_reading_lines
 from dayfold.maintenance.repairs import catch_up, rebuild_days, refile, register_folders
@@ -55,10 +56,10 @@ def archived_lines(root: Path) -> list[tuple[str, str]]:
 
 
 JOBS = {
-    "compact": (lambda table: compact(table), {"dt=20240102/a", "dt=20240103/a"}),
-    "refile": (lambda table: refile(table), {"dt=20240102/a", "dt=20240103/a"}),
+    "compact": (lambda table: compact(text_table(table.spark, table.root, max_rows_per_file=9)), {"dt=20240102/a", "dt=20240103/a"}),
+    "refile": (refile, {"dt=20240102/a", "dt=20240103/a"}),
     "rebuild": (
-        lambda table: rebuild_days(table, frame(table.spark, TOPIC, "value STRING"), "20240102", "20240103"),
+        lambda table: rebuild_days(table, frame(table.spark, TOPIC, "value STRING"), DayRange("20240102", "20240103")),
         {"dt=20240101/a", "dt=20240101/b"},
     ),
     "catch_up": (lambda table: catch_up(table, frame(table.spark, TOPIC, "value STRING")), set(FILES)),
@@ -98,7 +99,7 @@ def test_compaction_fills_every_file_but_the_last(spark, tmp_path):
     }
     lay_out(tmp_path, files)
     before = visible_lines(tmp_path)
-    compact(text_table(spark, str(tmp_path)), max_rows=100)
+    compact(text_table(spark, str(tmp_path), max_rows_per_file=100))
 
     after = visible_files(tmp_path)
     assert visible_lines(tmp_path) == before
@@ -131,7 +132,7 @@ def test_folders_are_registered_queried_by_range_and_dropped(spark, tmp_path):
 
     for _ in range(2):
         register_folders(table)
-    days = day_contents(spark, name, "20240101", "20240102")
+    days = day_contents(spark, name, DayRange("20240101", "20240102"))
     assert_same_rows(days, [("20240101", 4, 3, 3 * len(FIRST)), ("20240102", 1, 1, len(SECOND))])
     assert "(2 paths)" in executed_plan(days) and visible_files(tmp_path / "log").keys() == FILES.keys()
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dayfold import schemas
 from dayfold.models.baselines import city_thresholds, clipped_baselines
-from dayfold.operators.bloom import BloomSummary
+from dayfold.operators.bloom import BloomSummary, narrowed
 from dayfold.operators.hierarchy import ancestors
 from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.ranks import exact_percentiles, top_per_group
@@ -39,10 +39,8 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_nearest_values_cross_any_number_of_stretches(spark, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+@pytest.mark.usefixtures("small_and_large")
+def test_nearest_values_cross_any_number_of_stretches(spark):
     chance = random.Random(3)
     rows = [
         (chance.choice("aaaabc"), chance.choice([7, 7, chance.randint(-50, 50)]), tie, tie if tie % 97 == 0 else None)
@@ -124,6 +122,7 @@ def test_spans_merge_up_to_exactly_the_gap(spark):
     assert_same_rows(merged, [("a", -10, 110), ("a", 121, 121), ("b", 115, 115)])
 
 
+@pytest.mark.usefixtures("small_and_large")
 def test_trailing_windows_forget_an_outlier_completely(spark):
     chance = random.Random(5)
     readings = [(seq, "a", chance.randint(-40, 40), 1e18 if seq == 0 else chance.random(), 0) for seq in range(150)]
@@ -212,10 +211,8 @@ def test_fits_per_key_agree_with_numpy(spark):
     assert_same_rows(fit_per_key(table, "key", F.col("y"), {"u": F.col("u"), "v": F.col("v")}, 0.5), expected)
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_a_stored_bloom_summary_keeps_every_key_and_few_others(spark, request, tmp_path, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+@pytest.mark.usefixtures("small_and_large")
+def test_a_stored_bloom_summary_keeps_every_key_and_few_others(spark, tmp_path):
     ids = spark.range(100_000).select(F.concat(F.lit("sensor_"), "id").alias("key"), (F.col("id") < 20_000).alias("listed"))
     listed = ids.where("listed").select("key")
     BloomSummary.build(listed.union(listed).union(frame(spark, [(None,)], "key STRING")), "key").save(f"{tmp_path}/s")
@@ -225,3 +222,12 @@ def test_a_stored_bloom_summary_keeps_every_key_and_few_others(spark, request, t
     assert passed[True] == 20_000 and passed[False] < 0.001 * 80_000
     assert {data_type for _, data_type in summary.blocks.dtypes} == {"bigint"}
     assert math.isclose(summary.n_blocks * 512, 24 * 20_000, rel_tol=0.2)
+
+
+def test_a_long_history_is_narrowed_to_little_more_than_the_keys_of_a_batch(spark):
+    schema = "id STRING, temperature DOUBLE"
+    wanted = [(None, math.nan), ("a", 0.0), ("a", None)]
+    history = frame(spark, wanted + [("b", float(number)) for number in range(5_000)], schema)
+    kept = narrowed(history, frame(spark, [(None, math.nan), ("a", -0.0), ("a", None)], schema), history.columns)
+    assert_same_rows(kept.where("id IS DISTINCT FROM 'b'"), wanted)
+    assert kept.count() < 50 and "SortMergeJoin" not in executed_plan(kept)
