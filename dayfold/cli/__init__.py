@@ -5,10 +5,9 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from dayfold.cli import batch, streams
 from dayfold.cli.options import SESSION, session_settings
+from dayfold.session import get_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -29,4 +28,4 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.run(SparkSession.builder.config(map=session_settings(args)).getOrCreate(), args)
+    args.run(get_session(session_settings(args)), args)

@@ -9,22 +9,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayfold import schemas
 from dayfold.cli import options as o
 from dayfold.functions.instants import ALL_DAYS, DayRange, now_ms
 from dayfold.functions.layouts import LAYOUTS
-from dayfold.maintenance import allowlist, compaction, imports, repairs, retention
+from dayfold.maintenance import allowlist, compaction, imports, mending, repairs, retention
 from dayfold.operators.records import parse_records
 from dayfold.plans import allowlist as allowlist_plans
 from dayfold.plans import databases, landing, maintenance, models, monitoring, reports, steps, tables
 from dayfold.reports import ingestion
 from dayfold.sinks import export
-from dayfold.sinks.folders import FolderTable, text_table
+from dayfold.sinks.folders import FolderTable, day_table, text_table
+from dayfold.sinks.quarantine import Quarantine
 from dayfold.sources import catalog
 from dayfold.sources.database import read_query
 
 commands = o.Commands()
 
-TEXT_TABLE = [*o.required("--table", "the folder of a landed text table"), *o.CATALOG_TABLE]
+TEXT_FOLDER = o.required("--table", "the folder of a landed text table")
+TEXT_TABLE = [*TEXT_FOLDER, *o.CATALOG_TABLE]
 SUFFIX = o.optional("--suffix", "how the names of new files end", ".txt")
 SOME_DAYS = [
     *o.optional("--first-day", "the first folder to look at, as yyyyMMdd", ALL_DAYS.first),
@@ -106,7 +109,7 @@ def migrate_readings(spark: SparkSession, args: Namespace) -> None:
     imports.migrate_reading_lines(lines, args.target, o.quarantine(spark, args))
 
 
-@commands.add(o.required("--table", "the folder of a landed text table"), o.required("--catalog-table", "its name"), o.DAY_COLUMN)
+@commands.add(TEXT_FOLDER, o.required("--catalog-table", "its name in the catalog"), o.DAY_COLUMN)
 def register(spark: SparkSession, args: Namespace) -> None:
     """Make all day folders of a text table known to the catalog."""
     repairs.register_folders(_table(spark, args, day_column=args.day_column))
@@ -169,6 +172,13 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     retention.expire_days(_table(spark, args, day_column=args.day_column), archive, args.keep_from)
 
 
+@commands.add(o.required("--quarantine", "the quarantine that validate-messages filled"), o.TARGET, o.SHOW)
+def replay_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Mend the quarantined messages that can be mended, move them to the accepted ones, and show them."""
+    table = day_table(spark, args.target, schemas.MESSAGES)
+    o.console(args).show(mending.replay_mended(Quarantine(spark, args.quarantine), table))
+
+
 @commands.add(o.DATABASE, o.ALLOWLIST, o.LOADS)
 def load_allowlist(spark: SparkSession, args: Namespace) -> None:
     """Record what the allow-list holds now, as a new load for filter-readings."""

@@ -58,8 +58,8 @@ def _minutes(flag: str, about: str, default: int) -> list[o.Option]:
 )
 def land_lines(spark: SparkSession, args: Namespace) -> None:
     """Land lines unchanged in day folders, by a time inside each line."""
-    time_token = TimeToken(args.separator, args.position)
-    job = landing.LineLanding(_text_table(spark, args), o.quarantine(spark, args), time_token=time_token, zone=args.zone)
+    table, quarantine = _text_table(spark, args), o.quarantine(spark, args)
+    job = landing.LineLanding(table, quarantine, time_token=TimeToken(args.separator, args.position), zone=args.zone)
     _run_on_messages(job, spark, args)
 
 

@@ -1,4 +1,4 @@
 """Batch jobs that look after landed tables.
 
-Each makes its change in one commit, so an interrupted run can be repeated without loss or repeats.
+Any of them can be interrupted and run again without losing or repeating a row.
 """

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.instants import DAY_MS, floor_div
-from dayfold.operators.rows import summed
 from dayfold.operators.skew import lookup_join
 from dayfold.storage import checkpointed, materialized
 

@@ -10,7 +10,7 @@ from dayfold.functions.temperatures import ALARM_THRESHOLD, is_hot
 from dayfold.models.classifier import FOLD, LABEL, SCORED, training_fold, with_probability
 from dayfold.operators.attribution import ATTRIBUTION_WINDOW_MS, with_click_after
 from dayfold.operators.neighbours import with_nearest
-from dayfold.operators.records import CLICK, VIEW
+from dayfold.operators.records import CLICK, POSITION, VIEW
 from dayfold.storage import materialized
 
 _PART_OF_DAY_MS = 3 * HOUR_MS
@@ -59,12 +59,11 @@ def predict_views_clicked(events: DataFrame, cutoff_ms: int, window_ms: int = AT
     """
     time_ms, click_ms, action = F.col("time_ms"), F.col("click_ms"), F.col("action")
     # Matching takes several passes, which should not each parse the log again.
-    events = materialized(events.select("topic_partition", "msg_offset", "time_ms", "ad", "slot", "client", "action"))
+    events = materialized(events.select(*POSITION, "time_ms", "ad", "slot", "client", "action"))
     views = with_click_after(events.where(action == VIEW), events.where(action == CLICK), window_ms)
     is_scored = time_ms >= cutoff_ms
     examples = views.select(
-        "topic_partition",
-        "msg_offset",
+        *POSITION,
         "ad",
         "slot",
         "client",
@@ -73,7 +72,7 @@ def predict_views_clicked(events: DataFrame, cutoff_ms: int, window_ms: int = AT
         (click_ms.isNotNull() & (is_scored | (click_ms < cutoff_ms))).alias(LABEL),
     )
     scored = with_probability(examples, [], [["ad"], ["slot"], ["client"]])
-    return scored.select("topic_partition", "msg_offset", F.col(LABEL).alias("clicked"), "probability")
+    return scored.select(*POSITION, F.col(LABEL).alias("clicked"), "probability")
 
 
 def _signed_log(value: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.text import without_terminator
+from dayfold.operators.records import POSITION
 from dayfold.operators.rows import REASON
 from dayfold.operators.skew import lookup_join
 from dayfold.storage import checkpointed
@@ -14,26 +15,27 @@ NUMBER = "<n>"
 ANYTHING = "<*>"
 NO_VALUE = "<null>"
 
-_SHOWN_AS = {"\t": r" \t ", "\r": r" \r ", "\n": r" \n "}
-_KIND = [REASON, "n_tokens"]
+_SHOWN_AS = {"\t": r"\t", "\r\n": r"\r\n", "\r": r"\r", "\n": r"\n"}
+_WELL_QUOTED = r"(?<!\S)'[^']*+(?:''[^']*+)*+'(?!\S)"
+_KIND = [REASON, "n_tokens", "starts_with_number"]
 
 
 def mine_templates(quarantined: DataFrame, min_share: float = 0.3) -> DataFrame:
     """Group quarantined messages by ``reason`` and ``template``, with counts, an example and where they came from.
 
     Numbers are masked first. A word then stays in the template if it recurs, at that position, in at least
-    ``min_share`` of the messages with the same reason and length, and is a wildcard otherwise (Vaarandi,
+    ``min_share`` of the messages of the same reason, length and start, and is a wildcard otherwise (Vaarandi,
     2003). Messages are only counted, never compared in pairs, and each belongs to exactly one template.
     """
     messages = checkpointed(
-        quarantined.select("topic_partition", "msg_offset", "appended_ms", "value", REASON)
+        quarantined.select(*POSITION, "appended_ms", "value", REASON)
         .withColumn("tokens", _tokens(F.col("value")))
-        .withColumn("n_tokens", F.array_size("tokens"))
+        .withColumns({"n_tokens": F.array_size("tokens"), "starts_with_number": F.col("tokens")[0].startswith(NUMBER)})
     )
     matched = lookup_join(messages, checkpointed(_frequent_words(messages, min_share)), _KIND, "left")
     by_partition = matched.groupBy(REASON, _template().alias("template"), "topic_partition").agg(
         F.count("*").alias("n"),
-        F.min(F.struct("appended_ms", "topic_partition", "msg_offset", "value")).alias("first"),
+        F.min(F.struct("appended_ms", *POSITION, "value")).alias("first"),
         F.max("appended_ms").alias("last_ms"),
     )
     first = F.min("first")
@@ -51,10 +53,11 @@ def mine_templates(quarantined: DataFrame, min_share: float = 0.3) -> DataFrame:
 
 
 def _tokens(value: Column) -> Column:
-    """The whole text split at spaces, with numbers masked and with tabs and line breaks made visible."""
-    text = F.regexp_replace(F.coalesce(without_terminator(value), F.lit(NO_VALUE)), "[0-9]+", NUMBER)
+    """The whole text split at spaces, with numbers and quoted fields masked, and tabs and line breaks shown."""
+    text = F.coalesce(without_terminator(value), F.lit(NO_VALUE))
+    text = F.regexp_replace(F.regexp_replace(text, _WELL_QUOTED, ANYTHING), "[0-9]+", NUMBER)
     for character, shown in _SHOWN_AS.items():
-        text = F.replace(text, F.lit(character), F.lit(shown))
+        text = F.replace(text, F.lit(character), F.lit(f" {shown} "))
     return F.split(text, " ")
 
 
@@ -75,7 +78,7 @@ def _template() -> Column:
     def generalized(word: Column, position: Column) -> Column:
         is_frequent = F.array_contains("frequent", F.struct(position.alias("position"), word.alias("word")))
         has_letters = F.replace(word, F.lit(NUMBER)).rlike(r"\p{L}")
-        return F.when(is_frequent | ~has_letters | (word == NO_VALUE), word).otherwise(ANYTHING)
+        return F.when(is_frequent | ~has_letters | word.isin(NO_VALUE, *_SHOWN_AS.values()), word).otherwise(ANYTHING)
 
     words = F.array_join(F.transform("tokens", generalized), " ")
     return F.regexp_replace(words, rf"\Q{ANYTHING}\E(?: \Q{ANYTHING}\E)++", ANYTHING)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.instants import MINUTE_MS
 from dayfold.operators.neighbours import with_nearest
+from dayfold.operators.records import POSITION
 
 # A click belongs to a view at most this long before it.
 ATTRIBUTION_WINDOW_MS = 30 * MINUTE_MS
 
 _PAIR = ["client", "ad"]
-_ORDER = ["time_ms", "_is_click", "topic_partition", "msg_offset"]
+_ORDER = ["time_ms", "_is_click", *POSITION]
 
 
 def with_view_before(clicks: DataFrame, views: DataFrame, window_ms: int) -> DataFrame:
@@ -38,7 +39,7 @@ def with_click_after(views: DataFrame, clicks: DataFrame, window_ms: int) -> Dat
 
 
 def _moments(events: DataFrame) -> DataFrame:
-    return events.select(*_PAIR, "time_ms", "topic_partition", "msg_offset")
+    return events.select(*_PAIR, "time_ms", *POSITION)
 
 
 def _sequence(views: DataFrame, clicks: DataFrame) -> DataFrame:

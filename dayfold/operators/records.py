@@ -16,6 +16,9 @@ VIEW = "1"
 CLICK = "2"
 PURCHASE = "3"
 
+# The columns that identify a message.
+POSITION = ("topic_partition", "msg_offset")
+
 FIELDS = "fields"
 
 

@@ -27,8 +27,8 @@ def trailing_stats(readings: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
     If even one sensor's block is too much for a task, the readings of each instant are combined first, at
     the price of a join, after which no block has more rows than milliseconds.
     """
-    temperature = F.col("temperature")
-    placed = readings.select("seq", "id", "timestamp", temperature, floor_div(F.col("timestamp"), window_ms).alias("block"))
+    temperature, block = F.col("temperature"), floor_div(F.col("timestamp"), window_ms)
+    placed = readings.select("seq", "id", "timestamp", temperature, block.alias("block"))
     if crowded_keys(placed, ["id", "block"]):
         instants = placed.groupBy("id", "block", "timestamp").agg(
             F.count("*").alias("n"), F.sum(temperature).alias("total"), F.max(temperature).alias("peak")
@@ -99,5 +99,6 @@ def hot_time_by_day(readings: DataFrame, threshold: float = ALARM_THRESHOLD, hol
         .withColumn("day", F.explode(F.sequence(floor_div(start_ms, DAY_MS), floor_div(end_ms - 1, DAY_MS))))
     )
     within_day = F.least(end_ms, (day + 1) * DAY_MS) - F.greatest(start_ms, day * DAY_MS)
-    pieces = spans.select("id", "day", within_day.alias("covered_ms"), F.when(F.col("is_hot"), within_day).alias("hot_ms"))
+    hot_within_day = F.when(F.col("is_hot"), within_day)
+    pieces = spans.select("id", "day", within_day.alias("covered_ms"), hot_within_day.alias("hot_ms"))
     return summed(pieces, ["id", "day"]).select("id", day_label(day).alias("dt"), "covered_ms", "hot_ms")

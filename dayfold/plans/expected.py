@@ -55,6 +55,16 @@ def dated_lines(lines: str, separator: str = " ", position: int = 1) -> str:
         WHERE time_ms {DATED} AND {is_one_line("value")})"""
 
 
+def split_messages(messages: str) -> str:
+    """The rows of ``messages`` with their ``text``, its written ``fields`` and the contents of the first five."""
+    return rf"""(
+        SELECT *, {_content(1)} AS timestamp, {_content(2)} AS record1, {_content(3)} AS record2,
+               {_content(4)} AS record3, {_content(5)} AS record4
+        FROM (SELECT *, CASE WHEN regexp_full_match(text || ' ', '(?:{_FIELD} )+')
+                             THEN regexp_extract_all(text || ' ', '({_FIELD}) ', 1) END AS fields
+              FROM (SELECT *, regexp_replace(value, '\r\n\z', '') AS text FROM {messages})))"""
+
+
 def _content(position: int) -> str:
     field = f"fields[{position}]"
     return f"if(starts_with({field}, ''''), replace({field}[2:-2], '''''', ''''), {field})"
@@ -76,13 +86,7 @@ LOG_LINES = without_terminator("log_messages")
 LANDABLE = dated_lines(LOG_LINES)
 LANDED = f"(SELECT * FROM landed_log WHERE {is_one_line('value')} AND regexp_full_match(dt, '[0-9]{{8}}'))"
 
-SPLIT_MESSAGES = rf"""(
-    SELECT *, {_content(1)} AS timestamp, {_content(2)} AS record1, {_content(3)} AS record2,
-           {_content(4)} AS record3, {_content(5)} AS record4
-    FROM (
-        SELECT *, CASE WHEN regexp_full_match(text || ' ', '(?:{_FIELD} )+')
-                       THEN regexp_extract_all(text || ' ', '({_FIELD}) ', 1) END AS fields
-        FROM (SELECT *, regexp_replace(value, '\r\n\z', '') AS text FROM log_messages)))"""
+SPLIT_MESSAGES = split_messages("log_messages")
 RECORDS = f"(SELECT timestamp, record1, record2, record3, record4 FROM {SPLIT_MESSAGES} WHERE len(fields) = 5)"
 AD_EVENTS = f"""(
     SELECT *, {day("time_ms")} AS dt

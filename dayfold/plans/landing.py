@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dayfold import schemas
 from dayfold.functions.temperatures import HOT, NORMAL
 from dayfold.maintenance.compaction import file_sizes
+from dayfold.maintenance.mending import replay_mended
 from dayfold.operators.lines import SECOND_TOKEN, THIRD_COMMA_FIELD, TimeToken
 from dayfold.operators.readings import repair_time
 from dayfold.plans import expected as sql
@@ -121,6 +122,34 @@ QUARANTINE_BAD_MESSAGES_SQL = f"""
     FROM {sql.SPLIT_MESSAGES} WHERE reason IS NOT NULL"""
 
 
+def replay_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the topic, then mend what was only mechanically damaged, and return the records that this saved."""
+    work = Workspace(spark, data_dir)
+    job = MessageValidation(spark, work.path("accepted"), work.quarantine)
+    work.drain(job, work.stream("log_messages"))
+    return replay_mended(work.quarantine, job.table)
+
+
+_MENDED_LINES = rf"""(
+    SELECT topic_partition, msg_offset, appended_ms, n_lines,
+           if(abs(converted::HUGEINT - appended_ms) <= 604800000, converted || line[length(time) + 1:], line) AS value
+    FROM (SELECT *, if(contains(trimmed, ' '), trimmed, replace(trimmed, chr(9), ' ')) AS line,
+                 split_part(line, ' ', 1) AS time,
+                 CASE WHEN regexp_full_match(time, '[0-9-]{{10}}T[0-9:]{{8}}(\.[0-9]{{3}})?Z')
+                      THEN epoch_ms(TRY_CAST(time AS TIMESTAMP))
+                      WHEN regexp_full_match(time, '[0-9]+\.[0-9]{{3}}') THEN TRY_CAST(replace(time, '.', '') AS BIGINT)
+                      WHEN abs({sql.integer("time")}::HUGEINT - appended_ms) > 604800000
+                      THEN {sql.integer("time")} // 1000 END AS converted
+          FROM (SELECT *, len(lines) AS n_lines, trim(unnest(lines), ' ') AS trimmed
+                FROM (SELECT * EXCLUDE (value), string_split(value, chr(13) || chr(10)) AS lines FROM {sql.LOG_LINES}
+                      SEMI JOIN ({QUARANTINE_BAD_MESSAGES_SQL}) USING (topic_partition, msg_offset)))))"""
+REPLAY_QUARANTINED_MESSAGES_SQL = f"""
+    SELECT topic_partition, msg_offset, appended_ms, value, {sql.day("time_ms")} AS dt
+    FROM (SELECT *, {sql.integer("timestamp")} AS time_ms FROM {sql.split_messages(_MENDED_LINES)})
+    WHERE len(fields) = 5 AND abs(time_ms::HUGEINT - appended_ms) <= 604800000
+    QUALIFY count(*) OVER (PARTITION BY topic_partition, msg_offset) = n_lines"""
+
+
 def split_and_land_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sensor stream at the alarm threshold, and land each side as comma lines under its own root."""
     work = Workspace(spark, data_dir)

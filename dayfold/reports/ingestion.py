@@ -10,6 +10,7 @@ from dayfold.operators.lines import landable_lines
 from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.ranks import exact_percentiles, top_per_group
 from dayfold.operators.readings import BAD_TEMPERATURE, MEASUREMENT, UNDATED, is_free_of
+from dayfold.operators.records import POSITION
 from dayfold.operators.rows import summed
 
 
@@ -93,9 +94,8 @@ def daily_sample(messages: DataFrame, size: int = 100, seed: int = 0) -> DataFra
 
     They are those with the smallest hashes of their position, so order and partitioning change nothing.
     """
-    position = ["topic_partition", "msg_offset"]
-    lines = landable_lines(messages).select(*position, "dt", "value")
-    return top_per_group(lines, ["dt"], [F.xxhash64(F.lit(seed), *position), *position], size).drop("place")
+    lines = landable_lines(messages).select(*POSITION, "dt", "value")
+    return top_per_group(lines, ["dt"], [F.xxhash64(F.lit(seed), *POSITION), *POSITION], size).drop("place")
 
 
 def day_sizes(lines: DataFrame) -> DataFrame:

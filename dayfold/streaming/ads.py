@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayfold.functions.instants import DAY_MS, MINUTE_MS, day_of
 from dayfold.operators.attribution import ATTRIBUTION_WINDOW_MS, with_view_before
 from dayfold.operators.bloom import narrowed
-from dayfold.operators.records import CLICK, PURCHASE, VIEW, ad_events, client_events
+from dayfold.operators.records import CLICK, POSITION, PURCHASE, VIEW, ad_events, client_events
 from dayfold.operators.rows import distinct_days
 from dayfold.operators.spans import merge_spans
 from dayfold.sinks.folders import FolderTable, Partition, day_table
@@ -105,7 +105,7 @@ class ClickAttribution(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = client_events(stream).where(F.col("action").isin(VIEW, CLICK))
-        return events.select("topic_partition", "msg_offset", "client", "ad", "time_ms", "action", "dt")
+        return events.select(*POSITION, "client", "ad", "time_ms", "action", "dt")
 
     def process(self, batch: Batch) -> None:
         time_ms, is_view = F.col("time_ms"), F.col("action") == VIEW

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from dayfold.database import Database
 from dayfold.operators.skew import MIN_SHARE_SETTING
+from dayfold.session import get_session
 from dayfold.sinks.quarantine import Quarantine
 from tests.odd_data import write_empty_data_set, write_odd_data_set
 from tests.support import settings
@@ -21,16 +22,17 @@ from tests.support import settings
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone far from UTC, with daylight saving time, which no result may depend on."""
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*,2]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = get_session(
+        {
+            "spark.master": "local[*,2]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     return session

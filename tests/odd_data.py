@@ -40,6 +40,10 @@ BROKEN_MESSAGES = [
     "1\ta\tb\tc\td",
     "# a \\N null \"\"",
     "1 a b c d\r\n2 a b c d\r\n",
+    f"{FEB_26} a b c d\r\n{FEB_26}999\ta\tb\tc\td",
+    f"{FEB_26} a b c d\r\ncut",
+    " 2024-02-26T00:00:00Z a b c d",
+    "2024-02-30T00:00:00Z a b c d",
     "1 a b '" + "x''" * 5_000 + "' d",
 ]
 
@@ -133,7 +137,7 @@ def odd_messages(chance: random.Random, count: int = 600) -> list[tuple]:
 
 def _landed_log(chance: random.Random, messages: Sequence[tuple]) -> list[tuple]:
     values = [value for *_, value in messages if value is not None]
-    folders = ["20240223", "20240224", "20240225", "20240226", "20240227", "20240229", "00000000", "2024-02", "20240226\n"]
+    folders = [*[f"202402{day}" for day in (23, 24, 25, 26, 27, 29)], "00000000", "2024-02", "20240226\n"]
     return [
         (value if chance.random() < 0.05 else value.removesuffix("\r\n"), chance.choice(folders), chance.choice("xyz"))
         for value in chance.choices(values, k=400)
@@ -162,12 +166,14 @@ def _lookup_tables(chance: random.Random) -> dict[str, list[tuple]]:
     labels = [None, "", "61.0", "-5", "1.0E-4", "1.", "1e5", "5\n", "day", "Day ", "𝒳", "￮", "l" * 40_000]
     listed = ["a", "a", "a ", "B", "b,c", "探头", "𝒳\t", "c\r\n", "d\\", "it's \"x\"", "", "unused", None]
     load_times = [FEB_26 - 9 * DAY_MS, FEB_26 + HOUR_MS, FEB_26 + DAY_MS, FEB_26 + 3 * DAY_MS, FEB_26 + 99 * DAY_MS]
+    stored = ["a", "a", "A", "b ", "", "gone", None, None]
+    cities = [1, 1, 2, 3, 99, None]
     units = [None, *range(1, 25)]
     return {
         "filter_id": [(chance.choice(listed), chance.choice(labels)) for _ in range(60)],
         "filter_loads": [(FEB_26 + 2 * DAY_MS, None)] + [(ms, chance.choice(listed)) for ms in load_times * 12],
-        "temperatures": [(sensor, chance.choice(TEMPERATURES)) for sensor in ["a", "a", "A", "b ", "", "gone", None, None]],
-        "sensor_registry": [(sensor, chance.choice([1, 1, 2, 3, 99, None]), chance.choice(units)) for sensor in IDS[:-3]],
+        "temperatures": [(sensor, chance.choice(TEMPERATURES)) for sensor in stored],
+        "sensor_registry": [(sensor, chance.choice(cities), chance.choice(units)) for sensor in IDS[:-3]],
         "dept": [(chance.choice(units), chance.choice(labels), chance.choice([*units, 99]), 1) for _ in range(40)],
         "city": [(1, "Twin"), (2, "Twin"), (3, None), (-LARGEST - 1, ""), (LARGEST, " 北京, \"x\" ")],
     }

@@ -23,6 +23,7 @@ SENSORS = "--source {here}/sensors --progress {here}/progress --once"
 TARGET = "--target {here}/out"
 BAD = "--quarantine {here}/bad"
 STATE = "--state {here}/state"
+JDBC = "--jdbc-url '{url}'"
 
 # The arguments of each command that writes Parquet to {here}/out, and the number of rows that it writes.
 TABLE_WRITERS = {
@@ -36,14 +37,14 @@ TABLE_WRITERS = {
     "route-readings": (f"{SENSORS} {TARGET} {BAD} --allowlist {{here}}/loads", 3),
     "filter-readings": (f"{SENSORS} {TARGET} --loads {{here}}/loads --gather-in {{here}}/ids", 2),
     "drop-resends": (f"{SENSORS} {TARGET}", 3),
-    "fan-out": (f"{SENSORS} {BAD} {STATE} --jdbc-url '{{url}}' --archive {{here}}/all --alarms {{here}}/out", 1),
+    "fan-out": (f"{SENSORS} {BAD} {STATE} {JDBC} --archive {{here}}/all --alarms {{here}}/out", 1),
     "summarize-hours": (f"{SENSORS} {TARGET} {BAD}", 3),
     "watch-hot-share": (f"{SENSORS} {TARGET} --registry {{here}}/registry", 8),
     "watch-episodes": (f"{SENSORS} {TARGET} --threshold 0", 2),
     "watch-jumps": (f"{SENSORS} {TARGET} {STATE}", 1),
     "watch-silences": (f"{SENSORS} {TARGET} {STATE}", 1),
     "watch-heavy-sensors": (f"{SENSORS} --state {{here}}/out", 1),
-    "import-table": (f"{TARGET} --jdbc-url '{{url}}' --table filter_id --schema 'id STRING' --key id --catalog-table {{name}}", 3),
+    "import-table": (f"{TARGET} {JDBC} --table filter_id --schema 'id STRING' --key id --catalog-table {{name}}", 3),
     "load-allowlist": ("--jdbc-url '{url}' --loads {here}/out", 3),
     "migrate-readings": (f"{TARGET} {BAD} --files comma={{here}}/lines --files spaced={{here}}/lines", 1),
     "run": (f"{TARGET} --plan threshold_sweep --data {{data}}", 41),
@@ -51,15 +52,16 @@ TABLE_WRITERS = {
 TESTED_ONE_BY_ONE = {
     *("land-lines", "publish-days", "split-readings", "archive-readings", "export-csv", "query-catalog"),
     *("update-else-insert", "upsert-temperatures", "total-days", "query-database", "clean-allowlist"),
-    *("register", "compact", "refile", "rebuild", "catch-up", "reconcile", "expire"),
+    *("register", "compact", "refile", "rebuild", "catch-up", "reconcile", "expire", "replay-quarantine"),
 }
 
 
 @pytest.fixture
 def run(spark, database, small_data, tmp_path, capsys):
     """Runs a command line over a few input rows, and returns the lines that it prints."""
+    messages = [(0, 0, 0, f"{JAN_1 - 1} 7 1 c 1\r\n"), (0, 1, JAN_1 + DAY, f"{JAN_1} 7 1 c 2"), (0, 2, 0, "")]
     inputs = {
-        "log": (schemas.MESSAGES, [(0, 0, 0, f"{JAN_1 - 1} 7 1 c 1\r\n"), (0, 1, JAN_1 + DAY, f"{JAN_1} 7 1 c 2"), (0, 2, 0, "")]),
+        "log": (schemas.MESSAGES, messages),
         "sensors": (schemas.READINGS, [(0, "a", 0, 50.0, 0), (1, "a", DAY, 70.0, DAY), (2, "b", DAY, 1.0, DAY)]),
         "loads": (schemas.ALLOWLIST_LOADS, [(0, "a")]),
         "registry": (schemas.SENSOR_REGISTRY, [("a", 1, 1)]),
@@ -80,7 +82,8 @@ def run(spark, database, small_data, tmp_path, capsys):
 
 
 def test_no_command_goes_untested():
-    assert {command.name for command in [*streams.commands, *batch.commands]} == TABLE_WRITERS.keys() | TESTED_ONE_BY_ONE
+    names = {command.name for command in [*streams.commands, *batch.commands]}
+    assert names == TABLE_WRITERS.keys() | TESTED_ONE_BY_ONE
 
 
 @pytest.mark.parametrize("command", TABLE_WRITERS)
@@ -101,6 +104,12 @@ def test_days_are_published(run, tmp_path):
     assert [marker.parent.name for marker in tmp_path.glob("out/*/_SUCCESS")] == ["dt=20231231"]
 
 
+def test_a_quarantined_message_is_replayed(run, tmp_path):
+    write_table(tmp_path / "log" / "padded.parquet", [(1, 0, 5, " 5 7 1 c 1")], schemas.MESSAGES)
+    run(f"validate-messages {LOG} {TARGET} {BAD}")
+    assert run(f"replay-quarantine {TARGET} {BAD}") == ["1,0,5,5 7 1 c 1,19700101"]
+
+
 def test_readings_are_split_and_shown(run):
     shown = run(f"split-readings {SENSORS} {BAD} --normal-root {{here}}/normal --hot-root {{here}}/hot --threshold 1")
     assert shown == [f"主流> b,1.0,{DAY}", "侧流> a,50.0,0", f"侧流> a,70.0,{DAY}"]
@@ -121,14 +130,14 @@ def test_database_commands(run, database):
     database.execute("CREATE TABLE temperatures (sensor VARCHAR(20), temp DOUBLE)")
     query = "query-database --jdbc-url '{url}' --schema 'key STRING, value STRING' --sql"
 
-    run(f"update-else-insert {SENSORS} {BAD} {STATE} --jdbc-url '{{url}}'")
+    run(f"update-else-insert {SENSORS} {BAD} {STATE} {JDBC}")
     assert run(f"{query} 'SELECT * FROM filter_id'") == ["a,50.0", "a,70.0", "a,x", "a,y", "b,1.0", "b,null"]
     run("clean-allowlist --jdbc-url '{url}'")
     assert run(f"{query} 'SELECT * FROM filter_id' --split-by id") == ["a,x", "b,null"]
 
-    run(f"upsert-temperatures {SENSORS} --progress {{here}}/second --state {{here}}/winners --jdbc-url '{{url}}'")
+    run(f"upsert-temperatures {SENSORS} --progress {{here}}/second --state {{here}}/winners {JDBC}")
     assert run(f"{query} 'SELECT * FROM temperatures'") == ["a,70.0", "b,1.0"]
-    run(f"total-days {SENSORS} --progress {{here}}/third --jdbc-url '{{url}}'")
+    run(f"total-days {SENSORS} --progress {{here}}/third {JDBC}")
     assert read_query(database, "SELECT id FROM daily_totals", "id STRING").count() == 3
 
 
@@ -153,8 +162,9 @@ def test_upkeep_commands(run, tmp_path):
 def test_a_password_comes_from_the_environment(spark, monkeypatch):
     # The credentials are made up for this test.
     monkeypatch.setenv("SENSORS_PASSWORD", "made-up")
-    line = "clean-allowlist --jdbc-url jdbc:mysql://database.invalid/x --jdbc-property user=u --password-variable SENSORS_PASSWORD"
-    assert options.database(spark, build_parser().parse_args(line.split())).properties == {"user": "u", "password": "made-up"}
+    line = "clean-allowlist --jdbc-url jdbc:mysql://database.invalid/x --jdbc-property user=u"
+    args = build_parser().parse_args([*line.split(), "--password-variable", "SENSORS_PASSWORD"])
+    assert options.database(spark, args).properties == {"user": "u", "password": "made-up"}
 
 
 @pytest.mark.usefixtures("run")

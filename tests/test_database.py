@@ -52,7 +52,8 @@ def test_columns_take_their_declared_names_and_types(database):
 
 def test_an_upsert_compares_keys_exactly_and_keeps_repeated_rows(spark, database):
     store(database, "stored", [("a", 0.0), ("a", 1.0), ("A", 2.0), ("b ", math.nan), (None, 4.0)], schemas.TEMPERATURES)
-    with staged(database, frame(spark, [("a", 10.0), ("a ", 11.0), ("b", 12.0)], schemas.TEMPERATURES), ["sensor"]) as rows:
+    changes = frame(spark, [("a", 10.0), ("a ", 11.0), ("b", 12.0)], schemas.TEMPERATURES)
+    with staged(database, changes, ["sensor"]) as rows:
         database.execute(*rows.upsert("stored"))
     assert_same_rows(
         read_table(database, "stored", schemas.TEMPERATURES),
@@ -99,7 +100,8 @@ def test_a_table_that_has_changed_is_not_replaced(spark, database):
 
 
 def test_cleaning_the_allowlist_twice_removes_nothing_more(database):
-    store(database, "filter_id", [("a", "61.5"), ("a", "night"), ("a", "day"), ("b", ""), (None, "x")], schemas.ALLOWLIST)
+    rows = [("a", "61.5"), ("a", "night"), ("a", "day"), ("b", ""), (None, "x")]
+    store(database, "filter_id", rows, schemas.ALLOWLIST)
     assert_same_rows(clean_allowlist(database), [("a", 2), ("b", 0)])
     assert_same_rows(clean_allowlist(database), [("a", 0), ("b", 0)])
     assert_same_rows(read_table(database, "filter_id", schemas.ALLOWLIST), [("a", "day"), ("b", None)])

@@ -52,7 +52,8 @@ def test_distinct_clients_are_within_five_percent(spark, data_dir, exactly):
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, exactly):
-    days = dict(exactly(f"SELECT dt, list(temperature) FROM {expected.DATED_READINGS} WHERE isfinite(temperature) GROUP BY dt"))
+    used = f"{expected.DATED_READINGS} WHERE isfinite(temperature)"
+    days = dict(exactly(f"SELECT dt, list(temperature) FROM {used} GROUP BY dt"))
     found = approx_temperature_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == [(day, pct) for day in sorted(days) for pct in (1, 25, 50, 75, 95, 99)]
     for day, pct, size, quantile in found:

@@ -104,7 +104,8 @@ def test_a_strict_landing_fails_before_it_lands_anything(spark, topic, tmp_path)
 def test_the_two_routes_get_their_own_roots_suffixes_and_labels(spark, sensors, quarantine, tmp_path, capsys):
     job = SplitLanding(spark, f"{tmp_path}/normal", f"{tmp_path}/hot", quarantine, zone="Asia/Shanghai")
     evening = JAN_1 + 16 * HOUR
-    readings = [("a,b", evening, 61.0), ("a", evening - 1, 60.5), (None, -1, math.nan), ("a\n", 0, 1.0), ("a", None, 1.0)]
+    readings = [("a,b", evening, 61.0), ("a", evening - 1, 60.5), (None, -1, math.nan)]
+    readings += [("a\n", 0, 1.0), ("a", None, 1.0)]
     sensors.deliver(job, [(seq, *reading, 0) for seq, reading in enumerate(readings)])
 
     normal = [("nc_date=19700101", "null,NaN,-1"), ("nc_date=20240101", f"a,60.5,{evening - 1}")]

@@ -13,15 +13,18 @@ import pytest
 from dayfold.functions.instants import DayRange
 from dayfold.maintenance.compaction import compact
 from dayfold.maintenance.imports import migrate_reading_lines
+from dayfold.maintenance.mending import replay_mended
 from dayfold.maintenance.repairs import catch_up, rebuild_days, refile, register_folders
 from dayfold.maintenance.retention import archive_table, expire_days
 from dayfold.reports.ingestion import day_contents
-from dayfold.schemas import READING_LINES
+from dayfold.schemas import MESSAGES, READING_LINES
 from dayfold.sinks.folders import text_table
+from dayfold.streaming.landing import MessageValidation
 from tests.support import (
     DAY,
     JAN_1,
     Crash,
+    Inbox,
     assert_same_rows,
     crash_at_move,
     executed_plan,
@@ -56,7 +59,10 @@ def archived_lines(root: Path) -> list[tuple[str, str]]:
 
 
 JOBS = {
-    "compact": (lambda table: compact(text_table(table.spark, table.root, max_rows_per_file=9)), {"dt=20240102/a", "dt=20240103/a"}),
+    "compact": (
+        lambda table: compact(text_table(table.spark, table.root, max_rows_per_file=9)),
+        {"dt=20240102/a", "dt=20240103/a"},
+    ),
     "refile": (refile, {"dt=20240102/a", "dt=20240103/a"}),
     "rebuild": (
         lambda table: rebuild_days(table, frame(table.spark, TOPIC, "value STRING"), DayRange("20240102", "20240103")),
@@ -147,3 +153,21 @@ def test_a_second_migration_replaces_the_first(spark, quarantine, tmp_path):
         table = migrate_reading_lines(frame(spark, lines, READING_LINES), f"{tmp_path}/readings", quarantine)
     assert_same_rows(table.read(), [("comma", "a", DAY, 1.5, "19700102")])
     assert_same_rows(quarantine.read(), [("cut", "comma", "cut file", "bad_syntax")])
+
+
+@pytest.mark.parametrize("step", [1, 3, 4])
+def test_mended_messages_leave_the_quarantine_exactly_once(spark, quarantine, tmp_path, step):
+    # Made-up damage, of which only the first five can be undone without guessing.
+    record = f"{JAN_1} 7 8 c 1"
+    values = [f" {record} ", record.replace(" ", "\t"), f"{record}\r\n{JAN_1}999 7 8 c 1\r\n"]
+    values += ["2024-01-01T00:00:00.000Z 7 8 c 1", f"{JAN_1 // 1000}.000 7 8 c 1"]
+    values += [f"{record}\r\ncut", f"{record} retry", "2031-01-01T00:00:00Z 7 8 c 1", None]
+    job = MessageValidation(spark, f"{tmp_path}/accepted", quarantine)
+    Inbox(spark, tmp_path, MESSAGES).deliver(job, [(0, offset, JAN_1, value) for offset, value in enumerate(values)])
+
+    with pytest.raises(Crash), crash_at_move(step):
+        replay_mended(quarantine, job.table)
+    replay_mended(quarantine, job.table)
+    replayed = [(offset, record) for offset in (0, 1, 2, 2, 3, 4)]
+    assert_same_rows(job.table.read().select("msg_offset", "value"), replayed)
+    assert_same_rows(quarantine.read().select("value"), zip(values[5:]))

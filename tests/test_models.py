@@ -62,7 +62,8 @@ def test_classifiers_beat_the_base_rate(spark, medium_data, plan, examples, shar
 @pytest.mark.parametrize(("plan", "examples", "_"), CLASSIFIERS, ids=["alarms", "clicks"])
 def test_classifiers_score_every_odd_example_even_without_training(spark, odd_data, plan, examples, _, cutoff_ms):
     scored = plan(spark, odd_data, cutoff_ms).collect()
-    assert_same_rows([row[:3] for row in scored], [row[:3] for row in exactly(odd_data, examples) if row[3] >= cutoff_ms])
+    known = exactly(odd_data, examples)
+    assert_same_rows([row[:3] for row in scored], [row[:3] for row in known if row[3] >= cutoff_ms])
     assert scored and all(0 < row.probability < 1 for row in scored)
 
 
@@ -82,15 +83,16 @@ def test_a_click_prediction_does_not_see_clicks_past_the_cutoff(spark, small_dat
 
 def test_forecasts_beat_each_sensors_mean(spark, medium_data):
     readings = expected.PLAUSIBLE_READINGS
-    means = dict(
-        exactly(medium_data, f"SELECT id, avg(temperature) FROM {readings} WHERE timestamp < {CUTOFF_MS} GROUP BY id HAVING count(*) >= 48")
-    )
-    truths = exactly(medium_data, f"SELECT id, timestamp // {HOUR} * {HOUR}, avg(temperature) FROM {readings} GROUP BY ALL")
+    history = f"{readings} WHERE timestamp < {CUTOFF_MS} GROUP BY id HAVING count(*) >= 48"
+    means = dict(exactly(medium_data, f"SELECT id, avg(temperature) FROM {history}"))
+    hour_ms = expected.floor_to("timestamp", HOUR)
+    truths = exactly(medium_data, f"SELECT id, {hour_ms}, avg(temperature) FROM {readings} GROUP BY ALL")
     found = {row[:2]: row.forecast for row in models.forecast_hourly_temperature(spark, medium_data).collect()}
 
     assert found.keys() == {(sensor, CUTOFF_MS + hour * HOUR) for sensor in means for hour in range(24)}
     judged = [(found[sensor, hour], means[sensor], truth) for sensor, hour, truth in truths if (sensor, hour) in found]
-    assert fmean(abs(guess - truth) for guess, _, truth in judged) < 0.5 * fmean(abs(mean - truth) for _, mean, truth in judged)
+    error = fmean(abs(guess - truth) for guess, _, truth in judged)
+    assert error < 0.5 * fmean(abs(mean - truth) for _, mean, truth in judged)
 
 
 def test_a_forecast_does_not_see_past_its_cutoff(spark, odd_data):
@@ -124,12 +126,17 @@ def test_clusters_are_tight_and_each_sensor_is_in_its_nearest(spark, medium_data
 
 @pytest.mark.parametrize("sensors", ["a", "ab", "abcde"])
 def test_clustering_copes_with_fewer_shapes_than_clusters(spark, sensors):
-    readings = frame(spark, [(0, sensor, hour * HOUR, 1.0, 0) for sensor in sensors for hour in range(24)], schemas.READINGS)
+    flat = [(0, sensor, hour * HOUR, 1.0, 0) for sensor in sensors for hour in range(24)]
+    readings = frame(spark, flat, schemas.READINGS)
     assert_same_rows(cluster_profiles(daily_profiles(readings)), [(sensor, 0, 0.0, 24) for sensor in sensors])
 
 
 def test_broken_sensors_rank_above_hot_and_slow_ones(spark):
     chance = random.Random(1)
+
+    def true_temperature(hour):
+        return 55 + 9 * math.cos(hour * math.pi / 6) + chance.gauss(0, 1)
+
     faults = {
         "stuck": lambda hour, ms, degrees: (ms, 55.0),
         "spiking": lambda hour, ms, degrees: (ms, degrees + chance.choice([-25, 0, 0, 0, 0, 25])),
@@ -140,7 +147,7 @@ def test_broken_sensors_rank_above_hot_and_slow_ones(spark):
     healthy = {"hot": lambda hour, ms, degrees: (ms, degrees + 40), "slow": lambda hour, ms, degrees: (ms, degrees)}
     fleet = faults | healthy | {f"sound {number}": healthy["slow"] for number in range(40)}
     readings = [
-        (0, sensor, *report(hour, JAN_1 + hour * HOUR, 55 + 9 * math.cos(hour * math.pi / 6) + chance.gauss(0, 1)), JAN_1 + hour * HOUR)
+        (0, sensor, *report(hour, JAN_1 + hour * HOUR, true_temperature(hour)), JAN_1 + hour * HOUR)
         for sensor, report in fleet.items()
         for hour in range(0, 240, 6 if sensor == "slow" else 1)
     ]
@@ -186,4 +193,5 @@ def test_templates_keep_recurring_words_and_point_to_their_partition(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_every_quarantined_message_has_exactly_one_template(spark, odd_data):
     counts = models.mine_bad_line_templates(spark, odd_data).groupBy("reason").sum("n_messages")
-    assert_same_rows(counts, exactly(odd_data, f"SELECT reason, count(*) FROM ({QUARANTINE_BAD_MESSAGES_SQL}) GROUP BY ALL"))
+    by_reason = f"SELECT reason, count(*) FROM ({QUARANTINE_BAD_MESSAGES_SQL}) GROUP BY ALL"
+    assert_same_rows(counts, exactly(odd_data, by_reason))

@@ -120,7 +120,9 @@ def test_the_order_of_arrival_changes_nothing(spark, odd_data, tmp_path, case):
 
 def test_daily_totals_never_count_a_batch_twice(spark, database, tmp_path):
     inbox, job = Inbox(spark, tmp_path, schemas.READINGS), DailyTotals(database)
-    for batch in ([(0, "a", JAN_1, 70.0, 0), (1, "a", JAN_1 + DAY, 1.0, 0)], [(2, "a", JAN_1, 50.0, 0), (3, "a ", JAN_1, 2.0, 0)]):
+    first = [(0, "a", JAN_1, 70.0, 0), (1, "a", JAN_1 + DAY, 1.0, 0)]
+    late = [(2, "a", JAN_1, 50.0, 0), (3, "a ", JAN_1, 2.0, 0)]
+    for batch in (first, late):
         inbox.add(batch)
         assert drain_through_crashes(job, inbox.stream, inbox.progress) == 1
     assert_same_rows(
@@ -160,9 +162,13 @@ def test_a_view_that_arrives_after_its_click_still_counts(spark, tmp_path):
 
 def test_an_episode_stays_open_across_batches_until_the_sensor_cools(spark, tmp_path):
     sensors = Inbox(spark, tmp_path, schemas.READINGS)
-    for seq, (degrees, episode) in enumerate(
-        [(70.0, (0, 1, None, "open")), (None, (0, 1, None, "open")), (61.0, (2, 2, None, "open")), (60.5, (2, 2, 3, "closed"))]
-    ):
+    steps = [
+        (70.0, (0, 1, None, "open")),
+        (None, (0, 1, None, "open")),
+        (61.0, (2, 2, None, "open")),
+        (60.5, (2, 2, 3, "closed")),
+    ]
+    for seq, (degrees, episode) in enumerate(steps):
         job = HotEpisodes(spark, f"{tmp_path}/episodes")
         sensors.deliver(job, [(seq, "a", None, degrees, 0)])
         assert_same_rows(job.table.read().select("last_seq", "n_readings", "closed_by_seq", "status"), [episode])
