@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import inspect
 from argparse import Namespace
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +13,7 @@ from dayfold.functions.instants import ALL_DAYS, DayRange, now_ms
 from dayfold.functions.layouts import LAYOUTS
 from dayfold.maintenance import allowlist, compaction, imports, mending, repairs, retention
 from dayfold.operators.records import parse_records
-from dayfold.plans import allowlist as allowlist_plans
-from dayfold.plans import databases, landing, maintenance, models, monitoring, reports, steps, tables
+from dayfold.plans.index import all_plans
 from dayfold.reports import ingestion
 from dayfold.sinks import export
 from dayfold.sinks.folders import FolderTable, day_table, text_table
@@ -35,16 +32,6 @@ SOME_DAYS = [
 ]
 
 
-def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every plan by its name."""
-    return {
-        name: function
-        for module in (allowlist_plans, databases, landing, maintenance, models, monitoring, reports, steps, tables)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 @commands.add(
     o.DATABASE,
     o.required("--sql", "the query"),

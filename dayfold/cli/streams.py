@@ -19,6 +19,7 @@ from dayfold.streaming.job import StreamJob, await_all
 from dayfold.streaming.publishing import PublishingLanding
 from dayfold.streaming.resends import FirstCopies
 from dayfold.streaming.sql import SELECT_ALL, RecordQuery, start_record_query
+from dayfold.streaming.throughput import TopicThroughput
 
 commands = o.Commands()
 
@@ -104,6 +105,17 @@ def land_ad_events(spark: SparkSession, args: Namespace) -> None:
     _run_on_messages(job, spark, args)
 
 
+@commands.add(
+    MESSAGES,
+    o.TARGET,
+    o.optional("--window", "the time that one row covers", "1 hour"),
+    o.optional("--lag", "how far one partition may fall behind the others", "10 minutes"),
+)
+def watch_throughput(spark: SparkSession, args: Namespace) -> None:
+    """Record how many messages, bytes and unlandable lines each partition takes in."""
+    _run_on_messages(TopicThroughput(spark, args.target, window=args.window, lag=args.lag), spark, args)
+
+
 @commands.add(MESSAGES, o.TARGET)
 def count_ads(spark: SparkSession, args: Namespace) -> None:
     """Keep daily views, clicks and purchases per ad."""

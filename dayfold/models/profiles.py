@@ -37,13 +37,14 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3)
     An unlucky start can leave k-means with two shapes in one cluster, so the best of several attempts wins.
     """
     points = checkpointed(profiles).withColumn("features", array_to_vector("profile"))
-    if not points.agg(F.min("profile") < F.max("profile")).first()[0]:
-        # Spark's k-means fails unless there are two different points.
+    # Spark's k-means fails on fewer different points than clusters.
+    k = min(clusters, points.select("profile").distinct().count())
+    if k < 2:
         members = points.withColumn("cluster_id", F.lit(0))
     else:
-        learners = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in range(attempts)]
-        best = min((learner.fit(points) for learner in learners), key=lambda model: model.summary.trainingCost)
-        members = best.transform(points)
+        learner = KMeans(k=k, maxIter=100, predictionCol="cluster_id")
+        models = [learner.setSeed(seed).fit(points) for seed in range(attempts)]
+        members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     blocks = range(BLOCKS_PER_DAY)
     profile, centre = F.col("profile"), F.col("centre")

@@ -14,7 +14,7 @@ from dayfold.maintenance.retention import archive_table, expire_days
 from dayfold.plans import expected as sql
 from dayfold.plans.workspace import Workspace
 from dayfold.reports.ingestion import day_contents, day_sizes, reconcile
-from dayfold.sinks.console import CONSOLE
+from dayfold.sinks.console import Console
 from dayfold.sinks.folders import FolderTable, text_table
 from dayfold.sources.dataset import load
 
@@ -40,8 +40,11 @@ REGISTER_AND_QUERY_DAYS_SQL = f"""
 def compact_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's small files into the fewest of 100,000 lines, and measure the folders afterwards."""
     work = Workspace(spark, data_dir)
-    small_files = _landed_table(work, max_rows_per_file=1_000)
-    table = text_table(spark, small_files.root, max_rows_per_file=COMPACT_FILE_ROWS)
+    # As with a careless writer, every task leaves a few small files in every day.
+    slivers = _landed_lines(work).repartition(max(2, spark.sparkContext.defaultParallelism))
+    text_table(spark, work.path("log"), max_rows_per_file=5_000).commit(slivers, arranged=True)
+
+    table = text_table(spark, work.path("log"), max_rows_per_file=COMPACT_FILE_ROWS)
     compact(table)
     before = _landed_lines(work).groupBy("dt").agg(F.count_distinct("file_name").alias("files_before"))
     after = file_sizes(table.read(), ["dt"]).groupBy("dt").agg(F.count("*").alias("files_after"))
@@ -57,7 +60,7 @@ COMPACT_LANDED_DAYS_SQL = f"""
 def refile_misplaced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each line to the folder of its own day, show how many moved where, and return the table."""
     table = _landed_table(Workspace(spark, data_dir))
-    CONSOLE.show(refile(table), "moved")
+    Console(max_rows=None).show(refile(table), "moved")
     return table.read()
 
 
@@ -156,8 +159,8 @@ def _landed_lines(work: Workspace) -> DataFrame:
     return work.load("landed_log").where(is_one_line(F.col("value")) & matches(F.col("dt"), "[0-9]{8}"))
 
 
-def _landed_table(work: Workspace, **settings) -> FolderTable:
+def _landed_table(work: Workspace, catalog_name: str | None = None) -> FolderTable:
     """A working copy of the table that ``landed_log`` describes."""
-    table = text_table(work.spark, work.path("log"), **settings)
+    table = text_table(work.spark, work.path("log"), catalog_name=catalog_name)
     table.commit(_landed_lines(work))
     return table

@@ -9,6 +9,7 @@ from dayfold.plans.workspace import Workspace
 from dayfold.streaming.ads import AdDailyCounts, ClickAttribution, ClientSessions
 from dayfold.streaming.aggregates import HeavySensors, HourlyStats, SlidingHotShare
 from dayfold.streaming.alerts import HotEpisodes, SilentSensors, TemperatureJumps
+from dayfold.streaming.throughput import TopicThroughput
 
 
 def stream_temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,23 @@ def approx_heavy_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.heavy()
 
 
+def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, bytes and unlandable lines per partition, for each hour that ended ten minutes ago or more."""
+    work = Workspace(spark, data_dir)
+    job = TopicThroughput(spark, work.path("throughput"))
+    work.replay(job, "log_messages", "appended_ms")
+    return job.table.read().drop("dt")
+
+
+STREAM_TOPIC_THROUGHPUT_SQL = f"""
+    SELECT topic_partition, {sql.floor_to("appended_ms", 3600000)} AS window_start_ms, count(*) AS n_messages,
+           coalesce(sum(strlen(value)), 0)::BIGINT AS n_bytes, count(*) - count(own_day) AS n_unlandable
+    FROM log_messages
+    LEFT JOIN (SELECT topic_partition, msg_offset, own_day FROM {sql.LANDABLE}) USING (topic_partition, msg_offset)
+    WHERE window_start_ms + 4200000 <= (SELECT max(appended_ms) FROM log_messages)
+    GROUP BY ALL"""
+
+
 def stream_ad_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, clicks, purchases and click rate per ad and day."""
     work = Workspace(spark, data_dir)

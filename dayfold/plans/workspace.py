@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from dayfold.sinks.catalog import declare_database, declare_table
 from dayfold.sinks.database import insert_rows
 from dayfold.sinks.quarantine import Quarantine
 from dayfold.sources import dataset
+from dayfold.sources.pacing import rows_per_batch
 from dayfold.sources.replay import even_cuts, replay
 from dayfold.storage import Storage, runs_on_one_machine, shared_folder
 from dayfold.streaming.job import StreamJob
@@ -19,7 +21,6 @@ from dayfold.streaming.job import StreamJob
 # spark.dayfold.jdbc.url names a database for the plans, and other settings with this prefix are its properties.
 JDBC_PREFIX = "spark.dayfold.jdbc."
 REPLAY_PARTS_SETTING = "spark.dayfold.replay.parts"
-DEFAULT_REPLAY_PARTS = 2
 
 
 class Workspace:
@@ -45,9 +46,13 @@ class Workspace:
         job.drain(stream, self.path("progress"))
 
     def replay(self, job: StreamJob, table: str, order: str) -> None:
-        """Feed a table to the job in parts that follow ``order``, restarting the job for each part."""
+        """Feed a table to the job in parts that follow ``order``, restarting the job for each part.
+
+        Even a small table comes in two parts, so that the job has to carry its state over a restart.
+        """
         rows = self.load(table)
-        parts = int(self.spark.conf.get(REPLAY_PARTS_SETTING, str(DEFAULT_REPLAY_PARTS)))
+        enough_parts = max(2, math.ceil(rows.count() / rows_per_batch(self.spark)))
+        parts = int(self.spark.conf.get(REPLAY_PARTS_SETTING, str(enough_parts)))
         for stream in replay(rows, order, even_cuts(rows, order, parts), self.path("replay")):
             self.drain(job, stream)
 

@@ -77,9 +77,9 @@ class FolderTable:
     @property
     def schema(self) -> StructType:
         if self._schema is None:
-            if not self._storage.exists(self._schema_file):
+            if (stored := self._storage.read_text(self._schema_file)) is None:
                 raise FileNotFoundError(f"nothing has been written to {self.root} yet")
-            self._schema = StructType.fromJson(json.loads(self._storage.read_text(self._schema_file)))
+            self._schema = StructType.fromJson(json.loads(stored))
         return self._schema
 
     @property
@@ -182,15 +182,25 @@ class FolderTable:
         arrived_in = {posixpath.dirname(target) for _, target in change.arriving}
         left_from = {posixpath.dirname(source) for source, _ in change.leaving}
         filled = [folder for folder in arrived_in if folder.startswith(f"{self.root}/")]
-        emptied = [folder for folder in left_from - arrived_in - {self.root} if not self._storage.children(folder)]
-        for folder in emptied:
-            self._storage.make_folder(aside := self._set_aside(folder, change.name))
-            self._storage.move(folder, f"{aside}/_emptied-{uuid.uuid4().hex}")
+        emptied = [folder for folder in left_from - arrived_in - {self.root} if self._retire_if_empty(folder, change)]
         if self.catalog_name:
             catalog.add_partitions(self.spark, self.catalog_name, {path: self._partition_of(path) for path in filled})
             catalog.drop_partitions(self.spark, self.catalog_name, [self._partition_of(path) for path in emptied])
             self.spark.catalog.refreshTable(self.catalog_name)
 
+    def _retire_if_empty(self, folder: str, change: Change) -> bool:
+        if self._storage.children(folder):
+            return False
+        aside = self._set_aside(f"{folder}/_emptied-{uuid.uuid4().hex}", change.name)
+        self._storage.make_folder(posixpath.dirname(aside))
+        self._storage.move(folder, aside)
+        # A landing may have slipped a file in at the last moment.
+        latecomers = self._storage.children(aside)
+        for file in latecomers:
+            self._storage.make_folder(folder)
+            self._storage.move(f"{aside}/{file}", f"{folder}/{file}")
+        return not latecomers
+
     def _keep_receipt(self, name: str | None, label: str) -> None:
         """Only the latest named commit can be asked for again, so no other receipt is kept."""
         if name is None:

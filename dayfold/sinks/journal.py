@@ -46,9 +46,12 @@ class Journal:
         self._storage.write_whole(f"{self._pending}/{change.name}", json.dumps(asdict(change)))
 
     def complete_pending(self) -> None:
+        """Carry out every noted change. Another job may be doing the same, and may finish first."""
         for name in self._storage.children(self._pending):
             note, receipt = f"{self._pending}/{name}", f"{self._receipts}/{name}"
-            change = Change(**json.loads(self._storage.read_text(note)))
+            if (text := self._storage.read_text(note)) is None:
+                continue
+            change = Change(**json.loads(text))
             self._move_all(change.arriving)
             self._move_all([move for move in change.leaving if not self._storage.discard_if_own(move[0])])
             self._finishing(change)

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from dayfold import schemas
+from dayfold.sources.pacing import file_bytes_per_batch
 
 TABLES = {
     "readings": schemas.READINGS,
@@ -33,7 +34,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the data set's tables as a stream, read in place."""
+    """One of the data set's tables as a stream, read in place, in batches of bounded size."""
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     literal_dir = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(data_dir))
-    return spark.readStream.schema(TABLES[name]).parquet(f"{literal_dir}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", file_bytes_per_batch(spark))
+    return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")

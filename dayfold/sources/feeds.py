@@ -12,6 +12,7 @@ from dayfold import schemas
 from dayfold.functions.text import without_terminator
 from dayfold.operators.readings import screen_reading_lines
 from dayfold.operators.rows import REASON
+from dayfold.sources.pacing import file_bytes_per_batch, rows_per_batch
 
 KAFKA_SCHEME = "kafka://"
 
@@ -43,8 +44,7 @@ def readings_in_messages(messages: DataFrame, layout: str) -> DataFrame:
 class Feed:
     """A topic, ``kafka://host:port,host:port/topic``, or a folder of files in ``file_format``.
 
-    ``options`` go to Spark's reader. For a backlog, bound each batch with ``maxOffsetsPerTrigger`` or
-    ``maxBytesPerTrigger``.
+    ``options`` go to Spark's reader. Unless they say otherwise, the size of the cluster bounds each batch.
     """
 
     address: str
@@ -55,9 +55,10 @@ class Feed:
     def is_topic(self) -> bool:
         return self.address.startswith(KAFKA_SCHEME)
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, spark: SparkSession) -> dict[str, str]:
         if not self.is_topic:
-            return dict(self.options)
+            by_bytes = {"maxBytesPerTrigger": str(file_bytes_per_batch(spark))}
+            return {**({} if "maxFilesPerTrigger" in self.options else by_bytes), **self.options}
         brokers, _, topic = self.address.removeprefix(KAFKA_SCHEME).partition("/")
         if not brokers or not topic:
             raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {self.address}")
@@ -65,12 +66,13 @@ class Feed:
             "kafka.bootstrap.servers": brokers,
             "subscribe": topic,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(rows_per_batch(spark)),
             **self.options,
         }
 
     def rows(self, spark: SparkSession, schema: str, *, streaming: bool = True) -> DataFrame:
         """The folder's files with the declared ``schema``, or the topic's records with Kafka's own."""
-        reader = (spark.readStream if streaming else spark.read).options(**self.reader_options())
+        reader = (spark.readStream if streaming else spark.read).options(**self.reader_options(spark))
         if self.is_topic:
             return reader.format("kafka").load()
         return reader.format(self.file_format).schema(schema).load(self.address)

@@ -11,7 +11,8 @@ from dayfold.functions.search import count_at_most
 from dayfold.storage import Storage
 
 _PART = "part"
-_MIN_FILE_ROWS = 250_000
+# Small row groups let all cores read a part, even if few tasks wrote it.
+_ROW_GROUP_ROWS = 100_000
 
 
 def even_cuts(rows: DataFrame, order: str, parts: int) -> list[int]:
@@ -29,10 +30,8 @@ def replay(rows: DataFrame, order: str, cuts: Sequence[int], folder: str) -> Ite
     """
     storage = Storage(rows.sparkSession)
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    # Each part gets enough files to keep all cores busy, even if a single task writes it.
-    files = (len(cuts) + 1) * rows.sparkSession.sparkContext.defaultParallelism
     writer = rows.withColumn(_PART, count_at_most(cuts, F.col(order))).write.partitionBy(_PART)
-    writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, rows.count() // files)).parquet(waiting)
+    writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(waiting)
 
     storage.make_folder(arrived)
     stream = rows.sparkSession.readStream.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)

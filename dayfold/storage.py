@@ -5,9 +5,11 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -81,15 +83,18 @@ class Storage:
         system.mkdirs(located)
 
     def move(self, source: str, target: str) -> None:
-        """Rename into an existing folder. Asking again for a move that has happened is harmless."""
+        """Rename into an existing folder. Asking for a move that has happened, or is happening, is harmless."""
         system, located = self._locate(source)
-        if system.exists(located) and not system.rename(located, self._path_class(target)) and system.exists(located):
-            raise OSError(f"could not move {source} to {target}")
+        with self._unless_gone(source):
+            if system.exists(located) and not system.rename(located, self._path_class(target)):
+                raise OSError(f"could not move {source} to {target}")
 
-    def read_text(self, path: str) -> str:
+    def read_text(self, path: str) -> str | None:
+        """A small file's text, or ``None`` if there is no such file."""
         system, located = self._locate(path)
-        with closing(system.open(located)) as stream:
+        with self._unless_gone(path), closing(system.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode()
+        return None
 
     def write_whole(self, path: str, text: str) -> None:
         """Create a small file, with any missing folders above it, such that nobody can find it half written."""
@@ -123,6 +128,15 @@ class Storage:
         self._own.remove(path)
         return True
 
+    @contextmanager
+    def _unless_gone(self, path: str) -> Iterator[None]:
+        """Overlook a failure that comes from the path not being there, as when another job has just moved it."""
+        try:
+            yield
+        except (OSError, Py4JJavaError):
+            if self.exists(path):
+                raise
+
     def _locate(self, path: str) -> tuple[Any, Any]:
         located = self._path_class(path)
         return located.getFileSystem(self._settings), located

@@ -13,6 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dayfold.operators.rows import cached
 
+# For the session that each streaming query has to itself. A batch is cached too briefly for compression
+# to pay, and a small cached aggregate should not keep one task, and one file, per shuffle partition.
+_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -27,6 +34,10 @@ class Batch:
         """What sinks recognize a repeated delivery by. The job id changes with the progress folder."""
         return f"{self.job_id}-{self.number:08d}"
 
+    def advance_state(self) -> None:
+        """Read every row, which Spark's own stateful operators need even if no sink wants this batch."""
+        self.rows.count()
+
 
 class StreamJob(ABC):
     """A streaming query that reads its source once and hands each batch to any number of sinks.
@@ -59,8 +70,8 @@ class StreamJob(ABC):
         job_id: Future[str] = Future()
 
         def deliver(rows: DataFrame, number: int) -> None:
-            # A batch is cached too briefly for compression to pay. The session is this query's own.
-            rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+            for key, value in _BATCH_SETTINGS.items():
+                rows.sparkSession.conf.set(key, value)
             with cached(rows) if self.rereads_batch else nullcontext():
                 self.process(Batch(rows, job_id.result(), number))
 

@@ -49,9 +49,7 @@ class RecordQuery(StreamJob):
         return query_rows(records, VIEW, self.sql)
 
     def process(self, batch: Batch) -> None:
-        # The console reads only the first rows and the table skips a batch that it knows, but a query
-        # with state must see every row of every delivery.
-        batch.rows.count()
+        batch.advance_state()
         if self.table is not None:
             self.table.commit(batch.rows, batch.name)
         self.console.show(batch.rows)

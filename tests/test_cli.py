@@ -30,6 +30,7 @@ TABLE_WRITERS = {
     "query-topic": (f"{LOG} {TARGET} {BAD} --sql 'SELECT record3 FROM time_records WHERE record4 = 2'", 1),
     "validate-messages": (f"{LOG} {TARGET} {BAD}", 2),
     "land-ad-events": (f"{LOG} {TARGET} {BAD} --catalog-table {{name}}", 2),
+    "watch-throughput": (f"{LOG} {TARGET} --window '5 minutes'", 1),
     "count-ads": (f"{LOG} {TARGET}", 2),
     "track-sessions": (f"{LOG} {TARGET} --idle 1", 1),
     "attribute-clicks": (f"{LOG} {TARGET} {STATE}", 1),

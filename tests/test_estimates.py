@@ -16,7 +16,7 @@ from dayfold.plans.reports import approx_distinct_clients, approx_temperature_qu
 from dayfold.reports.ingestion import daily_sample
 from dayfold.sources.dataset import load
 from dayfold.streaming.aggregates import HeavySensors
-from tests.support import Inbox, assert_same_rows, duckdb_over, visible_files
+from tests.support import Inbox, assert_same_rows, duckdb_over, settings, visible_files
 
 
 @pytest.fixture(params=["medium_data", "odd_data"])
@@ -62,9 +62,11 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, exactly):
         assert sum(value <= quantile for value in days[day]) >= (pct - 0.5) / 100 * size
 
 
-def test_heavy_sensors_of_a_data_set(spark, data_dir, exactly):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_heavy_sensors_of_a_data_set(spark, data_dir, exactly, adaptive):
     counts = Counter(dict(exactly("SELECT id, count(*) FROM readings WHERE id IS NOT NULL GROUP BY id")))
-    assert_heavy_sensors_within_bounds(approx_heavy_sensors(spark, data_dir).collect(), counts)
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        assert_heavy_sensors_within_bounds(approx_heavy_sensors(spark, data_dir).collect(), counts)
 
 
 def test_heavy_sensors_among_far_more_than_the_sketch_can_hold(spark, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -115,6 +116,24 @@ def test_compaction_fills_every_file_but_the_last(spark, tmp_path):
     )
 
 
+def test_a_landing_can_go_on_while_its_day_is_compacted_and_expired(spark, tmp_path):
+    root, archive = f"{tmp_path}/log", archive_table(spark, f"{tmp_path}/archive")
+
+    def land():
+        table = text_table(spark, root)
+        for number in range(40):
+            table.commit(frame(spark, [(str(number), "20240101")], "value STRING, dt STRING"), f"batch-{number}")
+
+    with ThreadPoolExecutor(1) as thread:
+        landing = thread.submit(land)
+        while not landing.done():
+            compact(text_table(spark, root, max_rows_per_file=100))
+            expire_days(text_table(spark, root), archive, "20240102")
+        landing.result()
+    lines = visible_lines(root) + archived_lines(tmp_path / "archive")
+    assert sorted(int(line) for _, line in lines) == list(range(40))
+
+
 def test_refiling_reports_its_moves_and_then_has_none(spark, tmp_path):
     table = text_table(spark, lay_out(tmp_path))
     assert_same_rows(refile(table), [("20240101", "20240102", 1)])

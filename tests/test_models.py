@@ -124,11 +124,12 @@ def test_clusters_are_tight_and_each_sensor_is_in_its_nearest(spark, medium_data
     assert np.sum(own**2) <= 0.4 * np.sum((profiles - profiles.mean(axis=0)) ** 2)
 
 
-@pytest.mark.parametrize("sensors", ["a", "ab", "abcde"])
-def test_clustering_copes_with_fewer_shapes_than_clusters(spark, sensors):
-    flat = [(0, sensor, hour * HOUR, 1.0, 0) for sensor in sensors for hour in range(24)]
-    readings = frame(spark, flat, schemas.READINGS)
-    assert_same_rows(cluster_profiles(daily_profiles(readings)), [(sensor, 0, 0.0, 24) for sensor in sensors])
+@pytest.mark.parametrize("slopes", [[1], [1, 1], [1, 2], [1, 1, 2, 2, 3]])
+def test_clustering_copes_with_fewer_shapes_than_clusters(spark, slopes):
+    days = [(0, str(at), hour * HOUR, slope * hour, 0) for at, slope in enumerate(slopes) for hour in range(24)]
+    found = cluster_profiles(daily_profiles(frame(spark, days, schemas.READINGS))).collect()
+    assert [row.distance for row in found] == [0.0] * len(slopes)
+    assert {row.cluster_id for row in found} == set(range(len(set(slopes))))
 
 
 def test_broken_sensors_rank_above_hot_and_slow_ones(spark):

@@ -62,6 +62,7 @@ ARRIVAL_ORDER = [
     Case(monitoring.stream_temperature_jumps, monitoring.STREAM_TEMPERATURE_JUMPS_SQL),
     Case(monitoring.stream_hot_episodes, monitoring.STREAM_HOT_EPISODES_SQL),
     Case(monitoring.stream_silent_sensors, monitoring.STREAM_SILENT_SENSORS_SQL),
+    Case(monitoring.stream_topic_throughput, monitoring.STREAM_TOPIC_THROUGHPUT_SQL),
 ]
 
 

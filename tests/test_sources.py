@@ -15,7 +15,7 @@ from dayfold import schemas
 from dayfold.sinks.catalog import declare_database
 from dayfold.sinks.export import export_csv, read_export
 from dayfold.sinks.folders import FolderTable
-from dayfold.sources import dataset
+from dayfold.sources import dataset, pacing
 from dayfold.sources.catalog import HiveCatalog, query_database
 from dayfold.sources.feeds import Feed, decode_messages, readings_in_messages
 from dayfold.sources.readings import ReadingColumns, as_readings
@@ -43,15 +43,16 @@ def test_topic_lines_become_readings(spark):
     )
 
 
-def test_a_topic_address_names_brokers_and_topic():
+def test_a_topic_address_names_brokers_and_topic(spark):
     feed = Feed("kafka://one.invalid:9092,two.invalid:9092/ads", options={"startingOffsets": "latest"})
-    assert feed.reader_options() == {
+    assert feed.reader_options(spark) == {
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
         "subscribe": "ads",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": str(pacing.rows_per_batch(spark)),
     }
     with pytest.raises(ValueError, match="host:port/topic"):
-        Feed("kafka://one.invalid:9092").reader_options()
+        Feed("kafka://one.invalid:9092").reader_options(spark)
 
 
 @pytest.mark.parametrize(
@@ -78,12 +79,14 @@ def test_a_replay_releases_one_range_after_the_other(spark, tmp_path):
     assert seen == [list(range(end)) for end in (4, 4, 9, 10)]
 
 
-def test_a_table_of_many_files_can_be_streamed_in_place(spark, small_data, tmp_path):
+def test_a_large_table_is_streamed_in_place_in_several_batches(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(pacing, "_FILE_BYTES_PER_CORE", 1)
     cities = dataset.load(spark, small_data, "city")
     cities.repartition(3).write.parquet(dataset.path_of(str(tmp_path), "city"))
     job = Append(FolderTable(spark, f"{tmp_path}/seen"))
     job.drain(dataset.stream(spark, str(tmp_path), "city"), f"{tmp_path}/progress")
     assert_same_rows(job.table.read(), cities)
+    assert len(visible_files(tmp_path / "progress" / "commits")) == 3
 
 
 def test_a_bare_name_means_the_table_of_the_chosen_database(spark, tmp_path):
