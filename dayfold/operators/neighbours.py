@@ -75,7 +75,7 @@ def _handed_over(
     """Per stretch, the nearest values that lie in other stretches of its key."""
 
     def position_of(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct(*order))
+        return F.when(value.isNotNull(), F.struct(*order) if len(order) > 1 else F.col(order[0]))
 
     edges = stretched.groupBy(*key, _STRETCH).agg(
         *[F.max_by(value, position_of(value)).alias(name) for name, value in before.items()],

@@ -180,7 +180,7 @@ def land_readings_by_local_day(spark: SparkSession, data_dir: str, zone: str = "
     work = Workspace(spark, data_dir)
     job = ReadingLanding(spark, work.path("readings"), work.quarantine, zone=zone)
     work.drain(job, work.stream("readings"))
-    return job.table.read()
+    return job.table.read().drop("arrived_ms")
 
 
 LAND_READINGS_BY_LOCAL_DAY_SQL = f"""
@@ -216,7 +216,7 @@ def allowlist_split_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog_name=work.catalog_name("readings"),
     )
     work.drain(job, work.stream("readings"))
-    return job.table.read()
+    return job.table.read().drop("arrived_ms")
 
 
 ALLOWLIST_SPLIT_AND_LAND_SQL = f"""
@@ -229,7 +229,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     job = FirstCopies(spark, work.path("measurements"))
     work.replay(job, "readings", "seq")
-    return job.table.read().drop("dt")
+    return job.table.read().drop("arrived_ms", "dt")
 
 
 STREAM_DROP_RESENDS_SQL = """
@@ -240,9 +240,9 @@ STREAM_DROP_RESENDS_SQL = """
 def repair_time_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every reading in the day it belongs to, although its clock sent another unit or nonsense."""
     work = Workspace(spark, data_dir)
-    table = day_table(spark, work.path("readings"), f"{schemas.STORED_READINGS}, event_ms BIGINT, repair STRING")
+    table = day_table(spark, work.path("readings"), f"{schemas.READINGS}, event_ms BIGINT, repair STRING")
     table.overwrite(repair_time(work.load("readings")))
-    return table.read()
+    return table.read().drop("arrived_ms")
 
 
 REPAIR_TIME_UNITS_SQL = f"""

@@ -3,9 +3,6 @@
 READINGS = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE, arrived_ms BIGINT"
 MESSAGES = "topic_partition BIGINT, msg_offset BIGINT, appended_ms BIGINT, value STRING"
 
-# A reading as it is stored once it has arrived.
-STORED_READINGS = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
-
 ALLOWLIST = "id STRING, time_name STRING"
 ALLOWLIST_LOADS = "loaded_ms BIGINT, id STRING"
 TEMPERATURES = "sensor STRING, temp DOUBLE"

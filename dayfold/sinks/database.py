@@ -7,6 +7,7 @@ staged rows with set-based statements and notes the batch in a ledger.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from dayfold.database import Database, plain_name
 from dayfold.dialects import Dialect
 from dayfold.functions.temperatures import is_finite
 
+log = logging.getLogger(__name__)
+
 INSERT_ROWS = 10_000
 STAGING_ATTEMPTS = 3
 LEDGER_TABLE = "dayfold_batches"
@@ -120,6 +123,7 @@ class Ledger:
             f"DELETE FROM {LEDGER_TABLE} WHERE job_id = {job} AND batch_number < {batch_number}",
             *statements,
         )
+        log.info("the database took batch %d of job %s", batch_number, job_id)
 
 
 def _storable(rows: DataFrame) -> DataFrame:
@@ -134,6 +138,7 @@ def _fill(database: Database, table: str, rows: DataFrame) -> None:
         with database.transaction() as transaction:
             if transaction.value(f"SELECT COUNT(*) FROM {table}") == written:
                 return
+            log.warning("%s does not hold the %d rows that were sent; staging them again", table, written)
             transaction.execute(f"DELETE FROM {table}")
     raise RuntimeError(f"repeated tasks spoiled {STAGING_ATTEMPTS} attempts to stage rows")
 

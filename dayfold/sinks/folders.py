@@ -9,6 +9,7 @@ place. Like Spark's checkpoints, this needs a file system with atomic renames.
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Container, Mapping, Sequence
@@ -24,6 +25,8 @@ from dayfold.sinks import catalog, sizing
 from dayfold.sinks.journal import Change, Journal, Move
 from dayfold.storage import Storage
 
+log = logging.getLogger(__name__)
+
 Partition = Mapping[str, str]
 
 _DEFAULT_SUFFIXES = {"parquet": ".parquet", "text": ".txt"}
@@ -125,6 +128,7 @@ class FolderTable:
         """
         self._journal.complete_pending()
         if name and self._journal.has_done(name):
+            log.info("%s already has commit %s", self.root, name)
             return
 
         target, label = into or self, name or uuid.uuid4().hex
@@ -134,8 +138,9 @@ class FolderTable:
         self._journal.note(Change(label, arriving, leaving))
         self._journal.complete_pending()
 
-        for staged, published in arriving if replacing else []:
-            self._storage.follow(staged, published)
+        if replacing:
+            for staged, published in arriving:
+                self._storage.follow(staged, published)
         self._storage.discard_if_own(staging)
         self._keep_receipt(name, label)
 
@@ -183,6 +188,7 @@ class FolderTable:
         left_from = {posixpath.dirname(source) for source, _ in change.leaving}
         filled = [folder for folder in arrived_in if folder.startswith(f"{self.root}/")]
         emptied = [folder for folder in left_from - arrived_in - {self.root} if self._retire_if_empty(folder, change)]
+        log.info("%s took %s: %d files in, %d out", self.root, change.name, len(change.arriving), len(change.leaving))
         if self.catalog_name:
             catalog.add_partitions(self.spark, self.catalog_name, {path: self._partition_of(path) for path in filled})
             catalog.drop_partitions(self.spark, self.catalog_name, [self._partition_of(path) for path in emptied])

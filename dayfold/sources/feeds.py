@@ -55,10 +55,11 @@ class Feed:
     def is_topic(self) -> bool:
         return self.address.startswith(KAFKA_SCHEME)
 
-    def reader_options(self, spark: SparkSession) -> dict[str, str]:
+    def reader_options(self, spark: SparkSession) -> dict[str, str | int]:
         if not self.is_topic:
-            by_bytes = {"maxBytesPerTrigger": str(file_bytes_per_batch(spark))}
-            return {**({} if "maxFilesPerTrigger" in self.options else by_bytes), **self.options}
+            # Spark refuses to bound a batch by files and by bytes at once.
+            bound = {} if "maxFilesPerTrigger" in self.options else {"maxBytesPerTrigger": file_bytes_per_batch(spark)}
+            return {"recursiveFileLookup": "true", **bound, **self.options}
         brokers, _, topic = self.address.removeprefix(KAFKA_SCHEME).partition("/")
         if not brokers or not topic:
             raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {self.address}")
@@ -66,7 +67,7 @@ class Feed:
             "kafka.bootstrap.servers": brokers,
             "subscribe": topic,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": str(rows_per_batch(spark)),
+            "maxOffsetsPerTrigger": rows_per_batch(spark),
             **self.options,
         }
 

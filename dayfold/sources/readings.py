@@ -16,14 +16,14 @@ class ReadingColumns:
     """Where each part of a reading comes from: a column or a SQL expression over the source.
 
     A time may be epoch milliseconds, a timestamp, or a date or timestamp without zone, which is taken as
-    UTC. Only jobs that judge lateness or silence need ``arrived_ms``.
+    UTC. Unless the source knows when a row arrived, it does so when its batch starts.
     """
 
     seq: Column | str = "seq"
     id: Column | str = "id"
     timestamp: Column | str = "timestamp"
     temperature: Column | str = "temperature"
-    arrived_ms: Column | str | None = None
+    arrived_ms: Column | str = "current_timestamp()"
 
 
 def as_readings(rows: DataFrame, columns: ReadingColumns) -> DataFrame:
@@ -33,9 +33,8 @@ def as_readings(rows: DataFrame, columns: ReadingColumns) -> DataFrame:
         "id": _column(columns.id).cast("string"),
         "timestamp": _epoch_ms(rows, _column(columns.timestamp)),
         "temperature": _column(columns.temperature).cast("double"),
+        "arrived_ms": _epoch_ms(rows, _column(columns.arrived_ms)),
     }
-    if columns.arrived_ms is not None:
-        parts["arrived_ms"] = _epoch_ms(rows, _column(columns.arrived_ms))
     return rows.select(*[part.alias(name) for name, part in parts.items()])
 
 

@@ -9,9 +9,10 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dayfold.operators.rows import cached
+from dayfold.operators.rows import REASON, cached
 
 # For the session that each streaming query has to itself. A batch is cached too briefly for compression
 # to pay, and a small cached aggregate should not keep one task, and one file, per shuffle partition.
@@ -76,7 +77,7 @@ class StreamJob(ABC):
                 self.process(Batch(rows, job_id.result(), number))
 
         trigger = {"availableNow": True} if once else {"processingTime": interval or self.interval}
-        writer = self.prepare(stream).writeStream.outputMode("append").foreachBatch(deliver)
+        writer = _counted(self.prepare(stream)).writeStream.outputMode("append").foreachBatch(deliver)
         query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
         job_id.set_result(str(query.id))
         return query
@@ -95,3 +96,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _counted(prepared: DataFrame) -> DataFrame:
+    """Report each batch's rejects in the query's progress, where a listener can alert on them."""
+    if REASON not in prepared.columns:
+        return prepared
+    return prepared.observe("screening", F.count("*").alias("rows"), F.count(REASON).alias("rejected"))

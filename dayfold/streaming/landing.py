@@ -111,7 +111,7 @@ class ReadingLanding(Landing):
         zone: str = UTC,
         catalog_name: str | None = None,
     ) -> None:
-        super().__init__(day_table(spark, target, schemas.STORED_READINGS, catalog_name=catalog_name), quarantine)
+        super().__init__(day_table(spark, target, schemas.READINGS, catalog_name=catalog_name), quarantine)
         self.zone = zone
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ class RoutedLanding(Landing):
         threshold: float = ALARM_THRESHOLD,
         catalog_name: str | None = None,
     ) -> None:
-        schema = f"{schemas.STORED_READINGS}, route STRING, nc_date STRING"
+        schema = f"{schemas.READINGS}, route STRING, nc_date STRING"
         table = FolderTable(spark, target, schema, partition_by=["route", "nc_date"], catalog_name=catalog_name)
         super().__init__(table, quarantine)
         self.allowlist = allowlist

@@ -24,11 +24,11 @@ class FirstCopies(StreamJob):
     interval = "5 minutes"
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = day_table(spark, target, schemas.STORED_READINGS)
+        self.table = day_table(spark, target, schemas.READINGS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         folder = F.coalesce(day_of(F.col("timestamp")), F.lit(UNDATED))
-        return stream.select("seq", *MEASUREMENT, folder.alias("dt"))
+        return stream.select("seq", *MEASUREMENT, "arrived_ms", folder.alias("dt"))
 
     def process(self, batch: Batch) -> None:
         same_days = self.table.snapshot_of_days(distinct_days(batch.rows, "dt"))
@@ -36,7 +36,11 @@ class FirstCopies(StreamJob):
         # Grouping makes -0.0 into 0.0, so the temperature to land is taken from the first copy itself.
         firsts = (
             batch.rows.groupBy("dt", *MEASUREMENT)
-            .agg(F.min("seq").alias("seq"), F.min_by("temperature", "seq").alias("as_sent"))
+            .agg(
+                F.min("seq").alias("seq"),
+                F.min_by("arrived_ms", "seq").alias("arrived_ms"),
+                F.min_by("temperature", "seq").alias("as_sent"),
+            )
             .withColumn("temperature", F.col("as_sent"))
         )
         is_copy = [firsts[name].eqNullSafe(landed[name]) for name in MEASUREMENT]

@@ -122,6 +122,14 @@ def test_another_table_feeds_a_reading_job_through_a_mapping(run, tmp_path):
     assert visible_lines(tmp_path / "out") == [("dt=19700101", "SensorReading(a,1,2.0)")]
 
 
+def test_one_jobs_table_is_the_next_ones_source(spark, run, tmp_path):
+    run(f"drop-resends {SENSORS} --target {{here}}/first")
+    arguments = [f"--{name}={tmp_path}/{folder}" for name, folder in (("source", "first"), ("progress", "next"))]
+    (tmp_path / "job.args").write_text("\n".join([*arguments, "--once"]))
+    run(f"summarize-hours @{{here}}/job.args {TARGET} {BAD}")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+
+
 def test_records_are_exported_to_one_file(run, tmp_path):
     run(f"export-csv --source {{here}}/log {TARGET}")
     assert [content.count(b"\n") for content in visible_files(tmp_path / "out").values()] == [2]

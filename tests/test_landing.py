@@ -65,13 +65,14 @@ def test_a_late_line_joins_its_own_day_and_an_idle_run_adds_nothing(spark, topic
     ]
 
 
-def test_a_running_job_lands_batches_as_they_come(spark, topic, quarantine, tmp_path):
+def test_a_running_job_lands_batches_as_they_come_and_reports_its_rejects(spark, topic, quarantine, tmp_path):
     query = LineLanding(text_table(spark, f"{tmp_path}/log"), quarantine).start(topic.stream, topic.progress)
     try:
         for landed in (1, 2):
-            topic.add(messages("0 x"))
+            topic.add(messages("0 x", "bad", None))
             query.processAllAvailable()
             assert len(visible_lines(tmp_path / "log")) == landed
+        assert [tuple(batch.observedMetrics["screening"]) for batch in query.recentProgress] == [(3, 2)] * 2
     finally:
         query.stop()
 

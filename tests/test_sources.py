@@ -49,7 +49,7 @@ def test_a_topic_address_names_brokers_and_topic(spark):
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
         "subscribe": "ads",
         "startingOffsets": "latest",
-        "maxOffsetsPerTrigger": str(pacing.rows_per_batch(spark)),
+        "maxOffsetsPerTrigger": pacing.rows_per_batch(spark),
     }
     with pytest.raises(ValueError, match="host:port/topic"):
         Feed("kafka://one.invalid:9092").reader_options(spark)
@@ -67,8 +67,8 @@ def test_a_topic_address_names_brokers_and_topic(spark):
     ],
 )
 def test_any_kind_of_time_maps_to_epoch_milliseconds(spark, time, epoch_ms):
-    columns = ReadingColumns(seq="id", id=F.col("id") + 7, timestamp=time, temperature="61")
-    assert_same_rows(as_readings(spark.range(1), columns), [(0, "7", epoch_ms, 61.0)])
+    columns = ReadingColumns(seq="id", id=F.col("id") + 7, timestamp=time, temperature="61", arrived_ms=time)
+    assert_same_rows(as_readings(spark.range(1), columns), [(0, "7", epoch_ms, 61.0, epoch_ms)])
 
 
 def test_a_replay_releases_one_range_after_the_other(spark, tmp_path):
