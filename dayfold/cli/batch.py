@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from dayfold.sinks.folders import FolderTable, day_table, text_table
 from dayfold.sinks.quarantine import Quarantine
 from dayfold.sources import catalog
 from dayfold.sources.database import read_query
+from dayfold.sources.feeds import Feed
 
 commands = o.Commands()
 
@@ -89,11 +91,13 @@ def export_csv(spark: SparkSession, args: Namespace) -> None:
 )
 def migrate_readings(spark: SparkSession, args: Namespace) -> None:
     """Parse text files of readings into one typed table, replacing any earlier output."""
-    lines = spark.createDataFrame([], "value STRING, layout STRING, file_name STRING")
-    for layout, folder in args.files:
-        files = spark.read.text(folder, recursiveFileLookup=True)
-        lines = lines.union(files.select("value", F.lit(layout), "_metadata.file_path"))
-    imports.migrate_reading_lines(lines, args.target, o.quarantine(spark, args))
+    if not args.files:
+        raise SystemExit("name at least one folder with --files")
+    folders = [
+        Feed(folder, "text").messages(spark, streaming=False).withColumn("layout", F.lit(layout))
+        for layout, folder in args.files
+    ]
+    imports.migrate_reading_lines(reduce(DataFrame.unionByName, folders), args.target, o.quarantine(spark, args))
 
 
 @commands.add(TEXT_FOLDER, o.required("--catalog-table", "its name in the catalog"), o.DAY_COLUMN)

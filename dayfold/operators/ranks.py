@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfold.operators.skew import shuffle_partitions
+from dayfold.storage import materialized
 
 # Values that agree in all but this many low bits share a bin.
 _BIN_BITS = 16
@@ -37,7 +38,7 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, percent
     ``value`` find the few bins that hold an answer, and only their distinct values are put in order.
     """
     binned = rows.withColumn("_bin", F.shiftright(value, _BIN_BITS))
-    counts = binned.groupBy(*group, "_bin", value).count()
+    counts = materialized(binned.groupBy(*group, "_bin", value).count())
 
     def reaches(rank: Column, percent: int) -> Column:
         return rank * 100 >= F.col("n_rows") * percent
