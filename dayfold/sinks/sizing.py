@@ -18,17 +18,20 @@ WORTHWHILE_FILE_ROWS = 50_000
 # Shuffling fewer rows than this costs less than finding out which of them need not be shuffled.
 CHEAP_SHUFFLE_ROWS = 1_000_000
 
+_LANE_ROWS = 1_000_000
+
 
 def gathered(rows: DataFrame, folder: Sequence[str], max_rows_per_file: int | None = None) -> DataFrame:
     """Shuffle all rows.
 
     Without a row limit, adaptive execution sizes the tasks in bytes. With one, a folder of ``n`` rows
     gets ``n // limit`` lanes, or one. A lane ends in at most one file that is not full, so the folder
-    gets at most ``1 + 2 * n / limit`` files, however the rows fall into the lanes.
+    gets at most ``1 + 2 * n / limit`` files, however the rows fall into the lanes. Lanes also serve
+    where adaptive execution is off, as Spark has it in a query with a watermark.
     """
-    if not max_rows_per_file:
+    if not max_rows_per_file and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         return rows.hint("rebalance", *folder)
-    lanes = F.greatest(F.floor(F.count("*") / max_rows_per_file), F.lit(1))
+    lanes = F.greatest(F.floor(F.count("*") / (max_rows_per_file or _LANE_ROWS)), F.lit(1))
     return (
         lookup_join(rows, rows.groupBy(*folder).agg(lanes.alias("_lanes")), folder, "left")
         .withColumn("_lane", F.pmod(scatter(rows), F.col("_lanes")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dayfold.operators.rows import REASON, cached
-
-# For the session that each streaming query has to itself. A batch is cached too briefly for compression
-# to pay, and a small cached aggregate should not keep one task, and one file, per shuffle partition.
-_BATCH_SETTINGS = {
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+from dayfold.session import temporarily
 
 
 @dataclass(frozen=True)
@@ -52,6 +46,12 @@ class StreamJob(ABC):
     interval = "1 minute"
     # Whether process() reads a batch's rows more than once, in which case they are cached for it.
     rereads_batch = True
+    # Spark settings for this job's query alone. A batch is cached too briefly for compression to pay, and
+    # a small cached aggregate should not keep one task, and one file, per shuffle partition.
+    settings: Mapping[str, str] = {
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The row-by-row part of the job, which runs once for all sinks."""
@@ -71,14 +71,13 @@ class StreamJob(ABC):
         job_id: Future[str] = Future()
 
         def deliver(rows: DataFrame, number: int) -> None:
-            for key, value in _BATCH_SETTINGS.items():
-                rows.sparkSession.conf.set(key, value)
             with cached(rows) if self.rereads_batch else nullcontext():
                 self.process(Batch(rows, job_id.result(), number))
 
         trigger = {"availableNow": True} if once else {"processingTime": interval or self.interval}
         writer = _counted(self.prepare(stream)).writeStream.outputMode("append").foreachBatch(deliver)
-        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        with temporarily(stream.sparkSession, self.settings):
+            query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
         job_id.set_result(str(query.id))
         return query
 

@@ -20,6 +20,8 @@ class TopicThroughput(StreamJob):
     partition may fall behind the others before its messages miss their window.
     """
 
+    # Tasks count before the shuffle, so the state is a few rows per partition of the topic at any scale.
+    settings = {**StreamJob.settings, "spark.sql.shuffle.partitions": "4"}
     COLUMNS = "topic_partition BIGINT, window_start_ms BIGINT, n_messages BIGINT, n_bytes BIGINT, n_unlandable BIGINT"
 
     def __init__(self, spark: SparkSession, target: str, *, window: str = "1 hour", lag: str = "10 minutes") -> None:

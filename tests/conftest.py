@@ -12,10 +12,9 @@ from pyspark.sql import SparkSession
 
 from dayfold.database import Database
 from dayfold.operators.skew import MIN_SHARE_SETTING
-from dayfold.session import get_session
+from dayfold.session import get_session, temporarily
 from dayfold.sinks.quarantine import Quarantine
 from tests.odd_data import write_empty_data_set, write_odd_data_set
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -66,7 +65,7 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Makes small inputs take the paths of large ones: nothing is broadcast, and busy keys are split."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SHARE_SETTING: "5"}):
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SHARE_SETTING: "5"}):
         yield
 
 

@@ -14,9 +14,10 @@ from dayfold.plans.allowlist import approx_allowlist_filter
 from dayfold.plans.monitoring import approx_heavy_sensors
 from dayfold.plans.reports import approx_distinct_clients, approx_temperature_quantiles, sample_lines_per_day
 from dayfold.reports.ingestion import daily_sample
+from dayfold.session import temporarily
 from dayfold.sources.dataset import load
 from dayfold.streaming.aggregates import HeavySensors
-from tests.support import Inbox, assert_same_rows, duckdb_over, settings, visible_files
+from tests.support import Inbox, assert_same_rows, duckdb_over, visible_files
 
 
 @pytest.fixture(params=["medium_data", "odd_data"])
@@ -65,7 +66,7 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, exactly):
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_heavy_sensors_of_a_data_set(spark, data_dir, exactly, adaptive):
     counts = Counter(dict(exactly("SELECT id, count(*) FROM readings WHERE id IS NOT NULL GROUP BY id")))
-    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+    with temporarily(spark, {"spark.sql.adaptive.enabled": adaptive}):
         assert_heavy_sensors_within_bounds(approx_heavy_sensors(spark, data_dir).collect(), counts)
 
 

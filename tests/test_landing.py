@@ -16,7 +16,7 @@ from dayfold.sinks.console import SILENT, Console
 from dayfold.sinks.folders import FolderTable, text_table
 from dayfold.sinks.quarantine import Quarantine
 from dayfold.streaming.allowlist import GrowingAllowlistFilter, ReplacedAllowlistFilter
-from dayfold.streaming.job import await_all
+from dayfold.streaming.job import StreamJob, await_all
 from dayfold.streaming.landing import LineLanding, ReadingArchive, SplitLanding
 from dayfold.streaming.publishing import PublishingLanding
 from dayfold.streaming.sql import RecordQuery, start_record_query
@@ -77,6 +77,17 @@ def test_a_running_job_lands_batches_as_they_come_and_reports_its_rejects(spark,
         query.stop()
 
 
+def test_a_jobs_settings_reach_its_batches_and_not_the_session(spark, topic):
+    setting, seen = "spark.sql.inMemoryColumnarStorage.compressed", []
+
+    class Probe(StreamJob):
+        def process(self, batch):
+            seen.append(batch.rows.sparkSession.conf.get(setting))
+
+    topic.deliver(Probe(), messages("x"))
+    assert (seen, spark.conf.get(setting)) == (["false"], "true")
+
+
 def test_a_job_with_new_progress_is_not_mistaken_for_a_repeat(spark, topic, quarantine, tmp_path):
     job = LineLanding(text_table(spark, f"{tmp_path}/log"), quarantine)
     topic.deliver(job, messages("0 first"))

@@ -22,7 +22,8 @@ from dayfold.operators.rows import repeated
 from dayfold.operators.skew import fits_broadcast, lookup_join
 from dayfold.operators.spans import merge_spans
 from dayfold.operators.timeseries import trailing_stats
-from tests.support import assert_same_rows, executed_plan, frame, settings
+from dayfold.session import temporarily
+from tests.support import assert_same_rows, executed_plan, frame
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -58,7 +59,7 @@ def test_nearest_values_cross_any_number_of_stretches(spark):
 
 
 def test_nearest_values_spread_a_busy_key_over_the_tasks(spark):
-    with settings(spark, NO_COALESCING):
+    with temporarily(spark, NO_COALESCING):
         found = with_nearest(skewed(spark, 800_000), ["key"], ["position"], before={"last": F.col("position")})
         assert largest_task_share(found.where("last IS NOT NULL")) < 0.25
 
@@ -76,12 +77,12 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_salted_join_spreads_a_busy_key_over_the_tasks(spark):
     rows = skewed(spark)
-    with settings(spark, NO_COALESCING):
+    with temporarily(spark, NO_COALESCING):
         assert largest_task_share(lookup_join(rows, rows.select("key").distinct(), ["key"], "left_semi")) < 0.25
 
 
 def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
         assert fits_broadcast(spark.range(1_000))
         assert not fits_broadcast(spark.range(100_000))
         assert not fits_broadcast(spark.range(2).select(F.repeat(F.lit("x"), 600_000).alias("text")))

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from dayfold.functions.search import count_at_most
 from dayfold.operators.records import client_events
 from dayfold.plans.index import all_plans
+from dayfold.session import temporarily
 from dayfold.sources.dataset import load
-from tests.support import executed_plan, settings
+from tests.support import executed_plan
 
 
 @pytest.fixture
 def final_plan(spark, small_data):
     def describe(name: str) -> str:
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with temporarily(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             return executed_plan(all_plans()[name](spark, small_data)).partition("== Initial Plan ==")[0]
 
     return describe

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from dayfold import schemas
 from dayfold.plans import allowlist, databases, landing, monitoring
 from dayfold.plans.workspace import REPLAY_PARTS_SETTING, Workspace
+from dayfold.session import temporarily
 from dayfold.sinks.database import Ledger
 from dayfold.sinks.journal import Journal
 from dayfold.sources.dataset import TABLES
@@ -31,7 +32,6 @@ from tests.support import (
     Inbox,
     assert_matches_sql,
     assert_same_rows,
-    settings,
     visible_files,
 )
 
@@ -102,7 +102,7 @@ def test_a_crash_at_every_commit_changes_nothing(spark, odd_data, case):
     def drain(work, job, stream):
         crashes.append(drain_through_crashes(job, stream, work.path("progress")))
 
-    with mock.patch.object(Workspace, "drain", drain), settings(spark, {REPLAY_PARTS_SETTING: "2"}):
+    with mock.patch.object(Workspace, "drain", drain), temporarily(spark, {REPLAY_PARTS_SETTING: "2"}):
         assert_matches_sql(case.plan(spark, odd_data), odd_data, case.sql)
     assert crashes and all(crashes)
 
