@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from dayfold import schemas
 from dayfold.cli import options as o
-from dayfold.functions.instants import ALL_DAYS, DayRange, now_ms
+from dayfold.functions.instants import DayRange, now_ms
 from dayfold.functions.layouts import LAYOUTS
 from dayfold.maintenance import allowlist, compaction, imports, mending, repairs, retention
 from dayfold.operators.records import parse_records
 from dayfold.plans.index import all_plans
 from dayfold.reports import ingestion
 from dayfold.sinks import export
-from dayfold.sinks.folders import FolderTable, day_table, text_table
+from dayfold.sinks.folders import FolderTable, day_table, existing_table, text_table
 from dayfold.sinks.quarantine import Quarantine
 from dayfold.sources import catalog
 from dayfold.sources.database import read_query
@@ -29,8 +29,8 @@ TEXT_FOLDER = o.required("--table", "the folder of a landed text table")
 TEXT_TABLE = [*TEXT_FOLDER, *o.CATALOG_TABLE]
 SUFFIX = o.optional("--suffix", "how the names of new files end", ".txt")
 SOME_DAYS = [
-    *o.optional("--first-day", "the first folder to look at, as yyyyMMdd", ALL_DAYS.first),
-    *o.optional("--last-day", "the last folder to look at, as yyyyMMdd", ALL_DAYS.last),
+    *o.optional("--first-day", "the first folder to look at, as yyyyMMdd"),
+    *o.optional("--last-day", "the last folder to look at, as yyyyMMdd"),
 ]
 
 
@@ -107,15 +107,21 @@ def register(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.add(
-    TEXT_TABLE,
+    o.required("--table", "the folder of a landed table"),
+    o.CATALOG_TABLE,
     o.DAY_COLUMN,
     SUFFIX,
+    o.optional("--parquet-by", "for a Parquet table, the keys of its folders from the outside in", nargs="+"),
     SOME_DAYS,
-    o.optional("--max-lines", "the most lines in one file", compaction.COMPACT_FILE_ROWS, type=int),
+    o.optional("--max-rows", "the most rows in one file", compaction.COMPACT_FILE_ROWS, type=int),
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge each day's small files."""
-    table = _table(spark, args, day_column=args.day_column, suffix=args.suffix, max_rows_per_file=args.max_lines)
+    """Merge each folder's small files."""
+    settings = {"max_rows_per_file": args.max_rows, "catalog_name": args.catalog_table}
+    if args.parquet_by:
+        table = existing_table(spark, args.table, args.parquet_by, **settings)
+    else:
+        table = text_table(spark, args.table, args.day_column, suffix=args.suffix, **settings)
     compaction.compact(table, _days(args))
 
 

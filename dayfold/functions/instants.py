@@ -37,17 +37,23 @@ def checked_day(label: str) -> str:
 
 @dataclass(frozen=True)
 class DayRange:
-    """The days from ``first`` to ``last``, both included, as ``yyyyMMdd``."""
+    """The days from ``first`` to ``last``, both included, as ``yyyyMMdd``. An end that is ``None`` is open."""
 
-    first: str = "00000000"
-    last: str = "99999999"
+    first: str | None = None
+    last: str | None = None
 
     def __post_init__(self) -> None:
-        if checked_day(self.first) > checked_day(self.last):
+        ends = [checked_day(end) for end in (self.first, self.last) if end is not None]
+        if ends != sorted(ends):
             raise ValueError(f"{self.first} comes after {self.last}")
 
     def __contains__(self, day: str) -> bool:
-        return self.first <= day <= self.last
+        return (self.first or day) <= day <= (self.last or day)
+
+    def covers(self, day: Column) -> Column:
+        """The same test on a column, in a form that prunes partitions."""
+        not_before = day >= self.first if self.first else F.lit(True)
+        return not_before & (day <= self.last) if self.last else not_before
 
 
 ALL_DAYS = DayRange()

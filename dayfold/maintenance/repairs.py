@@ -37,7 +37,7 @@ def refile(table: FolderTable, days: DayRange = ALL_DAYS, zone: str = UTC) -> Da
 
 def rebuild_days(table: FolderTable, messages: DataFrame, days: DayRange, zone: str = UTC) -> None:
     """Replace the folders of a range of days, ends included, by a fresh landing of the topic's messages."""
-    lines = landable_lines(messages, zone).where(F.col("dt").between(days.first, days.last))
+    lines = landable_lines(messages, zone).where(days.covers(F.col("dt")))
     table.commit(lines, replacing=table.snapshot_of_days(days))
 
 

@@ -109,7 +109,7 @@ def day_contents(spark: SparkSession, table: str, days: DayRange) -> DataFrame:
         """
         SELECT dt, count(*) AS n_lines, count(DISTINCT value) AS n_distinct, sum(octet_length(value)) AS n_bytes
         FROM IDENTIFIER(:table)
-        WHERE dt BETWEEN :first_day AND :last_day
+        WHERE (:first_day IS NULL OR dt >= :first_day) AND (:last_day IS NULL OR dt <= :last_day)
         GROUP BY dt
         """,
         {"table": table, "first_day": days.first, "last_day": days.last},

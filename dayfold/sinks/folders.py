@@ -258,6 +258,13 @@ def day_table(spark: SparkSession, root: str, columns: str, **settings: Any) ->
     return FolderTable(spark, root, f"{columns}, dt STRING", partition_by=["dt"], **settings)
 
 
+def existing_table(spark: SparkSession, root: str, partition_by: Sequence[str], **settings: Any) -> FolderTable:
+    """A Parquet table that some job has landed, with the columns that its files have."""
+    columns = spark.read.parquet(root, mergeSchema=True, recursiveFileLookup=True).schema.toDDL()
+    schema = ", ".join([columns, *[f"{key} STRING" for key in partition_by]])
+    return FolderTable(spark, root, schema, partition_by=partition_by, **settings)
+
+
 def commit_name_of(file_name: Column) -> Column:
     """The name of the commit that wrote a data file. For a streaming job, that names the batch."""
     return F.regexp_extract(file_name, r"\Apart-(.*)-[0-9]{5,}", 1)

@@ -16,7 +16,7 @@ from dayfold.cli import batch, build_parser, main, options, streams
 from dayfold.sinks.database import insert_rows
 from dayfold.sources.database import read_query
 from tests.odd_data import write_table
-from tests.support import DAY, JAN_1, frame, visible_files, visible_lines
+from tests.support import DAY, JAN_1, assert_same_rows, frame, visible_files, visible_lines
 
 LOG = "--source {here}/log --progress {here}/progress --once"
 SENSORS = "--source {here}/sensors --progress {here}/progress --once"
@@ -168,6 +168,19 @@ def test_upkeep_commands(run, tmp_path):
     assert run("query-catalog --sql 'SELECT dt FROM {name}'") == ["20240101"]
 
 
+def test_a_typed_table_and_a_quarantine_are_compacted(spark, run, tmp_path):
+    for number in range(2):
+        more = [(3, "a", 0, 1.0, 0), (4, "a", None, 1.0, 0)]
+        write_table(tmp_path / "sensors" / f"{number}.parquet", more, schemas.READINGS)
+        run(f"route-readings {SENSORS} {TARGET} {BAD}")
+
+    for table, keys, folders in (("out", "route nc_date", 3), ("bad", "reason", 1)):
+        before = spark.read.parquet(f"{tmp_path}/{table}").collect()
+        run(f"compact --table {{here}}/{table} --parquet-by {keys}")
+        assert len(visible_files(tmp_path / table)) == folders
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}"), before)
+
+
 def test_a_password_comes_from_the_environment(spark, monkeypatch):
     # The credentials are made up for this test.
     monkeypatch.setenv("SENSORS_PASSWORD", "made-up")

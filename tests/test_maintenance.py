@@ -29,6 +29,7 @@ from tests.support import (
     assert_same_rows,
     crash_at_move,
     executed_plan,
+    executors_lost_before_each_write,
     frame,
     visible_files,
     visible_lines,
@@ -97,7 +98,7 @@ def test_an_interrupted_run_can_be_repeated_and_other_files_stay(spark, tmp_path
     assert len(outcomes) > 3 and all(outcome == undisturbed for outcome in outcomes)
 
 
-def test_compaction_fills_every_file_but_the_last(spark, tmp_path):
+def test_compaction_fills_every_file_but_the_last_even_if_cached_rows_are_lost(spark, tmp_path):
     sizes = {"dt=1": [7] * 30, "dt=2": [250], "dt=3": [60, 40], "dt=4": [100, 1], "dt=5": [3, 0]}
     files = {
         f"{day}/{number}": [str(line % 5) for line in range(size)]
@@ -106,7 +107,8 @@ def test_compaction_fills_every_file_but_the_last(spark, tmp_path):
     }
     lay_out(tmp_path, files)
     before = visible_lines(tmp_path)
-    compact(text_table(spark, str(tmp_path), max_rows_per_file=100))
+    with executors_lost_before_each_write(spark):
+        compact(text_table(spark, str(tmp_path), max_rows_per_file=100))
 
     after = visible_files(tmp_path)
     assert visible_lines(tmp_path) == before
