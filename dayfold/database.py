@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,13 +39,6 @@ class Transaction:
             result = statement.executeQuery(sql)
             return result.getObject(1) if result.next() else None
 
-    def has_table(self, name: str) -> bool:
-        about = self._connection.getMetaData()
-        stored_name = name.upper() if about.storesUpperCaseIdentifiers() else name
-        place = self._connection.getCatalog(), self._connection.getSchema()
-        with closing(about.getTables(*place, stored_name, None)) as tables:
-            return tables.next()
-
 
 class Database:
     """A JDBC URL with its ``properties``, such as user and password, all of which come from the caller.
@@ -85,17 +79,27 @@ class Database:
             for statement in statements:
                 transaction.execute(statement)
 
+    def has_table(self, name: str) -> bool:
+        """Whether the table can be queried, which unlike JDBC's metadata means the same in every database."""
+        with closing(self._connect()) as connection:
+            try:
+                Transaction(connection).value(f"SELECT 1 FROM {plain_name(name)} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
     def ensure_table(self, name: str, schema: StructType, key: Sequence[str] = (), index: bool = True) -> None:
         """Create the table unless it exists. ``key`` columns can be compared, but need not be unique."""
+        if self.has_table(name):
+            return
         columns = ", ".join(
             f"{plain_name(field.name)} {self.dialect.column_type(field.dataType, field.name in key)}"
             for field in schema
         )
-        with self.transaction() as transaction:
-            if not transaction.has_table(name):
-                transaction.execute(f"CREATE TABLE {plain_name(name)} ({columns})")
-                if key and index:
-                    transaction.execute(f"CREATE INDEX {name}_key ON {name} ({', '.join(key)})")
+        statements = [f"CREATE TABLE {name} ({columns})"]
+        if key and index:
+            statements.append(f"CREATE INDEX {name.rpartition('.')[2]}_key ON {name} ({', '.join(key)})")
+        self.execute(*statements)
 
     def _connect(self) -> Any:
         jvm = self.spark._jvm

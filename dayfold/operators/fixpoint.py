@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.operators.skew import lookup_join
-from dayfold.storage import checkpointed
+from dayfold.storage import checkpointed, materialized
 
 # Takes a struct of the fields below and gives the next lower and upper bound.
 Rule = Callable[[Column], tuple[Column, Column]]
@@ -39,7 +39,7 @@ def settle_interval(
 
     large = checkpointed(large)
     small_keys = _settle_in_rows(lookup_join(counts, large, [key], "left_anti"), key, start, rule)
-    large_keys = _settle_by_passes(checkpointed(lookup_join(values, large, [key], "left_semi")), key, start, rule)
+    large_keys = _settle_by_passes(materialized(lookup_join(values, large, [key], "left_semi")), key, start, rule)
     return small_keys.unionByName(large_keys)
 
 

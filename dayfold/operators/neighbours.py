@@ -42,7 +42,7 @@ def with_nearest(
     stretch = count_at_most(bounds, F.array(key_hash(key), *order), "array<bigint>")
     stretched = rows.withColumn(_STRETCH, F.when(is_crowded, stretch))
 
-    # One row per stretch, so a few per shuffle partition whatever the size of the input.
+    # One row per stretch, of which there is a bounded number whatever the size of the input.
     carried = F.broadcast(_handed_over(stretched.where(is_crowded), key, order, before, after))
     names = [*before, *after]
     return (

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-# A key is crowded when it holds more than one share of the rows. There are this many shares for each
-# shuffle partition, so that tasks come out even, but a share is never so small that splitting costs more
-# than it saves.
-SHARES_PER_PARTITION = 4
+from dayfold.functions.search import count_at_most, literal_array
+
+# A key is crowded when it holds more than one share of the rows. There are many shares for each shuffle
+# partition, so that tasks come out even. But their number is bounded, which bounds all that is fetched
+# or broadcast about them, and a share is never so small that splitting costs more than it saves.
+SHARES_PER_PARTITION = 16
+MAX_SHARES = 20_000
 MIN_SHARE_SETTING = "spark.dayfold.skew.minShareRows"
-DEFAULT_MIN_SHARE_ROWS = 20_000
+DEFAULT_MIN_SHARE_ROWS = 10_000
 
 _PROBES_PER_SHARE = 20
 _ROW_OVERHEAD_BYTES = 32
@@ -34,19 +37,19 @@ def key_hash(key: Sequence[str]) -> Column:
 def crowded_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> dict[int, list[tuple]]:
     """For the hash of each crowded key, the values of ``order`` that cut its rows into single shares.
 
-    Like Spark's range partitioning, this looks at a few probe rows per shuffle partition, however large
-    the input is. The probes decide only how work is divided, never what it computes.
+    Like Spark's range partitioning, this looks at a few probe rows per share, however large the
+    input is. The probes decide only how work is divided, never what it computes.
     """
     spark = rows.sparkSession
     total = rows.count()
     min_share = int(spark.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE_ROWS)))
-    share = max(total // (SHARES_PER_PARTITION * shuffle_partitions(spark)), min_share)
+    share = max(total // min(SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES), min_share)
     if total <= share:
         return {}
 
     stride = min(_PROBES_PER_SHARE, share)
     probes = defaultdict(list)
-    for hashed, *position in rows.select(key_hash(key), *order).sample(stride / share, seed=0).collect():
+    for hashed, *position in rows.select(key_hash(key), *order).sample(fraction=stride / share, seed=0).collect():
         probes[hashed].append(tuple(position))
     return {hashed: sorted(found)[stride::stride] for hashed, found in probes.items() if len(found) > stride}
 
@@ -56,17 +59,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
     A table whose measured size is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, so that
     the rows are not shuffled at all. Beyond that both sides are shuffled, with the rows of each crowded
-    key dealt out over all partitions and only that key's table rows copied to them.
+    key dealt out over as many salts as it has shares, and only that key's table rows copied to them.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
 
-    crowded = list(crowded_keys(rows, on))
-    if not crowded:
+    cuts = crowded_keys(rows, on)
+    if not cuts:
         return rows.join(table, list(on), how)
 
-    all_salts = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = F.when(key_hash(on).isin(crowded), all_salts).otherwise(1)
+    crowded = sorted(cuts)
+    shares = literal_array([len(cuts[hashed]) + 1 for hashed in crowded], "int")
+    salts = F.when(key_hash(on).isin(crowded), F.element_at(shares, count_at_most(crowded, key_hash(on)))).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(scatter(rows), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)

@@ -10,7 +10,7 @@ from dayfold.functions.temperatures import ALARM_THRESHOLD, is_hot
 from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.rows import summed
 from dayfold.operators.skew import crowded_keys, lookup_join
-from dayfold.storage import checkpointed
+from dayfold.storage import materialized
 
 # How long a reading is taken to hold when no other follows it.
 HOLD_MS = 6 * HOUR_MS
@@ -34,7 +34,7 @@ def trailing_stats(readings: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
             F.count("*").alias("n"), F.sum(temperature).alias("total"), F.max(temperature).alias("peak")
         )
         windows = _with_windows(instants, window_ms, F.col("n"), F.col("total"), F.col("peak"))
-        windows = lookup_join(readings, checkpointed(windows), ["id", "timestamp"], "inner")
+        windows = lookup_join(readings, materialized(windows), ["id", "timestamp"], "inner")
     else:
         windows = _with_windows(placed, window_ms, F.lit(1), temperature, temperature)
     return windows.select("seq", "id", "timestamp", "n_window", "mean_temperature", "max_temperature")
@@ -50,7 +50,7 @@ def _with_windows(rows: DataFrame, window_ms: int, count: Column, total: Column,
     sides = ((~is_tail, block.orderBy(offset)), (is_tail, tail_frame))
 
     def added(value: Column) -> Column:
-        head, tail = (F.sum(F.when(side, value).otherwise(0)).over(frame) for side, frame in sides)
+        head, tail = (F.zeroifnull(F.sum(F.when(side, value)).over(frame)) for side, frame in sides)
         return head + tail
 
     greatest = F.greatest(*[F.max(F.when(side, peak)).over(frame) for side, frame in sides])

@@ -101,13 +101,11 @@ class Ledger:
 
     def __init__(self, database: Database) -> None:
         self._database = database
-        with database.transaction() as transaction:
-            if not transaction.has_table(LEDGER_TABLE):
-                transaction.execute(
-                    f"CREATE TABLE {LEDGER_TABLE} "
-                    "(job_id VARCHAR(64) NOT NULL, batch_number BIGINT NOT NULL, "
-                    "PRIMARY KEY (job_id, batch_number))"
-                )
+        if not database.has_table(LEDGER_TABLE):
+            database.execute(
+                f"CREATE TABLE {LEDGER_TABLE} "
+                "(job_id VARCHAR(64) NOT NULL, batch_number BIGINT NOT NULL, PRIMARY KEY (job_id, batch_number))"
+            )
 
     def has(self, job_id: str, batch_number: int) -> bool:
         job = self._database.dialect.literal(job_id)

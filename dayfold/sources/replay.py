@@ -16,9 +16,11 @@ _ROW_GROUP_ROWS = 100_000
 
 
 def even_cuts(rows: DataFrame, order: str, parts: int) -> list[int]:
-    """The values that divide the range of the integer column ``order`` into equally long parts."""
-    low, high = rows.agg(F.min(order), F.max(order)).fillna(0).first()
-    return [low + (high - low + 1) * part // parts for part in range(1, parts)]
+    """The values of the integer column ``order`` that divide the rows into parts of about equal size."""
+    if parts == 1:
+        return []
+    shares = [part / parts for part in range(1, parts)]
+    return rows.agg(F.percentile_approx(order, shares, 20 * parts)).first()[0] or [0] * len(shares)
 
 
 def replay(rows: DataFrame, order: str, cuts: Sequence[int], folder: str) -> Iterator[DataFrame]:

@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 from dayfold import schemas
 from dayfold.database import plain_name
 from dayfold.dialects import dialect_for
-from dayfold.maintenance.allowlist import clean_allowlist
+from dayfold.maintenance.allowlist import clean_allowlist, record_load
+from dayfold.plans.databases import upsert_latest_temperature
+from dayfold.plans.workspace import JDBC_PREFIX
+from dayfold.session import temporarily
 from dayfold.sinks import database as sink
 from dayfold.sinks.console import SILENT
 from dayfold.sinks.database import ConcurrentChangeError, Ledger, Staged, insert_rows, replace_rows, staged
@@ -59,8 +62,7 @@ def test_an_upsert_compares_keys_exactly_and_keeps_repeated_rows(spark, database
         read_table(database, "stored", schemas.TEMPERATURES),
         [("a", 10.0), ("a", 10.0), ("a ", 11.0), ("A", 2.0), ("b ", None), ("b", 12.0), (None, 4.0)],
     )
-    with database.transaction() as transaction:
-        assert not transaction.has_table(rows.name)
+    assert database.has_table("app.stored") and not database.has_table(rows.name)
 
 
 def test_rows_that_a_repeated_task_staged_twice_are_applied_once(database):
@@ -107,6 +109,21 @@ def test_cleaning_the_allowlist_twice_removes_nothing_more(database):
     assert_same_rows(read_table(database, "filter_id", schemas.ALLOWLIST), [("a", "day"), ("b", None)])
 
 
+def test_each_load_is_recorded_once_and_an_empty_one_too(spark, database, tmp_path):
+    store(database, "filter_id", [("a", "x"), ("a", "y")], schemas.ALLOWLIST)
+    for _ in range(2):
+        record_load(database, "filter_id", str(tmp_path), loaded_ms=1)
+    database.execute("DELETE FROM filter_id")
+    record_load(database, "filter_id", str(tmp_path), loaded_ms=2)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(1, "a"), (1, None), (2, None)])
+
+
+def test_plans_use_the_database_that_the_session_names(spark, database, empty_data):
+    with temporarily(spark, {f"{JDBC_PREFIX}url": database.url}):
+        upsert_latest_temperature(spark, empty_data)
+    assert database.has_table(sink.LEDGER_TABLE)
+
+
 def test_stored_sensors_are_updated_and_readings_of_others_inserted(spark, database, quarantine, tmp_path, capsys):
     store(database, "filter_id", [("a", None), ("a", None), ("b", None)], schemas.ALLOWLIST)
     store(database, "temperatures", [("a", 0.0), ("z", 9.0)], schemas.TEMPERATURES)

@@ -210,6 +210,15 @@ def test_sql_that_would_take_rows_back_is_refused(topic):
         topic.drain(RecordQuery("SELECT count(*) FROM time_records"))
 
 
+def test_when_one_query_fails_its_companions_are_stopped(topic, quarantine):
+    topic.add(messages("1 a b c d"))
+    failing = RecordQuery("SELECT raise_error(record1) IS NULL FROM time_records")
+    queries = start_record_query(failing, quarantine, topic.stream, topic.progress)
+    with pytest.raises(StreamingQueryException):
+        await_all(queries)
+    assert len(queries) == 2 and not any(query.isActive for query in queries)
+
+
 def test_a_strict_query_fails_on_a_malformed_message(topic):
     with pytest.raises(StreamingQueryException, match="rejected as too_many_fields"):
         topic.deliver(RecordQuery(strict=True, console=SILENT), messages("1 a b c d", "1 a b c d e"))

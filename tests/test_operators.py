@@ -19,7 +19,7 @@ from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.ranks import exact_percentiles, top_per_group
 from dayfold.operators.regression import fit_per_key
 from dayfold.operators.rows import repeated
-from dayfold.operators.skew import fits_broadcast, lookup_join
+from dayfold.operators.skew import crowded_keys, fits_broadcast, lookup_join
 from dayfold.operators.spans import merge_spans
 from dayfold.operators.timeseries import trailing_stats
 from dayfold.session import temporarily
@@ -58,6 +58,11 @@ def test_nearest_values_cross_any_number_of_stretches(spark):
     assert_same_rows(found, expected)
 
 
+def test_only_a_busy_key_is_cut_and_always_at_the_same_places(spark):
+    first, second = (crowded_keys(skewed(spark), ["key"], ["position"]) for _ in range(2))
+    assert first == second and len(first) == 1
+
+
 def test_nearest_values_spread_a_busy_key_over_the_tasks(spark):
     with temporarily(spark, NO_COALESCING):
         found = with_nearest(skewed(spark, 800_000), ["key"], ["position"], before={"last": F.col("position")})

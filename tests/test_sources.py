@@ -19,7 +19,7 @@ from dayfold.sources import dataset, pacing
 from dayfold.sources.catalog import HiveCatalog, query_database
 from dayfold.sources.feeds import Feed, decode_messages, readings_in_messages
 from dayfold.sources.readings import ReadingColumns, as_readings
-from dayfold.sources.replay import replay
+from dayfold.sources.replay import even_cuts, replay
 from dayfold.streaming.landing import Append
 from tests.support import assert_same_rows, frame, visible_files
 
@@ -79,6 +79,11 @@ def test_a_replay_releases_one_range_after_the_other(spark, tmp_path):
     assert seen == [list(range(end)) for end in (4, 4, 9, 10)]
 
 
+def test_replay_parts_are_even_however_the_order_is_spread(spark):
+    cuts = even_cuts(spark.range(1_000).selectExpr("id * id * id * id AS seq"), "seq", 4)
+    assert [cut**0.25 for cut in cuts] == pytest.approx([250, 500, 750], abs=25)
+
+
 def test_a_large_table_is_streamed_in_place_in_several_batches(spark, small_data, tmp_path, monkeypatch):
     monkeypatch.setattr(pacing, "_FILE_BYTES_PER_CORE", 1)
     cities = dataset.load(spark, small_data, "city")
