@@ -9,7 +9,7 @@ from dayfold.functions.text import without_terminator
 from dayfold.operators.records import POSITION
 from dayfold.operators.rows import REASON
 from dayfold.operators.skew import lookup_join
-from dayfold.storage import checkpointed
+from dayfold.storage import checkpointed, materialized
 
 NUMBER = "<n>"
 ANYTHING = "<*>"
@@ -27,7 +27,7 @@ def mine_templates(quarantined: DataFrame, min_share: float = 0.3) -> DataFrame:
     ``min_share`` of the messages of the same reason, length and start, and is a wildcard otherwise (Vaarandi,
     2003). Messages are only counted, never compared in pairs, and each belongs to exactly one template.
     """
-    messages = checkpointed(
+    messages = materialized(
         quarantined.select(*POSITION, "appended_ms", "value", REASON)
         .withColumn("tokens", _tokens(F.col("value")))
         .withColumns({"n_tokens": F.array_size("tokens"), "starts_with_number": F.col("tokens")[0].startswith(NUMBER)})
@@ -62,23 +62,24 @@ def _tokens(value: Column) -> Column:
 
 
 def _frequent_words(messages: DataFrame, min_share: float) -> DataFrame:
-    """Per kind of message, its ``frequent`` positions and words: at most ``1 / min_share`` per position."""
+    """Per kind of message, for each position in turn, its ``frequent`` words: at most ``1 / min_share``."""
     words = messages.select(*_KIND, F.posexplode("tokens").alias("position", "word"))
-    recurring = words.groupBy(*words.columns).count().where(F.col("count") > 1)
     sizes = messages.groupBy(*_KIND).agg(F.count("*").alias("n_messages"))
+    is_frequent = (F.col("count") > 1) & (F.col("count") >= min_share * F.col("n_messages"))
     return (
-        lookup_join(recurring, sizes, _KIND, "inner")
-        .where(F.col("count") >= min_share * F.col("n_messages"))
+        lookup_join(words.groupBy(*words.columns).count(), sizes, _KIND, "inner")
+        .groupBy(*_KIND, "position")
+        .agg(F.collect_list(F.when(is_frequent, F.col("word"))).alias("words"))
         .groupBy(*_KIND)
-        .agg(F.collect_list(F.struct("position", "word")).alias("frequent"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "words")))["words"].alias("frequent"))
     )
 
 
 def _template() -> Column:
-    def generalized(word: Column, position: Column) -> Column:
-        is_frequent = F.array_contains("frequent", F.struct(position.alias("position"), word.alias("word")))
+    def generalized(word: Column, frequent: Column) -> Column:
+        is_marker = word.isin(NO_VALUE, *_SHOWN_AS.values())
         has_letters = F.replace(word, F.lit(NUMBER)).rlike(r"\p{L}")
-        return F.when(is_frequent | ~has_letters | word.isin(NO_VALUE, *_SHOWN_AS.values()), word).otherwise(ANYTHING)
+        return F.when(F.array_contains(frequent, word) | is_marker | ~has_letters, word).otherwise(ANYTHING)
 
-    words = F.array_join(F.transform("tokens", generalized), " ")
+    words = F.array_join(F.zip_with("tokens", "frequent", generalized), " ")
     return F.regexp_replace(words, rf"\Q{ANYTHING}\E(?: \Q{ANYTHING}\E)++", ANYTHING)
