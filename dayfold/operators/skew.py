@@ -29,7 +29,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def key_hash(key: Sequence[str]) -> Column:
+def key_hash(key: Sequence[Column | str]) -> Column:
     """One number for a key of any columns, or of none. A collision only splits a key without need."""
     return F.xxhash64(F.lit(0), *key)
 
@@ -69,8 +69,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
         return rows.join(table, list(on), how)
 
     crowded = sorted(cuts)
-    shares = literal_array([len(cuts[hashed]) + 1 for hashed in crowded], "int")
-    salts = F.when(key_hash(on).isin(crowded), F.element_at(shares, count_at_most(crowded, key_hash(on)))).otherwise(1)
+    shares = literal_array([len(cuts[key]) + 1 for key in crowded], "int")
+    # Equal numbers of different types hash differently, so both sides hash the key as the rows have it.
+    hashed = key_hash([F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    salts = F.when(hashed.isin(crowded), F.element_at(shares, count_at_most(crowded, hashed))).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(scatter(rows), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)

@@ -79,6 +79,13 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
     assert "_salt" in executed_plan(joined) and "Broadcast" not in executed_plan(joined)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_join_matches_keys_of_different_widths(spark):
+    rows = frame(spark, [(7, number) for number in range(300)], "key INT, number INT")
+    table = frame(spark, [(7,), (2**40,)], "key BIGINT")
+    assert lookup_join(rows, table, ["key"], "inner").count() == 300
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_salted_join_spreads_a_busy_key_over_the_tasks(spark):
     rows = skewed(spark)
