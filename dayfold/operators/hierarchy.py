@@ -1,20 +1,54 @@
-"""Following parent links to any depth."""
+"""Adding up along parent links, to any depth, with repeated links, several parents and cycles.
+
+Pairing every unit with each of its ancestors would take quadratic room on a long chain or a large cycle.
+So the hierarchy is seen as *trees*. A unit with exactly one parent is in that parent's tree, and at the
+top of each tree is either a cycle or a unit with no parent or with several. Within a tree, sums move
+upwards by pointer doubling (Wyllie, 1979), at one row per unit. Only a tree that hangs under several
+parents can be reached in two ways, so only such trees are tracked by name, to be counted once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayfold.operators.rows import summed
 from dayfold.operators.skew import lookup_join
 from dayfold.storage import checkpointed
 
 
+def totals_below(own: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``unit`` of ``own``, its other columns added up over itself and every unit below it, once.
+
+    ``links`` leads from a ``unit`` to one ``above`` it. Links to anything that is not a unit are ignored.
+    """
+    own = checkpointed(own)
+    counts = [name for name in own.columns if name != "unit"]
+    proper = links.where(F.col("unit") != F.col("above"))
+    links = lookup_join(proper, own.select(F.col("unit").alias("above")), ["above"], "left_semi")
+
+    jumps = _doubled_jumps(own.select("unit"), links)
+    members = jumps[-1].select("unit", "tree")
+    tops = members.where(F.col("unit") == F.col("tree"))
+    # The units that each tree hangs under.
+    hooks = checkpointed(lookup_join(links, tops, ["unit"], "inner").select(F.col("above").alias("unit"), "tree"))
+    raised = _raised(own.unionByName(tops.union(hooks), allowMissingColumns=True), jumps, counts)
+
+    covered = _trees_covered(raised.select("unit", "tree").dropna(), hooks, members)
+    tree_totals = checkpointed(summed(own.join(members, "unit").drop("unit"), ["tree"]))
+    whole_trees = lookup_join(covered, tree_totals, ["tree"], "inner")
+    # A unit's own branch counts separately unless the unit covers its whole tree anyway.
+    branches = raised.where(F.col("tree").isNull()).drop("tree").join(members, "unit")
+    own_branches = branches.join(covered, ["unit", "tree"], "left_anti")
+    return summed(whole_trees.unionByName(own_branches).select("unit", *counts), ["unit"])
+
+
 def ancestors(links: DataFrame) -> DataFrame:
-    """Every pair of a ``unit`` and another unit ``above`` it that a chain of such links leads to, once.
+    """Every pair of a ``unit`` and another unit ``above`` it that a chain of links leads to, once.
 
-    Repeated links, several parents and cycles are all allowed. Each pass doubles the depth that is known,
-    so a depth of a thousand takes ten. Only pairs at exactly the known depth are extended, which derives
-    each pair of a tree just once. The result has about as many rows as units times their mean depth.
+    Each pass doubles the depth that is known, by extending the pairs that are exactly that far apart.
     """
     is_proper = F.col("unit") != F.col("above")
     pairs = checkpointed(links.where(is_proper).select("unit", "above", F.lit(1).alias("steps")).distinct())
@@ -26,3 +60,50 @@ def ancestors(links: DataFrame) -> DataFrame:
         pairs = checkpointed(found.groupBy("unit", "above").agg(F.min("steps").alias("steps")))
         depth *= 2
     return pairs.drop("steps")
+
+
+def _doubled_jumps(units: DataFrame, links: DataFrame) -> list[DataFrame]:
+    """Where each unit's ``jump`` of 1, 2, 4, ... steps within its tree ends. The last also names the ``tree``.
+
+    A tree is named after the least unit at its top. A unit's guess at that is the least unit on the jump
+    that follows its own. The same guess twice in a row has been passed twice, and so is at the top.
+    """
+    only_parent = F.when(F.min("above") == F.max("above"), F.min("above"))
+    parents = units.join(links.groupBy("unit").agg(only_parent.alias("parent")), "unit", "left")
+    first = parents.selectExpr("unit", "coalesce(parent, unit) AS jump", "unit AS least", "NULL AS tree")
+    jumps = [checkpointed(first)]
+    while True:
+        onward = jumps[-1].selectExpr("unit AS jump", "jump AS next_jump", "least AS next_least")
+        doubled = lookup_join(jumps[-1], onward, ["jump"], "inner").select(
+            "unit",
+            F.col("next_jump").alias("jump"),
+            F.least("least", "next_least").alias("least"),
+            F.col("next_least").alias("tree"),
+            F.col("next_least").eqNullSafe(F.col("tree")).alias("is_sure"),
+        )
+        jumps.append(checkpointed(doubled))
+        if jumps[-1].where(~F.col("is_sure")).isEmpty():
+            return jumps[:-1]
+
+
+def _raised(loads: DataFrame, jumps: Sequence[DataFrame], counts: Sequence[str]) -> DataFrame:
+    """Hand each row's ``counts``, or its ``tree``, to every unit above it in the tree that it lies in.
+
+    Counts that reach a top keep circling there and mean nothing, so it does not matter if they overflow.
+    """
+    for level in jumps:
+        loads = checkpointed(
+            lookup_join(loads, level.select("unit", "jump"), ["unit"], "inner")
+            .withColumn("unit", F.explode(F.array("unit", "jump")))
+            .groupBy("unit", "tree")
+            .agg(*[F.try_sum(name).alias(name) for name in counts])
+        )
+    return loads
+
+
+def _trees_covered(directly: DataFrame, hooks: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``unit`` with the trees that it covers ``directly``, and with all trees that hang below those."""
+    hanging = lookup_join(hooks, members.withColumnRenamed("tree", "above"), ["unit"], "inner")
+    below = ancestors(hanging.select(F.col("tree").alias("unit"), "above")).toDF("lower_tree", "tree")
+    indirectly = lookup_join(below, directly, ["tree"], "inner").select("unit", "lower_tree")
+    return checkpointed(directly.union(indirectly).distinct())

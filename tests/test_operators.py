@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dayfold import schemas
 from dayfold.models.baselines import city_thresholds, clipped_baselines
 from dayfold.operators.bloom import BloomSummary, narrowed
-from dayfold.operators.hierarchy import ancestors
+from dayfold.operators.hierarchy import ancestors, totals_below
 from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.ranks import exact_percentiles, top_per_group
 from dayfold.operators.regression import fit_per_key
@@ -146,19 +146,49 @@ def test_trailing_windows_forget_an_outlier_completely(spark):
     assert_same_rows(trailing_stats(frame(spark, readings, schemas.READINGS), window_ms=10), expected)
 
 
+def tangle(seed):
+    """A chain, a cycle, and many small random hierarchies with forks and cycles, under shuffled ids."""
+    chance = random.Random(seed)
+    links = [(unit, unit + 1) for unit in range(70)] + [(100 + step, 100 + (step + 1) % 37) for step in range(37)]
+    for start in range(200, 1_000, 20):
+        family = range(start, start + 20)
+        links += [(unit, chance.choice(family)) for unit in family for _ in range(chance.choice([0, 1, 1, 1, 1, 2]))]
+    ids = chance.sample(range(-500, 500), 1_000)
+    return ids, [(ids[unit], ids[above]) for unit, above in links] + [(ids[0], None)]
+
+
+def reached_from(unit, links):
+    reached = {unit}
+    while more := {above for below, above in links if below in reached} - reached - {None}:
+        reached |= more
+    return reached
+
+
 def test_ancestors_of_chains_cycles_and_diamonds(spark):
-    chance = random.Random(6)
-    links = [(unit, unit + 1) for unit in range(100, 170)] + [(200, 200), (201, None)]
-    links += [(chance.randrange(30), chance.randrange(30)) for _ in range(40)]
-    expected = []
-    for unit in {unit for unit, _ in links}:
-        reached = {unit}
-        while more := {above for below, above in links if below in reached} - reached - {None}:
-            reached |= more
-        expected += [(unit, above) for above in reached - {unit}]
+    units, links = tangle(6)
+    expected = [(unit, above) for unit in units for above in reached_from(unit, links) - {unit}]
     assert_same_rows(ancestors(frame(spark, links, "unit BIGINT, above BIGINT")), expected)
 
 
+@pytest.mark.usefixtures("small_and_large")
+@pytest.mark.parametrize("skipped", [0, 107], ids=["deep", "shallow"])
+def test_totals_count_each_unit_below_once(spark, skipped):
+    units, links = tangle(skipped)
+    expected = Counter()
+    for unit in units:
+        expected.update(dict.fromkeys(reached_from(unit, links[skipped:]), unit**2 + 1))
+    own = frame(spark, [(unit, unit**2 + 1) for unit in units], "unit BIGINT, weight BIGINT")
+    with_strangers = frame(spark, [*links[skipped:], (units[5], 9_999), (9_999, units[6])], "unit BIGINT, above BIGINT")
+    assert_same_rows(totals_below(own, with_strangers), expected.items())
+
+
+def test_totals_of_a_long_chain_under_a_large_cycle(spark):
+    own = spark.range(40_000).selectExpr("id AS unit", "1 AS size")
+    links = own.selectExpr("unit", "if(unit = 39999, 20000, unit + 1) AS above")
+    expected = [(unit, unit + 1 if unit < 20_000 else 40_000) for unit in range(40_000)]
+    assert_same_rows(totals_below(own, links), expected)
+
+
 def temperature_groups():
     chance = random.Random(7)
     return {
