@@ -20,12 +20,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for command in [*streams.commands, *batch.commands]:
-        subparser = subparsers.add_parser(
-            command.name,
-            help=command.summary,
-            description=command.summary,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
+        subparser = subparsers.add_parser(command.name, help=command.summary, description=command.summary)
         for option in [*command.options, *SESSION]:
             subparser.add_argument(option.flag, **option.settings)
         subparser.set_defaults(run=command.run)

@@ -59,6 +59,7 @@ def required(flag: str, about: str, **settings: Any) -> list[Option]:
 
 
 def optional(flag: str, about: str, default: Any = None, **settings: Any) -> list[Option]:
+    about = f"{about} (default: %(default)r)" if default or type(default) is int else about
     return [Option(flag, {"help": about, "default": default, **settings})]
 
 
