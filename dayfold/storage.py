@@ -96,12 +96,12 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
         return None
 
-    def write_whole(self, path: str, text: str) -> None:
+    def write_whole(self, path: str, content: str | bytes) -> None:
         """Create a small file, with any missing folders above it, such that nobody can find it half written."""
         draft = self.new_path(posixpath.dirname(path), prefix="_draft-")
         system, located = self._locate(draft)
         with closing(system.create(located, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         self.move(draft, path)
         self.follow(draft, path)
 
