@@ -66,26 +66,26 @@ class LanguageModel:
         self._automata = spark.sparkContext.broadcast(automata)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, the language whose phrases cost least, that cost as ``bits_per_byte``, and a ``score``.
+        """Add ``lang_pred``, the language whose phrases cost least, their mean ``phrase_bytes``, and a ``score``.
 
-        The score, from 0 to 1, is how much cheaper that is than the next language, or than a phrase for every
+        The score, from 0 to 1, is how much cheaper that language is than the next, or than a phrase for every
         byte. Ties go to the first language by name. A text that is null or has no letter, and any text if no
-        language was learned, gets ``und``, a score of 0 and a null cost. Nothing is shuffled.
+        language was learned, gets ``und`` and zeros. Nothing is shuffled.
         """
-        automata = self._automata
-        returns = "struct<lang_pred: string, score: double, bits_per_byte: double>"
-        return with_fields(docs, per_text(docs.sparkSession, lambda texts: _identify(texts, automata.value), returns)("text"))
+        return with_fields(docs, self._verdict(docs))
 
-    def keep_known(self, docs: DataFrame, max_bits_per_byte: float = 12.0) -> DataFrame:
-        """The documents that have a letter and that some language parses cheaply enough, with their own columns.
+    def keep_known(self, docs: DataFrame, min_phrase_bytes: float = 2.0) -> DataFrame:
+        """The documents that have a letter and whose language matches long enough phrases, with their own columns.
 
-        The default asks for phrases of about two bytes on average. If no language was learned, a letter is enough.
+        If no language was learned, a letter is enough.
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(_LETTER))
-        automata = self._automata
-        cost = per_text(docs.sparkSession, lambda texts: _identify(texts, automata.value).field("bits_per_byte"), "double")
-        return docs.where(cost("text") <= max_bits_per_byte)
+        return docs.where(self._verdict(docs).phrase_bytes >= min_phrase_bytes)
+
+    def _verdict(self, docs: DataFrame) -> Column:
+        automata, returns = self._automata, "lang_pred string, score double, phrase_bytes double"
+        return per_text(docs.sparkSession, lambda texts: _identify(texts, automata.value), returns)("text")
 
 
 def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,16 +119,15 @@ def _identify(texts: pa.Array, automata: dict[str, SuffixAutomaton]) -> pa.Array
         blocks[target : target + length] = data[source : source + length]
     columns = np.ascontiguousarray(blocks.reshape(-1, _BLOCK_BYTES).T)
 
-    prices = [math.log2(automaton.length + 1) + _LENGTH_BITS for automaton in automata.values()]
-    costs = [
-        np.diff(offsets_of(automaton.count_phrases(columns))[first_blocks]) / np.maximum(lengths, 1) * price
-        for automaton, price in zip(automata.values(), prices)
-    ]
-    costs = np.array(costs + 2 * [np.full(len(texts), max(prices, default=1.0))])
-    best, second = np.sort(costs, axis=0)[:2]
+    phrases = [np.diff(offsets_of(each.count_phrases(columns))[first_blocks]) for each in automata.values()]
+    prices = [math.log2(each.length + 1) + _LENGTH_BITS for each in automata.values()]
+    # Two stand-ins that match nothing, so that there always are a best and a second.
+    phrases, prices = np.array([*phrases, lengths, lengths]), np.array(prices + 2 * [max(prices, default=1.0)])
+    costs = phrases * prices[:, np.newaxis]
+    winners, (best, second) = costs.argmin(axis=0), np.sort(costs, axis=0)[:2]
     decided = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & bool(automata)
     return struct(
-        lang_pred=pa.array([*automata, UNDETERMINED]).take(np.where(decided, costs.argmin(axis=0), len(automata))),
-        score=np.where(decided, 1 - best / np.maximum(second, 1e-9), 0.0),
-        bits_per_byte=pa.array(best, mask=~decided),
+        lang_pred=pa.array([*automata, UNDETERMINED]).take(np.where(decided, winners, len(automata))),
+        score=decided * (1 - best / np.maximum(second, 1)),
+        phrase_bytes=decided * lengths / np.maximum(phrases[winners, np.arange(len(texts))], 1),
     )
