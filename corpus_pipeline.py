@@ -15,10 +15,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayfold.llm.chunks import tokenizer_path
 from dayfold.llm.language import LanguageModel
 from dayfold.llm.near_duplicates import group_near_duplicates
+from dayfold.llm.packing import cut_into_pieces, pack_pieces
 from dayfold.llm.quality import Cascade
-from dayfold.llm.queries import packing_plan
+from dayfold.llm.queries import WORD_TOKENIZER
 from dayfold.llm.repeats import remove_repeats
 from dayfold.llm.tables import Scratch, read_documents
 from dayfold.session import get_session
@@ -58,8 +60,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2,048 tokens. A null text is one token."""
-    return packing_plan(docs)
+    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is one end token, and a repeated row has pieces of its own.
+    """
+    return pack_pieces(cut_into_pieces(docs, tokenizer_path(WORD_TOKENIZER))).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -99,7 +99,8 @@ def as_string(signatures: Column | str) -> Column:
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of equal signatures among the subsets in which either text has a term; 1 if there is none."""
     agree = F.zip_with(left, right, lambda one, other: F.when((one != NO_TERMS) | (other != NO_TERMS), one == other))
-    return F.coalesce(F.try_divide(F.size(F.filter(agree, lambda same: same)), F.size(F.array_compact(agree))), F.lit(1.0))
+    equal, compared = F.size(F.filter(agree, lambda same: same)), F.size(F.array_compact(agree))
+    return F.coalesce(F.try_divide(equal, compared), F.lit(1.0))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -60,7 +60,8 @@ class LanguageModel:
             automaton = SuffixAutomaton(data[:share].tobytes())
             return pa.table({"lang": sample["lang"][:1], "automaton": [pickle.dumps(automaton)]})
 
-        built = _sample(usable, texts, sample_texts).groupBy("lang").applyInArrow(build, "lang string, automaton binary")
+        samples = _sample(usable, texts, sample_texts).groupBy("lang")
+        built = samples.applyInArrow(build, "lang string, automaton binary")
         automata = {lang: pickle.loads(automaton) for lang, automaton in sorted(built.collect())}
         self.languages = list(automata)
         self._automata = spark.sparkContext.broadcast(automata)

@@ -79,7 +79,7 @@ class HammingIndex:
         symbol = (1 << SYMBOL_BITS) - 1
         choices = combinations(range(self.width), self.width - self.errors)
         masks = literal_array([sum(symbol << SYMBOL_BITS * at for at in kept) for kept in choices], "bigint")
-        chunks = signed.select("*", F.posexplode("signature").alias("place", "chunk")).withColumn("mask", F.explode(masks))
+        chunks = signed.select("*", F.posexplode("signature").alias("place", "chunk"), F.explode(masks).alias("mask"))
         key = F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
         return chunks.withColumn("key", key).drop("signature", "place", "chunk", "mask")
 

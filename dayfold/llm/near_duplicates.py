@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import cache
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,6 +28,7 @@ from dayfold.llm.tables import DIGEST, Scratch, id_rank, text_digest, unused_nam
 from dayfold.llm.tasks import per_text
 
 _DOCUMENT = ["rank", *DIGEST]
+_SIGNED = "n_shingles long, signature array<long>"
 # What a node counts for in a tile beyond its text. This bounds the number of short texts that meet there.
 _NODE_BYTES = 1000
 
@@ -54,7 +55,7 @@ def group_near_duplicates(
         raise ValueError("a shingle needs at least one word, and the similarity must be above 0 and at most 1")
     index = index or HammingIndex.for_similarity(similarity)
     search = _TileSearch(index, shingle_words, Fraction(str(similarity)))
-    sign = per_text(docs.sparkSession, lambda texts: index.sign(texts, shingle_words), "n_shingles long, signature array<long>")
+    sign = per_text(docs.sparkSession, partial(index.sign, shingle_words=shingle_words), _SIGNED)
     *document, verdict = unused_names(docs, *_DOCUMENT, "verdict")
     keyed = docs.withColumns({document[0]: id_rank(), **text_digest(document[1:])})
     texts = keyed.select(*document, "doc_id", whole_text()).toDF(*_DOCUMENT, "doc_id", "text")
@@ -68,7 +69,8 @@ def group_near_duplicates(
         candidates = scratch.store(involved.join(texts.drop("doc_id"), _DOCUMENT).dropDuplicates(_DOCUMENT))
 
         weights = candidates.select("node", "weight")
-        roots = connected_components(search.links(_first_tiles(members, weights, block_bytes, scratch), candidates), scratch)
+        links = search.links(_first_tiles(members, weights, block_bytes, scratch), candidates)
+        roots = connected_components(links, scratch)
         unsettled = _unsettled(members, weights, roots, scratch)
         if not unsettled.isEmpty():
             more = search.links(_remaining_tiles(unsettled, block_bytes, scratch), candidates)
@@ -85,7 +87,8 @@ def group_near_duplicates(
 def _nodes(signed: DataFrame) -> DataFrame:
     """The distinct texts that have shingles, each with its first document and a number."""
     firsts = (F.min(name).alias(name) for name in ("rank", "doc_id", "weight", "signature"))
-    return signed.where("n_shingles > 0").groupBy(*DIGEST).agg(*firsts).withColumn("node", F.monotonically_increasing_id())
+    distinct = signed.where("n_shingles > 0").groupBy(*DIGEST).agg(*firsts)
+    return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
 def _bucket_members(keys: DataFrame, scratch: Scratch) -> DataFrame:
@@ -170,10 +173,12 @@ class _TileSearch:
 
     def links(self, tiles: DataFrame, candidates: DataFrame) -> DataFrame:
         filled = tiles.join(candidates.select("node", "signature", F.col("text").cast("binary")), "node")
-        return filled.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(self._search, "one long, other long")
+        in_order = filled.repartition("tile").sortWithinPartitions("tile", "node")
+        return in_order.mapInArrow(self._search, "one long, other long")
 
     def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 100) for row in batch[at : at + 100].to_pylist())
+        slices = (batch[at : at + 100] for batch in batches for at in range(0, len(batch), 100))
+        rows = (row for some in slices for row in some.to_pylist())
         for _, tile in groupby(rows, itemgetter("tile")):
             if links := self._search_tile(list(tile)):
                 yield pa.record_batch(list(np.array(links, np.int64).T), ["one", "other"])

@@ -62,12 +62,7 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_plan(read_documents(spark, data_dir))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The documents' packed pieces, with a checksum in place of their ids."""
-    pieces = cut_into_pieces(docs, tokenizer_path(WORD_TOKENIZER))
+    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

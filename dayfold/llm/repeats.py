@@ -31,7 +31,9 @@ from dayfold.llm.tasks import lists, offsets_of, per_text, ranges, struct, text_
 _DOCUMENT = ["rank", *DIGEST]
 _PLACE = [*_DOCUMENT, "start"]
 _PLACE_FIELDS = {**dict.fromkeys(_DOCUMENT, pa.int64()), "start": pa.int32()}
-_EXCERPTS = pa.schema({**_PLACE_FIELDS, "key": pa.int64(), "anchor": pa.int32(), "bytes": pa.binary(), "copies": pa.int64()})
+_EXCERPTS = pa.schema(
+    {**_PLACE_FIELDS, "key": pa.int64(), "anchor": pa.int32(), "bytes": pa.binary(), "copies": pa.int64()}
+)
 _PLACE_DDL = "rank long, digest_high long, digest_low long, start int"
 _SPANS_DDL = "array<struct<start: int, end: int>>"
 _FAN_OUT = 6
@@ -66,10 +68,11 @@ def remove_repeats(
         removed = _removed_spans(originals if keep_first else originals.where("copies = 1"), fresh, anchors)
         removed = scratch.store(removed.toDF(*document, spans), keep=True)
 
-    is_first = F.row_number().over(Window.partitionBy(*document).orderBy(document[0])) == 1 if keep_first else F.lit(True)
+    is_first = F.row_number().over(Window.partitionBy(*document).orderBy(document[0])) == 1
+    of_an_original = F.when(is_first, F.col(spans)) if keep_first else F.col(spans)
     everything = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
     of_a_copy = F.when(long_enough, everything).otherwise(F.array())
-    marked = keyed.join(removed, document, "left").withColumn("removed", F.coalesce(F.when(is_first, F.col(spans)), of_a_copy))
+    marked = keyed.join(removed, document, "left").withColumn("removed", F.coalesce(of_an_original, of_a_copy))
     return marked.drop(*document, spans).withColumns({"kept_bytes": _kept("binary"), "kept_text": _kept("string")})
 
 
@@ -107,7 +110,9 @@ def _originals(texts: DataFrame, anchors: Anchors) -> DataFrame:
     )
 
 
-def _excerpts(texts: DataFrame, originals: DataFrame, anchors: Anchors, max_windows: int, scratch: Scratch) -> DataFrame:
+def _excerpts(
+    texts: DataFrame, originals: DataFrame, anchors: Anchors, max_windows: int, scratch: Scratch
+) -> DataFrame:
     """The distinct excerpts, keyed such that equal windows meet and no key has more than ``max_windows``."""
     with_singles = texts.join(originals.select(*_DOCUMENT, "singles"), _DOCUMENT)
     schema = f"{_PLACE_DDL}, key long, anchor int, bytes binary, copies long"
@@ -224,7 +229,8 @@ def _fresh_in_share(excerpts: pa.RecordBatch, window: int, keep_first: bool) ->
     goes_on = is_fresh[1:] & is_fresh[:-1] & (owners[1:] == owners[:-1])
     begins, ends = is_fresh & ~np.append(False, goes_on), is_fresh & ~np.append(goes_on, False)
     shift = (excerpts["start"].to_numpy() - offsets[:-1])[owners[begins]]
-    columns = [*excerpts.select(_DOCUMENT).take(owners[begins]).columns, starts[begins] + shift, starts[ends] + shift + 1]
+    documents = excerpts.select(_DOCUMENT).take(owners[begins])
+    columns = [*documents.columns, starts[begins] + shift, starts[ends] + shift + 1]
     return pa.record_batch(columns, pa.schema({**_PLACE_FIELDS, "end": pa.int32()}))
 
 

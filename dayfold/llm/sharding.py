@@ -139,7 +139,10 @@ def _median_bins(along: DataFrame, leaves: list[int], intervals: dict[int, tuple
     inside = F.call_function("div", position - low, F.call_function("div", high - low, F.lit(_BINS)) + 1)
     bins = along.groupBy("node", F.when(position < low, -1).when(position > high, _BINS).otherwise(inside).alias("bin"))
     bins = bins.agg(
-        F.sum("size").alias("size"), F.count("*").alias("rows"), F.min(position).alias("low"), F.max(position).alias("high")
+        F.sum("size").alias("size"),
+        F.count("*").alias("rows"),
+        F.min(position).alias("low"),
+        F.max(position).alias("high"),
     )
 
     whole, so_far = Window.partitionBy("node"), Window.partitionBy("node").orderBy("bin")

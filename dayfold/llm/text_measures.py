@@ -85,6 +85,6 @@ def words_in_repeats(words: Column) -> Column:
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*run(start)))
-    entries = F.transform(starts, lambda start: F.struct(F.concat_ws(" ", *run(start)).alias("run"), start.alias("start")))
+    entries = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *run(at)).alias("run"), at.alias("start")))
     has_none = (F.size(words) <= REPEAT_WINDOW) | (let(hashes, repeated_elements) == 0)
     return F.when(has_none, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))

@@ -38,8 +38,10 @@ def test_likeness_ignores_order_case_and_terms_outside_the_band_and_falls_with_e
             "unrelated": others,
         }
 
-    rows = [(kind, one, " ".join(words)) for one, other in zip(TEXTS, TEXTS[1:]) for kind, words in variants(one, other).items()]
-    signed = lexicon.sign(lexicon.sign(frame(spark, rows, "kind STRING, text STRING, edited STRING")), "edited", "others")
+    pairs = zip(TEXTS, TEXTS[1:])
+    rows = [(kind, one, " ".join(words)) for one, other in pairs for kind, words in variants(one, other).items()]
+    edits = frame(spark, rows, "kind STRING, text STRING, edited STRING")
+    signed = lexicon.sign(lexicon.sign(edits), "edited", "others")
     mean = dict(signed.withColumn("alike", likeness("signatures", "others")).groupBy("kind").avg("alike").collect())
     assert 1 == mean["restyled"] > mean["touched"] > 0.7 > mean["halved"] > 5 * mean["unrelated"]
 

@@ -30,7 +30,8 @@ def test_shingles_are_counted_exactly(texts, length):
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(4, 7, 2)])
 def test_signatures_within_the_radius_always_share_a_key(spark, index):
     def signature(errors) -> list[int]:
-        return [sum(200 << 8 * (at // index.chunks) for at in errors if at % index.chunks == chunk) for chunk in range(index.chunks)]
+        places = [divmod(at, index.chunks) for at in errors]
+        return [sum(200 << 8 * symbol for symbol, own in places if own == chunk) for chunk in range(index.chunks)]
 
     places = range(index.chunks * index.width)
     within = [[], places[: index.radius], *(random.Random(seed).sample(places, index.radius) for seed in range(50))]
@@ -73,7 +74,7 @@ def test_components_are_those_of_all_pairs(spark, length, block_bytes):
     texts = families()
     found = group_near_duplicates(documents(spark, texts), length, block_bytes=block_bytes)
     components = near_duplicate_components(dict(enumerate(texts)), length)
-    expected = [(at, len(shingles(text, length)), components[at], components[at] == at) for at, text in enumerate(texts)]
+    expected = [(at, len(shingles(texts[at], length)), root, root == at) for at, root in components.items()]
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id", "kept"), expected)
 
 

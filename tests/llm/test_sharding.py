@@ -22,7 +22,8 @@ def by_shard(rows) -> dict[int, list]:
 
 
 def test_shards_are_even_although_one_group_of_copies_has_half_the_rows(spark):
-    rows = [(at, "copy" * 9 if at % 2 else "x" * (at % 97), "aa", "hot" if at % 2 else str(at % 5), 0) for at in range(3_000)]
+    rows = [(at, "copy" * 9, "aa", "hot", 0) for at in range(1_500)]
+    rows += [(at, "x" * (at % 97), "aa", str(at % 5), 0) for at in range(1_500, 3_000)]
     shards = by_shard(assign_shards(frame(spark, rows, SCHEMA), ["source", "size"], shards=5).collect())
     sizes = [sum(row.size for row in shards[shard]) for shard in range(5)]
     assert sum(map(len, shards.values())) == 3_000 and max(sizes) - min(sizes) <= 2 * (96 + 16)
