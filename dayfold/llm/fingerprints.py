@@ -20,6 +20,7 @@ from dayfold.operators.skew import lookup_join
 # The share of the lexicon that each signature sees: all of it, then random subsets that shrink by a fifth each.
 SUBSET_SHARES = tuple(0.8**step for step in range(24))
 MIN_TERMS = 5
+MIN_SHARE = 0.1
 NO_TERMS = 0
 
 _WITHOUT_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
@@ -54,8 +55,8 @@ class Lexicon:
         A signature hashes the text's sorted distinct terms that are in one subset of the lexicon, and is
         :data:`NO_TERMS` if there are none. An edit leaves it alone unless it touches one of those terms. So the
         first few are keys on which near copies meet, and the later ones, which see few terms, tell degrees of
-        :func:`likeness`. A text with fewer than :data:`MIN_TERMS` terms of the lexicon is signed by all its terms,
-        lest short texts all look alike. Null, empty and wordless texts share one fingerprint.
+        :func:`likeness`. A text is signed by all its terms if fewer than :data:`MIN_TERMS` or :data:`MIN_SHARE`
+        of them are in the lexicon, lest such texts look alike. Null, empty and wordless texts share one fingerprint.
         """
         if self._sorted is None:
             return self._sign_by_join(docs, text, output)
@@ -122,8 +123,8 @@ def _is_among(terms: np.ndarray, ascending: np.ndarray) -> np.ndarray:
 
 
 def _signatures(terms: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> pa.Array:
-    is_short = np.diff(offsets_of(known)[offsets]) < MIN_TERMS
-    used = known | np.repeat(is_short, np.diff(offsets))
+    has_too_few = np.diff(offsets_of(known)[offsets]) < np.maximum(MIN_TERMS, MIN_SHARE * np.diff(offsets))
+    used = known | np.repeat(has_too_few, np.diff(offsets))
     terms, offsets = terms[used], offsets_of(used)[offsets]
 
     signatures = np.empty((len(offsets) - 1, len(SUBSET_SHARES)), np.uint64)

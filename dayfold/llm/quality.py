@@ -69,6 +69,7 @@ def _insults(text: Column, words: Column) -> Column:
     return count.cast("long") * 200 > F.greatest(F.size(words), F.lit(200))
 
 
+# The limits suit prose in languages that put spaces between words.
 BASE_RULES = (
     Rule("too_short", lambda _, words: F.size(words) < 10),
     Rule("repeated_words", lambda _, words: _exceeds(words_in_repeats(words), 20, F.size(words))),
