@@ -21,6 +21,7 @@ from dayfold.llm.text_measures import (
     word_characters,
     words_in_repeats,
     words_of,
+    words_without_letters,
 )
 
 # English terms of abuse. One of them can be innocent, so a text is rejected only for a high rate.
@@ -60,10 +61,6 @@ def _has_odd_word_length(_: Column, words: Column) -> Column:
     return ~F.try_divide(word_characters(words), F.size(words)).between(2, 15)
 
 
-def _lacks_letters(_: Column, words: Column) -> Column:
-    return _exceeds(F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))), 40, F.size(words))
-
-
 def _insults(text: Column, words: Column) -> Column:
     count = F.size(F.filter(F.split(text, r"\P{L}+"), lambda word: F.lower(word).isin(*INSULTS)))
     return count.cast("long") * 200 > F.greatest(F.size(words), F.lit(200))
@@ -78,7 +75,7 @@ FURTHER_RULES = (
     Rule("symbols", lambda text, words: _exceeds(symbols(text), 10, F.size(words))),
     Rule("repeated_lines", _repeats_lines),
     Rule("word_length", _has_odd_word_length),
-    Rule("few_letters", _lacks_letters),
+    Rule("few_letters", lambda text, words: _exceeds(words_without_letters(text), 40, F.size(words))),
     Rule("shouting", lambda text, _: _exceeds(characters_in(text, r"\p{Lu}"), 50, F.length(text))),
     Rule("bullets", _lines_like(r"^\s*[-*•]", 90)),
     Rule("ellipses", _lines_like(r"(\.\.\.|…)\s*$", 30)),

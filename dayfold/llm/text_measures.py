@@ -11,6 +11,7 @@ from dayfold.llm.tables import whole_text, with_fields
 
 REPEAT_WINDOW = 5
 
+_START_BITS = 31
 _BLANK = r"[\x20\x09-\x0D]"
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
 
@@ -59,6 +60,11 @@ def symbols(text: Column) -> Column:
     return characters_in(text, "[#*$%&|<>]")
 
 
+def words_without_letters(text: Column) -> Column:
+    word = rf"{_BLANK}[{_NOT_BLANK}&&\P{{L}}]++(?!{_NOT_BLANK})"
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(word))
+
+
 def repeated_elements(array: Column) -> Column:
     """How many elements equal an earlier one."""
     return F.size(array) - F.size(F.array_distinct(array))
@@ -67,24 +73,36 @@ def repeated_elements(array: Column) -> Column:
 def words_in_repeats(words: Column) -> Column:
     """How many words lie in a run of :data:`REPEAT_WINDOW` words that the text has twice or more.
 
-    Most texts have none, which their runs' hashes prove. In the others the runs themselves are sorted.
+    Sorting the runs' hashes finds the few that may be repeated, and sorting those runs themselves decides.
     """
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
     def run(start: Column) -> list[Column]:
         return [words[start + skip] for skip in range(REPEAT_WINDOW)]
 
-    def repeated_starts(runs: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry.run == F.get(runs, at - 1).run) | (entry.run == F.get(runs, at + 1).run)
+    def hash_then_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run(start)), _START_BITS) + start
 
-        return F.sort_array(F.filter(runs, has_twin).start)
+    def run_then_start(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *run(start)).alias("run"), start.alias("start"))
 
     def covered(firsts: Column) -> Column:
         own = F.transform(firsts, lambda first, at: F.least(F.get(firsts, at + 1) - first, F.lit(REPEAT_WINDOW)))
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*run(start)))
-    entries = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *run(at)).alias("run"), at.alias("start")))
-    has_none = (F.size(words) <= REPEAT_WINDOW) | (let(hashes, repeated_elements) == 0)
-    return F.when(has_none, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hash_then_start)
+    suspects = _with_shared_key(hashed, lambda number: F.shiftright(number, _START_BITS))
+    starts = F.transform(suspects, lambda number: number.bitwiseAND((1 << _START_BITS) - 1).cast("int"))
+    repeated = _with_shared_key(F.transform(starts, run_then_start), lambda entry: entry.run)
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).otherwise(let(F.sort_array(repeated.start), covered))
+
+
+def _with_shared_key(array: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose key, by which they sort first, another element has too."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(element: Column, at: Column) -> Column:
+            return (key(element) == key(F.get(ordered, at - 1))) | (key(element) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(array), with_twins)
