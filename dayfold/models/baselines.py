@@ -21,10 +21,10 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3.0, max_in_row:
     """Each sensor's mean and population deviation, once outliers have been discarded until none is left."""
 
     def clip(state: Column) -> tuple[Column, Column]:
-        reach = deviations * state["sd_inside"] + _TOLERANCE
+        # Halves cannot overflow unless the bound is beyond every double anyway.
+        mean, reach = state["mean_inside"] / 2, deviations * (state["sd_inside"] / 2) + _TOLERANCE / 2
         # The interval only ever shrinks, so that what has been discarded stays so.
-        low = F.greatest(state["low"], F.nanvl(state["mean_inside"] - reach, state["low"]))
-        return low, F.least(state["high"], state["mean_inside"] + reach)
+        return F.greatest(state["low"], (mean - reach) * 2), F.least(state["high"], (mean + reach) * 2)
 
     usable = without_flaws(readings, NO_ID, BAD_TEMPERATURE)
     return settle_interval(usable, "id", "temperature", (-math.inf, math.inf), clip, max_in_row).select(

@@ -18,6 +18,11 @@ FIELDS = ("low", "high", "n_inside", "mean_inside", "sd_inside", "n_outside", "m
 # A histogram of this many distinct values makes a row of less than 2 MB.
 MAX_IN_ROW = 50_000
 
+# While a value inside is so large that squares could overflow, all are measured in a larger unit. It is a power
+# of two, by which division is exact.
+_HUGE = 1e140
+_LARGE_UNIT = 2.0**600
+
 
 def settle_interval(
     rows: DataFrame, key: str, value: str, start: tuple[float, float], rule: Rule, max_in_row: int = MAX_IN_ROW
@@ -54,7 +59,10 @@ def _settle_in_rows(counts: DataFrame, key: str, start: tuple[float, float], rul
     first_state = _measure(histogram, F.lit(start[0]), F.lit(start[1]), F.lit(-1))
     return (
         counts.groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("histogram"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("value", "count"))).alias("histogram"),
+            F.collect_list(F.when(F.abs("value") > _HUGE, F.col("value"))).alias("huge"),
+        )
         .select(key, F.inline(F.array(F.aggregate(passes, first_state, next_state))))
         .drop("settled")
     )
@@ -65,8 +73,8 @@ def _measure(histogram: Column, low: Column, high: Column, n_before: Column) ->
 
     def add(sums: Column, entry: Column) -> Column:
         value, count = entry["value"], entry["count"]
-        offset, n = value - sums["mean"], sums["n"] + count
-        unchanged = {name: sums[name] for name in ("low", "high", "n", "mean", "squares", "n_out", "sum_out")}
+        offset, n = value / sums["unit"] - sums["mean"], sums["n"] + count
+        unchanged = {name: sums[name] for name in empty}
         inside = {
             "n": n,
             "mean": sums["mean"] + offset * (count / n),
@@ -77,14 +85,16 @@ def _measure(histogram: Column, low: Column, high: Column, n_before: Column) ->
         return F.when(is_inside, _struct(unchanged | inside)).otherwise(_struct(unchanged | outside))
 
     def finish(sums: Column) -> Column:
-        sd = F.sqrt(F.try_divide(sums["squares"], sums["n"]))
+        sd = F.sqrt(F.try_divide(sums["squares"], sums["n"])) * sums["unit"]
         mean_outside = F.try_divide(sums["sum_out"], sums["n_out"])
-        mean = F.when(sums["n"] > 0, sums["mean"])
+        mean = F.when(sums["n"] > 0, sums["mean"] * sums["unit"])
         fields = sums["low"], sums["high"], sums["n"], mean, sd, sums["n_out"], mean_outside
         return _struct({**dict(zip(FIELDS, fields)), "settled": sums["n"] == n_before})
 
     none, zero = F.lit(0).cast("bigint"), F.lit(0.0)
-    empty = {"low": low, "high": high, "n": none, "mean": zero, "squares": zero, "n_out": none, "sum_out": zero}
+    unit = F.when(F.exists("huge", lambda value: value.between(low, high)), _LARGE_UNIT).otherwise(1.0)
+    empty = {"low": low, "high": high, "unit": unit, "n": none, "mean": zero, "squares": zero}
+    empty |= {"n_out": none, "sum_out": zero}
     return F.aggregate(histogram, _struct(empty), add, finish)
 
 
@@ -104,12 +114,17 @@ def _measure_groups(values: DataFrame, key: str) -> DataFrame:
     is_inside = F.col("value").between(F.col("low"), F.col("high"))
     inside, outside = F.when(is_inside, F.col("value")), F.when(~is_inside, F.col("value"))
     all_equal = F.min(inside) == F.max(inside)
+
+    def measured(statistic: Callable[[Column], Column]) -> Column:
+        in_large_units = statistic(inside / _LARGE_UNIT) * _LARGE_UNIT
+        return F.when(F.max(F.abs(inside)) > _HUGE, in_large_units).otherwise(statistic(inside))
+
     return (
         values.groupBy(key, "low", "high", "n_before")
         .agg(
             F.count(inside).alias("n_inside"),
-            F.when(all_equal, F.min(inside)).otherwise(F.avg(inside)).alias("mean_inside"),
-            F.when(all_equal, 0.0).otherwise(F.stddev_pop(inside)).alias("sd_inside"),
+            F.when(all_equal, F.min(inside)).otherwise(measured(F.avg)).alias("mean_inside"),
+            F.when(all_equal, 0.0).otherwise(measured(F.stddev_pop)).alias("sd_inside"),
             F.count(outside).alias("n_outside"),
             F.avg(outside).alias("mean_outside"),
         )
