@@ -20,6 +20,7 @@ from dayfold.operators.readings import (
     plausible_readings,
     without_flaws,
 )
+from dayfold.operators.skew import lookup_join
 from dayfold.storage import checkpointed, materialized
 
 _SPIKE_DEGREES = 10.0
@@ -28,11 +29,11 @@ _CLOCK_LEAD_MS = MINUTE_MS
 _NINETIETH_PERCENTILE = 1.2816
 # Shares and drifts that differ by less than this do not matter, however alike the fleet is.
 _LEAST_SPREAD = 0.01
-_TOP_SCORE = 1000.0
+_BANDS_PER_DOUBLING = 64
 
 
-def symptoms(readings: DataFrame, min_readings: int = 20) -> DataFrame:
-    """One row per sensor with enough readings and ``symptom``, with its ``level`` and that level's ``error``.
+def symptoms(readings: DataFrame) -> DataFrame:
+    """One row per sensor and ``symptom`` that can be measured, with its ``level`` and that level's ``error``.
 
     - ``stuck``: the share of its hours with exactly the temperatures of its hour before.
     - ``spiking``: the share of its readings that are an hour's extreme and far off its own cycle.
@@ -41,9 +42,8 @@ def symptoms(readings: DataFrame, min_readings: int = 20) -> DataFrame:
     - ``bad_clock``: the share of its timestamps that are missing, far from their arrival or ahead of it.
     """
     origin_ms = readings.agg(F.max("arrived_ms")).first()[0] or 0
-    sensors = _delivery(readings).where(F.col("n_readings") >= min_readings)
     hours = materialized(sensor_hours(plausible_readings(readings), origin_ms))
-    measured = sensors.join(_behaviour(hours), "id", "left")
+    measured = _delivery(readings).join(_behaviour(hours), "id", "left")
     levels = {
         "stuck": _share("n_stuck", "n_hours"),
         "spiking": _share("n_spikes", "n_readings"),
@@ -61,7 +61,7 @@ def symptoms(readings: DataFrame, min_readings: int = 20) -> DataFrame:
 def rank_faulty_sensors(
     readings: DataFrame, registry: DataFrame, allowlist: DataFrame, suspect_score: float = 5.0
 ) -> DataFrame:
-    """Every sensor with enough readings, with its worst symptom and that symptom's ``score`` and ``place``.
+    """Every sensor that has sent anything, with its worst symptom and that symptom's ``score`` and ``place``.
 
     A score is the symptom's excess over the fleet's median, in units of the fleet's spread and the level's
     own error together, so a few readings cannot condemn a sensor. From ``suspect_score`` up, a sensor that
@@ -73,7 +73,7 @@ def rank_faulty_sensors(
     median = F.col("usual")[0]
     spread = F.greatest((F.col("usual")[1] - median) / _NINETIETH_PERCENTILE, F.lit(_LEAST_SPREAD))
     excess = (F.col("level") - median) / F.hypot(spread, "error")
-    score = F.round(F.least(F.greatest(excess, F.lit(0.0)), F.lit(_TOP_SCORE)), 2)
+    score = F.round(F.greatest(excess, F.lit(0.0)), 2)
     worst = (
         findings.join(fleet, "symptom")
         .groupBy("id", "n_readings", "hot_share")
@@ -134,7 +134,11 @@ def _share(count: str, total: str) -> tuple[Column, Column]:
 
 
 def _with_place(sensors: DataFrame) -> DataFrame:
-    """Rank by score. Only the distinct scores, which are hundredths up to the top score, are put in order."""
-    higher = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
-    places = sensors.groupBy("score").count().select("score", (higher + 1).alias("place"))
-    return sensors.join(F.broadcast(places), "score")
+    """Rank by score, within narrow bands of scores. A double's exponent bounds the number of bands."""
+    band = F.floor(F.log2(F.col("score") + 1) * _BANDS_PER_DOUBLING).alias("band")
+    scores = sensors.groupBy(band, "score").count()
+    bands = scores.groupBy("band").agg(F.sum("count").alias("count"))
+    above = bands.select("band", (F.sum("count").over(Window.orderBy(F.desc("band"))) - F.col("count")).alias("above"))
+    higher = F.sum("count").over(Window.partitionBy("band").orderBy(F.desc("score"))) - F.col("count")
+    places = scores.join(F.broadcast(above), "band").select("score", (F.col("above") + higher + 1).alias("place"))
+    return lookup_join(sensors, checkpointed(places), ["score"], "inner")
