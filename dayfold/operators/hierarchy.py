@@ -4,7 +4,9 @@ Pairing every unit with each of its ancestors would take quadratic room on a lon
 So the hierarchy is seen as *trees*. A unit with exactly one parent is in that parent's tree, and at the
 top of each tree is either a cycle or a unit with no parent or with several. Within a tree, sums move
 upwards by pointer doubling (Wyllie, 1979), at one row per unit. Only a tree that hangs under several
-parents can be reached in two ways, so only such trees are tracked by name, to be counted once.
+parents can be reached in two ways, so only such trees are tracked by name, to be counted once. That
+takes a row for each such tree and unit above it, which is quadratic if most units of a deep hierarchy
+have several parents.
 """
 
 from __future__ import annotations

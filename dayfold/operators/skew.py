@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from dayfold.functions.search import count_at_most, literal_array
+from dayfold.operators.rows import cached
 
 # A key is crowded when it holds more than one share of the rows. There are many shares for each shuffle
 # partition, so that tasks come out even. But their number is bounded, which bounds all that is fetched
@@ -37,19 +38,20 @@ def key_hash(key: Sequence[Column | str]) -> Column:
 def crowded_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> dict[int, list[tuple]]:
     """For the hash of each crowded key, the values of ``order`` that cut its rows into single shares.
 
-    Like Spark's range partitioning, this looks at a few probe rows per share, however large the
-    input is. The probes decide only how work is divided, never what it computes.
+    Like Spark's range partitioning, this reads the input once and fetches a few probe rows per share, however
+    large it is. The probes decide only how work is divided, never what it computes.
     """
     spark = rows.sparkSession
-    total = rows.count()
     min_share = int(spark.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE_ROWS)))
-    share = max(total // min(SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES), min_share)
-    if total <= share:
-        return {}
+    stride = min(_PROBES_PER_SHARE, min_share)
+    most_probes = stride * min(SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES)
+    # Enough probes for the smallest shares. Where that makes too many shares, they are thinned out.
+    with cached(rows.select(key_hash(key), *order).sample(fraction=stride / min_share, seed=0)) as sample:
+        if len(fetched := sample.head(most_probes + 1)) > most_probes:
+            fetched = sample.sample(fraction=most_probes / sample.count(), seed=1).collect()
 
-    stride = min(_PROBES_PER_SHARE, share)
     probes = defaultdict(list)
-    for hashed, *position in rows.select(key_hash(key), *order).sample(fraction=stride / share, seed=0).collect():
+    for hashed, *position in fetched:
         probes[hashed].append(tuple(position))
     return {hashed: sorted(found)[stride::stride] for hashed, found in probes.items() if len(found) > stride}
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from dayfold.functions.search import count_at_most
 from dayfold.operators.records import client_events
+from dayfold.plans import reports
 from dayfold.plans.index import all_plans
 from dayfold.session import temporarily
 from dayfold.sources.dataset import load
@@ -36,12 +38,28 @@ def final_plan(spark, small_data):
         ("fit_sensor_drift", ["id", "timestamp", "temperature", "arrived_ms"], 2),
     ],
 )
-def test_one_scan_of_few_columns_and_few_shuffles(final_plan, name, columns, shuffles):
+def test_the_final_plan_scans_few_columns_and_shuffles_little(final_plan, name, columns, shuffles):
     plan = final_plan(name)
     assert [re.findall(r"(\w+):", scan) for scan in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [columns]
     assert plan.count(" Exchange ") == shuffles
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"), [("threshold_sweep", 1), ("trailing_hour_average", 2), ("hot_time_per_day", 2)]
+)
+def test_a_whole_query_reads_its_input_at_most_once_more_to_look_for_busy_keys(spark, small_data, name, scans):
+    rows_read, readings = spark.sparkContext.accumulator(0), load(spark, small_data, "readings")
+
+    @F.udf("boolean")
+    def counted(_):
+        rows_read.add(1)
+        return True
+
+    with mock.patch.object(reports, "load", return_value=readings.where(counted.asNondeterministic()("seq"))):
+        all_plans()[name](spark, small_data).collect()
+    assert rows_read.value == scans * readings.count()
+
+
 def test_the_tests_on_a_reading_reach_the_scan(final_plan):
     pushed = re.search(r"PushedFilters: \[(.*)\]", final_plan("hottest_sensors_per_day"))[1]
     assert all(test in pushed for test in ("IsNotNull(id)", "GreaterThan(temperature,60.5)", "OrEqual(timestamp,"))
