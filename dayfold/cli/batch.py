@@ -39,17 +39,22 @@ SOME_DAYS = [
     o.required("--sql", "the query"),
     o.required("--schema", "the names and types of its columns, as in 'id STRING, time_name STRING'"),
     o.optional("--split-by", "a column of the result by which to divide the read"),
+    o.optional("--then-by", "a second one, to divide the rows of a frequent value"),
+    o.RESULT,
     o.SHOW,
 )
 def query_database(spark: SparkSession, args: Namespace) -> None:
     """Show the result of a query of a relational database."""
-    o.console(args).show(read_query(o.database(spark, args), args.sql, args.schema, split_by=args.split_by))
+    database = o.database(spark, args)
+    _deliver(read_query(database, args.sql, args.schema, split_by=args.split_by, then_by=args.then_by), args)
 
 
-@commands.add(o.required("--sql", "the query"), o.optional("--database", "the current database", "default"), o.SHOW)
+@commands.add(
+    o.required("--sql", "the query"), o.optional("--database", "the current database", "default"), o.RESULT, o.SHOW
+)
 def query_catalog(spark: SparkSession, args: Namespace) -> None:
     """Show the result of a query of the warehouse catalog."""
-    o.console(args).show(catalog.query_database(spark, args.database, args.sql))
+    _deliver(catalog.query_database(spark, args.database, args.sql), args)
 
 
 @commands.add(
@@ -172,7 +177,7 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 @commands.add(o.required("--quarantine", "the quarantine that validate-messages filled"), o.TARGET, o.SHOW)
 def replay_quarantine(spark: SparkSession, args: Namespace) -> None:
     """Mend the quarantined messages that can be mended, move them to the accepted ones, and show them."""
-    table = day_table(spark, args.target, schemas.MESSAGES)
+    table = day_table(spark, args.target, schemas.ACCEPTED_MESSAGES)
     o.console(args).show(mending.replay_mended(Quarantine(spark, args.quarantine), table))
 
 
@@ -204,6 +209,14 @@ def run(spark: SparkSession, args: Namespace) -> None:
         o.console(args).show(result)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    console = o.result_console(args)
+    if args.target:
+        result.write.parquet(args.target)
+        result = result.sparkSession.read.parquet(args.target)
+    console.show(result)
+
+
 def _table(spark: SparkSession, args: Namespace, **settings: str) -> FolderTable:
     return text_table(spark, args.table, catalog_name=args.catalog_table, **settings)
 

@@ -14,7 +14,7 @@ from dayfold.database import Database
 from dayfold.functions.instants import UTC
 from dayfold.functions.records import LOG_FORMAT, RecordFormat
 from dayfold.functions.temperatures import ALARM_THRESHOLD
-from dayfold.sinks.console import CONSOLE, Console
+from dayfold.sinks.console import Console
 from dayfold.sinks.quarantine import Quarantine
 from dayfold.sources.catalog import HiveCatalog
 from dayfold.sources.feeds import Feed
@@ -104,7 +104,8 @@ QUARANTINE = [
 ZONE = optional("--zone", "the time zone whose days name the folders", UTC)
 THRESHOLD = optional("--threshold", "readings above this temperature are hot", ALARM_THRESHOLD, type=float)
 DAY_COLUMN = optional("--day-column", "the key in the names of the day folders", "dt")
-SHOW = optional("--show", "how many rows to print at a time, or all", CONSOLE.max_rows, type=_row_limit)
+SHOW = optional("--show", "how many rows to print at a time, as a preview", "all", type=_row_limit)
+RESULT = optional("--target", "a folder to keep the whole result in, as Parquet")
 RECORD_FORMAT = [
     *optional("--separator", "the character between a record's fields", LOG_FORMAT.separator),
     *optional("--quote", "the character that encloses a field", LOG_FORMAT.quote),
@@ -137,6 +138,13 @@ def console(args: Namespace) -> Console:
     return Console(args.show)
 
 
+def result_console(args: Namespace) -> Console:
+    """The console of a query, which may leave rows out only if the whole result is kept elsewhere."""
+    if args.show is not None and not args.target:
+        raise SystemExit("--show would lose rows of the result; name a --target for all of it")
+    return console(args)
+
+
 def record_format(args: Namespace) -> RecordFormat:
     return RecordFormat(args.separator, args.quote, tuple(args.columns))
 

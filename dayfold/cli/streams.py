@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dayfold import schemas
 from dayfold.cli import options as o
 from dayfold.functions.instants import DAY_MS, MINUTE_MS
 from dayfold.functions.layouts import LAYOUTS
 from dayfold.operators.lines import TimeToken
+from dayfold.sinks.console import SILENT
 from dayfold.sinks.folders import FolderTable, text_table
+from dayfold.sources.feeds import readings_in_messages
 from dayfold.sources.readings import ReadingColumns, as_readings
+from dayfold.sources.replay import replay_in_batches
 from dayfold.streaming import ads, aggregates, alerts, allowlist, landing, to_database
+from dayfold.streaming.flooding import DAILY_LIMIT, FloodBlocking
 from dayfold.streaming.job import StreamJob, await_all
+from dayfold.streaming.merging import InTopicOrder, Numbering, PartitionMerge
 from dayfold.streaming.publishing import PublishingLanding
 from dayfold.streaming.resends import FirstCopies
 from dayfold.streaming.sql import SELECT_ALL, RecordQuery, start_record_query
@@ -29,8 +36,13 @@ MESSAGES = [
     *o.optional("--interval", "how often to start a batch, such as '30 seconds'; each job has its own default"),
     *o.switch("--once", "stop after catching up, as a scheduled job does"),
 ]
+IN_ORDER = o.switch("--in-order", "feed what a folder holds now in the order of arrival, whatever its files, and stop")
+PARTITIONS = o.optional("--partitions", "the most partitions that the topic will ever have", 64, type=int)
 READINGS = [
     *MESSAGES,
+    *IN_ORDER,
+    *PARTITIONS,
+    *o.switch("--messages", "the folder holds a topic's messages, and not readings"),
     *o.optional("--layout", "how a topic's lines spell a reading", "comma", choices=list(LAYOUTS)),
     *o.optional("--source-schema", "the columns of a source that is not readings yet, as in 'a INT, b STRING'"),
     *o.pairs("--map", "with --source-schema, the SQL for seq, id, timestamp, temperature or arrived_ms"),
@@ -41,6 +53,7 @@ TEXT_TARGET = [
     *o.DAY_COLUMN,
     *o.optional("--suffix", "how the names of the files end", ".txt"),
     *o.optional("--max-lines", "the most lines in one file", type=int),
+    *o.optional("--merge-every", "after how many batches to merge small files, or 0", landing.MERGE_EVERY, type=int),
 ]
 TEMPERATURES = o.optional("--temperatures", "the database table of sensor and temp", "temperatures")
 
@@ -56,11 +69,18 @@ def _minutes(flag: str, about: str, default: int) -> list[o.Option]:
     o.ZONE,
     o.optional("--separator", "what a line is split at", " "),
     o.optional("--position", "which token holds the time, counting from 0", 0, type=int),
+    o.pairs("--committed", "a partition, and the offset from which to take it over from another consumer"),
 )
 def land_lines(spark: SparkSession, args: Namespace) -> None:
     """Land lines unchanged in day folders, by a time inside each line."""
-    table, quarantine = _text_table(spark, args), o.quarantine(spark, args)
-    job = landing.LineLanding(table, quarantine, time_token=TimeToken(args.separator, args.position), zone=args.zone)
+    job = landing.LineLanding(
+        _text_table(spark, args),
+        o.quarantine(spark, args),
+        time_token=TimeToken(args.separator, args.position),
+        zone=args.zone,
+        committed={int(partition): int(offset) for partition, offset in args.committed},
+        merge_every=args.merge_every,
+    )
     _run_on_messages(job, spark, args)
 
 
@@ -68,7 +88,40 @@ def land_lines(spark: SparkSession, args: Namespace) -> None:
 def publish_days(spark: SparkSession, args: Namespace) -> None:
     """Land log lines, and mark each day complete once its deadline has passed."""
     table, quarantine = _text_table(spark, args), o.quarantine(spark, args)
-    _run_on_messages(PublishingLanding(table, quarantine, args.state, grace_ms=args.grace * MINUTE_MS), spark, args)
+    settings = {"grace_ms": args.grace * MINUTE_MS, "merge_every": args.merge_every}
+    _run_on_messages(PublishingLanding(table, quarantine, args.state, **settings), spark, args)
+
+
+@commands.add(MESSAGES, IN_ORDER, PARTITIONS, o.TARGET, o.STATE)
+def merge_partitions(spark: SparkSession, args: Namespace) -> None:
+    """Number the messages of all partitions in one repeatable order."""
+    job = PartitionMerge(spark, args.target, args.state, Numbering(range(args.partitions)))
+    _run(job, _messages(spark, args), args, "msg_offset")
+
+
+@commands.add(
+    MESSAGES,
+    IN_ORDER,
+    o.DATABASE,
+    o.TARGET,
+    o.STATE,
+    o.QUARANTINE,
+    o.optional("--block-list", "the database table of blocked clients", "blocked_clients"),
+    o.optional("--daily-limit", "the most messages that a client may send in a day", DAILY_LIMIT, type=int),
+    _minutes("--disorder", "how far a batch may reach back into earlier ones, as when a partition lags", 0),
+)
+def block_floods(spark: SparkSession, args: Namespace) -> None:
+    """Put clients that flood the ad log on a block list, and land their later messages apart."""
+    job = FloodBlocking(
+        o.database(spark, args),
+        args.target,
+        args.state,
+        o.quarantine(spark, args),
+        block_list=args.block_list,
+        daily_limit=args.daily_limit,
+        disorder_ms=args.disorder * MINUTE_MS,
+    )
+    _run(job, _messages(spark, args), args, "appended_ms")
 
 
 @commands.add(
@@ -77,7 +130,7 @@ def publish_days(spark: SparkSession, args: Namespace) -> None:
     o.RECORD_FORMAT,
     o.SHOW,
     o.optional("--sql", "a query of the table time_records", SELECT_ALL),
-    o.optional("--target", "a folder to keep the result in"),
+    o.RESULT,
 )
 def query_topic(spark: SparkSession, args: Namespace) -> None:
     """Run SQL on a stream of delimited records, and show the result."""
@@ -85,7 +138,7 @@ def query_topic(spark: SparkSession, args: Namespace) -> None:
         args.sql,
         record_format=o.record_format(args),
         table=FolderTable(spark, args.target) if args.target else None,
-        console=o.console(args),
+        console=o.result_console(args),
         strict=args.strict,
     )
     stream, quarantine = o.feed(args).messages(spark), o.quarantine(spark, args)
@@ -105,15 +158,10 @@ def land_ad_events(spark: SparkSession, args: Namespace) -> None:
     _run_on_messages(job, spark, args)
 
 
-@commands.add(
-    MESSAGES,
-    o.TARGET,
-    o.optional("--window", "the time that one row covers", "1 hour"),
-    o.optional("--lag", "how far one partition may fall behind the others", "10 minutes"),
-)
+@commands.add(MESSAGES, o.TARGET, _minutes("--window", "the time that one row covers", 60))
 def watch_throughput(spark: SparkSession, args: Namespace) -> None:
     """Record how many messages, bytes and unlandable lines each partition takes in."""
-    _run_on_messages(TopicThroughput(spark, args.target, window=args.window, lag=args.lag), spark, args)
+    _run_on_messages(TopicThroughput(spark, args.target, window_ms=args.window * MINUTE_MS), spark, args)
 
 
 @commands.add(MESSAGES, o.TARGET)
@@ -146,6 +194,7 @@ def attribute_clicks(spark: SparkSession, args: Namespace) -> None:
 )
 def split_readings(spark: SparkSession, args: Namespace) -> None:
     """Split readings at a threshold, and land each side as comma lines under its own root."""
+    is_live = not (args.once or args.in_order)
     job = landing.SplitLanding(
         spark,
         args.normal_root,
@@ -153,9 +202,10 @@ def split_readings(spark: SparkSession, args: Namespace) -> None:
         o.quarantine(spark, args),
         threshold=args.threshold,
         zone=args.zone,
-        console=o.console(args),
+        console=SILENT if is_live else o.console(args),
     )
-    _run_on_readings(job, spark, args)
+    displays = [landing.RouteDisplay(args.threshold, o.console(args))] if is_live else []
+    _run_on_readings(job, spark, args, *displays)
 
 
 @commands.add(READINGS, o.TARGET, o.QUARANTINE, o.ZONE)
@@ -242,10 +292,10 @@ def update_else_insert(spark: SparkSession, args: Namespace) -> None:
     _run_on_readings(job, spark, args)
 
 
-@commands.add(READINGS, o.DATABASE, o.STATE, TEMPERATURES)
+@commands.add(READINGS, o.DATABASE, o.QUARANTINE, TEMPERATURES)
 def upsert_temperatures(spark: SparkSession, args: Namespace) -> None:
     """Keep a database table at each sensor's newest temperature."""
-    job = to_database.LatestTemperatures(o.database(spark, args), args.state, args.temperatures)
+    job = to_database.LatestTemperatures(o.database(spark, args), o.quarantine(spark, args), args.temperatures)
     _run_on_readings(job, spark, args)
 
 
@@ -254,7 +304,6 @@ def upsert_temperatures(spark: SparkSession, args: Namespace) -> None:
     o.DATABASE,
     o.required("--archive", "the folder for all readings"),
     o.required("--alarms", "the folder for hot readings"),
-    o.STATE,
     o.QUARANTINE,
     o.THRESHOLD,
     TEMPERATURES,
@@ -265,7 +314,6 @@ def fan_out(spark: SparkSession, args: Namespace) -> None:
         o.database(spark, args),
         args.archive,
         args.alarms,
-        args.state,
         o.quarantine(spark, args),
         table=args.temperatures,
         threshold=args.threshold,
@@ -273,10 +321,11 @@ def fan_out(spark: SparkSession, args: Namespace) -> None:
     _run_on_readings(job, spark, args)
 
 
-@commands.add(READINGS, o.DATABASE, o.THRESHOLD, o.optional("--table", "the database table", "daily_totals"))
+@commands.add(READINGS, o.DATABASE, o.QUARANTINE, o.THRESHOLD, o.optional("--table", "the table", "daily_totals"))
 def total_days(spark: SparkSession, args: Namespace) -> None:
     """Keep running daily totals per sensor in a database."""
-    _run_on_readings(to_database.DailyTotals(o.database(spark, args), args.table, args.threshold), spark, args)
+    job = to_database.DailyTotals(o.database(spark, args), o.quarantine(spark, args), args.table, args.threshold)
+    _run_on_readings(job, spark, args)
 
 
 @commands.add(
@@ -299,10 +348,10 @@ def watch_hot_share(spark: SparkSession, args: Namespace) -> None:
     _run_on_readings(aggregates.SlidingHotShare(spark, args.target, registry, threshold=args.threshold), spark, args)
 
 
-@commands.add(READINGS, o.TARGET, o.THRESHOLD)
+@commands.add(READINGS, o.TARGET, o.STATE, o.THRESHOLD)
 def watch_episodes(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of alarms that open when a sensor gets hot and close when it cools."""
-    _run_on_readings(alerts.HotEpisodes(spark, args.target, threshold=args.threshold), spark, args)
+    _run_on_readings(alerts.HotEpisodes(spark, args.target, args.state, threshold=args.threshold), spark, args)
 
 
 @commands.add(READINGS, o.TARGET, o.STATE, o.optional("--degrees", "the largest change to let pass", 10.0, type=float))
@@ -327,18 +376,37 @@ def watch_heavy_sensors(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_on_messages(job: StreamJob, spark: SparkSession, args: Namespace) -> None:
-    _run(job, o.feed(args).messages(spark), args)
+    _run(job, o.feed(args).messages(spark), args, "appended_ms")
 
 
-def _run_on_readings(job: StreamJob, spark: SparkSession, args: Namespace) -> None:
+def _run_on_readings(job: StreamJob, spark: SparkSession, args: Namespace, *displays: StreamJob) -> None:
+    """Run the job on typed files, on mapped ones, or on a topic's lines. ``displays`` run beside it, at their pace."""
+    feed, order = o.feed(args), "seq"
     if args.source_schema:
-        _run(job, as_readings(o.feed(args).rows(spark, args.source_schema), ReadingColumns(**dict(args.map))), args)
+        rows = feed.rows(spark, args.source_schema, streaming=not args.in_order)
+        source = readings = as_readings(rows, ReadingColumns(**dict(args.map)))
+    elif feed.is_topic or args.messages:
+        parse = partial(readings_in_messages, layout=args.layout)
+        job = InTopicOrder(spark, job, f"{args.progress}/partition_ends", parse, Numbering(range(args.partitions)))
+        source, order = _messages(spark, args), "msg_offset"
+        readings = parse(source)
+    else:
+        source = readings = feed.readings(spark, streaming=not args.in_order)
+    beside = [display.start(readings, f"{args.progress}/display_{number}") for number, display in enumerate(displays)]
+    _run(job, source, args, order, beside)
+
+
+def _run(job: StreamJob, source: DataFrame, args: Namespace, order: str, beside: Sequence[StreamingQuery] = ()) -> None:
+    """Run the job on a stream, or on a stored table that is replayed by ``order``."""
+    if source.isStreaming:
+        await_all([job.start(source, args.progress, interval=args.interval, once=args.once), *beside])
     else:
-        _run(job, o.feed(args).readings(spark, args.layout), args)
+        for stream in replay_in_batches(source, order, f"{args.progress}/replay"):
+            job.drain(stream, args.progress)
 
 
-def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    job.start(stream, args.progress, interval=args.interval, once=args.once).awaitTermination()
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return o.feed(args).messages(spark, streaming=not args.in_order)
 
 
 def _text_table(spark: SparkSession, args: Namespace) -> FolderTable:

@@ -39,6 +39,18 @@ class Transaction:
             result = statement.executeQuery(sql)
             return result.getObject(1) if result.next() else None
 
+    def rows(self, sql: str) -> list[tuple]:
+        """The result of a query that has few rows."""
+        with closing(self._connection.createStatement()) as statement:
+            result = statement.executeQuery(sql)
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            return [tuple(map(result.getObject, columns)) for _ in iter(result.next, False)]
+
+    def width(self, table: str, column: str) -> int:
+        """The declared length of a text column; 0 if it has none."""
+        with closing(self._connection.createStatement()) as statement:
+            return statement.executeQuery(f"SELECT {column} FROM {table} WHERE 1 = 0").getMetaData().getPrecision(1)
+
 
 class Database:
     """A JDBC URL with its ``properties``, such as user and password, all of which come from the caller.
@@ -98,9 +110,16 @@ class Database:
         )
         statements = [f"CREATE TABLE {name} ({columns})"]
         if key and index:
-            statements.append(f"CREATE INDEX {name.rpartition('.')[2]}_key ON {name} ({', '.join(key)})")
+            indexed = self.dialect.index_on(schema, key)
+            statements.append(f"CREATE INDEX {name.rpartition('.')[2]}_key ON {name} {indexed}")
         self.execute(*statements)
 
+    def longest_key(self, table: str, column: str) -> int:
+        """The most UTF-16 units of text that the column can hold and be searched by."""
+        with self.transaction() as transaction:
+            declared = transaction.width(plain_name(table), plain_name(column))
+        return min(limit for limit in (declared, self.dialect.max_key_length, 2**31 - 1) if limit and limit > 0)
+
     def _connect(self) -> Any:
         jvm = self.spark._jvm
         if connector_class := self.properties.get("driver"):

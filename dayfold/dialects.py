@@ -16,6 +16,9 @@ class Dialect:
     key_text_type = "VARCHAR"
     text_type = "TEXT"
     other_types = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN"}
+    sorts_nulls_last = True
+    # The most UTF-16 units of text that a key can have, if there is any limit.
+    max_key_length: int | None = None
 
     def column_type(self, data_type: DataType, is_key: bool) -> str:
         if isinstance(data_type, StringType):
@@ -25,19 +28,29 @@ class Dialect:
     def literal(self, value: int | str) -> str:
         return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(int(value))
 
-    def row_after(self, skipped: int) -> str:
-        """The clause that keeps one row of an ordered result."""
-        return f"OFFSET {skipped} ROWS FETCH FIRST 1 ROW ONLY"
+    def index_on(self, schema: StructType, key: Sequence[str]) -> str:
+        """How to index the key. A B-tree would refuse long text."""
+        return f"USING HASH ({key[0]})" if _is_text(schema, key[0]) else f"({', '.join(key)})"
+
+    def numbered(self, source: str, keys: Mapping[str, str]) -> str:
+        """A query for named expressions over the source, and each row's ``place`` in their order."""
+        return f"SELECT {_named(keys)}, ROW_NUMBER() OVER (ORDER BY {', '.join(keys.values())}) AS place FROM {source}"
+
+    def sortable_text(self, column: str) -> str:
+        """The start of a text of any type, in a type that can be compared."""
+        return f"CAST({column} AS VARCHAR(64))"
+
+    def exact_text(self, column: str) -> str:
+        """What tells texts apart that the database takes for equal."""
+        return column
 
     def same_text(self, left: str, right: str) -> str:
         """Equality in which case and trailing spaces count, and which can still use an index."""
         return f"{left} = {right}"
 
-    def same_key(self, schema: StructType, key: Sequence[str]) -> str:
+    def same_key(self, schema: StructType, key: Sequence[str], staged: str = "s") -> str:
         return " AND ".join(
-            self.same_text(f"t.{name}", f"s.{name}")
-            if isinstance(schema[name].dataType, StringType)
-            else f"t.{name} = s.{name}"
+            self.same_text(f"t.{name}", f"{staged}.{name}") if _is_text(schema, name) else f"t.{name} = {staged}.{name}"
             for name in key
         )
 
@@ -51,6 +64,18 @@ class Derby(Dialect):
 
     key_text_type = "VARCHAR(32672)"
     text_type = "CLOB"
+    # At up to three bytes each, so many fit in the half page that an index allows an entry.
+    max_key_length = 5_000
+
+    def index_on(self, schema: StructType, key: Sequence[str]) -> str:
+        return f"({', '.join(key)})"
+
+    def numbered(self, source: str, keys: Mapping[str, str]) -> str:
+        ordered = f"SELECT {_named(keys)} FROM {source} ORDER BY {', '.join(keys)}"
+        return f"SELECT o.*, ROW_NUMBER() OVER () AS place FROM ({ordered}) o"
+
+    def exact_text(self, column: str) -> str:
+        return f"LENGTH({column})"
 
     def same_text(self, left: str, right: str) -> str:
         return f"{left} = {right} AND LENGTH({left}) = LENGTH({right})"
@@ -59,14 +84,20 @@ class Derby(Dialect):
 class MySQL(Dialect):
     """MySQL and MariaDB, whose default collations ignore case, and which have no MERGE."""
 
-    key_text_type = "VARCHAR(384)"
-    text_type = "LONGTEXT"
+    key_text_type = text_type = "LONGTEXT"
+    sorts_nulls_last = False
 
     def literal(self, value: int | str) -> str:
         return super().literal(value.replace("\\", "\\\\") if isinstance(value, str) else value)
 
-    def row_after(self, skipped: int) -> str:
-        return f"LIMIT 1 OFFSET {skipped}"
+    def index_on(self, schema: StructType, key: Sequence[str]) -> str:
+        return f"({', '.join(name + '(191)' if _is_text(schema, name) else name for name in key)})"
+
+    def sortable_text(self, column: str) -> str:
+        return f"LEFT({column}, 64)"
+
+    def exact_text(self, column: str) -> str:
+        return f"CAST({column} AS BINARY)"
 
     def same_text(self, left: str, right: str) -> str:
         return f"{left} = {right} AND CAST({left} AS BINARY) = CAST({right} AS BINARY)"
@@ -80,3 +111,11 @@ def dialect_for(url: str) -> Dialect:
     """The dialect that a JDBC URL calls for."""
     known = {"derby": Derby, "mysql": MySQL, "mariadb": MySQL}
     return known.get(url.removeprefix("jdbc:").partition(":")[0], Dialect)()
+
+
+def _is_text(schema: StructType, column: str) -> bool:
+    return isinstance(schema[column].dataType, StringType)
+
+
+def _named(expressions: Mapping[str, str]) -> str:
+    return ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())

@@ -19,7 +19,7 @@ _DECIMAL_SECONDS = r"[0-9]+\.[0-9]{3}"
 
 
 def mended(messages: DataFrame) -> DataFrame:
-    """The dated records that damaged messages were meant to be, each with its message's position and ``dt``.
+    """The dated records that damaged messages were meant to be, keyed by position and ``line``, with ``dt``.
 
     Lines that were sent as one are parted, padding is trimmed, tabs that stand in for all spaces are
     replaced, and a time in ISO form, decimal seconds or microseconds becomes milliseconds. A message is
@@ -28,7 +28,8 @@ def mended(messages: DataFrame) -> DataFrame:
     lines = F.split(without_terminator(F.col("value")), TERMINATOR)
     text = F.col("value")
     candidates = (
-        messages.select(*POSITION, "appended_ms", F.array_size(lines).alias("n_lines"), F.explode(lines).alias("value"))
+        messages.withColumn("n_lines", F.array_size(lines))
+        .select(*POSITION, "appended_ms", "n_lines", F.posexplode(lines).alias("line", "value"))
         .withColumn("value", F.trim(text))
         .withColumn("value", F.when(text.contains(" "), text).otherwise(F.translate(text, "\t", " ")))
         .withColumn("value", _with_time_in_ms(text))
@@ -36,7 +37,7 @@ def mended(messages: DataFrame) -> DataFrame:
     records = accepted(screen_ad_events(candidates)).where(_is_believable(F.col("time_ms")))
     whole = records.groupBy(*POSITION, "n_lines").count().where(F.col("count") == F.col("n_lines"))
     return records.join(whole.select(*POSITION), list(POSITION), "left_semi").select(
-        *POSITION, "appended_ms", "value", day_of(F.col("time_ms")).alias("dt")
+        *POSITION, "appended_ms", "value", "line", day_of(F.col("time_ms")).alias("dt")
     )
 
 
@@ -44,13 +45,16 @@ def replay_mended(quarantine: Quarantine, table: FolderTable) -> DataFrame:
     """Move the messages that can be mended from the quarantine to the table of accepted ones, and return them.
 
     The table is written first and skips positions that it has, so an interrupted run can be repeated.
+    Only the quarantine's files that hold a mended message are rewritten.
     """
     held = quarantine.table.snapshot()
     fixed = checkpointed(mended(held.rows))
     if days := distinct_days(fixed, "dt"):
         present = narrowed(table.snapshot_of_days(days).rows.select(*POSITION), fixed, POSITION)
         table.commit(fixed.join(present, list(POSITION), "left_anti"))
-        quarantine.table.commit(held.rows.join(fixed.select(*POSITION), list(POSITION), "left_anti"), replacing=held)
+        positions = fixed.select(*POSITION)
+        affected = quarantine.table.files_of(held.located().join(positions, list(POSITION), "left_semi"))
+        quarantine.table.commit(affected.rows.join(positions, list(POSITION), "left_anti"), replacing=affected)
     return fixed
 
 

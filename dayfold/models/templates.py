@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.text import without_terminator
+from dayfold.operators.bloom import narrowed
 from dayfold.operators.records import POSITION
 from dayfold.operators.rows import REASON
 from dayfold.operators.skew import lookup_join
@@ -20,12 +21,14 @@ _WELL_QUOTED = r"(?<!\S)'[^']*+(?:''[^']*+)*+'(?!\S)"
 _KIND = [REASON, "n_tokens", "starts_with_number"]
 
 
-def mine_templates(quarantined: DataFrame, min_share: float = 0.3) -> DataFrame:
+def mine_templates(quarantined: DataFrame, receipts: DataFrame | None = None, min_share: float = 0.3) -> DataFrame:
     """Group quarantined messages by ``reason`` and ``template``, with counts, an example and where they came from.
 
     Numbers are masked first. A word then stays in the template if it recurs, at that position, in at least
     ``min_share`` of the messages of the same reason, length and start, and is a wildcard otherwise (Vaarandi,
     2003). Messages are only counted, never compared in pairs, and each belongs to exactly one template.
+
+    With ``receipts``, which give a ``sender_id`` for a message's position, each template is traced to its senders.
     """
     messages = materialized(
         quarantined.select(*POSITION, "appended_ms", "value", REASON)
@@ -33,13 +36,14 @@ def mine_templates(quarantined: DataFrame, min_share: float = 0.3) -> DataFrame:
         .withColumns({"n_tokens": F.array_size("tokens"), "starts_with_number": F.col("tokens")[0].startswith(NUMBER)})
     )
     matched = lookup_join(messages, checkpointed(_frequent_words(messages, min_share)), _KIND, "left")
-    by_partition = matched.groupBy(REASON, _template().alias("template"), "topic_partition").agg(
+    matched = matched.withColumn("template", _template())
+    by_partition = matched.groupBy(REASON, "template", "topic_partition").agg(
         F.count("*").alias("n"),
         F.min(F.struct("appended_ms", *POSITION, "value")).alias("first"),
         F.max("appended_ms").alias("last_ms"),
     )
     first = F.min("first")
-    return by_partition.groupBy(REASON, "template").agg(
+    templates = by_partition.groupBy(REASON, "template").agg(
         F.sum("n").alias("n_messages"),
         F.count("*").alias("n_partitions"),
         F.max_by("topic_partition", F.struct("n", -F.col("topic_partition"))).alias("main_partition"),
@@ -50,6 +54,19 @@ def mine_templates(quarantined: DataFrame, min_share: float = 0.3) -> DataFrame:
         first["msg_offset"].alias("example_offset"),
         first["value"].alias("example"),
     )
+    return templates if receipts is None else templates.join(_senders(matched, receipts), [REASON, "template"], "left")
+
+
+def _senders(matched: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per template, how many senders are known, and the one with the greatest share. Repeated receipts count once."""
+    known = narrowed(receipts.dropna(), matched, POSITION)
+    traced = matched.select(*POSITION, REASON, "template").join(known, list(POSITION)).distinct()
+    by_sender = traced.groupBy(REASON, "template", "sender_id").count()
+    return by_sender.groupBy(REASON, "template").agg(
+        F.count("*").alias("n_senders"),
+        F.min_by("sender_id", F.struct(-F.col("count"), "sender_id")).alias("main_sender"),
+        (F.max("count") / F.sum("count")).alias("main_sender_share"),
+    )
 
 
 def _tokens(value: Column) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.instants import day_of, is_dated
 from dayfold.functions.records import LOG_FORMAT, RecordFormat
+from dayfold.functions.search import literal_array
 from dayfold.functions.text import is_integer, parse_integer, without_terminator
 from dayfold.operators.rows import REASON, with_computed_once
 
@@ -22,6 +25,12 @@ POSITION = ("topic_partition", "msg_offset")
 FIELDS = "fields"
 
 
+def from_offsets(messages: DataFrame, first_offsets: Mapping[int, int]) -> DataFrame:
+    """The messages at or after the offset that is given for their partition, and all of any other partition."""
+    firsts = F.map_from_arrays(*(literal_array(part, "bigint") for part in (first_offsets, first_offsets.values())))
+    return messages.where(F.coalesce(F.col("msg_offset") >= firsts[F.col("topic_partition")], F.lit(True)))
+
+
 def screen_records(messages: DataFrame, record_format: RecordFormat = LOG_FORMAT) -> DataFrame:
     """Add the written ``fields`` of each message's ``value``, and a reason if they are not a record."""
     texts = messages.withColumn("_text", without_terminator(F.col("value")))

@@ -24,6 +24,7 @@ from dayfold.streaming.landing import (
     RoutedLanding,
     SplitLanding,
 )
+from dayfold.streaming.merging import Numbering, PartitionMerge
 from dayfold.streaming.publishing import PublishingLanding
 from dayfold.streaming.resends import FirstCopies
 
@@ -69,6 +70,17 @@ PUBLISH_DAYS_WITH_LATE_ROWS_SQL = f"""
           GROUP BY ALL)"""
 
 
+def merge_topic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the topic's messages in one order, with a numbering that is sized for this topic and its period."""
+    work = Workspace(spark, data_dir)
+    extent = F.collect_set("topic_partition"), F.min("appended_ms"), F.max("appended_ms")
+    partitions, first_ms, last_ms = work.load("log_messages").agg(*extent).first()
+    numbering = Numbering(partitions, first_ms or 0, last_ms or 0)
+    job = PartitionMerge(spark, work.path("merged"), work.path("ends"), numbering)
+    work.replay(job, "log_messages", "msg_offset")
+    return job.table.read().drop("appended_ms", "dt")
+
+
 def land_comma_lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land readings that are comma-separated text in ``nc_date`` folders, by their third field."""
     return _land_reading_lines(Workspace(spark, data_dir), "comma", THIRD_COMMA_FIELD, "nc_date")
@@ -131,7 +143,7 @@ def replay_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 _MENDED_LINES = rf"""(
-    SELECT topic_partition, msg_offset, appended_ms, n_lines,
+    SELECT topic_partition, msg_offset, appended_ms, n_lines, number,
            if(abs(converted::HUGEINT - appended_ms) <= 604800000, converted || line[length(time) + 1:], line) AS value
     FROM (SELECT *, if(contains(trimmed, ' '), trimmed, replace(trimmed, chr(9), ' ')) AS line,
                  split_part(line, ' ', 1) AS time,
@@ -140,11 +152,12 @@ _MENDED_LINES = rf"""(
                       WHEN regexp_full_match(time, '[0-9]+\.[0-9]{{3}}') THEN TRY_CAST(replace(time, '.', '') AS BIGINT)
                       WHEN abs({sql.integer("time")}::HUGEINT - appended_ms) > 604800000
                       THEN {sql.integer("time")} // 1000 END AS converted
-          FROM (SELECT *, len(lines) AS n_lines, trim(unnest(lines), ' ') AS trimmed
+          FROM (SELECT *, len(lines) AS n_lines, unnest(range(len(lines))) AS number,
+                       trim(unnest(lines), ' ') AS trimmed
                 FROM (SELECT * EXCLUDE (value), string_split(value, chr(13) || chr(10)) AS lines FROM {sql.LOG_LINES}
                       SEMI JOIN ({QUARANTINE_BAD_MESSAGES_SQL}) USING (topic_partition, msg_offset)))))"""
 REPLAY_QUARANTINED_MESSAGES_SQL = f"""
-    SELECT topic_partition, msg_offset, appended_ms, value, {sql.day("time_ms")} AS dt
+    SELECT topic_partition, msg_offset, appended_ms, value, number AS line, {sql.day("time_ms")} AS dt
     FROM (SELECT *, {sql.integer("timestamp")} AS time_ms FROM {sql.split_messages(_MENDED_LINES)})
     WHERE len(fields) = 5 AND abs(time_ms::HUGEINT - appended_ms) <= 604800000
     QUALIFY count(*) OVER (PARTITION BY topic_partition, msg_offset) = n_lines"""

@@ -14,14 +14,17 @@ from dayfold.maintenance.retention import archive_table, expire_days
 from dayfold.plans import expected as sql
 from dayfold.plans.workspace import Workspace
 from dayfold.reports.ingestion import day_contents, day_sizes, reconcile
-from dayfold.sinks.console import Console
+from dayfold.sinks.console import CONSOLE
 from dayfold.sinks.folders import FolderTable, text_table
 from dayfold.sources.dataset import load
+from dayfold.streaming.landing import LineLanding
 
 # The days that the plans work on unless they are given others.
 QUERIED_DAYS = DayRange("20240224", "20240227")
 DAMAGED_DAYS = DayRange("20240226", "20240228")
 FIRST_KEPT_DAY = "20240225"
+# When the earlier writer stopped: 21:00 UTC on 28 February 2024.
+STOPPED_MS = 1_709_154_000_000
 
 
 def register_and_query_days(spark: SparkSession, data_dir: str, days: DayRange = QUERIED_DAYS) -> DataFrame:
@@ -60,7 +63,7 @@ COMPACT_LANDED_DAYS_SQL = f"""
 def refile_misplaced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each line to the folder of its own day, show how many moved where, and return the table."""
     table = _landed_table(Workspace(spark, data_dir))
-    Console(max_rows=None).show(refile(table), "moved")
+    CONSOLE.show(refile(table), "moved")
     return table.read()
 
 
@@ -95,6 +98,25 @@ CATCH_UP_WITHOUT_CHECKPOINT_SQL = f"""
     SELECT value, dt FROM {sql.LANDED} UNION ALL SELECT value, own_day FROM {sql.dated_lines("lacking")}"""
 
 
+def take_over_consumer_group(spark: SparkSession, data_dir: str, stopped_ms: int = STOPPED_MS) -> DataFrame:
+    """Go on landing from the offsets that the earlier writer had reached when it stopped, and return the table."""
+    work = Workspace(spark, data_dir)
+    consumed = work.load("log_messages").where(F.col("appended_ms") < stopped_ms)
+    committed = dict(consumed.groupBy("topic_partition").agg(F.max("msg_offset") + 1).collect())
+    table = _landed_table(work)
+    work.drain(LineLanding(table, work.quarantine, committed=committed), work.stream("log_messages"))
+    return table.read()
+
+
+TAKE_OVER_CONSUMER_GROUP_SQL = f"""
+    SELECT value, dt FROM {sql.LANDED}
+    UNION ALL
+    SELECT value, own_day FROM {sql.LANDABLE} LEFT JOIN (
+        SELECT topic_partition, max(msg_offset) AS consumed FROM log_messages
+        WHERE appended_ms < {STOPPED_MS} GROUP BY ALL) USING (topic_partition)
+    WHERE coalesce(msg_offset > consumed, true)"""
+
+
 def expire_old_days(spark: SparkSession, data_dir: str, keep_from: str = FIRST_KEPT_DAY) -> DataFrame:
     """Move the days before ``keep_from`` to a compressed archive, and measure each day where it now lies."""
     work = Workspace(spark, data_dir)

@@ -97,8 +97,9 @@ def detect_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_bad_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kinds of message that validation rejects, as templates with counts, examples and partitions."""
-    return templates.mine_templates(rejected(screen_ad_events(load(spark, data_dir, "log_messages"))))
+    """The kinds of message that validation rejects, as templates with counts, examples and senders."""
+    quarantined = rejected(screen_ad_events(load(spark, data_dir, "log_messages")))
+    return templates.mine_templates(quarantined, load(spark, data_dir, "message_senders"))
 
 
 def _plausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,9 @@ STREAM_TEMPERATURE_JUMPS_SQL = f"""
 def stream_hot_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's unbroken runs of hot readings, and the reading that ended each, if one has."""
     work = Workspace(spark, data_dir)
-    job = HotEpisodes(spark, work.path("episodes"))
+    job = HotEpisodes(spark, work.path("episodes"), work.path("last_readings"))
     work.replay(job, "readings", "seq")
-    return job.table.read().drop("status")
+    return job.table.read().drop("status", "closed_on")
 
 
 STREAM_HOT_EPISODES_SQL = f"""
@@ -47,8 +47,8 @@ def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a sensor sent nothing for more than twelve hours, and when it came back, if it has."""
     work = Workspace(spark, data_dir)
     job = SilentSensors(spark, work.path("silences"), work.path("last_seen"))
-    work.replay(job, "readings", "arrived_ms")
-    return job.table.read().drop("status")
+    work.replay(job, "readings", "seq")
+    return job.table.read().drop("status", "closed_on")
 
 
 STREAM_SILENT_SENSORS_SQL = """
@@ -63,7 +63,7 @@ def stream_hourly_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     job = HourlyStats(spark, work.path("hours"), work.quarantine)
     work.replay(job, "readings", "seq")
-    return job.table.read().drop("sum_temperature", "status", "dt")
+    return job.table.read().drop("sum_temperature", "last_arrived_ms", "status", "dt")
 
 
 STREAM_HOURLY_SENSOR_STATS_SQL = f"""
@@ -98,20 +98,20 @@ def approx_heavy_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, bytes and unlandable lines per partition, for each hour that ended ten minutes ago or more."""
+    """Messages, bytes and unlandable lines per partition and hour, each partition's latest hour marked as open."""
     work = Workspace(spark, data_dir)
     job = TopicThroughput(spark, work.path("throughput"))
     work.replay(job, "log_messages", "appended_ms")
-    return job.table.read().drop("dt")
+    return job.windows()
 
 
 STREAM_TOPIC_THROUGHPUT_SQL = f"""
-    SELECT topic_partition, {sql.floor_to("appended_ms", 3600000)} AS window_start_ms, count(*) AS n_messages,
-           coalesce(sum(strlen(value)), 0)::BIGINT AS n_bytes, count(*) - count(own_day) AS n_unlandable
-    FROM log_messages
-    LEFT JOIN (SELECT topic_partition, msg_offset, own_day FROM {sql.LANDABLE}) USING (topic_partition, msg_offset)
-    WHERE window_start_ms + 4200000 <= (SELECT max(appended_ms) FROM log_messages)
-    GROUP BY ALL"""
+    SELECT *, if(window_start_ms = max(window_start_ms) OVER (PARTITION BY topic_partition), 'open', 'final') AS status
+    FROM (SELECT topic_partition, {sql.floor_to("appended_ms", 3600000)} AS window_start_ms, count(*) AS n_messages,
+                 coalesce(sum(strlen(value)), 0)::BIGINT AS n_bytes, count(*) - count(own_day) AS n_unlandable
+          FROM log_messages LEFT JOIN (SELECT topic_partition, msg_offset, own_day FROM {sql.LANDABLE})
+               USING (topic_partition, msg_offset)
+          GROUP BY ALL)"""
 
 
 def stream_ad_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

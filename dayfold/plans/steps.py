@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.instants import day_of
 from dayfold.functions.layouts import COMMA, RECORD
-from dayfold.functions.temperatures import HOT, NORMAL, is_hot
-from dayfold.functions.text import labelled
 from dayfold.operators.allowlist import allowed
 from dayfold.operators.lines import screen_lines
 from dayfold.operators.readings import with_route
 from dayfold.plans import expected as sql
-from dayfold.sinks.console import ROUTE_LABELS
+from dayfold.sinks.console import route_lines
 from dayfold.sources.dataset import load
 
 
@@ -54,8 +52,7 @@ RECORD_LINES_SQL = f"SELECT {sql.RECORD_LINE} AS value FROM readings"
 
 def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading as the console shows it, after the label of its route."""
-    label = F.when(is_hot(F.col("temperature")), ROUTE_LABELS[HOT]).otherwise(ROUTE_LABELS[NORMAL])
-    return load(spark, data_dir, "readings").select(labelled(label, COMMA.render()).alias("value"))
+    return route_lines(load(spark, data_dir, "readings"))
 
 
 LABELLED_LINES_SQL = f"SELECT if({sql.IS_HOT}, '侧流> ', '主流> ') || {sql.COMMA_LINE} AS value FROM readings"

@@ -14,7 +14,7 @@ from dayfold.sinks.database import insert_rows
 from dayfold.sinks.quarantine import Quarantine
 from dayfold.sources import dataset
 from dayfold.sources.pacing import rows_per_batch
-from dayfold.sources.replay import even_cuts, replay
+from dayfold.sources.replay import ARRIVED, even_cuts, replay
 from dayfold.storage import Storage, runs_on_one_machine, shared_folder
 from dayfold.streaming.job import StreamJob
 
@@ -56,6 +56,11 @@ class Workspace:
         for stream in replay(rows, order, even_cuts(rows, order, parts), self.path("replay")):
             self.drain(job, stream)
 
+    def replayed(self, table: str) -> DataFrame:
+        """The rows that :meth:`replay` has released so far."""
+        reader = self.spark.read.schema(dataset.TABLES[table])
+        return reader.parquet(self.path(f"replay/{ARRIVED}"), recursiveFileLookup=True)
+
     @cached_property
     def quarantine(self) -> Quarantine:
         return Quarantine(self.spark, self.path("quarantine"))

@@ -2,6 +2,10 @@
 
 READINGS = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE, arrived_ms BIGINT"
 MESSAGES = "topic_partition BIGINT, msg_offset BIGINT, appended_ms BIGINT, value STRING"
+# A message that was mended into several records has a row for each ``line``, counted from 0.
+ACCEPTED_MESSAGES = f"{MESSAGES}, line INT"
+MERGED_MESSAGES = f"{MESSAGES}, order_ms BIGINT, seq BIGINT"
+MESSAGE_SENDERS = "msg_offset BIGINT, topic_partition BIGINT, sender_id BIGINT"
 
 ALLOWLIST = "id STRING, time_name STRING"
 ALLOWLIST_LOADS = "loaded_ms BIGINT, id STRING"

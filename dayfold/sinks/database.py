@@ -11,7 +11,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -52,7 +52,22 @@ class Staged:
 
     def upsert(self, table: str, changes: Mapping[str, str] | None = None) -> list[str]:
         """Update the rows of known keys and insert the others. No key may be staged twice."""
-        return [self.update_matched(table, changes), f"{self.insert_all(table)} {self._unmatched(table)}"]
+        return [self.update_matched(table, changes), self.insert_unmatched(table)]
+
+    def insert_unmatched(self, table: str) -> str:
+        return f"{self.insert_all(table)} {self._unmatched(table)}"
+
+    def drop_outdated(self, table: str, order: Sequence[str]) -> str:
+        """Unstage the rows whose key the table has with the same or a greater value of the ``order`` columns."""
+        is_as_new = f"t.{order[-1]} >= {self.name}.{order[-1]}"
+        for name in reversed(order[:-1]):
+            is_as_new = f"t.{name} > {self.name}.{name} OR t.{name} = {self.name}.{name} AND ({is_as_new})"
+        rival = f"{self.dialect.same_key(self.schema, self.key, self.name)} AND ({is_as_new})"
+        return f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {plain_name(table)} t WHERE {rival})"
+
+    def only(self, *columns: str) -> Staged:
+        """The same rows with just their key and these columns."""
+        return replace(self, schema=StructType([self.schema[name] for name in (*self.key, *columns)]))
 
     def unmatched_keys(self, table: str) -> str:
         """A query for the staged keys that the table lacks."""

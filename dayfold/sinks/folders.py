@@ -12,6 +12,7 @@ import json
 import logging
 import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -23,15 +24,24 @@ from pyspark.sql.types import StructType
 
 from dayfold.sinks import catalog, sizing
 from dayfold.sinks.journal import Change, Journal, Move
+from dayfold.sinks.marks import with_first_line_protected
 from dayfold.storage import Storage
 
 log = logging.getLogger(__name__)
 
 Partition = Mapping[str, str]
 
+# The column that says which file a stored row is in.
+FILE = "_file"
+SMALL_FILE_BYTES = 16 * 1024**2
+
 _DEFAULT_SUFFIXES = {"parquet": ".parquet", "text": ".txt"}
 
 
+class StaleSnapshotError(RuntimeError):
+    """Another job has replaced files that this one was about to replace."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Some files of a table and the rows in exactly those files."""
@@ -39,6 +49,10 @@ class Snapshot:
     rows: DataFrame
     files: Sequence[str]
 
+    def located(self) -> DataFrame:
+        """The rows with their :data:`FILE`, from which to pick some for :meth:`FolderTable.files_of`."""
+        return self.rows.withColumn(FILE, F.col("_metadata.file_path"))
+
 
 class FolderTable:
     """A table under ``root``, with one level of folders for each text column in ``partition_by``.
@@ -101,13 +115,23 @@ class FolderTable:
         """What the chosen folders hold, once interrupted commits are complete. Others are not even listed."""
         self._journal.complete_pending()
         rows = self._load([folder for folder in self._folders_under(self.root) if where(self._partition_of(folder))])
-        depth = len(self.partition_by) + 1
-        files = ["/".join([self.root, *unquote(uri).split("/")[-depth:]]) for uri in rows.inputFiles()]
-        return Snapshot(rows, files)
+        return Snapshot(rows, list(map(self._path_of, rows.inputFiles())))
 
     def snapshot_of_days(self, days: Container[str]) -> Snapshot:
         return self.snapshot(lambda partition: partition[self.day_column] in days)
 
+    def snapshot_of_files(self, files: Sequence[str]) -> Snapshot:
+        return Snapshot(self._load(files), files)
+
+    def files_of(self, located: DataFrame) -> Snapshot:
+        """The files that hold any of these rows of :meth:`Snapshot.located`, with all that is in them."""
+        return self.snapshot_of_files([self._path_of(uri) for (uri,) in located.select(FILE).distinct().collect()])
+
+    def has_commit(self, name: str) -> bool:
+        """Whether the latest commit, once it is complete, has this name."""
+        self._journal.complete_pending()
+        return self._journal.has_done(name)
+
     def commit(
         self,
         rows: DataFrame,
@@ -115,13 +139,14 @@ class FolderTable:
         *,
         replacing: Snapshot | None = None,
         arranged: bool = False,
+        provisional: bool = False,
         into: FolderTable | None = None,
-    ) -> None:
-        """Add ``rows`` and take out the files of ``replacing``: in the end both happen, or neither.
+    ) -> list[str]:
+        """Add ``rows`` and take out the files of ``replacing``, in the end both or neither. Return the new files.
 
         Repeating the latest commit under the same ``name`` changes nothing. Files that appeared after the
         snapshot was taken stay, so a landing may go on while a day is rewritten. Replaced files are kept
-        under ``_replaced``, unless this object wrote them as a replacement in the first place.
+        under ``_replaced``, unless this object wrote them as a replacement or as ``provisional`` files.
 
         ``arranged`` rows are written by the tasks that they are in. With ``into``, the rows go to that
         table, and only then do the replaced files leave this one.
@@ -129,27 +154,43 @@ class FolderTable:
         self._journal.complete_pending()
         if name and self._journal.has_done(name):
             log.info("%s already has commit %s", self.root, name)
-            return
+            return []
 
         target, label = into or self, name or uuid.uuid4().hex
         staging = self._storage.new_path(f"{target.root}/_staging")
         arriving = target._stage(rows, staging, label, arranged)
         leaving = [(file, self._set_aside(file, label)) for file in replacing.files] if replacing else []
+        if gone := [file for file, _ in leaving if not self._storage.exists(file)]:
+            self._storage.discard_if_own(staging)
+            raise StaleSnapshotError(f"{gone[0]} has been replaced since it was read")
         self._journal.note(Change(label, arriving, leaving))
         self._journal.complete_pending()
 
-        if replacing:
+        if replacing or provisional:
             for staged, published in arriving:
                 self._storage.follow(staged, published)
         self._storage.discard_if_own(staging)
         self._keep_receipt(name, label)
+        return [published for _, published in arriving]
 
-    def land(self, rows: DataFrame, name: str | None = None) -> None:
+    def land(self, rows: DataFrame, name: str | None = None, *, provisional: bool = False) -> list[str]:
         """Commit rows that are cheap to read more than once, such as a batch, shuffling as few as possible."""
-        if self.max_rows_per_file or not self.partition_by:
-            self.commit(rows, name)
-        else:
-            self.commit(sizing.stragglers_gathered(self._conformed(rows), self.partition_by), name, arranged=True)
+        arranged = bool(self.partition_by) and not self.max_rows_per_file
+        if arranged:
+            rows = sizing.stragglers_gathered(self._conformed(rows), self.partition_by)
+        return self.commit(rows, name, arranged=arranged, provisional=provisional)
+
+    def merge_small(self, files: Sequence[str]) -> list[str]:
+        """Merge those of the files that are small and share a folder. Return those that a later call may merge."""
+        small = [file for file in files if (size := self._storage.size(file)) is not None and size < SMALL_FILE_BYTES]
+        for file in set(files).difference(small):
+            self._storage.release(file)
+        per_folder = Counter(map(posixpath.dirname, small))
+        lone = [file for file in small if per_folder[posixpath.dirname(file)] == 1]
+        if len(lone) == len(small):
+            return lone
+        stored = self.snapshot_of_files([file for file in small if per_folder[posixpath.dirname(file)] > 1])
+        return lone + self.commit(stored.rows, replacing=stored)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay until the new ones are completely written."""
@@ -167,20 +208,24 @@ class FolderTable:
             self._storage.write_whole(self._schema_file, rows.schema.json())
         return rows.select(*map(catalog.quoted_column, self.schema.names)).to(self.schema.toNullable())
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks that are to write them."""
+        return sizing.gathered(rows, self.partition_by, self.max_rows_per_file) if self.partition_by else rows
+
     def _stage(self, rows: DataFrame, staging: str, name: str, arranged: bool) -> list[Move]:
         """Write the rows out of sight, and say where each file belongs."""
-        rows = self._conformed(rows)
-        if self.partition_by and not arranged:
-            rows = sizing.gathered(rows, self.partition_by, self.max_rows_per_file)
-
+        rows = self._conformed(rows) if arranged else self._arranged(self._conformed(rows))
         options = {"compression": self.compression, "maxRecordsPerFile": self.max_rows_per_file}
         writer = rows.write.options(**{key: value for key, value in options.items() if value})
         writer.format(self.file_format).partitionBy(*self.partition_by).save(staging)
-        return [
+        moves = [
             (f"{folder}/{file}", f"{self.root}{folder.removeprefix(staging)}/part-{name}-{number:05d}{self.suffix}")
             for folder in self._folders_under(staging)
             for number, file in enumerate(self._storage.children(folder))
         ]
+        if self.file_format != "text":
+            return moves
+        return [(with_first_line_protected(self._storage, file, self.compression), place) for file, place in moves]
 
     def _settle(self, change: Change) -> None:
         """Tell the catalog which folders a change filled and emptied, and set the emptied ones aside."""
@@ -216,10 +261,11 @@ class FolderTable:
             self._journal.forget(self._latest_name)
         self._latest_name = name
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some folders or files."""
         reader = self.spark.read.format(self.file_format)
-        if any(map(self._storage.children, folders)):
-            rows = reader.schema(self.schema).load(list(folders), basePath=self.root)
+        if any(map(self._storage.children, paths)):
+            rows = reader.schema(self.schema).load(list(paths), basePath=self.root)
         else:
             # Spark finds partition columns in the paths of files, so without files they must be added.
             in_files = StructType([field for field in self.schema if field.name not in self.partition_by])
@@ -239,6 +285,9 @@ class FolderTable:
             ]
         return folders
 
+    def _path_of(self, uri: str) -> str:
+        return "/".join([self.root, *unquote(uri).split("/")[-len(self.partition_by) - 1 :]])
+
     def _partition_of(self, folder: str) -> Partition:
         levels = (level.partition("=") for level in folder.removeprefix(self.root).split("/")[1:])
         return {key: unquote(value) for key, _, value in levels}

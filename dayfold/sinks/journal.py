@@ -17,6 +17,10 @@ _MOVING_THREADS = 16
 _MANY_MOVES = 100
 
 
+class LostFileError(OSError):
+    """A file that a noted change needs is neither staged nor in place."""
+
+
 @dataclass(frozen=True)
 class Change:
     """The files that enter a table, and those that leave it afterwards, each with where it goes."""
@@ -46,12 +50,19 @@ class Journal:
         self._storage.write_whole(f"{self._pending}/{change.name}", json.dumps(asdict(change)))
 
     def complete_pending(self) -> None:
-        """Carry out every noted change. Another job may be doing the same, and may finish first."""
+        """Carry out every noted change. Another job may be doing the same, and may finish first.
+
+        A change that has lost a staged file is refused before any further file moves.
+        """
         for name in self._storage.children(self._pending):
             note, receipt = f"{self._pending}/{name}", f"{self._receipts}/{name}"
             if (text := self._storage.read_text(note)) is None:
                 continue
             change = Change(**json.loads(text))
+            if lost := [move[0] for move in change.arriving if not any(map(self._storage.exists, move))]:
+                if not self._storage.exists(note):
+                    continue
+                raise LostFileError(f"{lost[0]} is gone; put it back, or undo what {note} lists and remove that note")
             self._move_all(change.arriving)
             self._move_all([move for move in change.leaving if not self._storage.discard_if_own(move[0])])
             self._finishing(change)

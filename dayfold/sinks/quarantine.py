@@ -3,38 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dayfold.functions.instants import day_label_of, now_ms
 from dayfold.operators.rows import REASON, rejected
 from dayfold.sinks.folders import FolderTable
 
+# The UTC day on which a row was rejected. A rejected row may have no usable time of its own.
+REJECTED_ON = "rejected_on"
+
 
 class RejectedRowError(ValueError):
     """A strict job met a row that it cannot accept."""
 
 
 class Quarantine:
-    """Keeps rejected rows as they came, in one folder per reason, so that they can be fixed and replayed.
+    """Keeps rejected rows as they came, in folders by reason and day, so that they can be fixed and replayed.
 
     A ``strict`` quarantine keeps nothing and fails the job instead.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, strict: bool = False) -> None:
-        self.table = FolderTable(spark, root, partition_by=[REASON])
+        self.table = FolderTable(spark, root, partition_by=[REASON, REJECTED_ON])
         self.strict = strict
 
-    def add(self, screened: DataFrame, name: str) -> None:
+    def add(self, screened: DataFrame, name: str, *, provisional: bool = False) -> list[str]:
         """Keep the rejected rows of one batch. Jobs do this first, so that a strict one lands none of it."""
-        self.table.commit(self._rejected(screened), name)
+        return self.table.commit(self._rejected(screened), name, provisional=provisional)
+
+    def add_if_any(self, screened: DataFrame, name: str) -> None:
+        """Like :meth:`add`, and cheaper for jobs that hardly ever reject a row."""
+        if rejected(screened).count():
+            self.add(screened, name)
 
     def replace(self, screened: DataFrame) -> None:
         """Keep the rejected rows in place of those of an earlier run."""
         self.table.overwrite(self._rejected(screened))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop(REJECTED_ON)
 
     def _rejected(self, screened: DataFrame) -> DataFrame:
         rows = rejected(screened)
         if self.strict and (example := rows.first()):
             raise RejectedRowError(f"rejected as {example[REASON]}: {example.asDict()}")
-        return rows
+        return rows.withColumn(REJECTED_ON, day_label_of(F.lit(now_ms())))

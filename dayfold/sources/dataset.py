@@ -12,6 +12,7 @@ from dayfold.sources.pacing import file_bytes_per_batch
 TABLES = {
     "readings": schemas.READINGS,
     "log_messages": schemas.MESSAGES,
+    "message_senders": schemas.MESSAGE_SENDERS,
     "landed_log": schemas.LANDED_LOG,
     "reading_lines": schemas.READING_LINES,
     "filter_id": schemas.ALLOWLIST,

@@ -28,14 +28,16 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
 
 def readings_in_messages(messages: DataFrame, layout: str) -> DataFrame:
-    """Readings that were sent as lines in ``layout``. Senders key them by sensor, so offsets give their order.
+    """Readings that were sent as lines in ``layout``.
 
+    They take the ``seq`` of messages that have been merged into one order, and else their offsets.
     A damaged line becomes a reading of nulls that still has its text, for the jobs to quarantine.
     """
     lines = messages.withColumns({"value": without_terminator(F.col("value")), "layout": F.lit(layout)})
     return (
         screen_reading_lines(lines)
-        .withColumnsRenamed({"msg_offset": "seq", "appended_ms": "arrived_ms"})
+        .withColumn("seq", F.col("seq" if "seq" in messages.columns else "msg_offset"))
+        .withColumnRenamed("appended_ms", "arrived_ms")
         .drop("layout", REASON)
     )
 
@@ -88,7 +90,10 @@ class Feed:
         return self.rows(spark, schemas.MESSAGES, streaming=streaming)
 
     def readings(self, spark: SparkSession, layout: str = "comma", *, streaming: bool = True) -> DataFrame:
-        """The feed as readings: typed files as they are, or a topic's lines parsed by ``layout``."""
+        """The feed as readings: typed files as they are, or a topic's lines parsed by ``layout``.
+
+        Offsets recur across partitions. For a unique ``seq``, feed :meth:`messages` to ``streaming.merging``.
+        """
         if self.is_topic:
             return readings_in_messages(self.messages(spark, streaming=streaming), layout)
         return self.rows(spark, schemas.READINGS, streaming=streaming)

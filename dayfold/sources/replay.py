@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.search import count_at_most
+from dayfold.sources.pacing import rows_per_batch
 from dayfold.storage import Storage
 
+# The subfolder with the parts that have been released.
+ARRIVED = "arrived"
+
 _PART = "part"
 # Small row groups let all cores read a part, even if few tasks wrote it.
 _ROW_GROUP_ROWS = 100_000
@@ -28,18 +34,30 @@ def replay(rows: DataFrame, order: str, cuts: Sequence[int], folder: str) -> Ite
 
     A table's files are in no particular order, whereas jobs that follow a sensor from one reading to the
     next need every batch to come after the one before. To backfill such a job, drain each yielded stream
-    with the same progress folder. The rows are copied once, without a shuffle, to the new ``folder``.
+    with the same progress folder. The rows are copied once, without a shuffle, to ``folder``. If an earlier
+    call has done that, its replay is taken up where it stopped, with its own rows and cuts.
     """
     storage = Storage(rows.sparkSession)
-    waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    writer = rows.withColumn(_PART, count_at_most(cuts, F.col(order))).write.partitionBy(_PART)
-    writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(waiting)
+    waiting, arrived, cuts_file = f"{folder}/waiting", f"{folder}/{ARRIVED}", "_cuts.json"
+    if not storage.exists(waiting):
+        draft = storage.new_path(folder)
+        writer = rows.withColumn(_PART, count_at_most(cuts, F.col(order))).write.partitionBy(_PART)
+        writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(draft)
+        storage.write_whole(f"{draft}/{cuts_file}", json.dumps(list(cuts)))
+        storage.move(draft, waiting)
 
     storage.make_folder(arrived)
     stream = rows.sparkSession.readStream.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)
-    for part in range(len(cuts) + 1):
+    parts = len(json.loads(storage.read_text(f"{waiting}/{cuts_file}"))) + 1
+    for part in range(max(len(storage.children(arrived)) - 1, 0), parts):
         if storage.exists(f"{waiting}/{_PART}={part}"):
             storage.move(f"{waiting}/{_PART}={part}", f"{arrived}/{part}")
-        else:
+        elif not storage.exists(f"{arrived}/{part}"):
             rows.where(F.lit(False)).write.parquet(f"{arrived}/{part}")
         yield stream
+
+
+def replay_in_batches(rows: DataFrame, order: str, folder: str) -> Iterator[DataFrame]:
+    """A :func:`replay` in parts of a size that suits the cluster."""
+    parts = max(1, math.ceil(rows.count() / rows_per_batch(rows.sparkSession)))
+    return replay(rows, order, even_cuts(rows, order, parts), folder)

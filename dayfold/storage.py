@@ -96,6 +96,32 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
         return None
 
+    def read_start(self, path: str, count: int) -> bytes:
+        """A file's first bytes."""
+        with closing(self.read_blocks(path, count)) as blocks:
+            return next(blocks, b"")
+
+    def read_blocks(self, path: str, block_bytes: int = 1 << 20) -> Iterator[bytes]:
+        """A file of any size, one block at a time."""
+        system, located = self._locate(path)
+        with closing(system.open(located)) as stream:
+            while block := stream.readNBytes(block_bytes):
+                yield bytes(block)
+
+    def size(self, path: str) -> int | None:
+        """A file's bytes, or ``None`` if there is no such file."""
+        system, located = self._locate(path)
+        with self._unless_gone(path):
+            return system.getFileStatus(located).getLen()
+        return None
+
+    def copy_after(self, opening: bytes, source: str, target: str) -> None:
+        """Create a file of ``opening`` and then the bytes of ``source``."""
+        system, located = self._locate(source)
+        with closing(system.open(located)) as reader, closing(system.create(self._path_class(target), False)) as writer:
+            writer.write(opening)
+            reader.transferTo(writer)
+
     def write_whole(self, path: str, content: str | bytes) -> None:
         """Create a small file, with any missing folders above it, such that nobody can find it half written."""
         draft = self.new_path(posixpath.dirname(path), prefix="_draft-")
@@ -119,6 +145,10 @@ class Storage:
         elif any(folder in self._own for folder in _folders_above(source)):
             self._own.add(target)
 
+    def release(self, path: str) -> None:
+        """Stop keeping track of a path, which is then never deleted."""
+        self._own.discard(path)
+
     def discard_if_own(self, path: str) -> bool:
         """Delete the path if this object made it, and say whether it did."""
         if path not in self._own:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from dayfold.functions.instants import DAY_MS, MINUTE_MS, day_of
 from dayfold.operators.attribution import ATTRIBUTION_WINDOW_MS, with_view_before
 from dayfold.operators.bloom import narrowed
 from dayfold.operators.records import CLICK, POSITION, PURCHASE, VIEW, ad_events, client_events
-from dayfold.operators.rows import distinct_days
+from dayfold.operators.skew import lookup_join
 from dayfold.operators.spans import merge_spans
-from dayfold.sinks.folders import FolderTable, Partition, day_table
+from dayfold.sinks.folders import FILE, Partition, Snapshot
+from dayfold.sinks.sorted_table import Periods, SortedTable, sorted_day_table
 from dayfold.streaming.aggregates import add_to_days
 from dayfold.streaming.job import Batch, StreamJob
 
+_PAIR = ["client", "ad"]
+
 
 class AdDailyCounts(StreamJob):
     """Keeps views, clicks, purchases and the click rate per ad and UTC day."""
@@ -34,7 +38,7 @@ class AdDailyCounts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = day_table(spark, target, self.COLUMNS)
+        self.table = sorted_day_table(spark, target, self.COLUMNS, "ad")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return ad_events(stream).select("dt", "ad", "action")
@@ -48,8 +52,8 @@ class AdDailyCounts(StreamJob):
 class ClientSessions(StreamJob):
     """Keeps each client's visits, which end after ``idle_ms`` without a record. A late record can join two.
 
-    Sessions lie in folders named for their first and last day. A batch therefore rewrites only the folders
-    that reach one of its own days, even though a session may have begun long before.
+    Sessions lie in folders named for their first and last day. A batch looks only at those that reach its own
+    hours, even though they may have begun long before, and rewrites only the files with one that it may extend.
     """
 
     interval = "5 minutes"
@@ -59,7 +63,7 @@ class ClientSessions(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, target: str, *, idle_ms: int = 30 * MINUTE_MS) -> None:
-        self.table = FolderTable(spark, target, self.COLUMNS, partition_by=["first_day", "last_day"])
+        self.table = SortedTable(spark, target, self.COLUMNS, "end_ms", ["first_day", "last_day"])
         self.idle_ms = _at_most_a_day(idle_ms)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -73,13 +77,18 @@ class ClientSessions(StreamJob):
         )
 
     def process(self, batch: Batch) -> None:
-        reach = [day_of(F.col("start_ms") + shift) for shift in (-self.idle_ms, 0, self.idle_ms)]
-        days = sorted(distinct_days(batch.rows, *reach))
+        periods = Periods.of(batch.rows, F.col("start_ms"), self.idle_ms, self.idle_ms)
+        days = sorted(periods.days)
 
         def is_reached(folder: Partition) -> bool:
             return bisect_left(days, folder["first_day"]) < bisect_right(days, folder["last_day"])
 
         stored = self.table.snapshot(is_reached)
+        if stored.files:
+            reaches = _reaches(batch.rows, ["client"], "start_ms", self.idle_ms, self.idle_ms)
+            near = stored.located().where(periods.overlap("start_ms", "end_ms"))
+            matched = lookup_join(near.select("client", "start_ms", "end_ms", FILE), reaches, ["client"], "inner")
+            stored = self.table.files_of(matched.where("start_ms <= until_ms AND end_ms >= from_ms"))
         pieces = batch.rows.unionByName(stored.rows.select(*batch.rows.columns))
         sessions = merge_spans(pieces, "client", self.idle_ms, ["n_records", "n_clicks"]).withColumns(
             {"first_day": day_of(F.col("start_ms")), "last_day": day_of(F.col("end_ms"))}
@@ -91,7 +100,8 @@ class ClickAttribution(StreamJob):
     """Keeps every click with the time of the last view, by that client of that ad, within ``window_ms``.
 
     A view counts even if it arrives after its click, so views are kept too, in the folder ``state``. A
-    batch reconsiders only the days in which it adds a click or could have led to one.
+    batch reads the views of the hours before its clicks, and rewrites the files with a click that its views
+    could have led to.
     """
 
     interval = "5 minutes"
@@ -99,30 +109,46 @@ class ClickAttribution(StreamJob):
     COLUMNS = f"{_EVENT}, click_ms BIGINT, view_ms BIGINT"
 
     def __init__(self, spark: SparkSession, target: str, state: str, *, window_ms: int = ATTRIBUTION_WINDOW_MS) -> None:
-        self.table = day_table(spark, target, self.COLUMNS)
+        self.table = sorted_day_table(spark, target, self.COLUMNS, "click_ms")
         self.window_ms = _at_most_a_day(window_ms)
-        self._views = day_table(spark, state, f"{self._EVENT}, time_ms BIGINT")
+        self._views = sorted_day_table(spark, state, f"{self._EVENT}, time_ms BIGINT", "time_ms")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = client_events(stream).where(F.col("action").isin(VIEW, CLICK))
         return events.select(*POSITION, "client", "ad", "time_ms", "action", "dt")
 
     def process(self, batch: Batch) -> None:
-        time_ms, is_view = F.col("time_ms"), F.col("action") == VIEW
-        self._views.commit(batch.rows.where(is_view), batch.name)
-
-        click_days = distinct_days(batch.rows, "dt", F.when(is_view, day_of(time_ms + self.window_ms)))
-        view_days = distinct_days(batch.rows, "dt", F.when(~is_view, day_of(time_ms - self.window_ms)))
-        stored = self.table.snapshot_of_days(click_days)
-        views = narrowed(self._views.snapshot_of_days(view_days).rows, batch.rows, ["client", "ad"])
+        new_views, new_clicks = (batch.rows.where(F.col("action") == kind).drop("action") for kind in (VIEW, CLICK))
+        self._views.commit(new_views, batch.name)
 
+        stored = self._clicks_after(new_views)
         earlier = stored.rows.withColumnsRenamed({"click_ms": "time_ms", "view_ms": "earlier_view_ms"})
-        clicks = batch.rows.where(~is_view).drop("action").unionByName(earlier, allowMissingColumns=True)
-        attributed = with_view_before(clicks, views, self.window_ms).withColumns(
-            {"click_ms": time_ms, "view_ms": F.greatest("view_ms", "earlier_view_ms")}
+        clicks = new_clicks.unionByName(earlier, allowMissingColumns=True)
+        attributed = with_view_before(clicks, self._views_up_to(batch.rows), self.window_ms).withColumns(
+            {"click_ms": F.col("time_ms"), "view_ms": F.greatest("view_ms", "earlier_view_ms")}
         )
         self.table.commit(attributed, batch.name, replacing=stored)
 
+    def _clicks_after(self, views: DataFrame) -> Snapshot:
+        periods = Periods.of(views, F.col("time_ms"), after_ms=self.window_ms)
+        stored = self.table.snapshot_of_days(periods.days)
+        if not stored.files:
+            return stored
+        near = stored.located().where(periods.overlap("click_ms")).select(*_PAIR, "click_ms", FILE)
+        matched = lookup_join(near, _reaches(views, _PAIR, "time_ms", 0, self.window_ms), _PAIR, "inner")
+        return self.table.files_of(matched.where("click_ms BETWEEN from_ms AND until_ms"))
+
+    def _views_up_to(self, events: DataFrame) -> DataFrame:
+        periods = Periods.of(events, F.col("time_ms"), before_ms=self.window_ms)
+        stored = self._views.snapshot_of_days(periods.days)
+        return narrowed(stored.rows.where(periods.overlap("time_ms")), events, _PAIR)
+
+
+def _reaches(events: DataFrame, key: Sequence[str], time: str, before_ms: int, after_ms: int) -> DataFrame:
+    """Per key, the time from ``from_ms`` to ``until_ms`` in which its events can change something."""
+    from_ms, until_ms = F.min(time) - before_ms, F.max(time) + after_ms
+    return events.groupBy(*key).agg(from_ms.alias("from_ms"), until_ms.alias("until_ms"))
+
 
 def _at_most_a_day(reach_ms: int) -> int:
     """The jobs look for affected rows in a record's own day and the two beside it."""

@@ -1,87 +1,116 @@
 """Jobs that follow each sensor from one reading to the next.
 
-They need batches in the order of arrival; within a batch the order is free. What a sensor carries over
-is one row in a table, which joins the next batch as its first row. A busy sensor's batch can then be
-split over many tasks, which a per-key state function would not allow.
+What a sensor carries over is one row in a table, which joins the next batch as its first row. A busy sensor's
+batch can then be split over many tasks, which a per-key state function would not allow.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayfold.functions.instants import HOUR_MS, day_of
+from dayfold.functions.instants import HOUR_MS, day_label_of, day_of
 from dayfold.functions.temperatures import ALARM_THRESHOLD, is_hot
 from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.readings import BAD_TEMPERATURE, NO_ID, latest_per_sensor, without_flaws
 from dayfold.operators.rows import cached
 from dayfold.operators.spans import merge_spans
 from dayfold.sinks.folders import FolderTable, Snapshot, day_table
-from dayfold.streaming.job import Batch, StreamJob
+from dayfold.sinks.sorted_table import SortedTable
+from dayfold.streaming.job import Batch, StreamJob, refuse_any
 
 OPEN = "open"
 CLOSED = "closed"
 
+# Closed rows lie under the day on which they were closed, and open ones in a single folder.
+_FOLDERS = ["status", "closed_on"]
+_NOT_YET = "none"
+
+
+class SequentialJob(StreamJob):
+    """Needs each sensor's batches in the order of ``seq``; within a batch the order is free.
+
+    Each sensor's last reading is kept in the folder ``state``. A batch with a reading at or before that one is
+    refused before anything is written, since alerts that have gone out cannot be taken back.
+    """
+
+    def __init__(self, spark: SparkSession, state: str) -> None:
+        self._last_readings = SortedTable(spark, state, "id STRING, seq BIGINT, temperature DOUBLE", "id")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return without_flaws(stream, NO_ID, BAD_TEMPERATURE).select("id", "seq", "temperature", "arrived_ms")
+
+    def process(self, batch: Batch) -> None:
+        if self._last_readings.has_commit(batch.name):
+            return
+        carried = self._last_readings.with_keys_of(batch.rows, ["id"])
+        if carried.files:
+            firsts = batch.rows.groupBy("id").agg(F.min("seq").alias("seq"))
+            refuse_any(firsts.join(carried.rows.selectExpr("id", "seq AS last_seq"), "id").where("seq <= last_seq"))
+        self.alert(batch, carried.rows)
+        readings = batch.rows.drop("arrived_ms").unionByName(carried.rows)
+        self._last_readings.commit(latest_per_sensor(readings, ["seq"]), batch.name, replacing=carried)
+
+    @abstractmethod
+    def alert(self, batch: Batch, last_readings: DataFrame) -> None:
+        """Write what follows from the batch, given at least its own sensors' last readings before it."""
+
 
-class TemperatureJumps(StreamJob):
+class TemperatureJumps(SequentialJob):
     """Appends an alert, by day of arrival, for each reading more than ``degrees`` from its sensor's last."""
 
     COLUMNS = "seq BIGINT, id STRING, temperature DOUBLE, previous_seq BIGINT, previous_temperature DOUBLE"
 
     def __init__(self, spark: SparkSession, target: str, state: str, *, degrees: float = 10.0) -> None:
+        super().__init__(spark, state)
         self.table = day_table(spark, target, self.COLUMNS)
         self.degrees = degrees
-        self._last_readings = FolderTable(spark, state, "id STRING, seq BIGINT, temperature DOUBLE")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_flaws(stream, NO_ID, BAD_TEMPERATURE).select("id", "seq", "temperature", "arrived_ms")
 
-    def process(self, batch: Batch) -> None:
-        carried = self._last_readings.snapshot()
-        readings = batch.rows.unionByName(carried.rows, allowMissingColumns=True)
+    def alert(self, batch: Batch, last_readings: DataFrame) -> None:
+        readings = batch.rows.unionByName(last_readings, allowMissingColumns=True)
         previous = {"previous_seq": F.col("seq"), "previous_temperature": F.col("temperature")}
         jumps = with_nearest(readings, ["id"], ["seq"], before=previous).where(
             F.abs(F.col("temperature") - F.col("previous_temperature")) > self.degrees
         )
         self.table.commit(jumps.withColumn("dt", day_of(F.col("arrived_ms"))), batch.name)
-        self._last_readings.commit(latest_per_sensor(readings, ["seq"]), batch.name, replacing=carried)
 
 
-class HotEpisodes(StreamJob):
+class HotEpisodes(SequentialJob):
     """Keeps a table of alarms, each an unbroken run of one sensor's hot readings.
 
-    Closed episodes are written once. Open ones lie in a folder of their own, which every batch replaces.
+    Closed episodes are written once. Of the open ones, a batch replaces the files that hold its own sensors.
     """
 
     COLUMNS = (
         "id STRING, first_seq BIGINT, last_seq BIGINT, n_readings BIGINT, peak_temperature DOUBLE, "
-        "closed_by_seq BIGINT, status STRING"
+        "closed_by_seq BIGINT, status STRING, closed_on STRING"
     )
 
-    def __init__(self, spark: SparkSession, target: str, *, threshold: float = ALARM_THRESHOLD) -> None:
-        self.table = FolderTable(spark, target, self.COLUMNS, partition_by=["status"])
+    def __init__(self, spark: SparkSession, target: str, state: str, *, threshold: float = ALARM_THRESHOLD) -> None:
+        super().__init__(spark, state)
+        self.table = SortedTable(spark, target, self.COLUMNS, "id", _FOLDERS)
         self.threshold = threshold
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Each reading as a run of one."""
-        return without_flaws(stream, NO_ID, BAD_TEMPERATURE).select(
+    def alert(self, batch: Batch, last_readings: DataFrame) -> None:
+        still_open = self.table.with_keys_of(batch.rows, ["id"], _open_rows(self.table))
+        runs_of_one = batch.rows.selectExpr(
             "id",
-            F.col("seq").alias("first_seq"),
-            F.col("seq").alias("last_seq"),
-            F.lit(1).alias("n_readings"),
-            F.col("temperature").alias("peak_temperature"),
+            "seq AS first_seq",
+            "seq AS last_seq",
+            "1 AS n_readings",
+            "temperature AS peak_temperature",
+            "arrived_ms",
         )
-
-    def process(self, batch: Batch) -> None:
-        still_open = _open_rows(self.table)
-        runs = batch.rows.unionByName(still_open.rows.select(*batch.rows.columns))
+        runs = runs_of_one.unionByName(still_open.rows.drop("closed_by_seq", *_FOLDERS), allowMissingColumns=True)
         hot = is_hot(F.col("peak_temperature"), self.threshold)
         # Hot runs are one episode exactly if the same normal reading is the next to follow them.
-        cooled_at = F.when(~hot, F.col("first_seq"))
+        cooled = {"closed_by_seq": F.when(~hot, F.col("first_seq")), "closed_ms": F.when(~hot, F.col("arrived_ms"))}
         episodes = (
-            with_nearest(runs, ["id"], ["first_seq"], after={"closed_by_seq": cooled_at})
+            with_nearest(runs, ["id"], ["first_seq"], after=cooled)
             .where(hot)
-            .groupBy("id", "closed_by_seq")
+            .groupBy("id", *cooled)
             .agg(
                 F.min("first_seq").alias("first_seq"),
                 F.max("last_seq").alias("last_seq"),
@@ -89,46 +118,73 @@ class HotEpisodes(StreamJob):
                 F.max("peak_temperature").alias("peak_temperature"),
             )
         )
-        self.table.commit(episodes.withColumn("status", _status("closed_by_seq")), batch.name, replacing=still_open)
+        placed = episodes.withColumns(_folders("closed_by_seq", "closed_ms"))
+        self.table.commit(placed, batch.name, replacing=still_open)
 
 
 class SilentSensors(StreamJob):
-    """Keeps a table of the times when a sensor sent nothing for more than ``limit_ms``.
+    """Keeps a table of the times when a sensor sent nothing for more than ``limit_ms``, in any order of batches.
 
-    A silence is listed as soon as the stream's clock, its latest arrival, has passed the limit. It stays
-    open and keeps growing until the sensor is back.
+    A silence is listed as soon as the stream's clock, its latest arrival, has passed the limit. It stays open and
+    keeps growing until the sensor is back. An arrival that turns up inside a closed silence divides it. The
+    folder ``state`` has each sensor's first and last sign of life.
     """
 
-    rereads_batch = False
-    COLUMNS = "id STRING, last_seen_ms BIGINT, back_ms BIGINT, silent_ms BIGINT, status STRING"
+    COLUMNS = "id STRING, last_seen_ms BIGINT, back_ms BIGINT, silent_ms BIGINT, status STRING, closed_on STRING"
 
     def __init__(self, spark: SparkSession, target: str, state: str, *, limit_ms: int = 12 * HOUR_MS) -> None:
-        self.table = FolderTable(spark, target, self.COLUMNS, partition_by=["status"])
+        self.table = SortedTable(spark, target, self.COLUMNS, "id", _FOLDERS)
         self.limit_ms = limit_ms
-        self._last_spans = FolderTable(spark, state, "id STRING, start_ms BIGINT, end_ms BIGINT")
+        self._lives = SortedTable(spark, state, "id STRING, start_ms BIGINT, end_ms BIGINT", "id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each reading as a moment of activity. Those without an id stay, because they move the clock."""
         return stream.select("id", F.col("arrived_ms").alias("start_ms"), F.col("arrived_ms").alias("end_ms"))
 
     def process(self, batch: Batch) -> None:
-        carried = self._last_spans.snapshot()
-        merged = merge_spans(batch.rows.unionByName(carried.rows), "id", self.limit_ms)
-        back_ms = F.lead("start_ms").over(Window.partitionBy("id").orderBy("start_ms"))
-        with cached(merged.withColumn("back_ms", back_ms)) as activity:
-            clock_ms = F.lit(activity.agg(F.max("end_ms")).first()[0])
-            silences = (
-                activity.withColumnRenamed("end_ms", "last_seen_ms")
-                .withColumn("silent_ms", F.coalesce("back_ms", clock_ms) - F.col("last_seen_ms"))
-                .where(F.col("id").isNotNull() & (F.col("silent_ms") > self.limit_ms))
-                .withColumn("status", _status("back_ms"))
+        known = self._lives.snapshot()
+        with cached(_extents(batch.rows)) as arrivals:
+            carried = self._lives.with_keys_of(arrivals, ["id"], known)
+            divided = self._divided_by(arrivals) if known.files else self.table.snapshot_of_files([])
+            silences = self._closed(batch.rows, arrivals.select("id"), carried.rows, divided.rows).unionByName(
+                self._open(_extents(arrivals.union(known.rows))), allowMissingColumns=True
             )
-            self.table.commit(silences, batch.name, replacing=_open_rows(self.table))
-            self._last_spans.commit(activity.where(F.col("back_ms").isNull()), batch.name, replacing=carried)
-
-
-def _status(end: str) -> Column:
-    return F.when(F.col(end).isNull(), OPEN).otherwise(CLOSED)
+            outdated = self.table.snapshot_of_files([*divided.files, *_open_rows(self.table).files])
+            self.table.commit(silences.withColumns(_folders("back_ms", "back_ms")), batch.name, replacing=outdated)
+            self._lives.commit(_extents(arrivals.union(carried.rows)), batch.name, replacing=carried)
+
+    def _divided_by(self, arrivals: DataFrame) -> Snapshot:
+        """The files with a closed silence into which an arrival may fall; none while arrivals are in order."""
+        first_day = arrivals.agg(day_label_of(F.min("start_ms"))).first()[0] or _NOT_YET
+        recent = self.table.snapshot(lambda folder: folder["status"] == CLOSED and folder["closed_on"] >= first_day)
+        matched = recent.located().join(arrivals, "id")
+        return self.table.files_of(matched.where("start_ms < back_ms AND end_ms > last_seen_ms"))
+
+    def _closed(self, moments: DataFrame, sensors: DataFrame, lives: DataFrame, stored: DataFrame) -> DataFrame:
+        """The silences in place of the ``stored`` ones. Between those, the batch's sensors count as active."""
+        own = stored.join(sensors, "id", "left_semi").selectExpr("id", "last_seen_ms AS end_ms", "back_ms")
+        sensor = Window.partitionBy("id")
+        start_ms = F.coalesce(F.lag("back_ms").over(sensor.orderBy("end_ms")), F.min("start_ms").over(sensor))
+        active = own.unionByName(lives, allowMissingColumns=True).select("id", start_ms, "end_ms")
+        back_ms = F.lead("start_ms").over(sensor.orderBy("start_ms"))
+        merged = merge_spans(moments.union(active), "id", self.limit_ms)
+        pauses = merged.select("id", F.col("end_ms").alias("last_seen_ms"), back_ms.alias("back_ms"))
+        closed = pauses.dropna().withColumn("silent_ms", F.col("back_ms") - F.col("last_seen_ms"))
+        return closed.unionByName(stored.join(sensors, "id", "left_anti").drop(*_FOLDERS))
+
+    def _open(self, lives: DataFrame) -> DataFrame:
+        silent_ms = F.lit(lives.agg(F.max("end_ms")).first()[0]) - F.col("end_ms")
+        silences = lives.select("id", F.col("end_ms").alias("last_seen_ms"), silent_ms.alias("silent_ms"))
+        return silences.where(F.col("id").isNotNull() & (F.col("silent_ms") > self.limit_ms))
+
+
+def _extents(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("id").agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
+
+
+def _folders(closed_by: str, closed_ms: str) -> dict[str, Column]:
+    status = F.when(F.col(closed_by).isNull(), OPEN).otherwise(CLOSED)
+    return {"status": status, "closed_on": F.coalesce(day_label_of(F.col(closed_ms)), F.lit(_NOT_YET))}
 
 
 def _open_rows(table: FolderTable) -> Snapshot:

@@ -8,7 +8,7 @@ from concurrent.futures import Future
 from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,19 @@ from dayfold.operators.rows import REASON, cached
 from dayfold.session import temporarily
 
 
+class OutOfOrderError(RuntimeError):
+    """A batch holds a row that should have come before one that the job has already acted on."""
+
+    def __init__(self, example: Row) -> None:
+        super().__init__(f"out of order: {example.asDict()}; feed a stored table to this job with --in-order")
+
+
+def refuse_any(overtaken: DataFrame) -> None:
+    """Fail if there is such a row. Jobs that depend on the order of batches call this before they write."""
+    if example := overtaken.first():
+        raise OutOfOrderError(example)
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch. After a crash, Spark delivers the same rows again with the same number."""

@@ -7,7 +7,7 @@ either landed or quarantined.
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +19,17 @@ from dayfold.functions.temperatures import ALARM_THRESHOLD, HOT, NORMAL
 from dayfold.functions.text import parse_integer
 from dayfold.operators.allowlist import with_route_or_blocked
 from dayfold.operators.lines import FIRST_TOKEN, TimeToken, screen_lines
-from dayfold.operators.readings import LINE_BREAK, UNDATED, screen_readings, split_by_route, with_route
-from dayfold.operators.records import screen_ad_events
+from dayfold.operators.readings import LINE_BREAK, UNDATED, screen_readings, split_by_route, with_route, without_flaws
+from dayfold.operators.records import from_offsets, screen_ad_events
 from dayfold.operators.rows import REASON, accepted
-from dayfold.sinks.console import CONSOLE, ROUTE_LABELS, Console
+from dayfold.sinks.console import CONSOLE, Console, route_lines
 from dayfold.sinks.folders import FolderTable, day_table, text_table
 from dayfold.sinks.quarantine import Quarantine
 from dayfold.streaming.job import Batch, StreamJob
 
+# With a batch every second, this merges once a minute.
+MERGE_EVERY = 60
+
 
 class Append(StreamJob):
     """Appends every row of a stream to a table, as it is."""
@@ -39,25 +42,38 @@ class Append(StreamJob):
 
 
 class Landing(StreamJob):
-    """Lands the rows that :meth:`prepare` accepts in one table."""
+    """Lands the rows that :meth:`prepare` accepts in one table.
+
+    After every ``merge_every`` batches, unless that is 0, it merges the small files that this run has landed or
+    quarantined. A job that streams from the table would take the merged files for new rows.
+    """
 
-    def __init__(self, table: FolderTable, quarantine: Quarantine) -> None:
+    def __init__(self, table: FolderTable, quarantine: Quarantine, merge_every: int = 0) -> None:
         self.table = table
         self.quarantine = quarantine
+        self.merge_every = merge_every
+        self._mergeable: dict[FolderTable, list[str]] = {quarantine.table: [], table: []}
 
     @abstractmethod
     def shape(self, rows: DataFrame) -> DataFrame:
         """Accepted rows with the table's columns added."""
 
     def process(self, batch: Batch) -> None:
-        self.quarantine.add(batch.rows, batch.name)
-        self.table.land(self.shape(accepted(batch.rows)), batch.name)
+        merges = self.merge_every > 0
+        rejects = self.quarantine.add(batch.rows, batch.name, provisional=merges)
+        landed = self.table.land(self.shape(accepted(batch.rows)), batch.name, provisional=merges)
+        if merges:
+            self._mergeable[self.quarantine.table] += rejects
+            self._mergeable[self.table] += landed
+            if (batch.number + 1) % self.merge_every == 0:
+                self._mergeable = {table: table.merge_small(files) for table, files in self._mergeable.items()}
 
 
 class LineLanding(Landing):
     """Lands lines unchanged in a text table, dated by the token at ``time_token``.
 
-    ``terminated`` values are messages, which lose one trailing CRLF.
+    ``terminated`` values are messages, which lose one trailing CRLF. To take over from another consumer, pass the
+    offsets that it has ``committed``, by partition: messages below them are neither landed nor quarantined.
     """
 
     interval = "1 second"
@@ -70,13 +86,18 @@ class LineLanding(Landing):
         time_token: TimeToken = FIRST_TOKEN,
         zone: str = UTC,
         terminated: bool = True,
+        committed: Mapping[int, int] | None = None,
+        merge_every: int = MERGE_EVERY,
     ) -> None:
-        super().__init__(table, quarantine)
+        super().__init__(table, quarantine, merge_every)
+        self.committed = dict(committed or {})
         self.time_token = time_token
         self.zone = zone
         self.terminated = terminated
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if self.committed:
+            stream = from_offsets(stream, self.committed)
         screened = screen_lines(stream, self.time_token, self.zone, terminated=self.terminated)
         line_or_message = F.when(F.col(REASON).isNull(), F.col("line")).otherwise(F.col("value"))
         return screened.withColumn("value", line_or_message).drop("line", "time_ms")
@@ -187,9 +208,24 @@ class SplitLanding(StreamJob):
         # The day comes from the typed column, since a comma in an id shifts the fields of the line.
         columns = COMMA.render().alias("value"), day_of(F.col("timestamp"), self.zone).alias("nc_date")
         for route, readings in split_by_route(accepted(batch.rows), self.threshold).items():
-            lines = readings.select(*columns)
-            self.tables[route].land(lines, batch.name)
-            self.console.show(lines.select("value"), ROUTE_LABELS[route])
+            self.tables[route].land(readings.select(*columns), batch.name)
+        self.console.show(route_lines(accepted(batch.rows), self.threshold))
+
+
+class RouteDisplay(StreamJob):
+    """Shows what a :class:`SplitLanding` lands as it comes, so that an alarm need not wait for the next file."""
+
+    interval = "1 second"
+
+    def __init__(self, threshold: float = ALARM_THRESHOLD, console: Console = CONSOLE) -> None:
+        self.threshold = threshold
+        self.console = console
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return without_flaws(stream, UNDATED, LINE_BREAK)
+
+    def process(self, batch: Batch) -> None:
+        self.console.show(route_lines(batch.rows, self.threshold))
 
 
 class AdEventLanding(Landing):
@@ -224,10 +260,10 @@ class MessageValidation(Landing):
     """Sorts whole messages into those that are dated records, kept by day, and those to quarantine."""
 
     def __init__(self, spark: SparkSession, target: str, quarantine: Quarantine) -> None:
-        super().__init__(day_table(spark, target, schemas.MESSAGES), quarantine)
+        super().__init__(day_table(spark, target, schemas.ACCEPTED_MESSAGES), quarantine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return screen_ad_events(stream).select(*stream.columns, "time_ms", REASON)
 
     def shape(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("dt", day_of(F.col("time_ms")))
+        return rows.withColumns({"line": F.lit(0), "dt": day_of(F.col("time_ms"))})

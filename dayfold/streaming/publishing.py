@@ -11,7 +11,7 @@ from dayfold.operators.rows import accepted, distinct_days
 from dayfold.sinks.folders import FolderTable
 from dayfold.sinks.quarantine import Quarantine
 from dayfold.streaming.job import Batch
-from dayfold.streaming.landing import LineLanding
+from dayfold.streaming.landing import MERGE_EVERY, LineLanding
 
 # One row per calendar day. first_appended_ms is the topic's first message after the previous day's deadline.
 _CALENDAR = "day BIGINT, n_on_time BIGINT, n_late BIGINT, first_appended_ms BIGINT"
@@ -26,9 +26,15 @@ class PublishingLanding(LineLanding):
     """
 
     def __init__(
-        self, table: FolderTable, quarantine: Quarantine, state: str, *, grace_ms: int = HOUR_MS
+        self,
+        table: FolderTable,
+        quarantine: Quarantine,
+        state: str,
+        *,
+        grace_ms: int = HOUR_MS,
+        merge_every: int = MERGE_EVERY,
     ) -> None:
-        super().__init__(table, quarantine)
+        super().__init__(table, quarantine, merge_every=merge_every)
         self.grace_ms = grace_ms
         self._calendar = FolderTable(table.spark, state, _CALENDAR)
         self._marked: set[str] = set()

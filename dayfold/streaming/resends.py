@@ -6,33 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold import schemas
-from dayfold.functions.instants import day_of
+from dayfold.functions.instants import day_of, is_dated
 from dayfold.operators.bloom import narrowed
 from dayfold.operators.readings import MEASUREMENT, UNDATED
-from dayfold.operators.rows import distinct_days
-from dayfold.sinks.folders import day_table
-from dayfold.streaming.job import Batch, StreamJob
+from dayfold.operators.rows import cached
+from dayfold.sinks.sorted_table import Periods, sorted_day_table
+from dayfold.streaming.job import Batch, StreamJob, refuse_any
+
+_COMPARED = ("seq", *MEASUREMENT)
 
 
 class FirstCopies(StreamJob):
     """Appends the first reading of each measurement to a table, and drops its repeats however late they come.
 
-    The table is its own memory. Copies share their timestamp and so their day folder, and a batch is
-    compared only with the days that it has readings for. Batches must come in the order of arrival.
+    The table is its own memory. Copies share their timestamp, by which it is sorted, so a batch is compared
+    only with the hours that it has readings for. Nothing is taken back, so a batch that brings an earlier copy
+    than the one landed is refused.
     """
 
     interval = "5 minutes"
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = day_table(spark, target, schemas.READINGS)
+        self.table = sorted_day_table(spark, target, schemas.READINGS, "timestamp")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         folder = F.coalesce(day_of(F.col("timestamp")), F.lit(UNDATED))
         return stream.select("seq", *MEASUREMENT, "arrived_ms", folder.alias("dt"))
 
     def process(self, batch: Batch) -> None:
-        same_days = self.table.snapshot_of_days(distinct_days(batch.rows, "dt"))
-        landed = narrowed(same_days.rows, batch.rows, MEASUREMENT)
         # Grouping makes -0.0 into 0.0, so the temperature to land is taken from the first copy itself.
         firsts = (
             batch.rows.groupBy("dt", *MEASUREMENT)
@@ -43,5 +44,15 @@ class FirstCopies(StreamJob):
             )
             .withColumn("temperature", F.col("as_sent"))
         )
-        is_copy = [firsts[name].eqNullSafe(landed[name]) for name in MEASUREMENT]
-        self.table.commit(firsts.join(landed, is_copy, "left_anti"), batch.name)
+        landed = self._landed_near(batch.rows).select(*[F.col(name).alias(f"landed_{name}") for name in _COMPARED])
+        is_copy = [F.col(name).eqNullSafe(F.col(f"landed_{name}")) for name in MEASUREMENT]
+        with cached(firsts.join(landed, is_copy, "left")) as compared:
+            refuse_any(compared.where("seq < landed_seq").select(*_COMPARED, "landed_seq"))
+            self.table.commit(compared.where("landed_seq IS NULL"), batch.name)
+
+    def _landed_near(self, readings: DataFrame) -> DataFrame:
+        """At least the landed copies of these readings."""
+        periods = Periods.of(readings, F.col("timestamp"))
+        stored = self.table.snapshot_of_days(periods.days | {UNDATED}).rows
+        is_near = periods.overlap("timestamp") | ~is_dated(F.col("timestamp"))
+        return narrowed(stored.where(is_near), readings, MEASUREMENT)

@@ -2,48 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayfold.functions.instants import day_label_of
+from dayfold.functions.instants import HOUR_MS, day_label_of, floor_to
 from dayfold.operators.lines import screen_lines
-from dayfold.operators.rows import REASON
-from dayfold.sinks.folders import day_table
+from dayfold.operators.rows import REASON, summed
+from dayfold.sinks.sorted_table import sorted_day_table
+from dayfold.streaming.aggregates import FINAL, OPEN, add_to_days
 from dayfold.streaming.job import Batch, StreamJob
 
+_KEY = ["dt", "topic_partition", "window_start_ms"]
 
-class TopicThroughput(StreamJob):
-    """Appends one row per partition and ``window`` of the topic's own clock, once that window has closed.
 
-    Unlike the times inside records, the topic's clock is sound and nearly in order, so a watermark suits
-    it: only open windows are state, and nothing is rewritten. ``lag`` is how far the reading of one
-    partition may fall behind the others before its messages miss their window.
-    """
+class TopicThroughput(StreamJob):
+    """Keeps counts per partition and ``window_ms`` of the topic's own clock, however far a partition lags."""
 
-    # Tasks count before the shuffle, so the state is a few rows per partition of the topic at any scale.
-    settings = {**StreamJob.settings, "spark.sql.shuffle.partitions": "4"}
+    rereads_batch = False
     COLUMNS = "topic_partition BIGINT, window_start_ms BIGINT, n_messages BIGINT, n_bytes BIGINT, n_unlandable BIGINT"
 
-    def __init__(self, spark: SparkSession, target: str, *, window: str = "1 hour", lag: str = "10 minutes") -> None:
-        self.table = day_table(spark, target, self.COLUMNS)
-        self.window = window
-        self.lag = lag
+    def __init__(self, spark: SparkSession, target: str, *, window_ms: int = HOUR_MS) -> None:
+        self.table = sorted_day_table(spark, target, self.COLUMNS, "window_start_ms")
+        self.window_ms = window_ms
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            screen_lines(stream)
-            .withColumn("appended", F.timestamp_millis("appended_ms"))
-            .withWatermark("appended", self.lag)
-            .groupBy("topic_partition", F.window("appended", self.window))
-            .agg(
-                F.count("*").alias("n_messages"),
-                F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("n_bytes"),
-                F.count(REASON).alias("n_unlandable"),
-            )
-            .withColumn("window_start_ms", F.unix_millis("window.start"))
-            .withColumn("dt", day_label_of(F.col("window_start_ms")))
+        start_ms = floor_to(F.col("appended_ms"), self.window_ms)
+        return screen_lines(stream).select(
+            day_label_of(start_ms).alias("dt"),
+            "topic_partition",
+            start_ms.alias("window_start_ms"),
+            F.lit(1).alias("n_messages"),
+            F.octet_length("value").alias("n_bytes"),
+            F.col(REASON).isNotNull().cast("int").alias("n_unlandable"),
         )
 
     def process(self, batch: Batch) -> None:
-        batch.advance_state()
-        self.table.commit(batch.rows, batch.name)
+        add_to_days(self.table, batch.name, summed(batch.rows, _KEY), _KEY)
+
+    def windows(self) -> DataFrame:
+        """The counts with a ``status``: a partition's latest window is open, which shows how far behind it is."""
+        is_latest = F.col("window_start_ms") == F.max("window_start_ms").over(Window.partitionBy("topic_partition"))
+        return self.table.read().drop("dt").withColumn("status", F.when(is_latest, OPEN).otherwise(FINAL))

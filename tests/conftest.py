@@ -29,6 +29,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
+            # Tiny inputs gain nothing from the optimizing compiler, and Hadoop starts a process for every file.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+            ),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }

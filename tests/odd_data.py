@@ -84,6 +84,7 @@ def write_odd_data_set(folder: Path, seed: int = 0) -> str:
         "reading_lines": _reading_lines(chance),
         "events": _events(),
         **_lookup_tables(chance),
+        "message_senders": [(offset, partition, offset % 3 or None) for partition, offset, *_ in messages[50:] * 2],
     }
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", chance.sample(rows, len(rows)), TABLES[name])

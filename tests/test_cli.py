@@ -14,6 +14,7 @@ import dayfold
 from dayfold import schemas
 from dayfold.cli import batch, build_parser, main, options, streams
 from dayfold.sinks.database import insert_rows
+from dayfold.sources import replay
 from dayfold.sources.database import read_query
 from tests.odd_data import write_table
 from tests.support import DAY, JAN_1, assert_same_rows, frame, visible_files, visible_lines
@@ -30,7 +31,9 @@ TABLE_WRITERS = {
     "query-topic": (f"{LOG} {TARGET} {BAD} --sql 'SELECT record3 FROM time_records WHERE record4 = 2'", 1),
     "validate-messages": (f"{LOG} {TARGET} {BAD}", 2),
     "land-ad-events": (f"{LOG} {TARGET} {BAD} --catalog-table {{name}}", 2),
-    "watch-throughput": (f"{LOG} {TARGET} --window '5 minutes'", 1),
+    "watch-throughput": (f"{LOG} {TARGET} --window 5", 2),
+    "merge-partitions": (f"{LOG} {TARGET} {STATE} --in-order", 3),
+    "block-floods": (f"{LOG} {TARGET} {STATE} {BAD} {JDBC} --daily-limit 0", 2),
     "count-ads": (f"{LOG} {TARGET}", 2),
     "track-sessions": (f"{LOG} {TARGET} --idle 1", 1),
     "attribute-clicks": (f"{LOG} {TARGET} {STATE}", 1),
@@ -38,10 +41,10 @@ TABLE_WRITERS = {
     "route-readings": (f"{SENSORS} {TARGET} {BAD} --allowlist {{here}}/loads", 3),
     "filter-readings": (f"{SENSORS} {TARGET} --loads {{here}}/loads --gather-in {{here}}/ids", 2),
     "drop-resends": (f"{SENSORS} {TARGET}", 3),
-    "fan-out": (f"{SENSORS} {BAD} {STATE} {JDBC} --archive {{here}}/all --alarms {{here}}/out", 1),
+    "fan-out": (f"{SENSORS} {BAD} {JDBC} --archive {{here}}/all --alarms {{here}}/out", 1),
     "summarize-hours": (f"{SENSORS} {TARGET} {BAD}", 3),
     "watch-hot-share": (f"{SENSORS} {TARGET} --registry {{here}}/registry", 8),
-    "watch-episodes": (f"{SENSORS} {TARGET} --threshold 0", 2),
+    "watch-episodes": (f"{SENSORS} {TARGET} {STATE} --threshold 0", 2),
     "watch-jumps": (f"{SENSORS} {TARGET} {STATE}", 1),
     "watch-silences": (f"{SENSORS} {TARGET} {STATE}", 1),
     "watch-heavy-sensors": (f"{SENSORS} --state {{here}}/out", 1),
@@ -108,7 +111,7 @@ def test_days_are_published(run, tmp_path):
 def test_a_quarantined_message_is_replayed(run, tmp_path):
     write_table(tmp_path / "log" / "padded.parquet", [(1, 0, 5, " 5 7 1 c 1")], schemas.MESSAGES)
     run(f"validate-messages {LOG} {TARGET} {BAD}")
-    assert run(f"replay-quarantine {TARGET} {BAD}") == ["1,0,5,5 7 1 c 1,19700101"]
+    assert run(f"replay-quarantine {TARGET} {BAD}") == ["1,0,5,5 7 1 c 1,0,19700101"]
 
 
 def test_readings_are_split_and_shown(run):
@@ -144,12 +147,43 @@ def test_database_commands(run, database):
     run("clean-allowlist --jdbc-url '{url}'")
     assert run(f"{query} 'SELECT * FROM filter_id' --split-by id") == ["a,x", "b,null"]
 
-    run(f"upsert-temperatures {SENSORS} --progress {{here}}/second --state {{here}}/winners {JDBC}")
+    run(f"upsert-temperatures {SENSORS} --progress {{here}}/second {BAD} {JDBC}")
     assert run(f"{query} 'SELECT * FROM temperatures'") == ["a,70.0", "b,1.0"]
-    run(f"total-days {SENSORS} --progress {{here}}/third {JDBC}")
+    run(f"total-days {SENSORS} --progress {{here}}/third {BAD} {JDBC}")
     assert read_query(database, "SELECT id FROM daily_totals", "id STRING").count() == 3
 
 
+def test_the_query_commands_print_every_row_unless_the_result_is_kept(spark, run, database, tmp_path):
+    numbers = sorted(map(str, range(1_000)))
+    write_table(tmp_path / "log" / "rows.parquet", [(0, 0, 0, f"{text} a b c d") for text in numbers], schemas.MESSAGES)
+    insert_rows(database, "numbers", spark.range(1_000))
+    in_catalog = "query-catalog --sql 'SELECT * FROM range(1000)'"
+
+    assert run(f"query-topic {LOG} {BAD} --sql 'SELECT timestamp FROM time_records'") == numbers
+    assert run(f"query-database {JDBC} --schema 'id INT' --split-by id --sql 'SELECT id FROM numbers'") == numbers
+    assert run(in_catalog) == numbers
+    with pytest.raises(SystemExit, match="--target"):
+        run(f"{in_catalog} --show 2")
+    assert run(f"{in_catalog} --show 2 {TARGET}")[0] == "... and 998 more rows"
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1_000
+
+
+def test_unordered_files_are_replayed_in_order_and_only_once(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "rows_per_batch", lambda _: 2)
+    write_table(tmp_path / "sensors" / "earlier.parquet", [(-1, "a", 0, 0.0, 0)], schemas.READINGS)
+    for _ in range(2):
+        run(f"watch-jumps {SENSORS} {TARGET} {STATE} --in-order")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("previous_seq", "seq"), [(-1, 0), (0, 1)])
+
+
+def test_readings_from_several_partitions_get_a_seq_of_their_own(spark, run, tmp_path):
+    lines = [(1, 0, JAN_1, "a,1.0,5"), (0, 0, JAN_1 + 1, "a,2.0,5"), (1, 1, JAN_1 + 1, "a,3.0,5")]
+    write_table(tmp_path / "log" / "rows.parquet", lines, schemas.MESSAGES)
+    run(f"land-readings {LOG} --messages {TARGET} {BAD}")
+    landed = dict(spark.read.parquet(f"{tmp_path}/out").select("seq", "temperature").collect())
+    assert [landed[seq] for seq in sorted(landed)] == [1.0, 2.0, 3.0]
+
+
 def test_upkeep_commands(run, tmp_path):
     table, topic = "--table {here}/table --catalog-table {name}", "--source {here}/log"
     (tmp_path / "table" / "dt=20231231").mkdir(parents=True)
@@ -174,7 +208,7 @@ def test_a_typed_table_and_a_quarantine_are_compacted(spark, run, tmp_path):
         write_table(tmp_path / "sensors" / f"{number}.parquet", more, schemas.READINGS)
         run(f"route-readings {SENSORS} {TARGET} {BAD}")
 
-    for table, keys, folders in (("out", "route nc_date", 3), ("bad", "reason", 1)):
+    for table, keys, folders in (("out", "route nc_date", 3), ("bad", "reason rejected_on", 1)):
         before = spark.read.parquet(f"{tmp_path}/{table}").collect()
         run(f"compact --table {{here}}/{table} --parquet-by {keys}")
         assert len(visible_files(tmp_path / table)) == folders

@@ -20,8 +20,8 @@ from dayfold.session import temporarily
 from dayfold.sinks import database as sink
 from dayfold.sinks.console import SILENT
 from dayfold.sinks.database import ConcurrentChangeError, Ledger, Staged, insert_rows, replace_rows, staged
-from dayfold.sources.database import read_query, read_table
-from dayfold.streaming.to_database import LatestTemperatures, UpdateElseInsert
+from dayfold.sources.database import read_distinct, read_query, read_table
+from dayfold.streaming.to_database import DailyTotals, LatestTemperatures, UpdateElseInsert
 from tests.support import DAY, Inbox, assert_same_rows, frame
 
 
@@ -36,6 +36,17 @@ def test_a_read_is_whole_however_it_is_divided(database, connections):
     store(database, "listed", rows, schemas.ALLOWLIST)
     database.connections = connections
     assert_same_rows(read_table(database, "listed", schemas.ALLOWLIST, split_by="id"), rows)
+    assert_same_rows(read_table(database, "listed", schemas.ALLOWLIST, split_by="id", then_by="time_name"), rows)
+    assert_same_rows(read_distinct(database, "listed", "id"), zip(set(ids)))
+
+
+@pytest.mark.parametrize("frequent", ["m", None])
+def test_a_frequent_id_is_divided_by_a_second_column(database, frequent):
+    others = [(f"{letter}{number}", "x") for letter in "az" for number in range(50)]
+    store(database, "listed", [(frequent, str(number / 7)) for number in range(300)] + others, schemas.ALLOWLIST)
+    database.connections = 4
+    rows = read_table(database, "listed", schemas.ALLOWLIST, split_by="id", then_by="time_name")
+    assert [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()] == [100] * 4
 
 
 def test_pieces_are_even_however_the_keys_are_spread(database):
@@ -159,14 +170,30 @@ def test_the_allowlist_is_reloaded_when_due_and_only_gains_ids(spark, database,
     assert temperatures_after(new_job(), DAY, 4.0) == {"a": 4.0, "b": 4.0}
 
 
-def test_a_late_reading_never_overwrites_a_newer_one(spark, database, tmp_path):
+def test_a_late_reading_never_overwrites_a_newer_one(spark, database, quarantine, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.READINGS)
     for batch in ([(0, "a", 5, 1.0, 0), (1, "b", 5, 1.0, 0)], [(2, "a", 4, 2.0, 0), (3, "b", 5, 2.0, 0)]):
-        job = LatestTemperatures(database, f"{tmp_path}/winners")
+        job = LatestTemperatures(database, quarantine)
         inbox.deliver(job, batch)
     assert_same_rows(job.read(), [("a", 1.0), ("b", 2.0)])
 
 
+@pytest.mark.parametrize("job_type", [LatestTemperatures, DailyTotals])
+def test_an_id_that_the_database_cannot_hold_is_quarantined(spark, database, quarantine, tmp_path, job_type):
+    job, longest = job_type(database, quarantine), "探" * database.dialect.max_key_length
+    ids = [longest, longest + "x", "x" * 40_000]
+    Inbox(spark, tmp_path, schemas.READINGS).deliver(job, [(seq, sensor, 0, 1.0, 0) for seq, sensor in enumerate(ids)])
+    assert [row[0] for row in job.read().collect()] == [longest]
+    assert_same_rows(quarantine.read().select("id", "reason"), [(sensor, "id_too_long") for sensor in ids[1:]])
+
+
+def test_the_width_of_an_existing_column_limits_ids(spark, database, quarantine, tmp_path):
+    database.execute("CREATE TABLE temperatures (sensor VARCHAR(3), temp DOUBLE)")
+    job = LatestTemperatures(database, quarantine)
+    Inbox(spark, tmp_path, schemas.READINGS).deliver(job, [(0, "abc", 0, 1.0, 0), (1, "abc ", 0, 2.0, 0)])
+    assert_same_rows(job.read(), [("abc", 1.0)])
+
+
 @pytest.mark.usefixtures("spark")
 def test_mysql_gets_statements_of_its_own():
     dialect = dialect_for("jdbc:mysql://database.invalid/sensors")
@@ -174,6 +201,7 @@ def test_mysql_gets_statements_of_its_own():
     same_key = "t.sensor = s.sensor AND CAST(t.sensor AS BINARY) = CAST(s.sensor AS BINARY)"
     assert update == f"UPDATE stored t JOIN waiting s ON {same_key} SET t.temp = s.temp"
     assert insert.endswith(f"WHERE NOT EXISTS (SELECT 1 FROM stored t WHERE {same_key})")
+    assert dialect.index_on(StructType.fromDDL("id STRING, day INT"), ["id", "day"]) == "(id(191), day)"
     assert dialect.literal("a\\' OR 1") == "'a\\\\'' OR 1'"
 
 

@@ -10,8 +10,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from dayfold.maintenance.compaction import file_sizes
-from dayfold.sinks.folders import FolderTable, text_table
+from dayfold.maintenance.compaction import compact, file_sizes
+from dayfold.maintenance.retention import archive_table, expire_days
+from dayfold.sinks.folders import FolderTable, StaleSnapshotError, text_table
+from dayfold.sinks.journal import LostFileError
 from dayfold.storage import SHARED_FOLDER_SETTING, Storage, shared_folder
 from tests.support import Crash, assert_same_rows, crash_at_move, frame, visible_files, visible_lines
 
@@ -49,6 +51,43 @@ def test_a_replacement_survives_a_crash_at_every_step(spark, tmp_path):
     assert step > 5
 
 
+def test_a_lost_staged_file_stops_the_recovery_before_anything_leaves(spark, tmp_path):
+    table, new = text_table(spark, str(tmp_path)), frame(spark, [("new", "20240101")], LINES)
+    table.commit(frame(spark, [("old", "20240101")], LINES))
+    with pytest.raises(Crash), crash_at_move(1):
+        table.commit(new, "change", replacing=table.snapshot())
+    (staged,) = tmp_path.glob("_staging/*/dt=*/part-*")
+    mislaid = staged.rename(tmp_path / "_mislaid")
+
+    with pytest.raises(LostFileError):
+        text_table(spark, str(tmp_path)).commit(new, "change")
+    assert visible_lines(tmp_path) == [("dt=20240101", "old")]
+    mislaid.rename(staged)
+    text_table(spark, str(tmp_path)).commit(new, "change")
+    assert visible_lines(tmp_path) == [("dt=20240101", "new")]
+
+
+def test_files_are_not_replaced_twice(spark, tmp_path):
+    table, rows = text_table(spark, str(tmp_path)), frame(spark, [("a", "20240101")], LINES)
+    table.commit(rows)
+    outdated = table.snapshot()
+    table.overwrite(rows)
+    with pytest.raises(StaleSnapshotError):
+        table.commit(rows, replacing=outdated)
+    assert_same_rows(table.read(), rows)
+
+
+def test_a_line_that_begins_like_a_byte_order_mark_survives_every_rewrite(spark, tmp_path):
+    table, archive = text_table(spark, f"{tmp_path}/log", max_rows_per_file=9), archive_table(spark, f"{tmp_path}/old")
+    lines = [("\ufeffabc", "20240101"), ("\ufeff", "20240101")]
+    for line in lines:
+        table.commit(frame(spark, [line], LINES))
+    compact(table)
+    assert_same_rows(table.read(), lines)
+    expire_days(table, archive, "20240102")
+    assert_same_rows(archive.read(), lines)
+
+
 def test_files_that_arrive_during_a_replacement_stay(spark, tmp_path):
     table = text_table(spark, str(tmp_path))
     table.commit(frame(spark, [("old", "20240101")], LINES))

@@ -17,7 +17,7 @@ from dayfold.sinks.folders import FolderTable, text_table
 from dayfold.sinks.quarantine import Quarantine
 from dayfold.streaming.allowlist import GrowingAllowlistFilter, ReplacedAllowlistFilter
 from dayfold.streaming.job import StreamJob, await_all
-from dayfold.streaming.landing import LineLanding, ReadingArchive, SplitLanding
+from dayfold.streaming.landing import LineLanding, ReadingArchive, RouteDisplay, SplitLanding
 from dayfold.streaming.publishing import PublishingLanding
 from dayfold.streaming.sql import RecordQuery, start_record_query
 from tests.odd_data import odd_messages
@@ -224,7 +224,38 @@ def test_a_strict_query_fails_on_a_malformed_message(topic):
         topic.deliver(RecordQuery(strict=True, console=SILENT), messages("1 a b c d", "1 a b c d e"))
 
 
-@pytest.mark.parametrize(("max_rows", "shown"), [(0, 0), (20, 20), (None, 50)])
-def test_the_console_shows_as_many_rows_as_it_is_asked_to(spark, capsys, max_rows, shown):
-    Console(max_rows).show(spark.range(50).selectExpr("1e7 AS `a.b`", "NULL AS `a.b`"), "label")
-    assert capsys.readouterr().out.splitlines() == ["label> 1.0E7,null"] * shown
+@pytest.mark.parametrize(
+    ("console", "shown", "notes"),
+    [(Console(0), 0, []), (Console(20), 20, ["... and 30 more rows"]), (Console(50), 50, []), (Console(), 50, [])],
+)
+def test_the_console_shows_as_many_rows_as_it_is_asked_to(spark, capsys, console, shown, notes):
+    console.show(spark.range(50).selectExpr("1e7 AS `a.b`", "NULL AS `a.b`"), "label")
+    assert capsys.readouterr().out.splitlines() == ["label> 1.0E7,null"] * shown + notes
+
+
+def test_a_long_output_keeps_its_order_and_its_characters(spark, capsys):
+    Console().show(spark.range(0, 200_000, 1, 2), "侧流")
+    assert capsys.readouterr().out.splitlines() == [f"侧流> {number}" for number in range(200_000)]
+
+
+def test_alarms_can_be_shown_apart_from_their_landing(spark, tmp_path, capsys):
+    Inbox(spark, tmp_path, schemas.READINGS).deliver(RouteDisplay(), [(0, "a", 5, 61.0, 0), (1, "a", None, 61.0, 0)])
+    assert capsys.readouterr().out == "侧流> a,61.0,5\n"
+
+
+def test_many_tiny_batches_leave_few_files(spark, topic, quarantine, tmp_path):
+    job = LineLanding(text_table(spark, f"{tmp_path}/log"), quarantine, merge_every=3)
+    topic.deliver(job, *[messages(f"{JAN_1} {number}", "bad") for number in range(6)])
+    assert visible_lines(tmp_path / "log") == [("dt=20240101", f"{JAN_1} {number}") for number in range(6)]
+    assert len(visible_files(tmp_path / "log")) == 1 and not (tmp_path / "log" / "_replaced").exists()
+    assert quarantine.read().count() == 6
+    assert len(visible_files(tmp_path / "quarantine")) == len(list(tmp_path.glob("quarantine/reason=*/rejected_on=*")))
+
+
+def test_a_landing_takes_over_at_the_committed_offsets(spark, topic, quarantine, tmp_path):
+    job = LineLanding(text_table(spark, f"{tmp_path}/log"), quarantine, committed={0: 5, 1: 3})
+    theirs = [(0, 4, 0, "1 consumed"), (1, 2, 0, "bad, but consumed")]
+    ours = [(0, 5, 0, "1 first"), (1, 9, 0, "1 after a gap"), (2, 0, 0, "1 new partition"), (0, 6, 0, "bad")]
+    topic.deliver(job, theirs + ours, [])
+    assert [line for _, line in visible_lines(tmp_path / "log")] == ["1 after a gap", "1 first", "1 new partition"]
+    assert_same_rows(quarantine.read().select("value"), [("bad",)])

@@ -189,6 +189,6 @@ def test_mended_messages_leave_the_quarantine_exactly_once(spark, quarantine, tm
     with pytest.raises(Crash), crash_at_move(step):
         replay_mended(quarantine, job.table)
     replay_mended(quarantine, job.table)
-    replayed = [(offset, record) for offset in (0, 1, 2, 2, 3, 4)]
-    assert_same_rows(job.table.read().select("msg_offset", "value"), replayed)
+    replayed = [(offset, 0, record) for offset in range(5)] + [(2, 1, record)]
+    assert_same_rows(job.table.read().select("msg_offset", "line", "value"), replayed)
     assert_same_rows(quarantine.read().select("value"), zip(values[5:]))

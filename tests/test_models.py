@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayfold import schemas
+from dayfold.models.baselines import clipped_baselines
 from dayfold.models.faults import rank_faulty_sensors
 from dayfold.models.predictions import predict_alarms, predict_views_clicked
 from dayfold.models.profiles import cluster_profiles, daily_profiles
@@ -168,6 +169,24 @@ def test_broken_sensors_rank_above_hot_and_slow_ones(spark):
 def test_odd_sensors_get_finite_scores(spark, odd_data):
     ranked = models.detect_faulty_sensors(spark, odd_data).collect()
     assert ranked and all(math.isfinite(row.score) for row in ranked)
+    assert_same_rows([(row.id,) for row in ranked], load(spark, odd_data, "readings").select("id").dropna().distinct())
+
+
+def test_a_sensor_that_sent_a_few_bad_values_and_died_is_ranked(spark):
+    times = range(JAN_1, JAN_1 + 2 * DAY, HOUR)
+    sound = [(0, f"sound {number}", ms, 60 + ms % 7 / 9, ms) for number in range(20) for ms in times]
+    readings = frame(spark, sound + [(0, "dead", JAN_1, math.nan, JAN_1)] * 19, schemas.READINGS)
+    registry, allowlist = frame(spark, [], schemas.SENSOR_REGISTRY), frame(spark, [], schemas.ALLOWLIST)
+    ranked = rank_faulty_sensors(readings, registry, allowlist)
+    assert_same_rows(ranked.where("place = 1").select("id", "symptom"), [("dead", "bad_values")])
+
+
+@pytest.mark.parametrize("max_in_row", [1, 1_000])
+def test_huge_outliers_are_discarded_on_either_path(spark, max_in_row):
+    outliers = {"one": [1e200], "two": [1.7e308, 1.6e308], "both ways": [1.7e308, -1.7e308, 1e150]}
+    rows = [(0, sensor, 0, degrees, 0) for sensor in outliers for degrees in [59.0, 61.0] * 20 + outliers[sensor]]
+    baselines = clipped_baselines(frame(spark, rows, schemas.READINGS), max_in_row=max_in_row)
+    assert_same_rows(baselines, [(sensor, 40, len(outliers[sensor]), 60.0, 1.0) for sensor in outliers])
 
 
 def test_templates_keep_recurring_words_and_point_to_their_partition(spark):
@@ -191,6 +210,14 @@ def test_templates_keep_recurring_words_and_point_to_their_partition(spark):
     )
 
 
+def test_templates_are_traced_to_their_senders(spark):
+    messages = frame(spark, [(0, offset, 0, "cut" if offset < 5 else "") for offset in range(6)], schemas.MESSAGES)
+    receipts = [(0, 0, 7), (1, 0, 7), (2, 0, 7), (3, 0, 8), (3, 0, 8), (4, 0, None), (4, 1, 9)]
+    templates = mine_templates(rejected(screen_ad_events(messages)), frame(spark, receipts, schemas.MESSAGE_SENDERS))
+    traced = templates.select("template", "n_messages", "n_senders", "main_sender", "main_sender_share")
+    assert_same_rows(traced, [("cut", 5, 2, 7, 0.75), ("", 1, None, None, None)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_every_quarantined_message_has_exactly_one_template(spark, odd_data):
     counts = models.mine_bad_line_templates(spark, odd_data).groupBy("reason").sum("n_messages")

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from dayfold import schemas
-from dayfold.plans import allowlist, databases, landing, monitoring
+from dayfold.plans import allowlist, databases, landing, maintenance, monitoring
 from dayfold.plans.workspace import REPLAY_PARTS_SETTING, Workspace
 from dayfold.session import temporarily
 from dayfold.sinks.database import Ledger
@@ -53,16 +53,18 @@ ANY_ORDER = [
     Case(monitoring.stream_ad_daily_counts, monitoring.STREAM_AD_DAILY_COUNTS_SQL),
     Case(monitoring.stream_client_sessions, monitoring.STREAM_CLIENT_SESSIONS_SQL),
     Case(monitoring.stream_click_attribution, monitoring.STREAM_CLICK_ATTRIBUTION_SQL),
+    Case(databases.allowlist_update_else_insert, databases.ALLOWLIST_UPDATE_ELSE_INSERT_SQL),
+    Case(monitoring.stream_silent_sensors, monitoring.STREAM_SILENT_SENSORS_SQL),
+    Case(monitoring.stream_topic_throughput, monitoring.STREAM_TOPIC_THROUGHPUT_SQL),
 ]
 ARRIVAL_ORDER = [
     Case(landing.stream_drop_resends, landing.STREAM_DROP_RESENDS_SQL),
     Case(landing.split_and_land_readings, landing.SPLIT_AND_LAND_READINGS_SQL),
     Case(landing.land_log_by_day, landing.LAND_LOG_BY_DAY_SQL),
-    Case(databases.allowlist_update_else_insert, databases.ALLOWLIST_UPDATE_ELSE_INSERT_SQL),
     Case(monitoring.stream_temperature_jumps, monitoring.STREAM_TEMPERATURE_JUMPS_SQL),
     Case(monitoring.stream_hot_episodes, monitoring.STREAM_HOT_EPISODES_SQL),
-    Case(monitoring.stream_silent_sensors, monitoring.STREAM_SILENT_SENSORS_SQL),
-    Case(monitoring.stream_topic_throughput, monitoring.STREAM_TOPIC_THROUGHPUT_SQL),
+    Case(databases.stream_block_flooding_clients, databases.STREAM_BLOCK_FLOODING_CLIENTS_SQL),
+    Case(maintenance.take_over_consumer_group, maintenance.TAKE_OVER_CONSUMER_GROUP_SQL),
 ]
 
 
@@ -114,13 +116,13 @@ def test_the_order_of_arrival_changes_nothing(spark, odd_data, tmp_path, case):
         random.Random(order).shuffle(rows)
         Inbox(spark, tmp_path, TABLES[table]).deliver(job, rows[:300], [], rows[300:-10], rows[-10:])
 
-    with mock.patch.object(Workspace, "replay", deliver_at_random):
+    with mock.patch.multiple(Workspace, replay=deliver_at_random, replayed=Workspace.load):
         assert_matches_sql(case.plan(spark, odd_data), odd_data, case.sql)
     assert (tmp_path / "progress").exists()
 
 
-def test_daily_totals_never_count_a_batch_twice(spark, database, tmp_path):
-    inbox, job = Inbox(spark, tmp_path, schemas.READINGS), DailyTotals(database)
+def test_daily_totals_never_count_a_batch_twice(spark, database, quarantine, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, schemas.READINGS), DailyTotals(database, quarantine)
     first = [(0, "a", JAN_1, 70.0, 0), (1, "a", JAN_1 + DAY, 1.0, 0)]
     late = [(2, "a", JAN_1, 50.0, 0), (3, "a ", JAN_1, 2.0, 0)]
     for batch in (first, late):
@@ -170,7 +172,7 @@ def test_an_episode_stays_open_across_batches_until_the_sensor_cools(spark, tmp_
         (60.5, (2, 2, 3, "closed")),
     ]
     for seq, (degrees, episode) in enumerate(steps):
-        job = HotEpisodes(spark, f"{tmp_path}/episodes")
+        job = HotEpisodes(spark, f"{tmp_path}/episodes", f"{tmp_path}/last_readings")
         sensors.deliver(job, [(seq, "a", None, degrees, 0)])
         assert_same_rows(job.table.read().select("last_seq", "n_readings", "closed_by_seq", "status"), [episode])
 
