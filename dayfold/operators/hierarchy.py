@@ -6,7 +6,7 @@ top of each tree is either a cycle or a unit with no parent or with several. Wit
 upwards by pointer doubling (Wyllie, 1979), at one row per unit. Only a tree that hangs under several
 parents can be reached in two ways, so only such trees are tracked by name, to be counted once. That
 takes a row for each such tree and unit above it, which is quadratic if most units of a deep hierarchy
-have several parents.
+have several parents that are not each other's.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ def totals_below(own: DataFrame, links: DataFrame) -> DataFrame:
     counts = [name for name in own.columns if name != "unit"]
     proper = links.where(F.col("unit") != F.col("above"))
     links = lookup_join(proper, own.select(F.col("unit").alias("above")), ["above"], "left_semi")
+    links = _without_shortcuts(checkpointed(links.select("unit", "above").distinct()))
 
     jumps = _doubled_jumps(own.select("unit"), links)
     members = jumps[-1].select("unit", "tree")
@@ -64,6 +65,21 @@ def ancestors(links: DataFrame) -> DataFrame:
     return pairs.drop("steps")
 
 
+def _without_shortcuts(links: DataFrame) -> DataFrame:
+    """Drop a unit's link to its grandparent, which adds nothing, so that fewer units have several parents.
+
+    The two links that stand in for it must not be shortcuts themselves, or a cycle could lose both ways.
+    """
+    forks = links.groupBy("unit").count().where("count > 1").select("unit")
+    first_steps = lookup_join(links, forks, ["unit"], "left_semi").toDF("unit", "via")
+    two_steps = lookup_join(first_steps, links.toDF("via", "above"), ["via"], "inner")
+    detours = checkpointed(two_steps.join(links, ["unit", "above"], "left_semi"))
+    shortcuts = detours.select("unit", "above").distinct()
+    for step in (["unit", "via"], ["via", "above"]):
+        detours = lookup_join(detours, shortcuts.toDF(*step), step, "left_anti")
+    return checkpointed(links.join(detours, ["unit", "above"], "left_anti"))
+
+
 def _doubled_jumps(units: DataFrame, links: DataFrame) -> list[DataFrame]:
     """Where each unit's ``jump`` of 1, 2, 4, ... steps within its tree ends. The last also names the ``tree``.
 

@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dayfold import schemas
 from dayfold.models.baselines import city_thresholds, clipped_baselines
+from dayfold.operators import hierarchy
 from dayfold.operators.bloom import BloomSummary, narrowed
 from dayfold.operators.hierarchy import ancestors, totals_below
 from dayfold.operators.neighbours import with_nearest
@@ -189,6 +191,20 @@ def test_totals_of_a_long_chain_under_a_large_cycle(spark):
     assert_same_rows(totals_below(own, links), expected)
 
 
+def test_units_listed_under_parent_and_grandparent_are_not_paired_with_their_ancestors(spark):
+    own = spark.range(3_000).selectExpr("id AS unit", "1 AS size")
+    links = own.selectExpr("unit", "explode(array(unit + 1, unit + 2)) AS above")
+    with mock.patch.object(hierarchy, "ancestors", wraps=ancestors) as pairing:
+        assert_same_rows(totals_below(own, links), [(unit, unit + 1) for unit in range(3_000)])
+    assert pairing.call_args.args[0].isEmpty()
+
+
+def test_units_that_all_lie_under_each_other_stay_connected(spark):
+    links = frame(spark, [(unit, above) for unit in range(3) for above in range(3)], "unit BIGINT, above BIGINT")
+    own = spark.range(3).selectExpr("id AS unit", "1 AS size")
+    assert_same_rows(totals_below(own, links), [(unit, 3) for unit in range(3)])
+
+
 def temperature_groups():
     chance = random.Random(7)
     return {
