@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.llm.chunks import ID_TYPE, ChunkCoder
-from dayfold.llm.tasks import per_text, utf8
+from dayfold.llm.tables import with_fields
+from dayfold.llm.tasks import per_text, struct, utf8
 
 # The pattern by which byte-level tokenizers split a text before merging.
 _PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -36,13 +37,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     word of ``n`` bytes takes ``n log n`` steps, however long. Nothing is shuffled.
     """
     coder = ByteBpe.broadcast(docs.sparkSession, tokenizer)
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        ids, offsets = coder.value.code_texts(texts)
-        return pa.array([own.tobytes() for own in np.split(ids.astype(ID_TYPE), offsets[1:-1])], pa.binary())
-
-    encoded = docs.withColumn("ids", per_text(docs.sparkSession, encode_texts, "binary")("text"))
-    return encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
+    ids = per_text(docs.sparkSession, lambda texts: _encoded(texts, coder.value), "binary")
+    return _with_token_count(docs.withColumn("ids", ids("text")))
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -52,17 +48,20 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     UTF-8 become U+FFFD.
     """
     spark = encoded.sparkSession
-    content = ByteBpe.load(spark, tokenizer).content
-    unknown = max(content) + 1
-    vocabulary = spark.sparkContext.broadcast(pa.array([content.get(token, b"") for token in range(unknown + 1)]))
+    vocabulary = spark.sparkContext.broadcast(ByteBpe.load(spark, tokenizer).vocabulary)
+    return encoded.withColumn("decoded", per_text(spark, lambda ids: _decoded(ids, vocabulary.value), "string")("ids"))
 
-    def decode_ids(rows: pa.Array) -> pa.Array:
-        packed, offsets = utf8(rows)
-        data, bounds = utf8(vocabulary.value.take(np.minimum(packed.view(ID_TYPE), unknown)))
-        texts = np.split(data, bounds[offsets[1:-1] // ID_TYPE.itemsize])
-        return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
-    return encoded.withColumn("decoded", per_text(spark, decode_ids, "string")("ids"))
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for each task instead of two."""
+    coder = ByteBpe.broadcast(docs.sparkSession, tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, coder.value)
+        return struct(ids=ids, decoded=_decoded(ids, coder.value.vocabulary))
+
+    both = per_text(docs.sparkSession, there_and_back, "ids binary, decoded string")
+    return _with_token_count(with_fields(docs, both("text")))
 
 
 def id_array(ids: Column | str) -> Column:
@@ -96,6 +95,8 @@ class ByteBpe(ChunkCoder):
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.content = {token: data for data, token in self.ids.items()}
         self.content |= {token: text.encode() for text, token in self.specials.items()}
+        # The last entry is empty, and stands for unknown ids.
+        self.vocabulary = pa.array([self.content.get(token, b"") for token in range(max(self.content) + 2)])
 
     def code(self, chunk: str) -> bytes:
         if chunk in self.specials:
@@ -139,6 +140,22 @@ class ByteBpe(ChunkCoder):
         return [symbol for symbol in symbols if symbol != _GONE]
 
 
+def _encoded(texts: pa.Array, coder: ByteBpe) -> pa.Array:
+    ids, offsets = coder.code_texts(texts)
+    return pa.array([own.tobytes() for own in np.split(ids.astype(ID_TYPE), offsets[1:-1])], pa.binary())
+
+
+def _decoded(ids: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    packed, offsets = utf8(ids)
+    data, bounds = utf8(vocabulary.take(np.minimum(packed.view(ID_TYPE), len(vocabulary) - 1)))
+    texts = np.split(data, bounds[offsets[1:-1] // ID_TYPE.itemsize])
+    return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
+
+
+def _with_token_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
+
+
 def spell(text: str) -> str:
     """The text's bytes as a vocabulary file spells them."""
     return text.encode().decode("latin-1").translate(_CHARACTER_OF_BYTE)

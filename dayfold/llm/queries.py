@@ -51,8 +51,7 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, and the text that they decode to."""
-    tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_path(BYTE_TOKENIZER)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
