@@ -75,15 +75,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     # Equal numbers of different types hash differently, so both sides hash the key as the rows have it.
     hashed = key_hash([F.col(name).try_cast(rows.schema[name].dataType) for name in on])
     salts = F.when(hashed.isin(crowded), F.element_at(shares, count_at_most(crowded, hashed))).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(scatter(rows), salts))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
+    salt, taken = _SALT, {name.lower() for name in rows.columns + table.columns}
+    while salt in taken:
+        salt += "_"
+    dealt = rows.withColumn(salt, F.pmod(scatter(rows), salts))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, salt], how).drop(salt)
 
 
 def scatter(rows: DataFrame) -> Column:
     """A hash that spreads rows evenly. It includes the task, so that masses of equal rows spread too."""
-    hashable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.hash(F.spark_partition_id(), *hashable)
+    hashable = [field.name.replace("`", "``") for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.hash(F.spark_partition_id(), *(f"`{name}`" for name in hashable))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -290,3 +290,12 @@ def test_a_long_history_is_narrowed_to_little_more_than_the_keys_of_a_batch(spar
     kept = narrowed(history, frame(spark, [(None, math.nan), ("a", -0.0), ("a", None)], schema), history.columns)
     assert_same_rows(kept.where("id IS DISTINCT FROM 'b'"), wanted)
     assert kept.count() < 50 and "SortMergeJoin" not in executed_plan(kept)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_join_keeps_columns_of_any_name(spark):
+    rows = spark.range(200).select((F.col("id") % 2).alias("key"), F.col("id").alias("a.`b"), F.lit(7).alias("_Salt"))
+    table = spark.range(2).selectExpr("id AS key", "8 AS _salt_")
+    joined = lookup_join(rows, table, ["key"], "inner")
+    assert joined.columns == ["key", "a.`b", "_Salt", "_salt_"]
+    assert sorted(map(tuple, joined.collect())) == sorted((at % 2, at, 7, 8) for at in range(200))
