@@ -57,6 +57,7 @@ class Storage:
     """
 
     def __init__(self, spark: SparkSession) -> None:
+        self._jvm = spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._own: set[str] = set()
@@ -98,15 +99,18 @@ class Storage:
 
     def read_start(self, path: str, count: int) -> bytes:
         """A file's first bytes."""
-        with closing(self.read_blocks(path, count)) as blocks:
-            return next(blocks, b"")
+        system, located = self._locate(path)
+        with closing(system.open(located)) as stream:
+            return bytes(stream.readNBytes(count))
 
     def read_blocks(self, path: str, block_bytes: int = 1 << 20) -> Iterator[bytes]:
         """A file of any size, one block at a time."""
         system, located = self._locate(path)
-        with closing(system.open(located)) as stream:
-            while block := stream.readNBytes(block_bytes):
-                yield bytes(block)
+        # Py4J unpacks an array byte by byte, but a string at once. Latin-1 has one character for each byte.
+        block = getattr(self._jvm, "java.nio.CharBuffer").allocate(block_bytes)
+        with closing(getattr(self._jvm, "java.io.InputStreamReader")(system.open(located), "ISO-8859-1")) as reader:
+            while reader.read(block.clear()) > 0:
+                yield block.flip().toString().encode("latin-1")
 
     def size(self, path: str) -> int | None:
         """A file's bytes, or ``None`` if there is no such file."""
