@@ -19,11 +19,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.llm.components import connected_components
 from dayfold.llm.minhash import HammingIndex, shingle_set
+from dayfold.llm.repeated_rows import join_back
 from dayfold.llm.tables import DIGEST, Scratch, id_rank, text_digest, unused_names, whole_text, with_fields
 from dayfold.llm.tasks import per_text
 
@@ -56,7 +57,7 @@ def group_near_duplicates(
     index = index or HammingIndex.for_similarity(similarity)
     search = _TileSearch(index, shingle_words, Fraction(str(similarity)))
     sign = per_text(docs.sparkSession, partial(index.sign, shingle_words=shingle_words), _SIGNED)
-    *document, verdict = unused_names(docs, *_DOCUMENT, "verdict")
+    *document, verdict, first = unused_names(docs, *_DOCUMENT, "verdict", "first")
     keyed = docs.withColumns({document[0]: id_rank(), **text_digest(document[1:])})
     texts = keyed.select(*document, "doc_id", whole_text()).toDF(*_DOCUMENT, "doc_id", "text")
 
@@ -76,12 +77,12 @@ def group_near_duplicates(
             more = search.links(_remaining_tiles(unsettled, block_bytes, scratch), candidates)
             roots = connected_components(more.union(roots), scratch)
         verdicts = scratch.store(_verdicts(signed, nodes, roots, scratch).toDF(*document, verdict), keep=True)
+        judged = join_back(keyed, signed.select(*_DOCUMENT).toDF(*document), verdicts, first, scratch)
 
-    is_first = F.row_number().over(Window.partitionBy(*document).orderBy(document[0])) == 1
     found = F.col(verdict)
     columns = {name: found[name] for name in ("n_shingles", "component_id")}
-    kept = found.leads & is_first | (found.n_shingles == 0)
-    return keyed.join(verdicts, document).withColumns({**columns, "kept": kept}).drop(*document, verdict)
+    kept = found.leads & F.col(first) | (found.n_shingles == 0)
+    return judged.withColumns({**columns, "kept": kept}).drop(*document, verdict, first)
 
 
 def _nodes(signed: DataFrame) -> DataFrame:

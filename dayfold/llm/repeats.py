@@ -21,9 +21,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayfold.llm.repeated_rows import join_back
 from dayfold.llm.suffixes import Anchors, gaps, longest_previous_factors, suffix_array
 from dayfold.llm.tables import DIGEST, Scratch, id_rank, text_digest, unused_names, whole_text
 from dayfold.llm.tasks import lists, offsets_of, per_text, ranges, struct, text_slices, utf8
@@ -57,26 +58,27 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError(f"a repeat must be at least one byte long, not {min_bytes}")
     anchors = Anchors(min_bytes)
-    *document, spans = unused_names(docs, *_DOCUMENT, "spans")
+    *document, spans, first = unused_names(docs, *_DOCUMENT, "spans", "first")
     keyed = docs.withColumns({document[0]: id_rank(), **text_digest(document[1:])})
     long_enough = F.octet_length(whole_text()) >= min_bytes
     texts = keyed.where(long_enough).select(*document, "text").toDF(*_DOCUMENT, "text")
 
     with Scratch(docs.sparkSession) as scratch:
-        originals = scratch.store(_originals(texts, anchors))
+        lengths = scratch.store(keyed.select(*document, F.octet_length("text")).toDF(*_DOCUMENT, "length"))
+        originals = scratch.store(_originals(texts, lengths.where(F.col("length") >= min_bytes), anchors))
         fresh = _fresh_ranges(_excerpts(texts, originals, anchors, max_group_windows, scratch), anchors, keep_first)
         removed = _removed_spans(originals if keep_first else originals.where("copies = 1"), fresh, anchors)
         removed = scratch.store(removed.toDF(*document, spans), keep=True)
+        marked = join_back(keyed, lengths.select(*_DOCUMENT).toDF(*document), removed, first, scratch)
 
-    is_first = F.row_number().over(Window.partitionBy(*document).orderBy(document[0])) == 1
-    of_an_original = F.when(is_first, F.col(spans)) if keep_first else F.col(spans)
+    of_an_original = F.when(F.col(first), F.col(spans)) if keep_first else F.col(spans)
     everything = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
     of_a_copy = F.when(long_enough, everything).otherwise(F.array())
-    marked = keyed.join(removed, document, "left").withColumn("removed", F.coalesce(of_an_original, of_a_copy))
-    return marked.drop(*document, spans).withColumns({"kept_bytes": _kept("binary"), "kept_text": _kept("string")})
+    marked = marked.withColumn("removed", F.coalesce(of_an_original, of_a_copy)).drop(*document, spans, first)
+    return marked.withColumns({"kept_bytes": _kept("binary"), "kept_text": _kept("string")})
 
 
-def _originals(texts: DataFrame, anchors: Anchors) -> DataFrame:
+def _originals(texts: DataFrame, lengths: DataFrame, anchors: Anchors) -> DataFrame:
     """For each distinct text: its first document, length and copies, and where it has anchors that occur once."""
 
     def find(part: pa.Array) -> pa.Array:
@@ -97,9 +99,8 @@ def _originals(texts: DataFrame, anchors: Anchors) -> DataFrame:
     alone = reduce(Column.__and__, (F.min(name) == F.max(name) for name in DIGEST), F.every("once"))
     by_key = texts.select(*DIGEST, F.inline_outer(found("text"))).groupBy("key")
     singles = by_key.agg(*(F.min(name).alias(name) for name in (*DIGEST, "start")), alone.alias("alone")).where("alone")
-    documents = texts.select(*_DOCUMENT, F.octet_length("text").alias("length"))
     return (
-        documents.unionByName(singles.select(*DIGEST, "start"), allowMissingColumns=True)
+        lengths.unionByName(singles.select(*DIGEST, "start"), allowMissingColumns=True)
         .groupBy(*DIGEST)
         .agg(
             F.min("rank").alias("rank"),

@@ -20,6 +20,7 @@ SYLLABLES = {
 BYSTANDERS = [
     *("rank", "node", "key", "count", "hash", "item", "point", "term", "row", "words", "digest_high", "a.b"),
     *("_rank", "_NODE", "_point", "_cell", "_fields", "_spans", "_verdict", "_digest_low", "_item", "_signed"),
+    *("_first", "_number", "_salt"),
 ]
 
 
