@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,9 +61,18 @@ def _has_odd_word_length(_: Column, words: Column) -> Column:
     return ~F.try_divide(word_characters(words), F.size(words)).between(2, 15)
 
 
-def _insults(text: Column, words: Column) -> Column:
-    count = F.size(F.filter(F.split(text, r"\P{L}+"), lambda word: F.lower(word).isin(*INSULTS)))
-    return count.cast("long") * 200 > F.greatest(F.size(words), F.lit(200))
+def word_list_rule(name: str, terms: Iterable[str]) -> Rule:
+    """A rule for a list of unwanted words in any language, matched as whole runs of letters, in any case.
+
+    It rejects a text that has them twice or more, and more often than once in 200 words.
+    """
+    listed = [term.lower() for term in terms]
+
+    def rejects(text: Column, words: Column) -> Column:
+        count = F.size(F.filter(F.split(text, r"\P{L}+"), lambda word: F.lower(word).isin(listed)))
+        return count.cast("long") * 200 > F.greatest(F.size(words), F.lit(200))
+
+    return Rule(name, rejects)
 
 
 # The limits suit prose in languages that put spaces between words.
@@ -79,7 +88,7 @@ FURTHER_RULES = (
     Rule("shouting", lambda text, _: _exceeds(characters_in(text, r"\p{Lu}"), 50, F.length(text))),
     Rule("bullets", _lines_like(r"^\s*[-*•]", 90)),
     Rule("ellipses", _lines_like(r"(\.\.\.|…)\s*$", 30)),
-    Rule("insults", _insults),
+    word_list_rule("insults", INSULTS),
 )
 RULES = BASE_RULES + FURTHER_RULES
 
