@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.instants import DAY_MS, HOUR_MS, day_label, floor_div, floor_to
+from dayfold.functions.search import count_at_most
 from dayfold.functions.temperatures import ALARM_THRESHOLD, is_hot
 from dayfold.operators.neighbours import with_nearest
 from dayfold.operators.rows import summed
-from dayfold.operators.skew import crowded_keys, lookup_join
-from dayfold.storage import materialized
+from dayfold.operators.skew import crowded_keys, key_hash
 
 # How long a reading is taken to hold when no other follows it.
 HOLD_MS = 6 * HOUR_MS
 
+_BLOCK = ["id", "block"]
+
 
 def trailing_stats(readings: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
     """For each reading, the count, mean and peak of its sensor's readings in the ``window_ms`` up to it.
@@ -24,46 +28,102 @@ def trailing_stats(readings: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
     tail of the block before (van Herk, 1992). Heads and tails are running aggregates, in linear time and
     without the subtraction that an outlier would spoil.
 
-    If even one sensor's block is too much for a task, the readings of each instant are combined first, at
-    the price of a join, after which no block has more rows than milliseconds.
+    A block that is too much for a task is cut into stretches, each of which is handed the totals of the
+    others. However many blocks are crowded, the readings pass through one shuffle.
     """
-    temperature, block = F.col("temperature"), floor_div(F.col("timestamp"), window_ms)
-    placed = readings.select("seq", "id", "timestamp", temperature, block.alias("block"))
-    if crowded_keys(placed, ["id", "block"]):
-        instants = placed.groupBy("id", "block", "timestamp").agg(
-            F.count("*").alias("n"), F.sum(temperature).alias("total"), F.max(temperature).alias("peak")
-        )
-        windows = _with_windows(instants, window_ms, F.col("n"), F.col("total"), F.col("peak"))
-        windows = lookup_join(readings, materialized(windows), ["id", "timestamp"], "inner")
+    is_tail = F.col("is_tail")
+    # Each reading serves twice: in the head of its own block, and in the tail that the next block needs.
+    twice = (
+        readings.select("seq", "id", "timestamp", "temperature")
+        .withColumn("is_tail", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("block", floor_div(F.col("timestamp"), window_ms) + is_tail.cast("int"))
+    )
+    offset = F.pmod("timestamp", F.lit(window_ms))
+    if cuts := crowded_keys(twice.withColumn("offset", offset), _BLOCK, ["offset"]):
+        windows = _windows_by_stretch(twice, offset, cuts)
     else:
-        windows = _with_windows(placed, window_ms, F.lit(1), temperature, temperature)
-    return windows.select("seq", "id", "timestamp", "n_window", "mean_temperature", "max_temperature")
+        windows = _windows_within(twice, offset, _BLOCK)
+    n_window, mean = F.col("n").alias("n_window"), (F.col("total") / F.col("n")).alias("mean_temperature")
+    return windows.select("seq", "id", "timestamp", n_window, mean, F.col("peak").alias("max_temperature"))
 
 
-def _with_windows(rows: DataFrame, window_ms: int, count: Column, total: Column, peak: Column) -> DataFrame:
-    """Each row serves twice: in the head of its own block, and in the tail that the next block needs."""
-    is_tail, offset = F.col("is_tail"), F.col("offset")
-    twice = rows.withColumn("is_tail", F.explode(F.array(F.lit(False), F.lit(True))))
-    block = Window.partitionBy("block", "id")
+def _windows_within(twice: DataFrame, offset: Column, group: Sequence[str]) -> DataFrame:
+    """The rows of the heads, with the ``n``, ``total`` and ``peak`` of what their group holds of their windows."""
+    is_tail, temperature = F.col("is_tail"), F.col("temperature")
+    # Sorting is fast when its first column tells most rows apart, which neither blocks nor the starts of ids do.
+    within = Window.partitionBy("hashed", *group)
     # An instant exactly one window earlier is outside, so at equal offsets the tail's rows come last.
-    tail_frame = block.orderBy(offset.desc(), is_tail).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sides = ((~is_tail, block.orderBy(offset)), (is_tail, tail_frame))
+    tail = within.orderBy(F.desc("offset"), is_tail).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head = within.orderBy("offset")
+    return (
+        twice.repartition(*group)
+        .withColumns({"hashed": key_hash(group), "offset": offset})
+        .withColumns({name: value.over(tail) for name, value in _totals(F.when(is_tail, temperature)).items()})
+        .where(~is_tail)
+        .withColumns(_added(*[value.over(head) for value in _totals(temperature).values()]))
+    )
 
-    def added(value: Column) -> Column:
-        head, tail = (F.zeroifnull(F.sum(F.when(side, value)).over(frame)) for side, frame in sides)
-        return head + tail
 
-    greatest = F.greatest(*[F.max(F.when(side, peak)).over(frame) for side, frame in sides])
+def _windows_by_stretch(twice: DataFrame, offset: Column, cuts: Mapping[int, list[tuple]]) -> DataFrame:
+    """Like :func:`_windows_within` for whole blocks, with each crowded one divided at the offsets in ``cuts``.
+
+    The instant of a cut is a stretch of its own, with an odd number. Its rows are handed their whole window, so
+    they can go to any task, however many of them a stuck clock has sent.
+    """
+    hashed = key_hash(_BLOCK)
+    # A block's offsets are laid out from half its hash, which leaves room. An overlap only adds cuts.
+    places = {(key >> 1) + cut for key, found in cuts.items() for (cut,) in found}
+    bounds = sorted(place + step for place in places for step in (0, 1))
+    is_crowded, at_cut = hashed.isin(list(cuts)), F.col("stretch") % 2 == 1
+    stretch = F.when(is_crowded, count_at_most(bounds, F.shiftright(hashed, 1) + offset)).otherwise(0)
+    stretched = twice.withColumn("stretch", stretch)
+
+    # One row per stretch, of which there is a bounded number whatever the size of the input.
+    handed = F.broadcast(_handed_over(stretched.where(is_crowded), at_cut))
+    dealt = stretched.withColumns(
+        {"salt": F.when(at_cut, F.col("seq")), "temperature": F.when(~at_cut, F.col("temperature"))}
+    )
     return (
-        twice.withColumn("block", F.col("block") + is_tail.cast("int"))
-        .repartition("block", "id")
-        .withColumn("offset", F.pmod("timestamp", F.lit(window_ms)))
-        .withColumns({"n_window": added(count), "window_total": added(total), "max_temperature": greatest})
-        .where(~is_tail)
-        .withColumn("mean_temperature", F.col("window_total") / F.col("n_window"))
+        _windows_within(dealt, offset, [*_BLOCK, "stretch", "salt"])
+        .join(handed, [*_BLOCK, "stretch"], "left")
+        .withColumns(_added(F.col("head.n"), F.col("head.total"), F.col("head.peak")))
+        .withColumns(_added(F.col("tail.n"), F.col("tail.total"), F.col("tail.peak")))
     )
 
 
+def _handed_over(stretched: DataFrame, at_cut: Column) -> DataFrame:
+    """Per stretch, the totals of the ``tail`` after it and of the ``head`` before it, or up to it if it is a cut."""
+    is_tail, temperature = F.col("is_tail"), F.col("temperature")
+
+    def own(side: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in _totals(F.when(side, temperature)).items()])
+
+    def running(side: str, order: Column, last: int) -> Column:
+        frame = Window.partitionBy(*_BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+        merges = {"n": F.sum, "total": F.sum, "peak": F.max}
+        return F.struct(*[merge(f"{side}.{name}").over(frame).alias(name) for name, merge in merges.items()])
+
+    up_to, before = (running("head", F.asc("stretch"), last) for last in (Window.currentRow, -1))
+    return (
+        stretched.groupBy(*_BLOCK, "stretch")
+        .agg(own(~is_tail).alias("head"), own(is_tail).alias("tail"))
+        .withColumns({"head": F.when(at_cut, up_to).otherwise(before), "tail": running("tail", F.desc("stretch"), -1)})
+    )
+
+
+def _totals(temperature: Column) -> dict[str, Column]:
+    return {"n": F.count(temperature), "total": F.sum(temperature), "peak": F.max(temperature)}
+
+
+def _added(n: Column, total: Column, peak: Column) -> dict[str, Column]:
+    """A row's totals together with those of further readings, which are null if there are none."""
+    return {
+        "n": F.col("n") + F.zeroifnull(n),
+        "total": F.zeroifnull("total") + F.zeroifnull(total),
+        "peak": F.greatest("peak", peak),
+    }
+
+
 def resample(readings: DataFrame, step_ms: int = HOUR_MS, hold_ms: int = HOLD_MS) -> DataFrame:
     """Each sensor's last temperature at every multiple ``grid_ms`` of the step, while ``age_ms < hold_ms``.
 
