stream_drop_resends: compare a batch in one pass

Symptom: Every batch read the landed readings twice and was shuffled twice before it could be written.
Evidence: On 4 million readings, one scan of 1.5 million landed rows only counted them, and the null-safe join shuffled the grouped batch again (71 MB).
Fix: Rank new and landed copies in one window, and take the sizes that choose its task count and the Bloom filter from the hourly pass and the file listing.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1172 -> 685 s, shuffle 4.11 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 16.96 -> 10.90 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7914 -> 4558 s, shuffle 49.83 -> 42.42 GB, spill 0.00 -> 0.00 GB, read 137.01 -> 97.49 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 950 -> 562 s, shuffle 4.12 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 16.91 -> 10.85 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -57,13 +57,22 @@ class BloomSummary:
         return lookup_join(placed, self.blocks, ["_block"], "inner").where(all_set).select(*rows.columns)
 
 
-def narrowed(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def narrowed(
+    history: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    *,
+    batch_rows: int | None = None,
+    most_history_rows: float = math.inf,
+) -> DataFrame:
     """At least those rows of ``history`` whose key, nulls included, occurs in ``batch``.
 
     A job that compares each batch with whole days calls this first, so that what it shuffles grows with
     the batch and not with the days. Where that would not pay, or would take a shuffle itself, all rows stay.
+    Finding that out takes a count of each side, which a caller can spare by passing the sizes that it knows.
     """
-    if history.count() <= _NARROWING_PAYS_FROM * batch.count():
+    few_rows = _NARROWING_PAYS_FROM * (batch.count() if batch_rows is None else batch_rows)
+    if most_history_rows <= few_rows or history.count() <= few_rows:
         return history
     summary = BloomSummary.build(batch.select(key_hash(key).alias("_key")), "_key", bits_per_key=12)
     if not fits_broadcast(summary.blocks):

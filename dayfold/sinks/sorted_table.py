@@ -33,17 +33,21 @@ class Periods:
 
     days: frozenset[str]
     spans: Sequence[tuple[int, int]]
+    # All rows of the batch, dated or not.
+    n_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, time_ms: Column, before_ms: int = 0, after_ms: int = 0) -> Periods:
         """The periods of the rows' dated instants, each widened by at most a day in either direction."""
-        hours = rows.where(is_dated(time_ms)).select(floor_to(time_ms, HOUR_MS).alias("hour")).distinct()
+        hours = rows.groupBy(F.when(is_dated(time_ms), floor_to(time_ms, HOUR_MS)).alias("hour")).count()
         first, last = F.col("hour") - before_ms, F.col("hour") + (HOUR_MS - 1 + after_ms)
-        found = sorted(hours.select(first, last, *map(day_of, (first, F.col("hour"), last))).collect())
+        counted = hours.select(first, last, *map(day_of, (first, F.col("hour"), last)), "count").collect()
+        found = sorted(row[:-1] for row in counted if row[0] is not None)
         pauses = {at: found[at][0] - found[at - 1][1] for at in range(1, len(found))}
         breaks = sorted(at for at in sorted(pauses, key=pauses.get, reverse=True)[: _MOST_RANGES - 1] if pauses[at] > 1)
         spans = [(found[start][0], found[end - 1][1]) for start, end in zip([0, *breaks], [*breaks, len(found)]) if end]
-        return cls(frozenset(day for row in found for day in row[2:] if day), spans)
+        days = frozenset(day for row in found for day in row[2:] if day)
+        return cls(days, spans, sum(row["count"] for row in counted))
 
     def overlap(self, start: str, end: str | None = None) -> Column:
         """Whether a stored instant or span may reach into the periods, as a filter that Parquet can use."""
@@ -61,6 +65,10 @@ class SortedTable(FolderTable):
         super().__init__(spark, root, schema, partition_by=partition_by, max_rows_per_file=file_rows)
         self.order = order
 
+    def most_rows_in(self, stored: Snapshot) -> int:
+        """How many rows these files hold if they are all full, which is known without reading any."""
+        return len(stored.files) * self.max_rows_per_file
+
     def with_keys_of(self, rows: DataFrame, key: Sequence[str], among: Snapshot | None = None) -> Snapshot:
         """The files, of all or ``among`` some, that hold a ``key`` of the rows. The key includes the table's order."""
         among = among or self.snapshot()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfold import schemas
@@ -10,10 +10,15 @@ from dayfold.functions.instants import day_of, is_dated
 from dayfold.operators.bloom import narrowed
 from dayfold.operators.readings import MEASUREMENT, UNDATED
 from dayfold.operators.rows import cached
+from dayfold.operators.skew import shuffle_partitions
+from dayfold.session import temporarily
+from dayfold.sinks.folders import Snapshot
 from dayfold.sinks.sorted_table import Periods, sorted_day_table
 from dayfold.streaming.job import Batch, StreamJob, refuse_any
 
 _COMPARED = ("seq", *MEASUREMENT)
+# How many readings, new and landed together, one task is meant to sort: some 50 MB.
+_TASK_ROWS = 500_000
 
 
 class FirstCopies(StreamJob):
@@ -30,29 +35,52 @@ class FirstCopies(StreamJob):
         self.table = sorted_day_table(spark, target, schemas.READINGS, "timestamp")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        folder = F.coalesce(day_of(F.col("timestamp")), F.lit(UNDATED))
-        return stream.select("seq", *MEASUREMENT, "arrived_ms", folder.alias("dt"))
+        return stream.select("seq", *MEASUREMENT, "arrived_ms")
 
     def process(self, batch: Batch) -> None:
-        # Grouping makes -0.0 into 0.0, so the temperature to land is taken from the first copy itself.
-        firsts = (
-            batch.rows.groupBy("dt", *MEASUREMENT)
-            .agg(
-                F.min("seq").alias("seq"),
-                F.min_by("arrived_ms", "seq").alias("arrived_ms"),
-                F.min_by("temperature", "seq").alias("as_sent"),
-            )
-            .withColumn("temperature", F.col("as_sent"))
-        )
-        landed = self._landed_near(batch.rows).select(*[F.col(name).alias(f"landed_{name}") for name in _COMPARED])
-        is_copy = [F.col(name).eqNullSafe(F.col(f"landed_{name}")) for name in MEASUREMENT]
-        with cached(firsts.join(landed, is_copy, "left")) as compared:
-            refuse_any(compared.where("seq < landed_seq").select(*_COMPARED, "landed_seq"))
-            self.table.commit(compared.where("landed_seq IS NULL"), batch.name)
-
-    def _landed_near(self, readings: DataFrame) -> DataFrame:
+        periods = Periods.of(batch.rows, F.col("timestamp"))
+        stored = self.table.snapshot_of_days(periods.days | {UNDATED})
+        landed = self._landed_near(batch.rows, periods, stored)
+
+        spark = batch.rows.sparkSession
+        tasks = max(shuffle_partitions(spark), (periods.n_rows + self.table.most_rows_in(stored)) // _TASK_ROWS)
+        with (
+            temporarily(spark, {"spark.sql.shuffle.partitions": str(tasks)}),
+            cached(_first_copies(batch.rows, landed)) as firsts,
+        ):
+            # Spark finds the earliest row in one job, but looks for just any row in a series of ever larger ones.
+            refuse_any(firsts.where("landed_seq IS NOT NULL").select(*_COMPARED, "landed_seq").orderBy("seq"))
+            folder = F.coalesce(day_of(F.col("timestamp")), F.lit(UNDATED))
+            self.table.commit(firsts.withColumn("dt", folder), batch.name)
+
+    def _landed_near(self, readings: DataFrame, periods: Periods, stored: Snapshot) -> DataFrame:
         """At least the landed copies of these readings."""
-        periods = Periods.of(readings, F.col("timestamp"))
-        stored = self.table.snapshot_of_days(periods.days | {UNDATED}).rows
-        is_near = periods.overlap("timestamp") | ~is_dated(F.col("timestamp"))
-        return narrowed(stored.where(is_near), readings, MEASUREMENT)
+        near = stored.rows.where(periods.overlap("timestamp") | ~is_dated(F.col("timestamp")))
+        most_rows = self.table.most_rows_in(stored)
+        return narrowed(near, readings, MEASUREMENT, batch_rows=periods.n_rows, most_history_rows=most_rows)
+
+
+def _first_copies(readings: DataFrame, landed: DataFrame) -> DataFrame:
+    """The readings that come before all their copies, with the ``landed_seq`` of a copy that has already landed.
+
+    Both sides share one shuffle. Only the landed copy and the first new one matter, and Spark applies that limit
+    in each task before the shuffle, so a measurement that is repeated without end crowds no task.
+    """
+    # A reading without a seq is no first copy. It holds back no other, and only its id and timestamp land.
+    has_seq = F.col("seq").isNotNull()
+    known = landed.where(has_seq).selectExpr(*MEASUREMENT, "seq AS landed_seq")
+    # The timestamp leads because it tells most rows apart, which makes the sort cheap.
+    landed_first = (
+        Window.partitionBy("timestamp", *[name for name in MEASUREMENT if name != "timestamp"])
+        .orderBy(F.desc_nulls_last("landed_seq"), F.asc_nulls_last("seq"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranks = {"copy": F.row_number().over(landed_first), "landed_seq": F.first("landed_seq").over(landed_first)}
+    return (
+        readings.unionByName(known, allowMissingColumns=True)
+        .withColumns(ranks)
+        .where("copy <= 2")
+        .where("(copy = 1 AND landed_seq IS NULL) OR seq < landed_seq")
+        .withColumns({name: F.when(has_seq, F.col(name)) for name in ("temperature", "arrived_ms")})
+        .drop("copy")
+    )

@@ -10,11 +10,12 @@ from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayfold.sinks.folders import FolderTable
 from dayfold.sources.dataset import TABLES, path_of
 from dayfold.storage import Storage
-from dayfold.streaming.job import StreamJob
+from dayfold.streaming.job import Batch, StreamJob
 from tests.odd_data import arrow_table, write_table
 
 JAN_1 = 1_704_067_200_000
@@ -110,6 +111,38 @@ class Inbox:
             self.drain(job)
 
 
+def batch_of(job: StreamJob, rows: DataFrame, number: int) -> Batch:
+    """The rows as the job would get them from a stream, except that they are not cached."""
+    return Batch(job.prepare(rows), "job", number)
+
+
+class RowCounter:
+    """Counts a row each time that it is read."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._total = spark.sparkContext.accumulator(0)
+
+    @property
+    def value(self) -> int:
+        return self._total.value
+
+    def counted(self, rows: DataFrame) -> DataFrame:
+        total = self._total
+
+        @F.udf("boolean")
+        def count() -> bool:
+            total.add(1)
+            return True
+
+        return rows.where(count.asNondeterministic()())
+
+    @contextmanager
+    def watching(self, table: FolderTable) -> Iterator[None]:
+        load = table._load
+        with mock.patch.object(table, "_load", lambda paths: self.counted(load(paths))):
+            yield
+
+
 class Crash(RuntimeError):
     """Stands for a process that dies."""
 

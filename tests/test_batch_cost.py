@@ -16,7 +16,7 @@ from dayfold.streaming.ads import AdDailyCounts, ClickAttribution, ClientSession
 from dayfold.streaming.alerts import HotEpisodes, TemperatureJumps
 from dayfold.streaming.resends import FirstCopies
 from dayfold.streaming.to_database import LatestTemperatures
-from tests.support import HOUR, JAN_1, Inbox, visible_files
+from tests.support import HOUR, JAN_1, Inbox, frame, visible_files
 
 ROWS = 40_000
 
@@ -82,3 +82,8 @@ def test_periods_cover_every_instant_with_few_spans(spark):
     widened = instants.select(F.explode(F.array(F.col("ms") - 5, F.col("ms") + 7)).alias("ms"))
     assert len(periods.spans) <= 16 and widened.where(periods.overlap("ms")).count() == 200
     assert {"19691231", "19700101"} <= periods.days
+
+
+def test_periods_count_undated_rows_without_covering_them(spark):
+    instants = frame(spark, [(None,), (-(2**63),), (2**63 - 1,), (JAN_1,), (JAN_1,)], "ms BIGINT")
+    assert Periods.of(instants, F.col("ms")) == Periods(frozenset({"20240101"}), [(JAN_1, JAN_1 + HOUR - 1)], 5)
