stream_click_attribution: stop rereading a batch's views

Symptom: Every batch wrote its views to the state table, read them back three times, and grouped all of them twice.
Evidence: On 1.2 million messages, 3.9 million rows were read from the view files: once to count, once to find busy keys and once to match.
Fix: Match from the cached batch and store its views last, pairing stored views only with new clicks, and stored clicks only with new views that reach their days.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 610 -> 517 s, shuffle 1.35 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 5.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2419 -> 1757 s, shuffle 12.19 -> 8.37 GB, spill 0.00 -> 0.00 GB, read 52.54 -> 38.46 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 604 -> 560 s, shuffle 1.35 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.70 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.instants import MINUTE_MS
 from dayfold.operators.neighbours import with_nearest
-from dayfold.operators.records import POSITION
+from dayfold.operators.records import CLICK, POSITION
 
 # A click belongs to a view at most this long before it.
 ATTRIBUTION_WINDOW_MS = 30 * MINUTE_MS
@@ -20,10 +20,18 @@ _PAIR = ["client", "ad"]
 _ORDER = ["time_ms", "_is_click", *POSITION]
 
 
-def with_view_before(clicks: DataFrame, views: DataFrame, window_ms: int) -> DataFrame:
-    """Add to each click ``view_ms``: the time of the last view from ``window_ms`` before it up to it."""
+def with_view_before(
+    clicks: DataFrame, views: DataFrame, window_ms: int, *, events: DataFrame | None = None
+) -> DataFrame:
+    """Add to each click ``view_ms``: the time of the last view from ``window_ms`` before it up to it.
+
+    ``events`` are further clicks and views, told apart by ``action``, so that one scan serves both kinds.
+    """
     view_ms = F.when(F.col("_is_click") == 0, F.col("time_ms"))
     sequence = _sequence(_moments(views), clicks)
+    if events is not None:
+        marked = events.withColumn("_is_click", (F.col("action") == CLICK).cast("int")).drop("action")
+        sequence = sequence.unionByName(marked, allowMissingColumns=True)
     matched = with_nearest(sequence, _PAIR, _ORDER, before={"view_ms": view_ms}).where(F.col("_is_click") == 1)
     in_time = F.col("time_ms") - F.col("view_ms") <= window_ms
     return matched.select(*clicks.columns, F.when(in_time, F.col("view_ms")).alias("view_ms"))

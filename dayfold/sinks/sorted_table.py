@@ -6,6 +6,7 @@ ranges, and a correction replaces only the files that hold an affected row.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -69,6 +70,10 @@ class SortedTable(FolderTable):
         """How many rows these files hold if they are all full, which is known without reading any."""
         return len(stored.files) * self.max_rows_per_file
 
+    def days_in(self, stored: Snapshot) -> list[str]:
+        """The days in whose folders these files lie."""
+        return sorted({self._partition_of(posixpath.dirname(file))[self.day_column] for file in stored.files})
+
     def with_keys_of(self, rows: DataFrame, key: Sequence[str], among: Snapshot | None = None) -> Snapshot:
         """The files, of all or ``among`` some, that hold a ``key`` of the rows. The key includes the table's order."""
         among = among or self.snapshot()

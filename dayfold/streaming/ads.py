@@ -100,8 +100,8 @@ class ClickAttribution(StreamJob):
     """Keeps every click with the time of the last view, by that client of that ad, within ``window_ms``.
 
     A view counts even if it arrives after its click, so views are kept too, in the folder ``state``. A
-    batch reads the views of the hours before its clicks, and rewrites the files with a click that its views
-    could have led to.
+    batch reads the stored views of the hours before its clicks, and rewrites the files with a click that its own
+    views could have led to. It stores these last, so that it does not read them back.
     """
 
     interval = "5 minutes"
@@ -119,29 +119,38 @@ class ClickAttribution(StreamJob):
 
     def process(self, batch: Batch) -> None:
         new_views, new_clicks = (batch.rows.where(F.col("action") == kind).drop("action") for kind in (VIEW, CLICK))
-        self._views.commit(new_views, batch.name)
-
-        stored = self._clicks_after(new_views)
-        earlier = stored.rows.withColumnsRenamed({"click_ms": "time_ms", "view_ms": "earlier_view_ms"})
-        clicks = new_clicks.unionByName(earlier, allowMissingColumns=True)
-        attributed = with_view_before(clicks, self._views_up_to(batch.rows), self.window_ms).withColumns(
-            {"click_ms": F.col("time_ms"), "view_ms": F.greatest("view_ms", "earlier_view_ms")}
+        after_views = Periods.of(new_views, F.col("time_ms"), after_ms=self.window_ms)
+        stored = self._clicks_after(new_views, after_views)
+        old_clicks = stored.rows.drop("dt").withColumnsRenamed({"click_ms": "time_ms", "view_ms": "earlier_view_ms"})
+        # A stored click already holds the best of the stored views, so these are read for the new clicks alone.
+        old_views = self._views_up_to(new_clicks, after_views.n_rows)
+
+        clicks = with_view_before(old_clicks, old_views, self.window_ms, events=batch.rows.drop("dt"))
+        attributed = clicks.withColumns(
+            {
+                "click_ms": F.col("time_ms"),
+                "view_ms": F.greatest("view_ms", "earlier_view_ms"),
+                "dt": day_of(F.col("time_ms")),
+            }
         )
         self.table.commit(attributed, batch.name, replacing=stored)
+        self._views.commit(new_views, batch.name)
 
-    def _clicks_after(self, views: DataFrame) -> Snapshot:
-        periods = Periods.of(views, F.col("time_ms"), after_ms=self.window_ms)
+    def _clicks_after(self, views: DataFrame, periods: Periods) -> Snapshot:
         stored = self.table.snapshot_of_days(periods.days)
         if not stored.files:
             return stored
+        days = self.table.days_in(stored)
+        in_reach = views.where(F.col("dt").isin(days) | day_of(F.col("time_ms") + self.window_ms).isin(days))
         near = stored.located().where(periods.overlap("click_ms")).select(*_PAIR, "click_ms", FILE)
-        matched = lookup_join(near, _reaches(views, _PAIR, "time_ms", 0, self.window_ms), _PAIR, "inner")
+        matched = lookup_join(near, _reaches(in_reach, _PAIR, "time_ms", 0, self.window_ms), _PAIR, "inner")
         return self.table.files_of(matched.where("click_ms BETWEEN from_ms AND until_ms"))
 
-    def _views_up_to(self, events: DataFrame) -> DataFrame:
-        periods = Periods.of(events, F.col("time_ms"), before_ms=self.window_ms)
+    def _views_up_to(self, clicks: DataFrame, n_new_views: int) -> DataFrame:
+        periods = Periods.of(clicks, F.col("time_ms"), before_ms=self.window_ms)
         stored = self._views.snapshot_of_days(periods.days)
-        return narrowed(stored.rows.where(periods.overlap("time_ms")), events, _PAIR)
+        near, most_rows = stored.rows.where(periods.overlap("time_ms")), self._views.most_rows_in(stored)
+        return narrowed(near, clicks, _PAIR, batch_rows=periods.n_rows + n_new_views, most_history_rows=most_rows)
 
 
 def _reaches(events: DataFrame, key: Sequence[str], time: str, before_ms: int, after_ms: int) -> DataFrame:
