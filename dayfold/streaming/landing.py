@@ -25,6 +25,7 @@ from dayfold.operators.rows import REASON, accepted
 from dayfold.sinks.console import CONSOLE, Console, route_lines
 from dayfold.sinks.folders import FolderTable, day_table, text_table
 from dayfold.sinks.quarantine import Quarantine
+from dayfold.sinks.sizing import folder_sizes
 from dayfold.streaming.job import Batch, StreamJob
 
 # With a batch every second, this merges once a minute.
@@ -206,10 +207,12 @@ class SplitLanding(StreamJob):
     def process(self, batch: Batch) -> None:
         self.quarantine.add(batch.rows, batch.name)
         # The day comes from the typed column, since a comma in an id shifts the fields of the line.
-        columns = COMMA.render().alias("value"), day_of(F.col("timestamp"), self.zone).alias("nc_date")
-        for route, readings in split_by_route(accepted(batch.rows), self.threshold).items():
-            self.tables[route].land(readings.select(*columns), batch.name)
-        self.console.show(route_lines(accepted(batch.rows), self.threshold))
+        landable = accepted(batch.rows).withColumn("nc_date", day_of(F.col("timestamp"), self.zone))
+        sizes = folder_sizes(with_route(landable, self.threshold), ["nc_date"], per=["route"])
+        for route, readings in split_by_route(landable, self.threshold).items():
+            lines = readings.select(COMMA.render().alias("value"), "nc_date")
+            self.tables[route].land(lines, batch.name, sizes=[size for size in sizes if size.route == route])
+        self.console.show(route_lines(landable, self.threshold))
 
 
 class RouteDisplay(StreamJob):
