@@ -55,13 +55,16 @@ def stragglers_gathered(rows: DataFrame, folder: Sequence[str], sizes: Sequence[
     return rows.where(stays).union(gathered(rows.where(~stays), folder))
 
 
-def folder_sizes(rows: DataFrame, folder: Sequence[str], per: Sequence[str] = ()) -> list[Row]:
+def folder_sizes(
+    rows: DataFrame, folder: Sequence[str], per: Sequence[str] = (), *, most_rows: int | None = None
+) -> list[Row]:
     """Each folder's ``path``, its ``n_rows``, and its mean ``task_rows`` in the tasks that hold any.
 
     Rows for several tables are measured together, ``per`` the columns that tell the tables apart. If there
-    are so few rows that shuffling them costs less than measuring them, the list is empty.
+    are so few rows that shuffling them costs less than measuring them, the list is empty. Finding that out
+    takes a count, which a caller can spare by passing the ``most_rows`` that there may be.
     """
-    if rows.count() < CHEAP_SHUFFLE_ROWS:
+    if (rows.count() if most_rows is None else most_rows) < CHEAP_SHUFFLE_ROWS:
         return []
     holdings = rows.groupBy(*per, _path(folder).alias("path"), F.spark_partition_id().alias("task")).count()
     totals = F.sum("count").alias("n_rows"), F.avg("count").alias("task_rows")

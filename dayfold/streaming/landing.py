@@ -21,7 +21,7 @@ from dayfold.operators.allowlist import with_route_or_blocked
 from dayfold.operators.lines import FIRST_TOKEN, TimeToken, screen_lines
 from dayfold.operators.readings import LINE_BREAK, UNDATED, screen_readings, split_by_route, with_route, without_flaws
 from dayfold.operators.records import from_offsets, screen_ad_events
-from dayfold.operators.rows import REASON, accepted
+from dayfold.operators.rows import REASON, accepted, estimated_count
 from dayfold.sinks.console import CONSOLE, Console, route_lines
 from dayfold.sinks.folders import FolderTable, day_table, text_table
 from dayfold.sinks.quarantine import Quarantine
@@ -208,7 +208,9 @@ class SplitLanding(StreamJob):
         self.quarantine.add(batch.rows, batch.name)
         # The day comes from the typed column, since a comma in an id shifts the fields of the line.
         landable = accepted(batch.rows).withColumn("nc_date", day_of(F.col("timestamp"), self.zone))
-        sizes = folder_sizes(with_route(landable, self.threshold), ["nc_date"], per=["route"])
+        # The quarantine's pass has filled the batch's cache, so its size is known without another.
+        batch_rows = estimated_count(batch.rows)
+        sizes = folder_sizes(with_route(landable, self.threshold), ["nc_date"], per=["route"], most_rows=batch_rows)
         for route, readings in split_by_route(landable, self.threshold).items():
             lines = readings.select(COMMA.render().alias("value"), "nc_date")
             self.tables[route].land(lines, batch.name, sizes=[size for size in sizes if size.route == route])

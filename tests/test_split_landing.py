@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from dayfold import schemas
 from dayfold.functions.temperatures import HOT, NORMAL
 from dayfold.maintenance.compaction import file_sizes
+from dayfold.operators.rows import cached, estimated_count
 from dayfold.sinks import sizing
 from dayfold.streaming.landing import SplitLanding
-from tests.support import DAY, JAN_1, Inbox, RowCounter, assert_same_rows, batch_of, frame, visible_lines
+from tests.support import DAY, JAN_1, Crash, Inbox, RowCounter, assert_same_rows, batch_of, frame, visible_lines
 
 
 @pytest.fixture
@@ -29,6 +31,32 @@ def test_both_routes_are_measured_together(spark, job, monkeypatch, cheap_rows,
     assert read.value == (measuring_passes + 4) * 2
 
 
+@pytest.mark.parametrize("cheap_rows", [1, sizing.CHEAP_SHUFFLE_ROWS])
+def test_a_streamed_batch_is_not_read_just_to_count_it(spark, job, tmp_path, monkeypatch, cheap_rows):
+    monkeypatch.setattr(sizing, "CHEAP_SHUFFLE_ROWS", cheap_rows)
+    inbox = Inbox(spark, tmp_path, schemas.READINGS)
+    with mock.patch.object(type(inbox.stream), "count", return_value=2) as count:
+        inbox.deliver(job, [(0, "a", 0, 70.0, 0)] * 2, [(1, None, None, None, 0)])
+    count.assert_not_called()
+    assert visible_lines(tmp_path / "hot") == [("nc_date=19700101", "a,70.0,0")] * 2
+
+
+def test_rows_are_counted_only_until_their_cache_is_filled(spark):
+    with cached(spark.range(10).where("id % 3 = 0")) as rows:
+        with mock.patch.object(rows, "count", wraps=rows.count) as count:
+            assert [estimated_count(rows), estimated_count(rows)] == [4, 4]
+    count.assert_called_once()
+
+
+def test_a_batch_that_was_only_quarantined_before_a_stop_still_lands(spark, job, tmp_path):
+    inbox, undated = Inbox(spark, tmp_path, schemas.READINGS), (1, None, None, None, 0)
+    with mock.patch.object(job.tables[NORMAL], "land", side_effect=Crash), pytest.raises(Exception, match="Crash"):
+        inbox.deliver(job, [(0, "a", 0, 1.0, 0), undated])
+    inbox.drain(job)
+    assert visible_lines(tmp_path / "normal") == [("nc_date=19700101", "a,1.0,0")]
+    assert_same_rows(job.quarantine.read(), [(*undated, "undated")])
+
+
 def test_a_day_can_be_busy_on_one_route_and_quiet_on_the_other(spark, job, monkeypatch):
     monkeypatch.setattr(sizing, "CHEAP_SHUFFLE_ROWS", 100)
     monkeypatch.setattr(sizing, "WORTHWHILE_FILE_ROWS", 20)
