stream_click_attribution: find a batch's hours in one pass

Symptom: Every batch was scanned and grouped by hour twice, once for its views and once for its clicks.
Evidence: On 1.2 million messages in two batches, those passes were four scans of the cached batch and eight of 40 stages.
Fix: Group by action and hour once, widen each kind in its own direction, and pick the periods of views and of clicks from that result.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 610 -> 517 s, shuffle 1.35 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 5.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2419 -> 1757 s, shuffle 12.19 -> 8.37 GB, spill 0.00 -> 0.00 GB, read 52.54 -> 38.46 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 604 -> 560 s, shuffle 1.35 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.70 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.functions.instants import HOUR_MS, day_of, floor_to, is_dated
@@ -36,19 +36,42 @@ class Periods:
     spans: Sequence[tuple[int, int]]
     # All rows of the batch, dated or not.
     n_rows: int
+    # What they were made from: one row per hour and kind of row.
+    _hours: Sequence[Row] = field(default=(), compare=False, repr=False)
 
     @classmethod
-    def of(cls, rows: DataFrame, time_ms: Column, before_ms: int = 0, after_ms: int = 0) -> Periods:
-        """The periods of the rows' dated instants, each widened by at most a day in either direction."""
-        hours = rows.groupBy(F.when(is_dated(time_ms), floor_to(time_ms, HOUR_MS)).alias("hour")).count()
+    def of(
+        cls,
+        rows: DataFrame,
+        time_ms: Column,
+        before_ms: Column | int = 0,
+        after_ms: Column | int = 0,
+        per: Sequence[str] = (),
+    ) -> Periods:
+        """The periods of the rows' dated instants, each widened by at most a day in either direction.
+
+        One pass serves several kinds of row, ``per`` the columns that tell them apart. The widening may depend
+        on these columns, and :meth:`only` picks a kind.
+        """
+        hours = rows.groupBy(*per, F.when(is_dated(time_ms), floor_to(time_ms, HOUR_MS)).alias("hour")).count()
         first, last = F.col("hour") - before_ms, F.col("hour") + (HOUR_MS - 1 + after_ms)
-        counted = hours.select(first, last, *map(day_of, (first, F.col("hour"), last)), "count").collect()
-        found = sorted(row[:-1] for row in counted if row[0] is not None)
+        days = F.array(*map(day_of, (first, F.col("hour"), last))).alias("days")
+        return cls._covering(hours.select(first.alias("first"), last.alias("last"), days, "count", *per).collect())
+
+    def only(self, **kind: str) -> Periods:
+        """The periods of just the rows with these values in the ``per`` columns."""
+        return self._covering([row for row in self._hours if all(row[name] == kind[name] for name in kind)])
+
+    @classmethod
+    def _covering(cls, hours: Sequence[Row]) -> Periods:
+        dated = [row for row in hours if row.first is not None]
+        # Starts and ends are sorted apart, since one kind's widened hour may lie within another's.
+        found = list(zip(sorted(row.first for row in dated), sorted(row.last for row in dated)))
         pauses = {at: found[at][0] - found[at - 1][1] for at in range(1, len(found))}
         breaks = sorted(at for at in sorted(pauses, key=pauses.get, reverse=True)[: _MOST_RANGES - 1] if pauses[at] > 1)
         spans = [(found[start][0], found[end - 1][1]) for start, end in zip([0, *breaks], [*breaks, len(found)]) if end]
-        days = frozenset(day for row in found for day in row[2:] if day)
-        return cls(days, spans, sum(row["count"] for row in counted))
+        days = frozenset(day for row in hours for day in row.days if day)
+        return cls(days, spans, sum(row["count"] for row in hours), hours)
 
     def overlap(self, start: str, end: str | None = None) -> Column:
         """Whether a stored instant or span may reach into the periods, as a filter that Parquet can use."""

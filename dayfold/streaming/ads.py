@@ -119,11 +119,11 @@ class ClickAttribution(StreamJob):
 
     def process(self, batch: Batch) -> None:
         new_views, new_clicks = (batch.rows.where(F.col("action") == kind).drop("action") for kind in (VIEW, CLICK))
-        after_views = Periods.of(new_views, F.col("time_ms"), after_ms=self.window_ms)
-        stored = self._clicks_after(new_views, after_views)
+        periods = self._periods_in_reach(batch.rows)
+        stored = self._clicks_after(new_views, periods.only(action=VIEW))
         old_clicks = stored.rows.drop("dt").withColumnsRenamed({"click_ms": "time_ms", "view_ms": "earlier_view_ms"})
         # A stored click already holds the best of the stored views, so these are read for the new clicks alone.
-        old_views = self._views_up_to(new_clicks, after_views.n_rows)
+        old_views = self._views_up_to(new_clicks, periods.only(action=CLICK), periods.n_rows)
 
         clicks = with_view_before(old_clicks, old_views, self.window_ms, events=batch.rows.drop("dt"))
         attributed = clicks.withColumns(
@@ -136,6 +136,11 @@ class ClickAttribution(StreamJob):
         self.table.commit(attributed, batch.name, replacing=stored)
         self._views.commit(new_views, batch.name)
 
+    def _periods_in_reach(self, events: DataFrame) -> Periods:
+        """A click reaches back for its view, and a view ahead to its clicks."""
+        before_ms, after_ms = (F.when(F.col("action") == kind, self.window_ms).otherwise(0) for kind in (CLICK, VIEW))
+        return Periods.of(events, F.col("time_ms"), before_ms, after_ms, per=["action"])
+
     def _clicks_after(self, views: DataFrame, periods: Periods) -> Snapshot:
         stored = self.table.snapshot_of_days(periods.days)
         if not stored.files:
@@ -146,11 +151,10 @@ class ClickAttribution(StreamJob):
         matched = lookup_join(near, _reaches(in_reach, _PAIR, "time_ms", 0, self.window_ms), _PAIR, "inner")
         return self.table.files_of(matched.where("click_ms BETWEEN from_ms AND until_ms"))
 
-    def _views_up_to(self, clicks: DataFrame, n_new_views: int) -> DataFrame:
-        periods = Periods.of(clicks, F.col("time_ms"), before_ms=self.window_ms)
+    def _views_up_to(self, clicks: DataFrame, periods: Periods, batch_rows: int) -> DataFrame:
         stored = self._views.snapshot_of_days(periods.days)
         near, most_rows = stored.rows.where(periods.overlap("time_ms")), self._views.most_rows_in(stored)
-        return narrowed(near, clicks, _PAIR, batch_rows=periods.n_rows + n_new_views, most_history_rows=most_rows)
+        return narrowed(near, clicks, _PAIR, batch_rows=batch_rows, most_history_rows=most_rows)
 
 
 def _reaches(events: DataFrame, key: Sequence[str], time: str, before_ms: int, after_ms: int) -> DataFrame:

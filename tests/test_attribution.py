@@ -5,13 +5,16 @@ from __future__ import annotations
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from dayfold import schemas
 from dayfold.functions.instants import FIRST_MS, LAST_MS
+from dayfold.operators.records import CLICK, VIEW
 from dayfold.session import temporarily
-from dayfold.sinks.sorted_table import FILE_ROWS_SETTING
+from dayfold.sinks.sorted_table import FILE_ROWS_SETTING, Periods
 from dayfold.streaming import ads
 from dayfold.streaming.ads import ClickAttribution
+from dayfold.streaming.job import Batch
 from tests.support import DAY, HOUR, JAN_1, MINUTE, Crash, RowCounter, assert_same_rows, batch_of, frame
 
 
@@ -50,6 +53,24 @@ def test_a_batch_reads_only_the_earlier_views_before_its_clicks(spark, job):
     assert_same_rows(attributed(job), [(today + 20, today + 9)])
 
 
+def test_one_pass_finds_the_hours_of_views_and_clicks(spark, job):
+    messages = frame(spark, [(0, 0, 0, view(JAN_1)), (0, 1, 0, click(JAN_1 + 1))], schemas.MESSAGES)
+    read = RowCounter(spark)
+    job.process(Batch(read.counted(job.prepare(messages)), "job", 0))
+    # The other three look for busy keys, match, and store the views.
+    assert read.value == (1 + 3) * 2
+    assert_same_rows(attributed(job), [(JAN_1 + 1, JAN_1)])
+
+
+def test_views_and_clicks_each_keep_their_own_periods(spark, job):
+    odd = [(time_ms, action) for time_ms in (None, FIRST_MS, LAST_MS, -1, -1) for action in (VIEW, CLICK)]
+    events = frame(spark, [*odd, (JAN_1, VIEW), (JAN_1 + 5 * DAY, CLICK)], "time_ms BIGINT, action STRING")
+    periods = job._periods_in_reach(events)
+    for action, reach in [(VIEW, (0, job.window_ms)), (CLICK, (job.window_ms, 0))]:
+        alone = Periods.of(events.where(F.col("action") == action), F.col("time_ms"), *reach)
+        assert periods.only(action=action) == alone
+
+
 def test_views_that_reach_no_day_with_stored_clicks_are_not_grouped(spark, job):
     deliver(spark, job, 0, [click(JAN_1)])
     with mock.patch.object(ads, "_reaches", wraps=ads._reaches) as reaches:
